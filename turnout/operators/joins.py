@@ -1,0 +1,34 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
+
+
+def skew_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null matches null and hot keys are split.
+
+    Spark broadcasts a side that it finds to be small. Otherwise adaptive execution cuts oversized
+    partitions into pieces, but only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. A plain join next to an aggregation on the same key breaks
+    those conditions and leaves the hot key in one task. Null-safe equality partitions by an
+    expression of the key, which no aggregation shares, so the conditions hold.
+
+    Only an inner join can split the right side: give the others one row per key there.
+    """
+    aliases = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if there are few of them; they are counted unless known."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

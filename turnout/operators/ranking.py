@@ -1,0 +1,78 @@
+"""Ranks and running totals that never pass a whole table or group through one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from turnout.sources.storage import materialize
+
+Order = Sequence[Column | str]
+
+# monotonically_increasing_id() keeps a row's index within its partition in the lowest 33 bits.
+_ROW_INDEX_MASK = (1 << 33) - 1
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows of each group, with their ``rank`` from 1.
+
+    For ``k`` up to 1,000 Spark cuts each group to ``k`` rows per task before it shuffles.
+    """
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def in_rank_order(value: Column | str) -> Column:
+    """Aggregate the rows that :func:`top_per_group` kept into a list, best first."""
+    column = F.col(value) if isinstance(value, str) else value
+    return F.sort_array(F.collect_list(F.struct("rank", column.alias("value"))))["value"]
+
+
+def sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort rows into consecutive slices of even size, marked by ``_slice`` and ``_index``.
+
+    The cuts fall anywhere in the order, also inside a large group. The result is stored because
+    the cuts come from a sample and may differ when computed again.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
+    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_index": index}))
+
+
+def _total_of_earlier_slices(slices: DataFrame, value: Column) -> Column:
+    """The sum of ``value`` over the slices before a row's own. Collects one number per slice."""
+    totals = dict(slices.groupBy("_slice").agg(F.sum(value)).collect())
+    earlier = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{total}L' for total in earlier)})[_slice]")
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's position in a total order, from 1. The rows come out in that order."""
+    slices = sorted_slices(rows, order)
+    position = _total_of_earlier_slices(slices, F.lit(1)) + F.col("_index") + 1
+    return slices.select(*rows.columns, position.alias(name))
+
+
+def total_before(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
+    """Add the sum of the integer column ``value`` over all rows that come earlier."""
+    slices = sorted_slices(rows, order)
+    in_slice = F.sum(value).over(Window.partitionBy("_slice").orderBy("_index")) - F.col(value)
+    total = _total_of_earlier_slices(slices, F.col(value)) + in_slice
+    return slices.select(*rows.columns, total.alias(name))
+
+
+def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add each row's position within its group, from 1, for groups of any size.
+
+    The only window runs over one row per group and slice. Group columns must not be null.
+    """
+    slices = sorted_slices(rows, [*group, *order])
+    piece = [*group, "_slice"]
+    pieces = slices.groupBy(*piece).agg(F.count("*").alias("n"), F.max("_index").alias("last"))
+    through_piece = F.sum("n").over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = pieces.select(*piece, (through_piece - F.col("last")).alias("_shift"))
+    position = F.col("_index") + F.col("_shift")
+    return slices.join(shifts, piece).select(*rows.columns, position.alias(name))

@@ -1,0 +1,94 @@
+"""What happens to input rows that cannot be used.
+
+Parsers flag such rows with a ``reason`` and their raw ``text``. A caller then chooses between
+``"error"`` (fail when the row is computed), ``"drop"`` and a :class:`Quarantine`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from turnout.sources.commits import AppendTable
+from turnout.sources.storage import Folder, materialize
+
+_COMPLAINT = "%s row %s is bad (%s): %s"
+
+
+class BadInputError(ValueError):
+    """A strict run met a row that it cannot use."""
+
+
+class Quarantine:
+    """Gathers the bad rows of all inputs read inside a ``with`` block.
+
+    At the end of the block they are handed to ``store`` as one table. A strict quarantine
+    instead raises :class:`BadInputError` for the first of them, if there is one.
+    """
+
+    def __init__(self, store: Callable[[DataFrame], object], strict: bool = False):
+        self._store = store
+        self._strict = strict
+        self._parts: list[DataFrame] = []
+
+    def __enter__(self) -> Quarantine:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        if error_type is not None or not self._parts:
+            return
+        bad_rows = reduce(DataFrame.unionByName, self._parts)
+        if self._strict:
+            first = bad_rows.orderBy("source", "row_id").first()
+            if first:
+                raise BadInputError(_COMPLAINT % tuple(first))
+            bad_rows = bad_rows.limit(0)
+        self._store(bad_rows)
+
+    def take(self, flagged: DataFrame, source: str, row_id: str = "line_no") -> DataFrame:
+        """Keep the bad rows of a flagged frame and return the others."""
+        self._parts.append(
+            flagged.where(F.col("reason").isNotNull()).select(
+                F.lit(source).alias("source"), F.col(row_id).alias("row_id"), "reason", "text"
+            )
+        )
+        return _good_rows(flagged)
+
+
+BadRows = Literal["error", "drop"] | Quarantine
+
+
+def quarantine_table(output: Folder) -> AppendTable:
+    """Where a job keeps its bad rows; each run or micro-batch adds one commit."""
+    schema = "source string, row_id bigint, reason string, text string"
+    return AppendTable(output / "quarantine", schema)
+
+
+def flag_bad_rows(rows: DataFrame, reason: Column, text: Column | str) -> DataFrame:
+    """Add ``reason`` and ``text``. Both are null on good rows, which so stay narrow."""
+    raw = F.col(text) if isinstance(text, str) else text
+    flagged = rows.withColumn("reason", reason)
+    return flagged.withColumn("text", F.when(F.col("reason").isNotNull(), raw))
+
+
+def screen(flagged: DataFrame, source: str, on_bad: BadRows, row_id: str = "line_no") -> DataFrame:
+    """The good rows of a flagged frame; the bad ones are treated as ``on_bad`` says."""
+    if isinstance(on_bad, Quarantine):
+        return on_bad.take(materialize(flagged), source, row_id)
+    if on_bad == "drop":
+        return _good_rows(flagged)
+    if on_bad != "error":
+        raise ValueError(f"expected 'error', 'drop' or a Quarantine, not {on_bad!r}")
+    # Every output column comes out of the check, so no later filter or projection can skip it.
+    row = F.array(F.struct(*flagged.drop("reason", "text").columns))
+    complaint = F.format_string(_COMPLAINT, F.lit(source), row_id, "reason", "text")
+    checked = F.when(F.col("reason").isNull(), row).otherwise(F.raise_error(complaint))
+    return flagged.select(F.inline(checked))
+
+
+def _good_rows(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col("reason").isNull()).drop("reason", "text")

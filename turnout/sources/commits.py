@@ -1,0 +1,119 @@
+"""Parquet tables that change by numbered commits.
+
+A commit is a folder that is published all at once, so a write that stops halfway leaves the table
+as it was, and a commit number that is already there is skipped, so a replayed write counts once.
+A table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from turnout.operators.joins import skew_join
+from turnout.sources.storage import Folder
+
+
+class AppendTable:
+    """A table that only grows. ``spark.read.parquet`` reads it as partitioned by ``commit``."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self.folder = folder
+        self._empty = folder.spark.read.schema(schema).parquet()
+
+    def commits(self, before: int | None = None) -> list[int]:
+        """The commit numbers in ascending order."""
+        parts = (name.partition("=") for name in self.folder.names())
+        numbers = (int(number) for prefix, _, number in parts if prefix == "commit")
+        return sorted(number for number in numbers if before is None or number < before)
+
+    def next_commit(self) -> int:
+        return max(self.commits(), default=-1) + 1
+
+    def append(self, rows: DataFrame, commit: int | None = None) -> DataFrame:
+        """Add rows as the given or the next commit, and return the rows of that commit."""
+        commit = self.next_commit() if commit is None else commit
+        target = self.folder / f"commit={commit}"
+        if not target.exists():
+            target.write_table(rows.to(self._empty.schema))
+        return self.read_commit(commit)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those committed before the given commit."""
+        return self.read_commits(self.commits(before)).drop("commit")
+
+    def read_commit(self, commit: int) -> DataFrame:
+        return self.read_commits([commit]).drop("commit")
+
+    def read_latest(self, before: int | None = None) -> DataFrame:
+        """The rows of the newest commit alone."""
+        return self.read_commits(self.commits(before)[-1:]).drop("commit")
+
+    def read_commits(self, commits: Sequence[int]) -> DataFrame:
+        """The rows of the given commits, with a ``commit`` column."""
+        empty = self._empty.withColumn("commit", F.lit(None).cast("bigint"))
+        if not commits:
+            return empty
+        reader = self.folder.spark.read.schema(empty.schema).option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / f"commit={commit}").path for commit in commits))
+
+
+class KeyedTable:
+    """A table in which a commit replaces all rows of the keys that it names.
+
+    A commit writes only what changed. Every ``snapshot_every`` commits are folded into a snapshot,
+    which keeps reads short; older folders are then unused and may be expired.
+    """
+
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str], snapshot_every: int = 20):
+        self.key = list(key)
+        self._changes = AppendTable(folder / "changes", f"{schema}, removed boolean")
+        self._snapshots = AppendTable(folder / "snapshots", schema)
+        self._snapshot_every = snapshot_every
+
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not self._snapshots.commits()
+
+    def replace(
+        self, rows: DataFrame, commit: int | None = None, remove: DataFrame | None = None
+    ) -> None:
+        """Give each key in ``rows`` exactly those rows, and the other keys in ``remove`` none."""
+        if self.is_new():
+            self._snapshots.append(rows, commit)
+            return
+        snapshot, pending = self._layers(None)
+        latest = max([snapshot, *pending])
+        commit = latest + 1 if commit is None else commit
+        if commit <= latest:
+            return
+        changes = rows.withColumn("removed", F.lit(False))
+        if remove is not None:
+            gone = remove.select(*self.key, F.lit(True).alias("removed"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self._changes.append(changes, commit)
+        if len(pending) + 1 >= self._snapshot_every:
+            self._snapshots.append(self.read(), commit)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given commit."""
+        if not self._snapshots.commits(before):
+            return self._snapshots.read(before)
+        snapshot, pending = self._layers(before)
+        rows = self._snapshots.read_commit(snapshot)
+        if not pending:
+            return rows
+        changes = self._changes.read_commits(pending)
+        newest = changes.groupBy(*self.key).agg(F.max("commit").alias("commit"))
+        if len(pending) > 1:
+            changes = skew_join(changes, newest, [*self.key, "commit"], "left_semi")
+        return skew_join(rows, newest, self.key, "left_anti").unionByName(
+            changes.where(~F.col("removed")).select(*rows.columns)
+        )
+
+    def _layers(self, before: int | None) -> tuple[int, list[int]]:
+        """The newest snapshot and the commits after it."""
+        snapshot = self._snapshots.commits(before)[-1]
+        return snapshot, [commit for commit in self._changes.commits(before) if commit > snapshot]

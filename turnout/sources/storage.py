@@ -1,0 +1,100 @@
+"""Shared storage: output folders that appear all at once, and reliable intermediate results.
+
+Nothing here overwrites or deletes a path.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder on any file system that Spark can reach and that renames atomically."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system().exists(self._hadoop_path())
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries; none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self._file_system().listStatus(self._hadoop_path())
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    @contextmanager
+    def published(self) -> Iterator[Folder]:
+        """Give a hidden draft folder to fill, and rename it to this one if that succeeds."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} already exists")
+        parent = Folder(self.spark, self._hadoop_path().getParent().toString() or ".")
+        draft = parent / f"_draft-{uuid.uuid4().hex}"
+        yield draft
+        file_system = self._file_system()
+        if self.exists() or not file_system.rename(draft._hadoop_path(), self._hadoop_path()):
+            raise OSError(f"could not publish {draft.path} as {self.path}")
+
+    def write_table(self, rows: DataFrame) -> DataFrame:
+        """Publish rows as a Parquet table and return the stored table."""
+        with self.published() as draft:
+            rows.write.parquet(draft.path)
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def write_text(self, entries: DataFrame) -> None:
+        """Publish the ``value`` column as text files whose names follow the partition order."""
+        with self.published() as draft:
+            entries.select("value").write.text(draft.path)
+
+    def read_table(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    def _file_system(self):
+        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that all executors share, as named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="turnout-"))
+    return Folder(spark, configured or context.getCheckpointDir())
+
+
+def output_folder(spark: SparkSession, path: str | None = None) -> Folder:
+    """The folder at ``path``, or else a new one inside the shared folder."""
+    return Folder(spark, path) if path else shared_folder(spark) / f"turnout-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they survive the loss of any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that Spark plans with the measured size."""
+    return output_folder(rows.sparkSession).write_table(rows)
