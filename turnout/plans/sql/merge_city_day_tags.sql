@@ -1,0 +1,10 @@
+-- uses: city_day_tags, enriched_lines
+WITH first_load AS (
+  SELECT city, date, len(list_distinct(flatten(list(tags)))) AS n_before
+  FROM enriched_lines JOIN log_lines USING (line_no)
+  WHERE arrived_at < TIMESTAMPTZ '2024-09-29 00:00:00+00'
+  GROUP BY city, date
+)
+SELECT t.*, CASE WHEN n_before IS NULL THEN 'inserted' WHEN n_tags > n_before THEN 'updated'
+                 ELSE 'unchanged' END AS change
+FROM city_day_tags t LEFT JOIN first_load f ON t.city IS NOT DISTINCT FROM f.city AND t.date = f.date
