@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,31 +19,31 @@ from turnout.functions.times import SECONDS_PER_HOUR, period, utc_day
 from turnout.sources.storage import Folder, materialize
 
 HASH_BUCKETS = 1 << 15
-RIDGE_PENALTY = 5.0
+RIDGE_PENALTY = 0.7
+# A word of the name, the city, the weekday and the hour each weigh as this many description words.
+FACT_WEIGHT = 6
 # Services report placeholders such as two billion; in training they count as this many people.
 LARGEST_PLAUSIBLE_COUNT = 10_000
 _MAX_INT = 2**31 - 1
 
 
 def _with_features(catalog: DataFrame) -> DataFrame:
-    """Replace the descriptive columns by ``features``; a long description counts no more."""
+    """Add ``features``, scaled to length 1 so that a long description weighs no more."""
     setting = {
         "city": city_key("city"),
         "weekday": F.weekday(utc_day("start_time")),
         "hour": F.pmod(period("start_time", SECONDS_PER_HOUR), F.lit(24)),
     }
-    marks = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in setting.items()))
-    rows = catalog.withColumns(
-        {"_facts": F.concat(content_words("name"), marks), "_words": content_words("description")}
+    facts = F.concat(
+        F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in setting.items())),
+        F.transform(content_words("name"), lambda word: F.concat(F.lit("name="), word)),
     )
-    for stage in (
-        HashingTF(inputCol="_facts", outputCol="_a", numFeatures=HASH_BUCKETS, binary=True),
-        HashingTF(inputCol="_words", outputCol="_b", numFeatures=HASH_BUCKETS, binary=True),
-        Normalizer(inputCol="_b", outputCol="_unit_b"),
-        VectorAssembler(inputCols=["_a", "_unit_b"], outputCol="features"),
-    ):
-        rows = stage.transform(rows)
-    return rows.select(*catalog.drop("name", "description", "city", "start_time").columns, "features")
+    tokens = F.concat(
+        F.flatten(F.array_repeat(facts, FACT_WEIGHT)), F.array_distinct(content_words("description"))
+    )
+    hashing = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=HASH_BUCKETS)
+    scaling = Normalizer(inputCol="_counts", outputCol="features")
+    return scaling.transform(hashing.transform(catalog.withColumn("_tokens", tokens)))
 
 
 def _fit(featured: DataFrame) -> LinearRegressionModel | None:
@@ -74,7 +74,9 @@ def predict_attendance(
     prediction is 0 and no model is saved.
     """
     fold = F.pmod(F.xxhash64("name", "description"), F.lit(folds))
-    featured = materialize(_with_features(catalog.withColumn("fold", fold)))
+    featured = materialize(
+        _with_features(catalog).select("event_id", "attending_count", "features", fold.alias("fold"))
+    )
     if model_folder and (model := _fit(featured)):
         with model_folder.published() as draft:
             model.save(draft.path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.text import interests
 from turnout.operators.cities import city_vectors
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.sources.storage import materialize
 
 # A city moves only for a gain in squared distance above rounding noise, so the loop must end.

@@ -5,36 +5,44 @@ Words are hashed, so the model's size does not depend on the vocabulary.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.fields import computed_once
 from turnout.functions.text import content_words
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join, spread
 from turnout.operators.ranking import top_per_group
-from turnout.sources.storage import materialize
+from turnout.sources.storage import materialize, materialize_counted
 
 HASH_BUCKETS = 1 << 15
+# The weight of a word that is in one description or in all, so that no vector is zero.
+_MIN_WEIGHT = 0.01
+
+
+def _with_features(texts: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASH_BUCKETS)
+    counted = hashing.transform(texts)
+    rarity = IDF(inputCol="counts", minDocFreq=2).fit(counted).idf + _MIN_WEIGHT
+    weighting = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights")
+    return Normalizer(inputCol="weights", outputCol="features").transform(weighting.transform(counted))
 
 
 def assign_topics(catalog: DataFrame, n_topics: int = 20, seed: int = 0) -> DataFrame:
     """``(event_id, words, topic)`` for each event whose description has a word."""
     texts = catalog.select("event_id", computed_once(words=content_words("description")))
-    texts = materialize(texts.where(F.size("words") > 0))
-    if texts.isEmpty():
-        return texts.withColumn("topic", F.lit(0))
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=HASH_BUCKETS),
-        IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=n_topics, predictionCol="topic", maxIter=10, seed=seed),
-    ]
+    texts, n_texts = materialize_counted(texts.where(F.size("words") > 0))
+    one_topic = texts.withColumn("topic", F.lit(0))
+    if not n_texts:
+        return one_topic
+    featured = _with_features(texts)
     # A description that is posted many times is learned from once.
-    model = Pipeline(stages=stages).fit(materialize(texts.select("words").distinct()))
-    return model.transform(texts).select("event_id", "words", "topic")
+    points, n_points = materialize_counted(spread(featured.select("features").distinct()))
+    if n_points == 1:
+        return one_topic
+    k_means = KMeans(k=n_topics, predictionCol="topic", initMode="random", maxIter=10, seed=seed)
+    return k_means.fit(points).transform(featured).select("event_id", "words", "topic")
 
 
 def leading_words(assigned: DataFrame, k: int = 10) -> DataFrame:

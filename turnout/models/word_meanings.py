@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from turnout.functions.fields import computed_once
 from turnout.functions.text import STOP_WORDS, is_number, terms
 from turnout.operators.events import TEXTS
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.ranking import top_per_group
 from turnout.sources.storage import materialize
 

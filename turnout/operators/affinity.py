@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.text import interests
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.pairs import candidate_pairs, overlapping_pairs
 from turnout.operators.tags import list_traffic
 from turnout.sources.storage import materialize

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.ranking import number_rows, top_per_group
 
 LEADERBOARD_SIZE = 20

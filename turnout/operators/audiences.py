@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.times import utc_week
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.pairs import overlapping_pairs
 from turnout.operators.ranking import in_rank_order, top_per_group
 from turnout.sources.storage import materialize

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_day
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.logs import parse_log_lines, read_stamps
 from turnout.sources.storage import materialize
 

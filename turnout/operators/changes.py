@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators import events
 from turnout.operators.events import GROUP, RECORD_ORDER, VALUES
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.ranking import sorted_slices
 from turnout.operators.tags import CITY_DAY
 from turnout.operators.words import event_summary

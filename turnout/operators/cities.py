@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.tags import explode_interests
 from turnout.sources.storage import materialize
 

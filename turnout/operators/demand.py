@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from turnout.functions.places import city_key
 from turnout.functions.times import SECONDS_PER_DAY, last_second_before, utc_day
 from turnout.operators.events import search_events
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.ranking import top_per_group
 from turnout.operators.tags import explode_interests
 from turnout.sources.storage import materialize

@@ -11,7 +11,7 @@ from turnout.operators.validation import BadRows, flag_bad_rows, screen
 
 def is_header(lines: DataFrame) -> Column:
     """Whether a line equals the first one. Headers recur where files were concatenated."""
-    return F.col("line") == lines.agg(F.min_by("line", "line_no")).scalar()
+    return F.col("line") == lines.orderBy("line_no").select("line").limit(1).scalar()
 
 
 def drop_header(lines: DataFrame) -> DataFrame:

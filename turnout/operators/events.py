@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.places import DEFAULT_DATE, UNKNOWN_CITY, city_or_default, date_or_default
 from turnout.functions.text import terms
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import broadcast_if_small, skew_join
 from turnout.sources.storage import materialize
 
 GROUP = ["tag", "city", "date"]
@@ -47,13 +47,13 @@ def search_events(tags: DataFrame, events: DataFrame) -> DataFrame:
     """
     kept = events.drop(*TEXTS).columns
     mentions = events.select(*kept, F.explode(F.array_distinct(terms(*TEXTS))).alias("term"))
-    spellings = tags.select("tag", F.lower("tag").alias("term"))
+    spellings = broadcast_if_small(tags.select("tag", F.lower("tag").alias("term")))
     return skew_join(mentions, spellings, "term").select("tag", *kept)
 
 
 def with_texts(hits: DataFrame, events: DataFrame) -> DataFrame:
     """Add the ``name`` and ``description`` of each hit's event."""
-    return hits.join(events.select("event_id", *TEXTS), "event_id")
+    return hits.join(events.select("event_id", *TEXTS), "event_id", "left")
 
 
 def newest_records(records: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.times import MICROS_PER_HOUR, micros_between
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.ranking import number_within
 from turnout.sources.pages import drop_null_records, load_attendee_pages, parse_pages
 from turnout.sources.storage import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions import fields
 from turnout.functions.times import parse_stamp
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.validation import BadRows, Quarantine, flag_bad_rows, screen
 
 # Layout of a log line. The second field is the stamp, which begins with the day. Free text of any
@@ -98,4 +98,7 @@ def enrich_logs(
     on_missing: BadRows = "error",
 ) -> DataFrame:
     """Add each line's ``city`` and then its ``tags``, so that the lists are never shuffled."""
+    if isinstance(on_missing, Quarantine):
+        quarantine_unknown_tag_lists(logs, tag_dictionary, on_missing)
+        on_missing = "drop"
     return join_log_tags(join_log_cities(logs, city_dictionary), tag_dictionary, on_missing)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.text import printed
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.sources.storage import materialize
 
 PART_SIZE = 100_000

@@ -7,13 +7,14 @@ Loops store their state in the shared folder and see only row counts of it.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.audiences import visits
-from turnout.operators.joins import broadcast_if_small, skew_join
-from turnout.sources.storage import materialize, materialize_table
+from turnout.operators.skew import broadcast_if_small, skew_join
+from turnout.sources.storage import materialize, materialize_counted, materialize_table
 
 NODE = ["kind", "node_id"]
 
@@ -110,16 +111,13 @@ def attendance_core(attendance: DataFrame, min_events: int = 3, min_people: int
 
     People and events with too few links are peeled off in turn until nothing changes.
     """
-
-    def peel(links: DataFrame, key: str, minimum: int) -> DataFrame:
+    links, n_links = materialize_counted(visits(attendance))
+    for step, (key, minimum) in enumerate(cycle([("id", min_events), ("event_id", min_people)])):
         enough = links.groupBy(key).count().where(F.col("count") >= minimum)
-        return materialize(skew_join(links, enough, key, "left_semi"))
-
-    links = materialize(visits(attendance))
-    n_links, n_before = links.count(), None
-    while n_links != n_before:
-        links = peel(peel(links, "id", min_events), "event_id", min_people)
-        n_links, n_before = links.count(), n_links
+        links, n_left = materialize_counted(skew_join(links, enough, key, "left_semi"))
+        if step > 0 and n_left == n_links:
+            break
+        n_links = n_left
     return _degrees(links)
 
 
@@ -127,17 +125,20 @@ def attendee_reach(sources: DataFrame, attendance: DataFrame) -> DataFrame:
     """The fewest ``hops`` over shared events from any source ``id``, and the nearest source."""
     links = materialize(visits(attendance))
 
-    def spread(reached: DataFrame, key: str, to: str) -> DataFrame:
+    def follow(reached: DataFrame, key: str, to: str) -> DataFrame:
         nearest = F.min("source_id").alias("source_id")
         return skew_join(links, reached, key).groupBy(to).agg(nearest)
 
     start = sources.select("id", F.col("id").alias("source_id")).dropna().distinct()
-    levels = [materialize(start)]
-    while n_people := levels[-1].count():
-        events = spread(broadcast_if_small(levels[-1], n_people), "id", "event_id")
+    frontier, n_people = materialize_counted(start)
+    levels = [frontier]
+    while n_people:
+        events = follow(broadcast_if_small(frontier, n_people), "id", "event_id")
         # Links run both ways, so anyone met again belongs to one of the last two levels.
         met = reduce(DataFrame.union, levels[-2:])
-        levels.append(materialize(spread(events, "event_id", "id").join(met, "id", "left_anti")))
+        newcomers = follow(events, "event_id", "id").join(met, "id", "left_anti")
+        frontier, n_people = materialize_counted(newcomers)
+        levels.append(frontier)
     found = [
         level.select("id", F.lit(hops).alias("hops"), "source_id")
         for hops, level in enumerate(levels)

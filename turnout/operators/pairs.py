@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join, spread
 from turnout.sources.storage import materialize
 
 TILE_SIDE = 256
@@ -27,10 +27,8 @@ def candidate_pairs(
     own, every = F.pmod(F.xxhash64(member), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
     left = placed.select(*bucket, F.col(member).alias("a"), own.alias("_x"), every.alias("_y"))
     right = placed.select(*bucket, F.col(member).alias("b"), every.alias("_x"), own.alias("_y"))
-    # Tiles are small to read but costly to expand, so Spark must not merge their partitions.
     tile = [*bucket, "_x", "_y"]
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = left.repartition(n_tasks, *tile).join(right.hint("merge"), tile)
+    paired = spread(left, *tile).join(right.hint("merge"), tile)
     return paired.where(F.col("a") < F.col("b")).select(*bucket, "a", "b")
 
 

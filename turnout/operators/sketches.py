@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.text import content_words
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.pairs import candidate_pairs
 from turnout.operators.tags import CITY_DAY
 from turnout.sources.storage import materialize

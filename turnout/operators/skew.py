@@ -1,0 +1,68 @@
+"""Joins and per-group work that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from turnout.sources.storage import materialize_counted
+
+MAX_BROADCAST_ROWS = 500_000
+MIN_HOT_GROUP_ROWS = 1_000
+
+
+def skew_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null matches null and hot keys are split.
+
+    Spark broadcasts a side that it finds to be small. Otherwise adaptive execution cuts oversized
+    partitions into pieces, but only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. A plain join next to an aggregation on the same key breaks
+    those conditions and leaves the hot key in one task. Null-safe equality partitions by an
+    expression of the key, which no aggregation shares, so the conditions hold.
+
+    Only an inner join can split the right side: give the others one row per key there.
+    """
+    aliases = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if they are few. Unless their number is known, store them."""
+    if n_rows is None:
+        rows, n_rows = materialize_counted(rows)
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
+def _n_tasks(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply; by their size alone Spark would use few tasks."""
+    return rows.repartition(_n_tasks(rows), *keys)
+
+
+def per_group(
+    rows: DataFrame, group: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``compute``, which expands rows and then reduces them group by group.
+
+    Ordinary groups are brought together first, so that the expanded rows need no shuffle at all.
+    The largest groups, at most one per task, are instead dealt out over all tasks and reduced in
+    stages. No other group can then exceed one task's even share of the rows.
+    """
+    sizes = rows.groupBy(*group).count().where(F.col("count") >= MIN_HOT_GROUP_ROWS)
+    hot, n_hot = materialize_counted(sizes.orderBy(F.desc("count")).limit(_n_tasks(rows)))
+    if not n_hot:
+        return compute(spread(rows, *group))
+    hot = broadcast_if_small(hot, n_hot)
+    together = spread(skew_join(rows, hot, group, "left_anti"), *group)
+    dealt_out = spread(skew_join(rows, hot, group, "left_semi"))
+    return compute(together).union(compute(dealt_out))

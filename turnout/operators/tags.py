@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.text import interests
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.logs import enrich_logs
 from turnout.operators.validation import BadRows
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.text import interests
 from turnout.functions.times import utc_day
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.ranking import top_per_group
 from turnout.operators.tags import CITY_DAY, list_traffic
 from turnout.sources.storage import materialize

@@ -1,22 +1,36 @@
-"""Description words per tag, city and date, and the event summary built from them.
-
-By default the counts are those of a group's descriptions joined into one text, which has two
-quirks. Stop words are dropped before lower-casing, so ``The`` counts as ``the``; turn that off
-with ``case_sensitive=False``. And joining spells a missing description ``null``, which then
-counts as a word in groups of two or more; turn that off with ``null_as_token=False``.
-"""
+"""Description words per tag, city and date, and the event summary built from them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions import text
-from turnout.operators.events import GROUP, sum_attendance
-from turnout.operators.joins import skew_join
-from turnout.operators.ranking import in_rank_order, number_within, top_per_group
+from turnout.operators.events import GROUP
+from turnout.operators.ranking import number_within, top_per_group
+from turnout.operators.skew import per_group
+
+_NULL = "null"
+
+
+@dataclass(frozen=True)
+class WordRules:
+    """Which words are counted. The defaults have two quirks, each with its own switch.
+
+    ``case_sensitive``: stop words are dropped before lower-casing, so ``The`` counts as ``the``.
+    ``null_as_token``: in a group of two or more hits a missing description counts as the word
+    ``null``, just as it appears in :func:`concat_descriptions`.
+    """
+
+    stop_words: Sequence[str] = text.STOP_WORDS
+    case_sensitive: bool = True
+    null_as_token: bool = True
+
+
+CLEAN_WORDS = WordRules(case_sensitive=False, null_as_token=False)
 
 
 def tokenize_descriptions(rows: DataFrame) -> DataFrame:
@@ -37,27 +51,34 @@ def drop_stop_words(
     return words.where(~F.lower("word").isin([word.lower() for word in stop_words]))
 
 
-def count_tokens(
-    hits: DataFrame,
-    stop_words: Sequence[str] = text.STOP_WORDS,
-    case_sensitive: bool = True,
-    null_as_token: bool = True,
-) -> DataFrame:
-    """``(tag, city, date, token, n)`` for hits with descriptions, tokenized one by one."""
-    described = hits.select(*GROUP, "description")
-    if null_as_token:
-        missing = described.where(F.col("description").isNull())
-        shared_groups = sum_attendance(hits).where(F.col("n_events") > 1)
-        spelled = skew_join(missing, shared_groups, GROUP, "left_semi")
-        described = described.union(spelled.withColumn("description", text.printed("description")))
-    words = drop_numeric_tokens(tokenize_descriptions(described))
-    return (
-        drop_stop_words(words, stop_words, case_sensitive)
-        .groupBy(*GROUP, F.lower("word").alias("token"))
-        .agg(F.count("*").alias("n"))
+def _tally(hits: DataFrame, rules: WordRules) -> DataFrame:
+    """``n`` per group and ``token``, with the three steps above fused into one pattern.
+
+    Each hit adds one more row, under the token ``null``. That token's row so learns the group's
+    number of hits, which decides whether missing descriptions count, and its ``attends``.
+    """
+    kept = text.content_words("description", rules.stop_words, rules.case_sensitive)
+    tokens = hits.select(
+        *GROUP,
+        "attending_count",
+        F.isnull("description").alias("is_missing"),
+        F.posexplode(F.concat(F.array(F.lit(_NULL)), kept)).alias("index", "token"),
+    )
+    is_hit = F.col("index") == 0
+    spells_null = (F.count_if(is_hit) > 1) & F.lit(rules.null_as_token)
+    n_spelled = F.when(spells_null, F.count_if("is_missing")).otherwise(0)
+    return tokens.groupBy(*GROUP, "token").agg(
+        (F.count_if(~is_hit) + n_spelled).alias("n"),
+        F.sum(F.when(is_hit, F.col("attending_count"))).alias("attends"),
     )
 
 
+def count_tokens(hits: DataFrame, rules: WordRules = WordRules()) -> DataFrame:
+    """``(tag, city, date, token, n)`` for hits with descriptions, tokenized one by one."""
+    tallies = per_group(hits, GROUP, lambda some: _tally(some, rules))
+    return tallies.where(F.col("n") > 0).drop("attends")
+
+
 def rank_tokens(counts: DataFrame) -> DataFrame:
     """Add every token's ``rank`` in its group: most frequent first, ties in text order."""
     ranked = number_within(counts, GROUP, [F.desc("n"), "token"], "rank")
@@ -69,22 +90,21 @@ def top_tokens(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_per_group(counts, GROUP, [F.desc("n"), "token"], k)
 
 
-def event_summary(
-    hits: DataFrame,
-    k: int = 10,
-    stop_words: Sequence[str] = text.STOP_WORDS,
-    case_sensitive: bool = True,
-    null_as_token: bool = True,
-) -> DataFrame:
+def event_summary(hits: DataFrame, k: int = 10, rules: WordRules = WordRules()) -> DataFrame:
     """``attends`` and ``top_tokens`` (``word:n`` entries, most frequent first) for each group."""
-    counts = count_tokens(hits, stop_words, case_sensitive, null_as_token)
-    entries = F.array_join(in_rank_order(F.concat_ws(":", "token", "n")), " ")
-    leading = top_tokens(counts, k).groupBy(*GROUP).agg(entries.alias("top_tokens"))
-    return (
-        sum_attendance(hits)
-        .join(leading, GROUP, "left")
-        .select(*GROUP, "attends", F.coalesce("top_tokens", F.lit("")).alias("top_tokens"))
-    )
+    entry = F.struct(-F.col("n"), "token", F.concat_ws(":", "token", "n").alias("shown"))
+    entries = F.sort_array(F.collect_list(F.when(F.col("n") > 0, entry)))["shown"]
+    # The row that carries the group's attendance is kept besides the k best.
+    order = [F.isnull("attends"), F.desc("n"), "token"]
+
+    def summarize(some: DataFrame) -> DataFrame:
+        leading = top_per_group(_tally(some, rules), GROUP, order, k + 1)
+        return leading.groupBy(*GROUP).agg(
+            F.max("attends").alias("attends"),
+            F.array_join(F.slice(entries, 1, k), " ").alias("top_tokens"),
+        )
+
+    return per_group(hits, GROUP, summarize)
 
 
 def concat_descriptions(hits: DataFrame) -> DataFrame:

@@ -13,15 +13,38 @@ from pyspark.sql import functions as F
 
 from turnout.operators import changes, fetches, logs, tags, words
 from turnout.operators.events import GROUP
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.validation import flag_bad_rows, screen
 from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
 from turnout.sources.commits import KeyedTable
-from turnout.sources.storage import materialize, output_folder
+from turnout.sources.storage import Folder, materialize, output_folder
 
 FIRST_LOAD_END = datetime(2024, 9, 29, tzinfo=timezone.utc)
 
 
+def tag_set_table(output: Folder) -> KeyedTable:
+    schema = "city string, date string, tags array<string>"
+    return KeyedTable(output / "current_city_day_tags", schema, tags.CITY_DAY)
+
+
+def catalog_table(output: Folder) -> KeyedTable:
+    schema = (
+        "event_id string, name string, description string, attending_count int, city string, "
+        "start_time timestamp"
+    )
+    return KeyedTable(output / "current_event_catalog", schema, ["event_id"])
+
+
+def summary_table(output: Folder) -> KeyedTable:
+    schema = "tag string, city string, date string, attends bigint, top_tokens string"
+    return KeyedTable(output / "current_event_summary", schema, GROUP)
+
+
+def attendance_table(output: Folder) -> KeyedTable:
+    schema = "event_id string, id string, name string, refreshed boolean"
+    return KeyedTable(output / "current_attendance", schema, ["event_id"])
+
+
 def _commit(table: KeyedTable, changed: DataFrame) -> DataFrame:
     """Commit changed rows, and return the table with the ``change`` that each row underwent."""
     changed = materialize(changed)
@@ -38,11 +61,7 @@ def merge_city_day_tags(
 ) -> DataFrame:
     """Merge the lines that arrived from ``since`` on into the stored tags per city and day."""
     inputs = Inputs(spark, data_dir)
-    table = KeyedTable(
-        output_folder(spark, output_dir) / "merged_city_day_tags",
-        "city string, date string, tags array<string>",
-        tags.CITY_DAY,
-    )
+    table = tag_set_table(output_folder(spark, output_dir))
 
     def tag_sets(lines: DataFrame) -> DataFrame:
         parsed = logs.load_logs(lines, "drop")
@@ -64,12 +83,7 @@ def upsert_event_catalog(
         reason = F.when(F.isnull("event_id"), "record_without_id")
         flagged = flag_bad_rows(inputs.event_records, reason, F.to_json(F.struct("*")))
         records = screen(flagged, "search_pages", inputs.on_bad, row_id="page_id")
-    table = KeyedTable(
-        output / "event_catalog",
-        "event_id string, name string, description string, attending_count int, city string, "
-        "start_time timestamp",
-        ["event_id"],
-    )
+    table = catalog_table(output)
     if table.is_new():
         table.replace(inputs.catalog)
     return _commit(table, changes.catalog_changes(table.read(), records))
@@ -81,11 +95,7 @@ def refresh_event_summary(
     """Apply the search pages' event changes to the stored summary and list the changed groups."""
     inputs = Inputs(spark, data_dir)
     inputs.tags = materialize(inputs.tags)
-    table = KeyedTable(
-        output_folder(spark, output_dir) / "refreshed_event_summary",
-        "tag string, city string, date string, attends bigint, top_tokens string",
-        GROUP,
-    )
+    table = summary_table(output_folder(spark, output_dir))
     if table.is_new():
         table.replace(words.event_summary(inputs.hits_with_texts))
     changed_events = materialize(changes.catalog_changes(inputs.catalog, inputs.event_records))
@@ -102,11 +112,7 @@ def refresh_attendance(
 ) -> DataFrame:
     """Replace stored attendee lists by each event's latest complete fetch, all in one commit."""
     inputs = Inputs(spark, data_dir)
-    table = KeyedTable(
-        output_folder(spark, output_dir) / "attendance",
-        "event_id string, id string, name string, refreshed boolean",
-        ["event_id"],
-    )
+    table = attendance_table(output_folder(spark, output_dir))
     if table.is_new():
         table.replace(inputs.attendance.distinct().withColumn("refreshed", F.lit(False)))
     fetched, entries = fetches.latest_attendee_lists(inputs.table("attendee_pages"))

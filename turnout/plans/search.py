@@ -72,8 +72,7 @@ def event_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def event_summary_clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the event summary with stop words dropped in any case and no word for missing text."""
-    hits = Inputs(spark, data_dir).hits_with_texts
-    return words.event_summary(hits, case_sensitive=False, null_as_token=False)
+    return words.event_summary(Inputs(spark, data_dir).hits_with_texts, rules=words.CLEAN_WORDS)
 
 
 def event_summary_from_pages(

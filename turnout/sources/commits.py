@@ -11,9 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from turnout.operators.joins import skew_join
-from turnout.sources.storage import Folder
+from turnout.operators.skew import skew_join
+from turnout.sources.storage import Folder, empty_table
 
 
 class AppendTable:
@@ -21,7 +22,7 @@ class AppendTable:
 
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
-        self._empty = folder.spark.read.schema(schema).parquet()
+        self._empty = empty_table(folder.spark, StructType.fromDDL(schema))
 
     def commits(self, before: int | None = None) -> list[int]:
         """The commit numbers in ascending order."""

@@ -12,7 +12,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -95,6 +97,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows on their way to storage."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.count("*").alias("n_rows")))
+    return stored, observation.get["n_rows"]
+
+
 def materialize_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that Spark plans with the measured size."""
     return output_folder(rows.sparkSession).write_table(rows)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema.toNullable())))).limit(0)

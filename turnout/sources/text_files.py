@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.joins import broadcast_if_small
+from turnout.operators.skew import broadcast_if_small
 from turnout.operators.ranking import total_before
 from turnout.sources.storage import materialize
 

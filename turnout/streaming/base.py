@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnout.sources.storage import Folder, materialize
+from turnout.sources.storage import Folder, empty_table, materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 LOOKUP_SALTS = 32
@@ -44,7 +44,9 @@ def start_query(
     def process(batch: DataFrame, batch_id: int) -> None:
         # State is saved only when a batch is computed in full. That must happen exactly once,
         # whether ``store`` reads the batch twice or skips it as already committed.
-        store(materialize(batch), batch_id)
+        stored = materialize(batch)
+        # The union hands the rows to the caller's session, in which adaptive execution is on.
+        store(empty_table(folder.spark, batch.schema).union(stored), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions import times
 from turnout.operators.audits import LATE_AFTER_HOURS
-from turnout.operators.joins import skew_join
+from turnout.operators.skew import skew_join
 from turnout.operators.logs import enrich_logs, load_logs
 from turnout.operators.tags import CITY_DAY, explode_interests, explode_log_tags
 from turnout.operators.validation import Quarantine, quarantine_table
