@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """Sample tables that are large enough to judge estimates and models on."""
+    """Sample tables that are large enough to test estimates and models on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

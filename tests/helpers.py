@@ -56,7 +56,8 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(table)
         cursor = database.execute(statement)
         return [column[0] for column in cursor.description], cursor.fetchall()
 

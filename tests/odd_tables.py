@@ -15,7 +15,7 @@ START = datetime(2024, 9, 21, tzinfo=timezone.utc)
 TAGS = ["jazz", "Jazz", "food", "art", "run", "null", "007", "café", "ÉTÉ", "йога", "set_1", "😀"]
 PHRASES = ["folk-dance", "Folk.Dance", "la-la", "la/la/la", "art+run", "jazz!", "-"]
 WORDS = [*TAGS, *"folk dance la la la The the a And in 2016 2nd don't x y z q w e r ｚ".split()]
-CITIES = ["Oslo", "oslo", " Oslo ", "LIMA", "Lima", "Unknown", "", " ", "Åre", "two\nlines", None]
+CITIES = ["Oslo", "oslo", " Oslo ", "LIMA", "Lima", "Unknown", "", " ", "Åre", "lima c\nd", None]
 NAMES = ["Sam", "Sam", "sam", " Sam", "", "null", None, "😀" * 21, "ｚ", "Exactly twenty chars"]
 SEPARATORS = ["\t"] * 40 + [" ", "  ", "\t\t", " \t", "\x0b", "\f"]
 BAD_IDS = ["", "x", "1.0", "1e1", "٣", "+", "1\u00a0", "1\x01", "2147483648", "9" * 20, "-1", "77"]
@@ -33,9 +33,9 @@ class _Generator(random.Random):
             "log_lines": self.log_lines(),
             "tag_lines": self.dictionary(25, self.tag_list),
             "city_lines": self.dictionary(7, lambda: self.choice(["oslo", "lima", "Lima", "åre"])),
-            "event_catalog": self.repeat_some([self.event(n) for n in range(70)]),
+            "event_catalog": self.catalog(),
             "attendance": self.repeat_some([(self.event_id(), *self.person()) for _ in range(700)]),
-            "search_pages": self.pages(lambda: self.choice(TAGS[2:] + ["x", ""]), self.event_record),
+            "search_pages": self.pages(self.searched_tag, self.event_record),
             "attendee_pages": self.pages(self.event_id, self.attendee_record),
         }
 
@@ -94,6 +94,9 @@ class _Generator(random.Random):
         text = "".join(word + self.choice([" ", " ", ", ", "-", "\n"]) for word in words)
         return self.rarely([None], text, 0.2)
 
+    def searched_tag(self) -> str:
+        return self.choice(TAGS[2:] + ["x", ""])
+
     def event_id(self) -> str:
         return str(self.skewed(80))
 
@@ -104,6 +107,11 @@ class _Generator(random.Random):
         start = self.rarely([None], self.fine_time(), 0.25)
         return str(number), self.text(4), self.text(30), count, place, start
 
+    def catalog(self) -> list[tuple]:
+        events = [self.event(n) for n in range(70)]
+        reposts = [(str(100 + n), *event[1:]) for n, event in enumerate(self.choices(events, k=6))]
+        return self.repeat_some(events + reposts)
+
     def person(self) -> tuple:
         return self.rarely([None, ""], str(self.skewed(60))), self.choice(NAMES)
 

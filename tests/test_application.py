@@ -144,6 +144,8 @@ def test_restart_keeps_finished_reports_and_shows_no_partial_one(arguments, fold
     assert finished and finished.items() < files().items()
     assert_example_reports(folder)
     assert (4, "3|1|u1|Sammy with a very long name") in rows_of(application.read_reports(folder))
+    with pytest.raises(FileExistsError, match="other input paths"):
+        cli.main([arguments[1], *arguments[1:]])
 
 
 def test_fewer_than_three_paths_give_usage_and_status_1():

@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not see, and must not see what they predict."""
+"""Models are scored on data that they did not see, and must not see what they predict."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import rows_of, stated_rows
 from turnout.models import attendance, city_clusters, event_city, forecast, topics, word_meanings
@@ -22,6 +21,10 @@ CATALOG = (
 )
 
 
+def by_event(predictions) -> dict:
+    return {event_id: predicted for event_id, _, predicted in rows_of(predictions)}
+
+
 @pytest.fixture
 def has_signal(data_dir, sample_dir) -> bool:
     """Whether there is anything to learn; the awkward tables are random."""
@@ -45,7 +48,7 @@ def test_an_events_own_count_does_not_reach_its_prediction(frame):
     def predictions(own_count: int | None) -> dict[str, float]:
         rows = [(str(n), f"fair {'xyz'[n % 3]}{n}", None, n, None, None) for n in range(12)]
         rows.append(("own", "fair", None, own_count, None, None))
-        return {row[0]: row[2] for row in rows_of(attendance.predict_attendance(frame(rows, CATALOG)))}
+        return by_event(attendance.predict_attendance(frame(rows, CATALOG)))
 
     unknown, huge = predictions(None), predictions(2_000_000_000)
     assert unknown["own"] == pytest.approx(huge["own"])
@@ -73,7 +76,7 @@ def test_an_events_own_city_does_not_reach_its_guess(frame):
 
     def guess(name: str | None, city: str | None, company: list[tuple]) -> str | None:
         catalog = frame([*company, ("own", name, None, 1, city, None)], CATALOG)
-        return {row[0]: row[2] for row in rows_of(event_city.infer_event_city(catalog, lists))}["own"]
+        return by_event(event_city.infer_event_city(catalog, lists))["own"]
 
     for name in ("jazz", None):
         assert len({guess(name, city, others) for city in ("Oslo", "Lima", "Rome", None)}) == 1
@@ -110,7 +113,9 @@ def test_topics_tell_more_about_words_than_dealing_events_out(spark, data_dir, h
     def mutual_information(topic: dict[str, int]) -> float:
         joint = Counter((word, topic[event]) for event, word in words)
         by_word, by_topic = Counter(w for _, w in words), Counter(topic[e] for e, _ in words)
-        return sum(n * math.log(n * len(words) / by_word[w] / by_topic[t]) for (w, t), n in joint.items())
+        return sum(
+            n * math.log(n * len(words) / by_word[w] / by_topic[t]) for (w, t), n in joint.items()
+        )
 
     rows = sorted(rows_of(learning.description_topics(spark, data_dir, folder.path)))
     assert [row[:2] for row in rows] == sorted(Counter(event for event, _ in words).items())
@@ -142,9 +147,10 @@ def test_every_city_ends_in_the_cluster_with_the_nearest_mean(spark, data_dir):
 
 
 def test_cities_with_one_mix_share_a_cluster(frame):
-    lines = [("a", ["x"])] * 30 + [("b", ["x", "x", ""])] * 60 + [("c", ["y"])] * 20
-    lines += [("quiet", ["z"])] * 19 + [("quiet", [""]), (None, ["z"])] * 30
-    rows = rows_of(city_clusters.cluster_cities(frame(lines, "city string, tags array<string>")))
+    lines = [("a", ["x"], 30), ("b", ["x", "x", ""], 60), ("c", ["y"], 20)]
+    lines += [("quiet", ["z"], 19), ("quiet", [""], 30), (None, ["z"], 30)]
+    traffic = frame(lines, "city string, tags array<string>, n_lines bigint")
+    rows = rows_of(city_clusters.cluster_cities(traffic))
     assert sorted(rows) == [("a", 30, 0, 0.0), ("b", 60, 0, 0.0), ("c", 20, 1, 0.0)]
 
 
@@ -153,7 +159,8 @@ def test_forecast_beats_repeating_last_week(spark, data_dir, has_signal):
     week = [max(day for _, day in counts) - timedelta(n) for n in range(7)]
     rows = rows_of(learning.forecast_tag_demand(spark, data_dir))
     seen = {tag for tag, day in counts if day < week[-1]}
-    assert sorted(row[:3] for row in rows) == sorted((t, d, counts[t, d]) for t in seen for d in week)
+    actuals = [(tag, day, counts[tag, day]) for tag in seen for day in week]
+    assert sorted(row[:3] for row in rows) == sorted(actuals)
     assert all(math.isfinite(row[3]) and row[3] >= 0 for row in rows)
     error = sum(abs(actual - guess) for *_, actual, guess in rows)
     naive = sum(abs(actual - counts[tag, day - timedelta(7)]) for tag, day, actual, _ in rows)
@@ -172,7 +179,9 @@ def test_forecast_follows_weekdays_and_ignores_bursts_and_the_test_week(frame):
 def test_suggestions_stay_within_a_tags_subject(frame):
     subjects = [[f"{subject}{n}" for n in range(8)] for subject in ("jazz", "food", "йога")]
     filler, rng = ["with", "our", "the", "2024", "free", "entry"], np.random.default_rng(0)
-    texts = [rng.permutation([*rng.choice(own, 5), *rng.choice(filler, 4)]) for own in subjects * 150]
+    texts = [
+        rng.permutation([*rng.choice(own, 5), *rng.choice(filler, 4)]) for own in subjects * 150
+    ]
     rows = [(str(n), None, " ".join(text), None, None, None) for n, text in enumerate(texts)]
     catalog = frame([*rows, ("bare", None, None, None, None, None)], CATALOG)
     tags = frame([("Jazz0",), ("йога3",), ("",), ("unheard-of",)], "tag string")

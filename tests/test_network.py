@@ -16,7 +16,8 @@ from turnout.sources.tables import SCHEMAS
 def odd_attendance() -> list[tuple]:
     """Circles, a huge event, a chain and loners. People and events share ids; some rows repeat."""
     rng = random.Random(3)
-    pairs = [(c * 20 + rng.randrange(9), c * 20 + rng.randrange(18)) for c in range(5) for _ in range(85)]
+    circles = [first_id for first_id in range(0, 100, 20) for _ in range(85)]
+    pairs = [(first_id + rng.randrange(9), first_id + rng.randrange(18)) for first_id in circles]
     pairs += [(0, person) for person in [*range(1000, 1150), 21, 41]]
     pairs += [(200 + n, 200 + n + step) for n in range(8) for step in (0, 1)] + [(200, 1)]
     pairs += [(900, 901), (901, 900)]

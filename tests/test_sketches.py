@@ -27,7 +27,8 @@ def test_tag_counts(spark, data_dir):
     for city, date, tags, _ in stated_rows(data_dir, "tag_sets"):
         for level in (("city_day", city, date), ("city", city, None), ("all", None, None)):
             sets[level].update(tags)
-    estimates = {row[:3]: row[3] for row in rows_of(interests.approx_city_tag_counts(spark, data_dir))}
+    rows = rows_of(interests.approx_city_tag_counts(spark, data_dir))
+    estimates = {row[:3]: row[3] for row in rows}
     assert estimates == pytest.approx({key: len(tags) for key, tags in sets.items()}, rel=0.05)
 
 
@@ -65,8 +66,8 @@ def test_frequent_words(spark, data_dir):
 
 def test_frequent_words_among_more_words_than_the_sketch_holds(spark):
     number = F.col("id")
-    word = F.when(number % 2 == 0, number % 1000).otherwise(number)
-    texts = spark.range(400_000, numPartitions=8).select(F.format_string("w%d", word).alias("description"))
+    word = F.format_string("w%d", F.when(number % 2 == 0, number % 1000).otherwise(number))
+    texts = spark.range(400_000, numPartitions=8).select(word.alias("description"))
     counts = Counter(word for (word,) in rows_of(texts))
     assert_frequent_words(dict(rows_of(sketches.approx_frequent_words(texts))), counts)
 

@@ -30,11 +30,9 @@ def test_hot_key_is_split_between_two_aggregations_on_it(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(30_000, numPartitions=8).select(key, F.md5(F.hex("id")).alias("payload"))
     totals = facts.groupBy("key").count()
+    joins = facts.join(totals, "key", how), skew.skew_join(facts, totals, "key", how)
     with settings(spark, AS_IF_LARGE):
-        plain, split = (
-            executed_plan(joined.groupBy("key").agg(F.max(F.struct("*"))))
-            for joined in (facts.join(totals, "key", how), skew.skew_join(facts, totals, "key", how))
-        )
+        plain, split = (executed_plan(j.groupBy("key").agg(F.max(F.struct("*")))) for j in joins)
     assert "skew=true" in split
     assert "skew=true" not in plain
 
@@ -78,17 +76,18 @@ def test_long_lists_are_stored_in_parts_and_unnest_without_loss(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     by_event = nesting.nest_attendees_by_event(inputs.hits, inputs.attendance, part_size=20)
     assert by_event.agg(F.max(F.size("attendees")) < 50, F.max("part") > 5).first() == (True, True)
-    assert_same_rows(nesting.flatten_attendees(by_event), stated_rows(odd_dir, "join_event_attendees"))
-    assert_same_rows(
-        nesting.describe_attendee_lists(by_event), stated_rows(odd_dir, "nest_attendees_by_event")
-    )
     by_tag = nesting.nest_events_by_tag(inputs.tags, inputs.hits, part_size=5)
     assert_same_rows(nesting.flatten_events(by_tag), rows_of(inputs.hits))
-    assert_same_rows(nesting.describe_event_lists(by_tag), stated_rows(odd_dir, "nest_events_by_tag"))
+    for name, result in {
+        "join_event_attendees": nesting.flatten_attendees(by_event),
+        "nest_attendees_by_event": nesting.describe_attendee_lists(by_event),
+        "nest_events_by_tag": nesting.describe_event_lists(by_tag),
+    }.items():
+        assert_same_rows(result, stated_rows(odd_dir, name))
 
 
 def test_city_similarity_is_the_same_in_small_blocks(spark, sample_dir):
-    vectors = cities.city_vectors(Inputs(spark, sample_dir).enriched)
+    vectors = cities.city_vectors(Inputs(spark, sample_dir).traffic())
     blocked = cities.city_interest_similarity(vectors, cities_per_block=100, tags_per_slab=200)
     assert_same_rows(blocked, stated_rows(sample_dir, "city_interest_similarity"))
 

@@ -6,8 +6,10 @@ not depend on the vocabulary.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -38,9 +40,8 @@ def _with_features(catalog: DataFrame) -> DataFrame:
         F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in setting.items())),
         F.transform(content_words("name"), lambda word: F.concat(F.lit("name="), word)),
     )
-    tokens = F.concat(
-        F.flatten(F.array_repeat(facts, FACT_WEIGHT)), F.array_distinct(content_words("description"))
-    )
+    wording = F.array_distinct(content_words("description"))
+    tokens = F.concat(F.flatten(F.array_repeat(facts, FACT_WEIGHT)), wording)
     hashing = HashingTF(inputCol="_tokens", outputCol="_counts", numFeatures=HASH_BUCKETS)
     scaling = Normalizer(inputCol="_counts", outputCol="features")
     return scaling.transform(hashing.transform(catalog.withColumn("_tokens", tokens)))
@@ -73,15 +74,21 @@ def predict_attendance(
     trained on all events and saved to ``model_folder``. With nothing to learn from, the
     prediction is 0 and no model is saved.
     """
-    fold = F.pmod(F.xxhash64("name", "description"), F.lit(folds))
-    featured = materialize(
-        _with_features(catalog).select("event_id", "attending_count", "features", fold.alias("fold"))
-    )
-    if model_folder and (model := _fit(featured)):
-        with model_folder.published() as draft:
-            model.save(draft.path)
+    fold = F.pmod(F.xxhash64("name", "description"), F.lit(folds)).alias("fold")
+    featured = _with_features(catalog).select("event_id", "attending_count", "features", fold)
+    featured = materialize(featured)
     held_out = [F.col("fold") == number for number in range(folds)]
-    parts = [_predict(_fit(featured.where(~test)), featured.where(test)) for test in held_out]
+    training_sets = [featured.where(~test) for test in held_out]
+    if model_folder:
+        training_sets.append(featured)
+    as_thread_target = inheritable_thread_target(catalog.sparkSession)
+    with ThreadPoolExecutor() as pool:
+        fits = [pool.submit(as_thread_target(_fit), rows) for rows in training_sets]
+    models = [fit.result() for fit in fits]
+    if model_folder and models[-1]:
+        with model_folder.published() as draft:
+            models[-1].save(draft.path)
+    parts = [_predict(model, featured.where(test)) for model, test in zip(models, held_out)]
     return reduce(DataFrame.union, parts)
 
 

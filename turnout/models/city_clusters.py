@@ -39,7 +39,8 @@ def _with_distances(assigned: DataFrame, vectors: DataFrame, k: int) -> DataFram
         assigned.join(skew_join(vectors, per_tag, "tag").groupBy("city").agg(products), "city")
     )
     # A cluster's summed vector times itself is the sum of its members' products with it.
-    clusters = cities.dropna().groupBy("cluster").agg(F.count("*"), F.sum(F.get("products", cluster)))
+    with_itself = F.sum(F.get("products", cluster))
+    clusters = cities.dropna().groupBy("cluster").agg(F.count("*"), with_itself)
     squares = [
         1 - 2 * F.col("products")[n] / size + square / size**2
         for n, size, square in sorted(clusters.collect())
@@ -47,10 +48,11 @@ def _with_distances(assigned: DataFrame, vectors: DataFrame, k: int) -> DataFram
     return cities.withColumn("squares", F.array(*squares))
 
 
-def cluster_cities(enriched: DataFrame, k: int = 6, min_lines: int = 20) -> DataFrame:
+def cluster_cities(traffic: DataFrame, k: int = 6, min_lines: int = 20) -> DataFrame:
     """The ``cluster`` of each city with enough tagged lines, and its ``distance`` to the mean."""
-    lines = enriched.select("city", "tags").dropna().where(F.size(interests("tags")) > 0)
-    cities = lines.groupBy("city").agg(F.count("*").alias("n_lines"))
+    lines = traffic.select("city", "tags", "n_lines").dropna(subset="city")
+    lines = materialize(lines.where(F.size(interests("tags")) > 0))
+    cities = lines.groupBy("city").agg(F.sum("n_lines").alias("n_lines"))
     cities = materialize(cities.where(F.col("n_lines") >= min_lines))
     vectors = materialize(skew_join(city_vectors(lines), cities, "city", "left_semi"))
     seeds = _seeds(cities, vectors, k)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.audiences import visits
-from turnout.operators.skew import skew_join
 from turnout.operators.ranking import number_rows, number_within, top_per_group
+from turnout.operators.skew import skew_join
 from turnout.sources.storage import materialize
 
 # How much more a rule counts for an event that is still ahead after the person's last visit.
@@ -38,9 +38,8 @@ def _rules(history: DataFrame, span: int, min_confidence: float) -> DataFrame:
     """``(event, also, confidence)`` from visits at most ``span`` apart in a person's history."""
     ordered = number_within(history, ["id"], ["start_time", "event"], "turn")
     turn = F.col("turn")
-    later = ordered.select(
-        "id", F.col("event").alias("also"), F.explode(F.sequence(turn - span, turn - 1)).alias("turn")
-    )
+    earlier_turns = F.explode(F.sequence(turn - span, turn - 1)).alias("turn")
+    later = ordered.select("id", F.col("event").alias("also"), earlier_turns)
     both_ways = F.create_map("event", "also", "also", "event")
     together = materialize(
         ordered.join(later.where(turn >= 1), ["id", "turn"])

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from turnout.functions.fields import computed_once
 from turnout.functions.text import content_words
-from turnout.operators.skew import skew_join, spread
 from turnout.operators.ranking import top_per_group
+from turnout.operators.skew import skew_join, spread
 from turnout.sources.storage import materialize, materialize_counted
 
 HASH_BUCKETS = 1 << 15
@@ -26,7 +26,8 @@ def _with_features(texts: DataFrame) -> DataFrame:
     counted = hashing.transform(texts)
     rarity = IDF(inputCol="counts", minDocFreq=2).fit(counted).idf + _MIN_WEIGHT
     weighting = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights")
-    return Normalizer(inputCol="weights", outputCol="features").transform(weighting.transform(counted))
+    scaling = Normalizer(inputCol="weights", outputCol="features")
+    return scaling.transform(weighting.transform(counted))
 
 
 def assign_topics(catalog: DataFrame, n_topics: int = 20, seed: int = 0) -> DataFrame:

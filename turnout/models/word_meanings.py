@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from turnout.functions.fields import computed_once
 from turnout.functions.text import STOP_WORDS, is_number, terms
 from turnout.operators.events import TEXTS
-from turnout.operators.skew import skew_join
 from turnout.operators.ranking import top_per_group
+from turnout.operators.skew import broadcast_if_small, skew_join
 from turnout.sources.storage import materialize
 
 
@@ -80,9 +80,9 @@ def suggest_search_words(tags: DataFrame, catalog: DataFrame, k: int = 5) -> Dat
     scored = related.select("term", "word", cosine.alias("similarity"))
     best = materialize(top_per_group(scored, ["term"], [F.desc("similarity"), "word"], k))
 
-    mentions = materialize(
-        catalog.select("event_id", F.explode(F.array_distinct(terms(*TEXTS))).alias("word"))
-    )
+    mentions = catalog.select("event_id", F.explode(F.array_distinct(terms(*TEXTS))).alias("word"))
+    wanted = best.select(F.explode(F.array("term", "word")).alias("word")).distinct()
+    mentions = materialize(skew_join(mentions, broadcast_if_small(wanted), "word"))
     with_word = mentions.groupBy("word").agg(F.count("*").alias("n_events"))
     found = skew_join(mentions.toDF("event_id", "term"), best.select("term", "word"), "term")
     with_both = (

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.functions.places import city_key
 from turnout.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_day
-from turnout.operators.skew import skew_join
 from turnout.operators.logs import parse_log_lines, read_stamps
+from turnout.operators.skew import skew_join
 from turnout.sources.storage import materialize
 
 LATE_AFTER_HOURS = 2
@@ -98,6 +99,48 @@ def attendance_reconciliation(catalog: DataFrame, attendance: DataFrame) -> Data
     return both.select("event_id", "reported", "n_rows", "n_people", status.alias("status"))
 
 
+def unmatched_event_cities(catalog: DataFrame, city_dictionary: DataFrame) -> DataFrame:
+    """The event cities that no log line can be in, because the dictionary has no such name.
+
+    ``cut_to`` is set where the dictionary has the city's first word, which is all that it keeps of
+    a longer name.
+    """
+    names = city_dictionary.select(city_key("city").alias("city")).distinct()
+    unmatched = (
+        catalog.groupBy(city_key("city").alias("city"))
+        .agg(F.count("*").alias("n_events"), F.sum("attending_count").alias("attends"))
+        .where(F.col("city") != "")
+        .join(names, "city", "left_anti")
+        .withColumn("first_word", F.substring_index("city", " ", 1))
+    )
+    cut_names = names.select("city", "city").toDF("first_word", "cut_to")
+    return skew_join(unmatched, cut_names, "first_word", "left").drop("first_word").fillna(0)
+
+
+def reposted_events(catalog: DataFrame) -> DataFrame:
+    """Events posted again under another id, whose attendance the summaries count once more.
+
+    Postings are of one event if name, description, city and start time are all equal, and name and
+    start time are given. The least id is taken to be the ``original_id``.
+    """
+    content = F.to_json(F.struct("name", "description", "city", F.unix_micros("start_time")))
+    postings = materialize(
+        catalog.dropna(subset=["name", "start_time"]).select(
+            "event_id", "attending_count", F.unhex(F.sha2(content, 256)).alias("digest")
+        )
+    )
+    repeated = (
+        postings.groupBy("digest")
+        .agg(F.min("event_id").alias("original_id"), F.count("*").alias("n_postings"))
+        .where(F.col("n_postings") > 1)
+    )
+    return (
+        skew_join(postings, repeated, "digest")
+        .where(F.col("event_id") != F.col("original_id"))
+        .select("event_id", "original_id", "n_postings", "attending_count")
+    )
+
+
 def search_agreement(
     tags: DataFrame, hits: DataFrame, catalog: DataFrame, search_pages: DataFrame
 ) -> DataFrame:

@@ -15,10 +15,10 @@ CITIES_PER_BLOCK = 512
 TAGS_PER_SLAB = 2048
 
 
-def city_vectors(enriched: DataFrame) -> DataFrame:
+def city_vectors(traffic: DataFrame) -> DataFrame:
     """``(city, tag, weight)``: each known city's lines per tag, scaled to a vector of length 1."""
-    tagged = explode_interests(enriched.dropna(subset="city"))
-    counts = materialize(tagged.groupBy("city", "tag").agg(F.count("*").cast("double").alias("n")))
+    tagged = explode_interests(traffic.dropna(subset="city"))
+    counts = materialize(tagged.groupBy("city", "tag").agg(F.sum("n_lines").alias("n")))
     lengths = counts.groupBy("city").agg(F.sqrt(F.sum(F.col("n") ** 2)).alias("length"))
     weight = (F.col("n") / F.col("length")).alias("weight")
     return skew_join(counts, lengths, "city").select("city", "tag", weight)

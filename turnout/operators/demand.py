@@ -1,8 +1,8 @@
 """Logged interest in a tag (demand) set against the events that it finds in the same city.
 
 Joining lines to events on tag and city would pair all of one with all of the other. Instead both
-are put on one timeline per tag, city and day, reduced to whole seconds, and read off by a window.
-The length of a day bounds that window, however busy the tag and city are. Log stamps are whole
+are reduced to whole seconds, put on one timeline per tag, city and week, and read off by a window.
+The length of a week bounds that window, however busy the tag and city are. Log stamps are whole
 seconds, so comparing them with the last whole second before an event's start is exact.
 """
 
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from turnout.functions.places import city_key
 from turnout.functions.times import SECONDS_PER_DAY, last_second_before, utc_day
 from turnout.operators.events import search_events
-from turnout.operators.skew import skew_join
 from turnout.operators.ranking import top_per_group
+from turnout.operators.skew import skew_join
 from turnout.operators.tags import explode_interests
 from turnout.sources.storage import materialize
 
 PLACE = ["tag", "city"]
-WEEK_DAYS = 7
+WEEK = 7 * SECONDS_PER_DAY
 
 
 def scheduled_hits(tags: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -37,43 +37,45 @@ def _interest(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _end_of_day(second: Column, days_earlier: int = 0) -> Column:
-    return (F.floor(second / SECONDS_PER_DAY) + 1 - days_earlier) * SECONDS_PER_DAY - 1
+def _end_of_week_before(second: Column) -> Column:
+    return second - F.pmod(second, F.lit(WEEK)) - 1
 
 
 def _timeline() -> WindowSpec:
-    return Window.partitionBy(*PLACE, _end_of_day(F.col("second")))
+    return Window.partitionBy(*PLACE, _end_of_week_before(F.col("second")))
+
 
+def _lines_per_second(interest: DataFrame) -> DataFrame:
+    return interest.groupBy(*PLACE, "second").agg(F.count("*").alias("n_lines"))
 
-def _upcoming_events(interest: DataFrame, hits: DataFrame, days: int) -> DataFrame:
-    """``n_lines`` per tag, city and second, with the first ``event`` in the next ``days`` days.
 
-    An event is announced just before its start, and at the end of each of the days before that.
+def _upcoming_events(interest: DataFrame, hits: DataFrame) -> DataFrame:
+    """``n_lines`` per tag, city and second, with the first ``event`` within a week from then.
+
+    An event is announced just before its start, and at the end of the timeline before its own.
     """
     due = last_second_before("start_time")
-    seconds = F.array(due, *(_end_of_day(due, earlier) for earlier in range(1, days + 1)))
-    announcements = hits.select(
-        *PLACE, F.struct("start_time", "event_id").alias("event"), F.explode(seconds).alias("second")
+    announcements = (
+        hits.withColumn("second", F.explode(F.array(due, _end_of_week_before(due))))
+        .groupBy(*PLACE, "second")
+        .agg(F.min(F.struct("start_time", "event_id")).alias("event"))
     )
-    lines = interest.groupBy(*PLACE, "second").agg(F.count("*").alias("n_lines"))
-    earliest = announcements.groupBy(*PLACE, "second").agg(F.min("event").alias("event"))
-    in_reach = last_second_before("event.start_time") < F.col("second") + days * SECONDS_PER_DAY
+    in_reach = last_second_before("event.start_time") < F.col("second") + WEEK
     return (
-        lines.unionByName(earliest, allowMissingColumns=True)
+        _lines_per_second(interest)
+        .unionByName(announcements, allowMissingColumns=True)
         .withColumn("event", F.min("event").over(_timeline().orderBy(F.desc("second"))))
         .dropna(subset="n_lines")
         .withColumn("event", F.when(in_reach, F.col("event")))
     )
 
 
-def next_event_for_log_line(
-    enriched: DataFrame, hits: DataFrame, days: int = WEEK_DAYS
-) -> DataFrame:
-    """For each line, the next event in its city within ``days`` days that one of its tags finds."""
-    enriched = materialize(enriched.select("line_no", "city", "logged_at", "tags"))
+def next_event_for_log_line(enriched: DataFrame, hits: DataFrame) -> DataFrame:
+    """For each line, the next event in its city within a week that one of its tags finds."""
     hits = materialize(hits)
     interest = skew_join(_interest(enriched), hits.select(*PLACE).distinct(), PLACE, "left_semi")
-    upcoming = _upcoming_events(interest, hits, days).dropna(subset="event")
+    interest = materialize(interest.select("line_no", *PLACE, "second"))
+    upcoming = _upcoming_events(interest, hits).dropna(subset="event")
     chosen = (
         skew_join(interest, upcoming, [*PLACE, "second"])
         .groupBy("line_no")
@@ -84,13 +86,11 @@ def next_event_for_log_line(
     )
 
 
-def unmet_tag_demand(
-    enriched: DataFrame, hits: DataFrame, k: int = 10, days: int = WEEK_DAYS
-) -> DataFrame:
-    """Each city's ``k`` tags with most lines that no event there follows within ``days`` days."""
+def unmet_tag_demand(enriched: DataFrame, hits: DataFrame, k: int = 10) -> DataFrame:
+    """Each city's ``k`` tags with most lines that no event there follows within a week."""
     unserved = F.sum(F.when(F.col("event").isNull(), F.col("n_lines")))
     totals = (
-        _upcoming_events(_interest(enriched), hits, days)
+        _upcoming_events(_interest(enriched), hits)
         .groupBy(*PLACE)
         .agg(F.sum("n_lines").alias("n_lines"), unserved.alias("n_unserved"))
         .dropna(subset="n_unserved")
@@ -99,41 +99,43 @@ def unmet_tag_demand(
     return leaders.select("city", "rank", "tag", "n_lines", "n_unserved")
 
 
-def pre_event_interest(enriched: DataFrame, hits: DataFrame) -> DataFrame:
-    """For each hit, the lines with its tag and city in the week and the day before it starts.
+def _readings(due: Column, span: int) -> Column:
+    """Where to read the running count, and with which sign, to count ``span`` seconds to ``due``.
 
-    A count over some days is the running count of the starting day, plus the totals of the days
-    before, less the running count of the first of them at the same time of day.
+    The count starts afresh on each timeline, so a span that begins on the timeline before also
+    needs that one's final count.
     """
-    spans = {"lines_week": WEEK_DAYS, "lines_day": 1}
-    due = F.col("due")
-    hits = materialize(hits.withColumn("due", last_second_before("start_time")))
+    start, boundary = due - span, _end_of_week_before(due)
+    signs = [(due, F.lit(1)), (start, F.lit(-1)), (boundary, (start <= boundary).cast("int"))]
+    readings = (
+        F.struct(second.alias("second"), sign.alias("sign"), F.lit(span).alias("span"))
+        for second, sign in signs
+    )
+    return F.array(*readings)
 
-    def reading(second: Column, days: int, sign: int) -> Column:
-        return F.struct(second.alias("second"), F.lit(days).alias("days"), F.lit(sign).alias("sign"))
 
-    plan = []
-    for days in spans.values():
-        plan += [reading(due, days, 1), reading(due - days * SECONDS_PER_DAY, days, -1)]
-        plan += [reading(_end_of_day(due, earlier), days, 1) for earlier in range(1, days + 1)]
-    readings = hits.select(*PLACE, "due").distinct().select("*", F.inline(F.array(*plan)))
+def pre_event_interest(enriched: DataFrame, hits: DataFrame) -> DataFrame:
+    """For each hit, the lines with its tag and city in the week and the day before it starts."""
+    spans = {"lines_week": WEEK, "lines_day": SECONDS_PER_DAY}
+    start = [*PLACE, "due"]
+    hits = materialize(hits.withColumn("due", last_second_before("start_time")))
+    wanted = F.concat(*(_readings(F.col("due"), span) for span in spans.values()))
+    readings = hits.select(*start).distinct().select(*start, F.inline(wanted))
 
-    interest = skew_join(_interest(enriched), hits.select(*PLACE).distinct(), PLACE, "left_semi")
-    lines = interest.groupBy(*PLACE, "second").agg(F.count("*").alias("n_lines"))
-    running = F.sum("n_lines").over(_timeline().orderBy("second"))
+    running = F.coalesce(F.sum("n_lines").over(_timeline().orderBy("second")), F.lit(0))
     totals = [
-        F.coalesce(F.sum(F.when(F.col("days") == days, F.col("term"))), F.lit(0)).alias(name)
-        for name, days in spans.items()
+        F.sum(F.when(F.col("span") == span, F.col("term"))).alias(name)
+        for name, span in spans.items()
     ]
     counts = (
-        lines.unionByName(readings, allowMissingColumns=True)
+        _lines_per_second(_interest(enriched))
+        .unionByName(readings.where(F.col("sign") != 0), allowMissingColumns=True)
         .withColumn("term", F.col("sign") * running)
         .dropna(subset="due")
-        .groupBy(*PLACE, "due")
+        .groupBy(*start)
         .agg(*totals)
     )
-    counted = skew_join(hits, counts, [*PLACE, "due"])
-    return counted.select("tag", "event_id", "attending_count", *spans)
+    return skew_join(hits, counts, start).select("tag", "event_id", "attending_count", *spans)
 
 
 def tag_demand_vs_events(enriched: DataFrame, hits: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.times import MICROS_PER_HOUR, micros_between
-from turnout.operators.skew import skew_join
 from turnout.operators.ranking import number_within
+from turnout.operators.skew import skew_join
 from turnout.sources.pages import drop_null_records, load_attendee_pages, parse_pages
 from turnout.sources.storage import materialize
 
@@ -115,27 +115,26 @@ def attendee_list_changes(attendee_pages: DataFrame) -> DataFrame:
     )
 
 
-def search_backlog(
-    tag_traffic: DataFrame, search_pages: DataFrame, max_age_hours: int = 168
-) -> DataFrame:
-    """The tags that were ``never`` searched, or whose search is ``unfinished`` or ``stale``.
+def backlog(wanted: DataFrame, pages: DataFrame, key: str, max_age_hours: int = 168) -> DataFrame:
+    """The wanted keys that were ``never`` fetched, or whose fetch is ``unfinished`` or ``stale``.
 
-    Age is measured from the newest landed page, so the answer does not depend on the clock.
+    ``wanted`` has one row per key; its other columns are kept. Age is measured from the newest
+    landed page, so the answer does not depend on the clock.
     """
-    searched = (
-        fetch_status(search_pages, "tag")
-        .groupBy(F.col("fetch_key").alias("tag"))
+    fetched = (
+        fetch_status(pages, key)
+        .groupBy(F.col("fetch_key").alias(key))
         .agg(F.max(F.when(F.col("complete"), F.col("last_at"))).alias("last_complete_at"))
-        .withColumn("searched", F.lit(True))
+        .withColumn("was_tried", F.lit(True))
     )
-    age = micros_between("last_complete_at", search_pages.agg(F.max("fetched_at")).scalar())
+    age = micros_between("last_complete_at", pages.agg(F.max("fetched_at")).scalar())
     reason = (
-        F.when(F.col("searched").isNull(), "never")
+        F.when(F.col("was_tried").isNull(), "never")
         .when(F.col("last_complete_at").isNull(), "unfinished")
         .when(age > max_age_hours * MICROS_PER_HOUR, "stale")
     )
     return (
-        tag_traffic.join(searched, "tag", "left")
-        .select("tag", reason.alias("reason"), "last_complete_at", "n_lines")
+        wanted.join(fetched, key, "left")
+        .select(key, reason.alias("reason"), "last_complete_at", *wanted.drop(key).columns)
         .where(F.col("reason").isNotNull())
     )

@@ -13,7 +13,7 @@ from turnout.functions.text import printed
 from turnout.operators.skew import skew_join
 from turnout.sources.storage import materialize
 
-PART_SIZE = 100_000
+PART_SIZE = 20_000
 
 
 def _nest(rows: DataFrame, key: str, name: str, part_size: int) -> DataFrame:

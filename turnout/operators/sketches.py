@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.text import content_words
-from turnout.operators.skew import skew_join
 from turnout.operators.pairs import candidate_pairs
+from turnout.operators.skew import skew_join, spread
 from turnout.operators.tags import CITY_DAY
 from turnout.sources.storage import materialize
 
@@ -15,6 +15,7 @@ from turnout.sources.storage import materialize
 HLL_BITS = 14
 # Theta sketches of 2^11 hashes take about 16 KB and estimate a similarity to about 0.01.
 THETA_BITS = 11
+MINHASH_BINS = 512
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -91,6 +92,34 @@ def approx_frequent_words(catalog: DataFrame, one_word_in: int = 1000) -> DataFr
     )
 
 
+def _minhash_buckets(
+    hits: DataFrame, entries: DataFrame, bands: int, hashes_per_band: int
+) -> DataFrame:
+    """``(tag, bucket)`` for each band of the MinHash signature of a tag's audience.
+
+    People are hashed once, into a bin and a value, and only each bin's least value is passed on
+    from events to tags (one permutation hashing; Li, Owen and Zhang, NIPS 2012). Every hash of the
+    signature then takes the first filled bin in an order of its own.
+    """
+    person, least = F.col("person"), F.min("value").alias("value")
+    binned = entries.withColumns(
+        {"bin": F.pmod(person, F.lit(MINHASH_BINS)), "value": F.shiftrightunsigned(person, 32)}
+    )
+    per_event = binned.groupBy("event_id", "bin").agg(least)
+    per_tag = skew_join(hits, per_event, "event_id").groupBy("tag", "bin").agg(least)
+    minima = [
+        F.min(F.shiftleft(F.xxhash64("bin", "band", F.lit(n)), 32).bitwiseOR(F.col("value")))
+        for n in range(hashes_per_band)
+    ]
+    return (
+        spread(per_tag, "tag")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("tag", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
+
+
 def approx_similar_tag_audiences(
     hits: DataFrame,
     attendance: DataFrame,
@@ -100,23 +129,12 @@ def approx_similar_tag_audiences(
 ) -> DataFrame:
     """Pairs of tags whose events reach nearly the same people.
 
-    MinHash bands propose candidates (by default 99.8% of pairs with similarity 0.5), and theta
+    MinHash bands propose candidates (by default over 99% of pairs with similarity 0.5), and theta
     sketches measure them. Both are made per event and merged per tag, so no audience is built.
     """
     entries = attendance.select("event_id", _sketch_input("id").alias("person")).dropna()
     hits = materialize(hits.select("tag", "event_id"))
-
-    names = [f"hash_{index}" for index in range(hashes_per_band)]
-    minima = [F.min(name).alias(name) for name in names]
-    hashed = entries.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).withColumns(
-        {name: F.xxhash64("person", "band", F.lit(index)) for index, name in enumerate(names)}
-    )
-    buckets = materialize(
-        skew_join(hits, hashed.groupBy("event_id", "band").agg(*minima), "event_id")
-        .groupBy("tag", "band")
-        .agg(*minima)
-        .select("tag", F.xxhash64(*names).alias("bucket"))
-    )
+    buckets = materialize(_minhash_buckets(hits, entries, bands, hashes_per_band))
     candidates = candidate_pairs(buckets, ["bucket"], "tag").select("a", "b").distinct()
 
     lists = entries.groupBy("event_id").agg(F.theta_sketch_agg("person", THETA_BITS).alias("list"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.text import interests
+from turnout.operators.logs import enrich_logs, quarantine_unknown_tag_lists
 from turnout.operators.skew import skew_join
-from turnout.operators.logs import enrich_logs
-from turnout.operators.validation import BadRows
+from turnout.operators.validation import BadRows, Quarantine
 
 CITY_DAY = ["city", "date"]
 
@@ -31,6 +31,26 @@ def list_traffic(logs: DataFrame, tag_dictionary: DataFrame, by: Sequence[str] =
     return skew_join(counts, tag_dictionary, "tags_id")
 
 
+def city_traffic(
+    logs: DataFrame,
+    tag_dictionary: DataFrame,
+    city_dictionary: DataFrame,
+    by: Sequence[Column | str] = (),
+    on_missing: BadRows = "drop",
+) -> DataFrame:
+    """Enriched lines, merged where only their exact time differs: ``n_lines`` per ids and ``by``.
+
+    A busy tag list shrinks to one row per city before any shuffle. ``line_no`` is the first line.
+    """
+    if isinstance(on_missing, Quarantine):
+        quarantine_unknown_tag_lists(logs, tag_dictionary, on_missing)
+        on_missing = "drop"
+    counts = logs.groupBy("tags_id", "city_id", *by).agg(
+        F.count("*").alias("n_lines"), F.min("line_no").alias("line_no")
+    )
+    return enrich_logs(counts, tag_dictionary, city_dictionary, on_missing)
+
+
 def tag_traffic(logs: DataFrame, tag_dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_lines`` per non-empty ``tag`` and ``by``; a line counts once for each of its tags."""
     tagged = explode_interests(list_traffic(logs, tag_dictionary, by))
@@ -69,4 +89,4 @@ def city_day_tags(
     on_missing: BadRows = "error",
 ) -> DataFrame:
     """The distinct tags of each city name and date. Unknown city ids form one null city."""
-    return union_tag_sets(enrich_logs(logs, tag_dictionary, city_dictionary, on_missing))
+    return union_tag_sets(city_traffic(logs, tag_dictionary, city_dictionary, ["date"], on_missing))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from turnout.functions.text import interests
 from turnout.functions.times import utc_day
-from turnout.operators.skew import skew_join
 from turnout.operators.ranking import top_per_group
+from turnout.operators.skew import skew_join
 from turnout.operators.tags import CITY_DAY, list_traffic
 from turnout.sources.storage import materialize
 
@@ -30,10 +30,10 @@ def daily_tag_counts(logs: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
     return counts.agg(F.sum("n_lines").alias("n_lines"))
 
 
-def top_tags_per_city_day(enriched: DataFrame, k: int = 10) -> DataFrame:
+def top_tags_per_city_day(traffic: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` tags on most lines of each city and date, with their share of its lines."""
-    tagged = _interests_and_total(enriched)
-    counts = materialize(tagged.groupBy(*CITY_DAY, "tag").agg(F.count("*").alias("n_lines")))
+    tagged = _interests_and_total(traffic)
+    counts = materialize(tagged.groupBy(*CITY_DAY, "tag").agg(F.sum("n_lines").alias("n_lines")))
     totals = counts.where(F.col("tag").isNull()).select(*CITY_DAY, F.col("n_lines").alias("total"))
     leaders = top_per_group(counts.dropna(subset="tag"), CITY_DAY, [F.desc("n_lines"), "tag"], k)
     return skew_join(leaders, totals, CITY_DAY).select(
@@ -59,9 +59,9 @@ def trending_tags(
     )
 
 
-def tag_set_turnover(enriched: DataFrame) -> DataFrame:
-    """Per city and day: tags kept, added and dropped since the day before, and first seen."""
-    dated = enriched.select("city", utc_day("logged_at").alias("day"), "tags").dropna(subset="day")
+def tag_set_turnover(traffic: DataFrame) -> DataFrame:
+    """Per city and ``day``: tags kept, added and dropped since the day before, and first seen."""
+    dated = traffic.dropna(subset="day")
     members = _interests_and_total(dated).select("city", "day", "tag").distinct()
     per_tag = Window.partitionBy("city", "tag").orderBy("day")
     is_tag, gap = F.col("tag").isNotNull(), F.col("gap")

@@ -6,6 +6,7 @@ run that was stopped therefore continues where it was, and never shows a half-wr
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.text import printed
 from turnout.operators import attendees, dictionaries, events, logs, reports, tags, words
+from turnout.operators.skew import broadcast_if_small
 from turnout.operators.validation import Quarantine
 from turnout.sources import paged_service, pages, text_files
 from turnout.sources.storage import Folder, materialize
@@ -89,14 +91,23 @@ def _read_tag_sets(
     with Quarantine(lambda bad: _table(output / "quarantine", lambda: bad), strict) as quarantine:
         tag_lines = text_files.scan_text_lines(spark, tag_path)
         city_lines = text_files.scan_text_lines(spark, city_path)
-        parsed = text_files.number_lines(logs.parse_log_lines(text_files.read_lines(spark, log_path)))
-        enriched = logs.enrich_logs(
-            logs.read_stamps(quarantine.take(parsed, logs.SOURCE)),
+        parsed = logs.parse_log_lines(text_files.read_lines(spark, log_path))
+        traffic = tags.city_traffic(
+            logs.read_stamps(quarantine.take(text_files.number_lines(parsed), logs.SOURCE)),
             dictionaries.load_tag_dictionary(tag_lines, quarantine),
-            dictionaries.load_city_dictionary(city_lines, quarantine),
+            broadcast_if_small(dictionaries.load_city_dictionary(city_lines, quarantine)),
+            by=["date"],
             on_missing=quarantine,
         )
-    return tags.tag_set_members(enriched)
+    return tags.tag_set_members(traffic)
+
+
+def _work_folder(output: Folder, *paths: str) -> Folder:
+    """A folder named after the input paths, so that a run never continues one over other inputs."""
+    name = "work-" + hashlib.sha256(repr(paths).encode()).hexdigest()[:12]
+    if any(other.startswith("work-") and other != name for other in output.names()):
+        raise FileExistsError(f"{output.path} holds a run over other input paths")
+    return output / name
 
 
 def run(
@@ -112,7 +123,7 @@ def run(
     A strict run fails on a bad line before it writes anything. Otherwise bad lines go to
     ``output/quarantine``. The summary and the leaderboard are made from the same stored hits.
     """
-    work = output / "work"
+    work = _work_folder(output, log_path, tag_path, city_path)
     city_days, unique_tags, summary, leaders = (output / "reports" / name for name in REPORTS)
 
     members = _table(

@@ -75,7 +75,7 @@ def load_attendee_pages(
 def validate_inputs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """List every log or dictionary line that would stop a strict run, and store it with its text."""
+    """Quarantine and list every log or dictionary line that would stop a strict run."""
     output = output_folder(spark, output_dir)
     with screened_inputs(data_dir, output, strict) as inputs:
         dictionaries.city_definitions(inputs.table("city_lines"), inputs.on_bad)

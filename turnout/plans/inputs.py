@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators import dictionaries, events, logs, tags
@@ -44,6 +44,10 @@ class Inputs:
     def enriched(self) -> DataFrame:
         return logs.enrich_logs(self.logs, self.tag_dictionary, self.city_dictionary, self.on_bad)
 
+    def traffic(self, *by: Column | str) -> DataFrame:
+        lookups = self.tag_dictionary, self.city_dictionary
+        return tags.city_traffic(self.logs, *lookups, by, self.on_bad)
+
     @cached_property
     def tags(self) -> DataFrame:
         if isinstance(self.on_bad, Quarantine):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.functions.times import utc_day
 from turnout.operators import affinity, cities, sketches, tags, trends
 from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
 from turnout.sources.storage import output_folder
@@ -33,7 +34,7 @@ def distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tags_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ten most logged tags of each city and day."""
-    return trends.top_tags_per_city_day(Inputs(spark, data_dir).enriched)
+    return trends.top_tags_per_city_day(Inputs(spark, data_dir).traffic("date"))
 
 
 def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_set_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each city's set of tags changes from one day to the next."""
-    return trends.tag_set_turnover(Inputs(spark, data_dir).enriched)
+    traffic = Inputs(spark, data_dir).traffic(utc_day("logged_at").alias("day"))
+    return trends.tag_set_turnover(traffic)
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +66,13 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_interest_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare cities by the mix of tags in their log lines."""
-    return cities.city_interest_similarity(cities.city_vectors(Inputs(spark, data_dir).enriched))
+    return cities.city_interest_similarity(cities.city_vectors(Inputs(spark, data_dir).traffic()))
 
 
 def approx_city_tag_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per city and day, and estimate distinct tags at three levels from those."""
-    summaries = sketches.city_day_tag_sketches(Inputs(spark, data_dir).enriched)
+    summaries = sketches.city_day_tag_sketches(Inputs(spark, data_dir).traffic("date"))
     stored = (output_folder(spark, output_dir) / "city_day_tag_sketches").write_table(summaries)
     return sketches.estimate_tag_counts(stored)

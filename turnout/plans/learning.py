@@ -55,7 +55,7 @@ def description_topics(
 
 def cluster_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort cities into six groups with a similar mix of interests."""
-    return city_clusters.cluster_cities(Inputs(spark, data_dir).enriched)
+    return city_clusters.cluster_cities(Inputs(spark, data_dir).traffic())
 
 
 def forecast_tag_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,19 @@ from turnout.plans import (
 MODULES = (ingest, interests, search, people, reporting, refresh, supply, streams, learning, steps)
 
 
+def _is_job(member: object) -> bool:
+    return (
+        inspect.isfunction(member)
+        and not member.__name__.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    )
+
+
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules, by name."""
+    """Every public function of ``(spark, data_dir)`` that the job modules define, by name."""
     return {
-        name: job
+        name: member
         for module in MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        for name, member in vars(module).items()
+        if _is_job(member) and member.__module__ == module.__name__
     }

@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators import changes, fetches, logs, tags, words
+from turnout.operators import attendees, changes, fetches, logs, tags, words
 from turnout.operators.events import GROUP
 from turnout.operators.skew import skew_join
 from turnout.operators.validation import flag_bad_rows, screen
@@ -137,4 +137,11 @@ def search_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tags that still need a search, or a fresh one, with their log traffic."""
     inputs = Inputs(spark, data_dir)
     traffic = tags.tag_traffic(inputs.logs, inputs.tag_dictionary)
-    return fetches.search_backlog(traffic, inputs.table("search_pages"))
+    return fetches.backlog(traffic, inputs.table("search_pages"), "tag")
+
+
+def attendee_list_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the found events whose attendee list still needs a fetch, with their number of hits."""
+    inputs = Inputs(spark, data_dir)
+    found = attendees.hits_per_event(inputs.hits)
+    return fetches.backlog(found, inputs.table("attendee_pages"), "event_id")

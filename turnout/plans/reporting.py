@@ -19,7 +19,7 @@ def report_city_day_tags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the report of tags per city and day."""
-    tag_sets = tags.union_tag_sets(Inputs(spark, data_dir).enriched)
+    tag_sets = tags.union_tag_sets(Inputs(spark, data_dir).traffic("date"))
     return _write(reports.report_city_day_tags(tag_sets), output_dir, "city_day_tags_report")
 
 

@@ -17,6 +17,11 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).events
 
 
+def reposted_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the events posted again under a new id, which inflate attendance totals."""
+    return audits.reposted_events(Inputs(spark, data_dir).catalog)
+
+
 def search_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hits: the catalog events whose name or description mentions a tag of the log."""
     hits = Inputs(spark, data_dir).hits.select(*HIT_COLUMNS)

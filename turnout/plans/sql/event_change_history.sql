@@ -7,7 +7,8 @@ WITH numbered AS (
                                       ORDER BY turn) AS island
   FROM numbered
 )
-SELECT event_id, (row_number() OVER versions)::INTEGER AS version, attending_count, city, start_time,
+SELECT event_id, (row_number() OVER versions)::INTEGER AS version,
+       attending_count, city, start_time,
        min(fetched_at) AS valid_from, lead(min(fetched_at)) OVER versions AS valid_to,
        count(*) AS n_sightings
 FROM islands

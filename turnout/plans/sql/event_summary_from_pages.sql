@@ -1,7 +1,8 @@
 -- uses: newest_sightings, distinct_tags
 WITH merged AS (
   SELECT tag, city, date, sum(attending_count)::BIGINT AS attends,
-         if(count(*) = 1, any_value(description), string_agg(coalesce(description, 'null'), ' ')) AS text
+         if(count(*) = 1, any_value(description),
+            string_agg(coalesce(description, 'null'), ' ')) AS text
   FROM newest_sightings JOIN distinct_tags USING (tag) GROUP BY tag, city, date
 ), counts AS (
   SELECT tag, city, date, lower(word) AS token, count(*) AS n

@@ -1,2 +1,3 @@
 -- uses: distinct_tags, hits
-SELECT tag, event_id, name, city, date, attending_count FROM distinct_tags LEFT JOIN hits USING (tag)
+SELECT tag, event_id, name, city, date, attending_count
+FROM distinct_tags LEFT JOIN hits USING (tag)

@@ -7,4 +7,5 @@ WITH first_load AS (
 )
 SELECT t.*, CASE WHEN n_before IS NULL THEN 'inserted' WHEN n_tags > n_before THEN 'updated'
                  ELSE 'unchanged' END AS change
-FROM city_day_tags t LEFT JOIN first_load f ON t.city IS NOT DISTINCT FROM f.city AND t.date = f.date
+FROM city_day_tags t
+LEFT JOIN first_load f ON t.city IS NOT DISTINCT FROM f.city AND t.date = f.date

@@ -7,7 +7,8 @@ WITH mentions AS (
   FROM upsert_event_catalog
 ), merged AS (
   SELECT tag, city, date, sum(attending)::BIGINT AS attends,
-         if(count(*) = 1, any_value(description), string_agg(coalesce(description, 'null'), ' ')) AS text
+         if(count(*) = 1, any_value(description),
+            string_agg(coalesce(description, 'null'), ' ')) AS text
   FROM mentions JOIN distinct_tags ON lower(tag) = term GROUP BY tag, city, date
 ), counts AS (
   SELECT tag, city, date, lower(word) AS token, count(*) AS n

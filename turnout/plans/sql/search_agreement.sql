@@ -6,7 +6,8 @@ counts AS (
          (SELECT count(*) FROM answers a SEMI JOIN event_catalog USING (event_id)
           WHERE a.tag = t.tag) AS n_known,
          (SELECT count(*) FROM hits h WHERE h.tag = t.tag) AS n_local,
-         (SELECT count(*) FROM hits h JOIN answers USING (tag, event_id) WHERE h.tag = t.tag) AS n_both
+         (SELECT count(*) FROM hits h JOIN answers USING (tag, event_id)
+          WHERE h.tag = t.tag) AS n_both
   FROM distinct_tags t
   WHERE tag IN (SELECT fetch_key FROM landed_pages WHERE good AND source = 'search_pages')
 )

@@ -10,4 +10,5 @@ SELECT tag,
 FROM (SELECT tag, count(*) AS n_lines FROM line_interests GROUP BY tag)
 LEFT JOIN searches s USING (tag)
 WHERE last_complete_at IS NULL
-   OR epoch_us(last_complete_at + INTERVAL 168 HOUR) < (SELECT epoch_us(max(fetched_at)) FROM search_pages)
+   OR epoch_us(last_complete_at + INTERVAL 168 HOUR)
+      < (SELECT epoch_us(max(fetched_at)) FROM search_pages)

@@ -45,7 +45,7 @@ def explode_log_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the tag set of each city and day without storing anything."""
-    return with_joined_tags(tags.union_tag_sets(Inputs(spark, data_dir).enriched))
+    return with_joined_tags(tags.union_tag_sets(Inputs(spark, data_dir).traffic("date")))
 
 
 def drop_null_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import demand
+from turnout.operators import audits, demand
 from turnout.plans.inputs import Inputs
+from turnout.sources.storage import materialize
 
 
 def _lines_and_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     inputs = Inputs(spark, data_dir)
+    inputs.logs = materialize(inputs.logs.drop("date"))
     return inputs.enriched, demand.scheduled_hits(inputs.tags, inputs.catalog)
 
 
@@ -31,3 +33,9 @@ def pre_event_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_event_for_log_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each log line the next event in its city that one of its tags finds."""
     return demand.next_event_for_log_line(*_lines_and_hits(spark, data_dir))
+
+
+def unmatched_event_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the event cities missing from the city dictionary; their events can meet no demand."""
+    inputs = Inputs(spark, data_dir)
+    return audits.unmatched_event_cities(inputs.catalog, inputs.city_dictionary)

@@ -34,6 +34,7 @@ def start_query(
     store: Callable[[DataFrame, int], object],
     every: str | None,
     mode: str = "update",
+    has_state: bool = True,
 ) -> StreamingQuery:
     """Hand each micro-batch and its number to ``store``.
 
@@ -41,7 +42,7 @@ def start_query(
     read all that has landed.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def store_once_computed(batch: DataFrame, batch_id: int) -> None:
         # State is saved only when a batch is computed in full. That must happen exactly once,
         # whether ``store`` reads the batch twice or skips it as already committed.
         stored = materialize(batch)
@@ -49,8 +50,13 @@ def start_query(
         store(empty_table(folder.spark, batch.schema).union(stored), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
-    return writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    return (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(store_once_computed if has_state else store)
+        .trigger(**trigger)
+        .option("checkpointLocation", (folder / "checkpoint").path)
+        .start()
+    )
 
 
 def lookup(

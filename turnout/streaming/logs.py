@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions import times
 from turnout.operators.audits import LATE_AFTER_HOURS
-from turnout.operators.skew import skew_join
 from turnout.operators.logs import enrich_logs, load_logs
+from turnout.operators.skew import skew_join
 from turnout.operators.tags import CITY_DAY, explode_interests, explode_log_tags
 from turnout.operators.validation import Quarantine, quarantine_table
 from turnout.sources.commits import AppendTable, KeyedTable
@@ -131,41 +133,53 @@ def start_burst_detection(
 ) -> StreamJob:
     """Keep the bursts per city and tag current: lines at most ``gap_minutes`` from the next.
 
-    State is one span per time slot of that length, since a slot's lines always share a burst. A
-    batch chains the spans of the cities and tags that it touches, so a late line can join two
-    bursts, and a busy tag costs a row per slot instead of a row per line.
+    A batch is first reduced to one span per time slot of that length, since a slot's lines always
+    share a burst. The spans are then merged with the stored bursts near them, so a late line can
+    join two. The table also holds bursts of under ``min_lines`` lines, which may yet grow.
     """
     key, gap = ["city", "tag"], gap_minutes * 60
-    span = "city string, tag string, first_at timestamp, last_at timestamp, n_lines bigint"
-    slots = KeyedTable(folder / "slots", f"{span}, slot bigint", [*key, "slot"])
-    bursts = KeyedTable(folder / "bursts", span, key)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        slots.replace(changed, batch_id)
-        touched = changed.select(*key).distinct()
-        in_order = Window.partitionBy(*key).orderBy("slot")
-        pause = F.unix_seconds("first_at") - F.unix_seconds(F.lag("last_at").over(in_order))
-        chained = (
-            skew_join(slots.read(), touched, key, "left_semi")
-            .withColumn("after_gap", pause > gap)
-            .withColumn("burst", F.count_if("after_gap").over(in_order))
-            .groupBy(*key, "burst")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("n_lines").alias("n_lines"),
-            )
+    bursts = KeyedTable(
+        folder / "bursts",
+        "city string, tag string, first_at timestamp, last_at timestamp, n_lines bigint",
+        [*key, "first_at"],
+    )
+    tag_dictionary, city_dictionary = materialize(tag_dictionary), materialize(city_dictionary)
+    first, last = F.unix_seconds("first_at"), F.unix_seconds("last_at")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        enriched = enrich_logs(load_logs(batch, "drop"), tag_dictionary, city_dictionary, "drop")
+        at = F.col("logged_at")
+        moments = explode_interests(enriched.dropna(subset=["city", "logged_at"])).withColumns(
+            {"first_at": at, "last_at": at, "n_lines": F.lit(1)}
+        )
+        spans = materialize(_join_spans(moments, key, times.period(at, gap)))
+        reach = spans.groupBy(*key).agg(
+            (F.min(first) - gap).alias("reach_from"), (F.max(last) + gap).alias("reach_to")
+        )
+        near = materialize(
+            skew_join(bursts.read(before=batch_id), reach, key)
+            .where((last >= F.col("reach_from")) & (first <= F.col("reach_to")))
+            .select(*spans.columns)
         )
-        bursts.replace(chained.where(F.col("n_lines") >= min_lines), batch_id)
+        in_order = Window.partitionBy(*key).orderBy("first_at")
+        covered_to = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = spans.union(near).withColumn("after_gap", first - covered_to > gap)
+        merged = _join_spans(marked, key, F.count_if("after_gap").over(in_order))
+        bursts.replace(merged, batch_id, remove=near)
+
+    query = start_query(lines, folder, store, every, has_state=False)
+    return StreamJob(query, lambda: bursts.read().where(F.col("n_lines") >= min_lines))
+
 
-    placed = _enriched(lines, tag_dictionary, city_dictionary).dropna(subset=["city", "logged_at"])
-    spans = (
-        explode_interests(placed)
-        .groupBy(*key, times.period("logged_at", gap).alias("slot"))
+def _join_spans(spans: DataFrame, key: Sequence[str], number: Column) -> DataFrame:
+    """One span for all spans with the same key and ``number``."""
+    return (
+        spans.withColumn("number", number)
+        .groupBy(*key, "number")
         .agg(
-            F.min("logged_at").alias("first_at"),
-            F.max("logged_at").alias("last_at"),
-            F.count("*").alias("n_lines"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("n_lines").alias("n_lines"),
         )
+        .drop("number")
     )
-    return StreamJob(start_query(spans, folder, store, every), bursts.read)

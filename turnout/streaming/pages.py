@@ -56,7 +56,7 @@ def start_attendance_totals(
         newest.replace(moves.drop("old"), batch_id)
         totals.replace(after.where(~is_empty), batch_id, remove=after.where(is_empty))
 
-    return StreamJob(start_query(search_pages, folder, store, every), totals.read)
+    return StreamJob(start_query(search_pages, folder, store, every, has_state=False), totals.read)
 
 
 def start_page_matching(
@@ -65,7 +65,7 @@ def start_page_matching(
     folder: Folder,
     every: str | None = None,
     within_hours: int = 6,
-    spread: int = 2,
+    spread: int = 4,
 ) -> StreamJob:
     """Append a match for each attendee page that follows a sighting of its event in time.
 
@@ -91,7 +91,7 @@ def start_page_matching(
         "tag",
         F.col("fetched_at").alias("seen_at"),
         F.explode(F.array_distinct(F.array_compact("records.id"))).alias("event_id"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        slot.alias("slot"),
         *grid("x", "y"),
     )
     lists = drop_null_records(good_pages(attendee_pages)).select(
@@ -99,7 +99,7 @@ def start_page_matching(
         "event_id",
         "fetched_at",
         F.size("records").alias("n_attendees"),
-        slot.alias("slot"),
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
         *grid("y", "x"),
     )
     wait = times.micros_between("seen_at", "fetched_at")
