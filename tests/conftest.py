@@ -10,6 +10,9 @@ from tests.helpers import arrow_table, write_tables
 from turnout.session import build_session
 from turnout.sources.storage import Folder
 
+# Many tiny queries gain more from quick compilation than from good compilation.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,9 +22,10 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -1,4 +1,4 @@
-"""The command-line application on an example small enough to work out by hand."""
+"""The command-line application on a made-up example small enough to work out by hand."""
 
 from __future__ import annotations
 

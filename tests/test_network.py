@@ -107,9 +107,9 @@ def test_reach_from_the_leaderboard(spark, odd_dir):
     assert_same_rows(people.attendee_reach(spark, odd_dir), nearest_sources(graph, leaders))
 
 
-def test_tag_communities(spark, sample_dir):
+def test_tag_communities(spark, data_dir):
     links = defaultdict(dict)
-    for a, b, weight, _ in stated_rows(sample_dir, "tag_cooccurrence"):
+    for a, b, weight, _ in stated_rows(data_dir, "tag_cooccurrence"):
         links[a][b] = links[b][a] = weight
 
     def elect(tag: str, labels: dict[str, str]) -> str:
@@ -123,4 +123,4 @@ def test_tag_communities(spark, sample_dir):
         labels = {tag: elect(tag, labels) for tag in links}
     sizes = Counter(labels.values())
     expected = [(tag, label, sizes[label]) for tag, label in labels.items()]
-    assert_same_rows(interests.tag_communities(spark, sample_dir), expected)
+    assert_same_rows(interests.tag_communities(spark, data_dir), expected)

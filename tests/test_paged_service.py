@@ -1,3 +1,5 @@
+"""Crawling a service whose pages and failures are made up for the tests."""
+
 from __future__ import annotations
 
 import json

@@ -66,7 +66,7 @@ def test_each_tag_is_queued_once_by_a_line_that_has_it(results, odd_dir):
 def test_lookup_in_a_table_too_large_to_broadcast(spark, odd_dir, frame, folder, how):
     table = frame([("a", 1), ("b", 2), ("unused", 3)], "collector string, rack int")
     lines = read_stream(spark, odd_dir, "log_lines")
-    joined = base.lookup(lines, table, "collector", how, max_broadcast_bytes=0, salts=3)
+    joined = base.lookup(lines, table, "collector", how, max_broadcast_bytes=0)
     seen = []
     query = base.start_query(joined, folder, lambda batch, _: seen.extend(rows_of(batch)), None)
     query.awaitTermination()

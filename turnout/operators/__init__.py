@@ -6,7 +6,7 @@ Frames that several modules pass around:
 ``tag_dictionary``   tags_id, tags (a list)
 ``city_dictionary``  city_id, city
 ``enriched``         ``logs`` with tags and city
-``traffic``          ``enriched`` in which a row stands for n_lines like lines
+``traffic``          ``enriched`` after counting: a row stands for n_lines lines
 ``catalog``          event_id (unique), name, description, attending_count, city, start_time
 ``events``           ``catalog`` with defaults filled in and date in place of start_time
 ``hits``             tag, with the columns of an event that it finds

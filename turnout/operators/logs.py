@@ -61,11 +61,17 @@ def load_logs(
 
 
 def quarantine_unknown_tag_lists(
-    logs: DataFrame, tag_dictionary: DataFrame, quarantine: Quarantine
-) -> None:
-    """Set aside the lines whose tag list is not in the dictionary."""
+    logs: DataFrame, tag_dictionary: DataFrame, on_missing: BadRows
+) -> BadRows:
+    """If ``on_missing`` is a quarantine, give it the lines whose tag list is unknown.
+
+    Returns what is then left to do about such lines, for callers that look the lists up later.
+    """
+    if not isinstance(on_missing, Quarantine):
+        return on_missing
     unknown = skew_join(logs, tag_dictionary.select("tags_id"), "tags_id", "left_anti")
-    quarantine.take(_flag_unknown(unknown.withColumn("tags", F.lit(None))), SOURCE)
+    on_missing.take(_flag_unknown(unknown.withColumn("tags", F.lit(None))), SOURCE)
+    return "drop"
 
 
 def _flag_unknown(joined: DataFrame) -> DataFrame:
@@ -78,12 +84,10 @@ def join_log_tags(
     logs: DataFrame, tag_dictionary: DataFrame, on_missing: BadRows = "error"
 ) -> DataFrame:
     """Add each line's ``tags``. ``on_missing`` decides about lines with an unknown list."""
-    if isinstance(on_missing, Quarantine):
-        quarantine_unknown_tag_lists(logs, tag_dictionary, on_missing)
-    elif on_missing != "drop":
-        joined = skew_join(logs, tag_dictionary, "tags_id", "left")
-        return screen(_flag_unknown(joined), SOURCE, on_missing)
-    return skew_join(logs, tag_dictionary, "tags_id")
+    if quarantine_unknown_tag_lists(logs, tag_dictionary, on_missing) == "drop":
+        return skew_join(logs, tag_dictionary, "tags_id")
+    joined = skew_join(logs, tag_dictionary, "tags_id", "left")
+    return screen(_flag_unknown(joined), SOURCE, on_missing)
 
 
 def join_log_cities(logs: DataFrame, city_dictionary: DataFrame) -> DataFrame:
@@ -98,7 +102,5 @@ def enrich_logs(
     on_missing: BadRows = "error",
 ) -> DataFrame:
     """Add each line's ``city`` and then its ``tags``, so that the lists are never shuffled."""
-    if isinstance(on_missing, Quarantine):
-        quarantine_unknown_tag_lists(logs, tag_dictionary, on_missing)
-        on_missing = "drop"
+    on_missing = quarantine_unknown_tag_lists(logs, tag_dictionary, on_missing)
     return join_log_tags(join_log_cities(logs, city_dictionary), tag_dictionary, on_missing)

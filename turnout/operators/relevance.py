@@ -9,8 +9,8 @@ from turnout.functions.fields import computed_once
 from turnout.functions.text import content_words, terms
 from turnout.operators.events import TEXTS
 from turnout.operators.ranking import top_per_group
-from turnout.operators.skew import skew_join
-from turnout.sources.storage import materialize
+from turnout.operators.skew import broadcast_if_small, per_group, skew_join
+from turnout.sources.storage import materialize, materialize_counted
 
 # The customary BM25 constants: how fast repeats saturate, and how much length is corrected for.
 BM25_K1 = 1.2
@@ -27,10 +27,11 @@ def rank_events_for_tag(tags: DataFrame, catalog: DataFrame, k: int = 10) -> Dat
     texts = catalog.select("event_id", computed_once(terms=terms(*TEXTS)))
     texts = texts.withColumn("length", F.size("terms"))
     corpus = texts.agg(F.struct(F.count("*").alias("n"), F.avg("length").alias("mean"))).scalar()
-    spellings = materialize(tags.select("tag", F.lower("tag").alias("term")))
+    spellings, n_tags = materialize_counted(tags.select("tag", F.lower("tag").alias("term")))
+    searched = broadcast_if_small(spellings.select("term").distinct(), n_tags)
     occurrences = texts.select("event_id", "length", F.explode("terms").alias("term"))
     postings = materialize(
-        skew_join(occurrences, spellings.select("term").distinct(), "term", "left_semi")
+        skew_join(occurrences, searched, "term", "left_semi")
         .groupBy("term", "event_id", "length")
         .agg(F.count("*").alias("repeats"))
     )
@@ -60,18 +61,20 @@ def search_events_by_phrase(tags: DataFrame, catalog: DataFrame) -> DataFrame:
     ).distinct()
 
     text = ["event_id", "field"]
-    fields = F.posexplode(F.array(*(terms(name) for name in TEXTS))).alias("field", "terms")
-    texts = materialize(catalog.select("event_id", fields))
-    adjacent = texts.select(*text, "terms", F.posexplode("terms").alias("index", "first")).select(
-        *text, "index", "first", F.get("terms", F.col("index") + 1).alias("second")
+    texts = catalog.select("event_id", F.posexplode(F.array(*TEXTS)).alias("field", "text"))
+    adjacent = (
+        texts.select(*text, computed_once(terms=terms("text")))
+        .select(*text, "terms", F.posexplode("terms").alias("index", "first"))
+        .select(*text, "index", "first", F.get("terms", F.col("index") + 1).alias("second"))
     )
     starts = (
-        skew_join(adjacent, openings, ["first", "second"])
+        skew_join(adjacent, broadcast_if_small(openings), ["first", "second"])
         .groupBy(*text)
         .agg(F.collect_list(F.struct("index", "length")).alias("starts"))
     )
     cut_out = (
         texts.join(starts, text)
+        .select("event_id", "starts", computed_once(terms=terms("text")))
         .select("event_id", "terms", F.inline("starts"))
         .select("event_id", F.slice("terms", F.col("index") + 1, F.col("length")).alias("phrase"))
     )
@@ -81,8 +84,12 @@ def search_events_by_phrase(tags: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def distinctive_words_per_tag(hits: DataFrame, k: int = 10) -> DataFrame:
     """Each tag's ``k`` best description words by TF-IDF, with all its events as one document."""
-    words = hits.select("tag", F.explode(content_words("description")).alias("word"))
-    counts = materialize(words.groupBy("tag", "word").agg(F.count("*").alias("n")))
+
+    def count_words(some: DataFrame) -> DataFrame:
+        words = some.select("tag", F.explode(content_words("description")).alias("word"))
+        return words.groupBy("tag", "word").agg(F.count("*").alias("n"))
+
+    counts = materialize(per_group(hits, ["tag"], count_words))
     all_tags = counts.agg(F.count_distinct("tag")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("n_tags"))
     rarity = spread.select("word", F.log(all_tags / F.col("n_tags")).alias("rarity"))

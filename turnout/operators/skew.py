@@ -50,13 +50,16 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def per_group(
-    rows: DataFrame, group: Sequence[str], compute: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    group: Sequence[str],
+    compute: Callable[[DataFrame], DataFrame],
+    compute_hot: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply ``compute``, which expands rows and then reduces them group by group.
 
     Ordinary groups are brought together first, so that the expanded rows need no shuffle at all.
     The largest groups, at most one per task, are instead dealt out over all tasks and reduced in
-    stages. No other group can then exceed one task's even share of the rows.
+    stages, by ``compute_hot`` if given. No other group can exceed a task's even share of the rows.
     """
     sizes = rows.groupBy(*group).count().where(F.col("count") >= MIN_HOT_GROUP_ROWS)
     hot, n_hot = materialize_counted(sizes.orderBy(F.desc("count")).limit(_n_tasks(rows)))
@@ -65,4 +68,4 @@ def per_group(
     hot = broadcast_if_small(hot, n_hot)
     together = spread(skew_join(rows, hot, group, "left_anti"), *group)
     dealt_out = spread(skew_join(rows, hot, group, "left_semi"))
-    return compute(together).union(compute(dealt_out))
+    return compute(together).union((compute_hot or compute)(dealt_out))

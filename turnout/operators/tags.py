@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnout.functions.text import interests
 from turnout.operators.logs import enrich_logs, quarantine_unknown_tag_lists
 from turnout.operators.skew import skew_join
-from turnout.operators.validation import BadRows, Quarantine
+from turnout.operators.validation import BadRows
 
 CITY_DAY = ["city", "date"]
 
@@ -38,13 +38,11 @@ def city_traffic(
     by: Sequence[Column | str] = (),
     on_missing: BadRows = "drop",
 ) -> DataFrame:
-    """Enriched lines, merged where only their exact time differs: ``n_lines`` per ids and ``by``.
+    """``n_lines`` per tag list, city id and ``by``, with their ``tags`` and ``city``.
 
     A busy tag list shrinks to one row per city before any shuffle. ``line_no`` is the first line.
     """
-    if isinstance(on_missing, Quarantine):
-        quarantine_unknown_tag_lists(logs, tag_dictionary, on_missing)
-        on_missing = "drop"
+    on_missing = quarantine_unknown_tag_lists(logs, tag_dictionary, on_missing)
     counts = logs.groupBy("tags_id", "city_id", *by).agg(
         F.count("*").alias("n_lines"), F.min("line_no").alias("line_no")
     )

@@ -26,11 +26,11 @@ class BadInputError(ValueError):
 class Quarantine:
     """Gathers the bad rows of all inputs read inside a ``with`` block.
 
-    At the end of the block they are handed to ``store`` as one table. A strict quarantine
-    instead raises :class:`BadInputError` for the first of them, if there is one.
+    At the end of the block they are handed as one table to ``store``, which returns them. A strict
+    quarantine then raises :class:`BadInputError` for the first of them, if there is one.
     """
 
-    def __init__(self, store: Callable[[DataFrame], object], strict: bool = False):
+    def __init__(self, store: Callable[[DataFrame], DataFrame], strict: bool = False):
         self._store = store
         self._strict = strict
         self._parts: list[DataFrame] = []
@@ -41,13 +41,9 @@ class Quarantine:
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is not None or not self._parts:
             return
-        bad_rows = reduce(DataFrame.unionByName, self._parts)
-        if self._strict:
-            first = bad_rows.orderBy("source", "row_id").first()
-            if first:
-                raise BadInputError(_COMPLAINT % tuple(first))
-            bad_rows = bad_rows.limit(0)
-        self._store(bad_rows)
+        bad_rows = self._store(reduce(DataFrame.unionByName, self._parts))
+        if self._strict and (first := bad_rows.orderBy("source", "row_id").first()):
+            raise BadInputError(_COMPLAINT % tuple(first))
 
     def take(self, flagged: DataFrame, source: str, row_id: str = "line_no") -> DataFrame:
         """Keep the bad rows of a flagged frame and return the others."""

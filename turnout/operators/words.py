@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions import text
@@ -73,21 +73,37 @@ def _tally(hits: DataFrame, rules: WordRules) -> DataFrame:
     )
 
 
+def _count(hits: DataFrame, rules: WordRules) -> DataFrame:
+    return _tally(hits, rules).where(F.col("n") > 0).drop("attends")
+
+
+def _most_frequent_first() -> list[Column]:
+    return [F.desc("n"), F.col("token")]
+
+
 def count_tokens(hits: DataFrame, rules: WordRules = WordRules()) -> DataFrame:
     """``(tag, city, date, token, n)`` for hits with descriptions, tokenized one by one."""
-    tallies = per_group(hits, GROUP, lambda some: _tally(some, rules))
-    return tallies.where(F.col("n") > 0).drop("attends")
+    return per_group(hits, GROUP, lambda some: _count(some, rules))
+
+
+def ranked_tokens(hits: DataFrame, rules: WordRules = WordRules()) -> DataFrame:
+    """The counts with each token's ``rank`` in its group: most frequent first, then by text."""
+    order = _most_frequent_first()
+
+    def rank_in_place(some: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(*order))
+        return _count(some, rules).withColumn("rank", rank)
 
+    def rank_in_slices(some: DataFrame) -> DataFrame:
+        ranked = number_within(_count(some, rules), GROUP, order, "rank")
+        return ranked.withColumn("rank", F.col("rank").cast("int"))
 
-def rank_tokens(counts: DataFrame) -> DataFrame:
-    """Add every token's ``rank`` in its group: most frequent first, ties in text order."""
-    ranked = number_within(counts, GROUP, [F.desc("n"), "token"], "rank")
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return per_group(hits, GROUP, rank_in_place, rank_in_slices)
 
 
 def top_tokens(counts: DataFrame, k: int = 10) -> DataFrame:
-    """The first ``k`` tokens of each group, ranked as by :func:`rank_tokens`."""
-    return top_per_group(counts, GROUP, [F.desc("n"), "token"], k)
+    """The first ``k`` tokens of each group, ranked as by :func:`ranked_tokens`."""
+    return top_per_group(counts, GROUP, _most_frequent_first(), k)
 
 
 def event_summary(hits: DataFrame, k: int = 10, rules: WordRules = WordRules()) -> DataFrame:
@@ -95,7 +111,7 @@ def event_summary(hits: DataFrame, k: int = 10, rules: WordRules = WordRules())
     entry = F.struct(-F.col("n"), "token", F.concat_ws(":", "token", "n").alias("shown"))
     entries = F.sort_array(F.collect_list(F.when(F.col("n") > 0, entry)))["shown"]
     # The row that carries the group's attendance is kept besides the k best.
-    order = [F.isnull("attends"), F.desc("n"), "token"]
+    order = [F.isnull("attends"), *_most_frequent_first()]
 
     def summarize(some: DataFrame) -> DataFrame:
         leading = top_per_group(_tally(some, rules), GROUP, order, k + 1)

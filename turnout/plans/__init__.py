@@ -2,7 +2,7 @@
 
 Jobs that store tables or reports also take ``output_dir``; by default they use a new folder inside
 ``spark.checkpoint.dir``. Jobs that take ``strict`` put bad input rows into a ``quarantine`` table
-there, or fail on them if it is set. The others leave such rows out.
+there, and then fail on them if it is set. The others leave such rows out.
 
 Stored tables keep tags as lists. Returned rows are flat, with tags joined by commas.
 """

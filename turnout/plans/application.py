@@ -88,7 +88,11 @@ def _read_tag_sets(
 ) -> DataFrame:
     """The members of every city's and day's tag set. This is the only pass over the raw text."""
     spark = output.spark
-    with Quarantine(lambda bad: _table(output / "quarantine", lambda: bad), strict) as quarantine:
+
+    def store(bad_rows: DataFrame) -> DataFrame:
+        return bad_rows if strict else _table(output / "quarantine", lambda: bad_rows)
+
+    with Quarantine(store, strict) as quarantine:
         tag_lines = text_files.scan_text_lines(spark, tag_path)
         city_lines = text_files.scan_text_lines(spark, city_path)
         parsed = logs.parse_log_lines(text_files.read_lines(spark, log_path))

@@ -1,4 +1,4 @@
-"""The frames that jobs start from, derived lazily from one folder of input tables."""
+"""The frames that jobs start from, derived on demand from one folder of input tables."""
 
 from __future__ import annotations
 
@@ -28,6 +28,12 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def keeping(self, *names: str) -> Inputs:
+        """Compute the named frames now, for a job that would otherwise derive them twice."""
+        for name in names:
+            setattr(self, name, materialize(getattr(self, name)))
+        return self
+
     @cached_property
     def logs(self) -> DataFrame:
         return logs.load_logs(self.table("log_lines").select("line_no", "line"), self.on_bad)
@@ -50,8 +56,6 @@ class Inputs:
 
     @cached_property
     def tags(self) -> DataFrame:
-        if isinstance(self.on_bad, Quarantine):
-            logs.quarantine_unknown_tag_lists(self.logs, self.tag_dictionary, self.on_bad)
         return tags.distinct_tags(self.logs, self.tag_dictionary)
 
     @cached_property

@@ -93,8 +93,7 @@ def refresh_event_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the search pages' event changes to the stored summary and list the changed groups."""
-    inputs = Inputs(spark, data_dir)
-    inputs.tags = materialize(inputs.tags)
+    inputs = Inputs(spark, data_dir).keeping("tags", "catalog")
     table = summary_table(output_folder(spark, output_dir))
     if table.is_new():
         table.replace(words.event_summary(inputs.hits_with_texts))

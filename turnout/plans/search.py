@@ -42,14 +42,14 @@ def rank_events_for_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per tag how well keyword matching agrees with the service's own answers."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir).keeping("tags")
     answers = good_pages(inputs.table("search_pages"))
     return audits.search_agreement(inputs.tags, inputs.hits, inputs.catalog, answers)
 
 
 def list_events_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every tag with its events, including the tags that find none."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir).keeping("tags")
     hits = inputs.hits_with_texts.select("tag", "event_id", "name", *HIT_COLUMNS[2:])
     return events.list_events_by_tag(inputs.tags, hits)
 
@@ -58,7 +58,7 @@ def nest_events_by_tag(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each tag with the list of its events, and describe the lists by unnesting them."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir).keeping("tags")
     nested = nesting.nest_events_by_tag(inputs.tags, inputs.hits_with_texts)
     stored = (output_folder(spark, output_dir) / "events_by_tag").write_table(nested)
     return nesting.describe_event_lists(stored)
@@ -97,7 +97,7 @@ def concat_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every description word per tag, city and day."""
-    return words.rank_tokens(words.count_tokens(Inputs(spark, data_dir).hits_with_texts))
+    return words.ranked_tokens(Inputs(spark, data_dir).hits_with_texts)
 
 
 def distinctive_words_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def drop_null_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the hits that come out of unnesting each tag's list of events."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir).keeping("tags")
     nested = nesting.nest_events_by_tag(inputs.tags, inputs.hits)
     return nesting.flatten_events(nested).select(*HIT_COLUMNS)
 

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.operators import audits, demand
 from turnout.plans.inputs import Inputs
-from turnout.sources.storage import materialize
 
 
 def _lines_and_hits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, data_dir)
-    inputs.logs = materialize(inputs.logs.drop("date"))
+    inputs = Inputs(spark, data_dir).keeping("logs")
     return inputs.enriched, demand.scheduled_hits(inputs.tags, inputs.catalog)
 
 

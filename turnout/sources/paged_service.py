@@ -12,7 +12,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
-from typing import Protocol
+from typing import NoReturn, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -57,6 +57,10 @@ class Pacing:
     pages_per_commit: int = 20_000
 
 
+def _not_json(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _fetch(
     fetch_page: FetchPage, key: str, cursor: str | None, pacing: Pacing
 ) -> tuple[str, str | None]:
@@ -65,7 +69,7 @@ def _fetch(
     while True:
         try:
             body = fetch_page(key, cursor)
-            page = json.loads(body)
+            page = json.loads(body, parse_constant=_not_json)
             following = (page.get("paging") or {}).get("next")
             if not isinstance(page.get("data"), list):
                 raise ValueError(f"the answer has no data list: {body[:200]}")
@@ -115,7 +119,7 @@ def _fetch_some(walks: DataFrame, fetch_page: FetchPage, pacing: Pacing) -> Data
 
     callers = pacing.callers or walks.sparkSession.sparkContext.defaultParallelism
     # Walks that have come furthest go last, so that a very long one holds up no others.
-    queued = walks.repartition(callers, "key").sortWithinPartitions("page_no", "key")
+    queued = walks.repartitionByRange(callers, "key").sortWithinPartitions("page_no", "key")
     return queued.mapInArrow(
         call, "key string, page_no int, micros bigint, body string, cursor string"
     )
@@ -176,22 +180,30 @@ def fetch_paged(
 
 
 def crawl_tag_searches(
-    tags: DataFrame, service: EventService, landing: Folder, pacing: Pacing = Pacing()
+    tags: DataFrame,
+    service: EventService,
+    landing: Folder,
+    pacing: Pacing = Pacing(),
+    fetch_id: int = 0,
 ) -> DataFrame:
     """Search the service once for every ``tag``; the result has the form of ``search_pages``."""
 
     def search(tag: str, cursor: str | None) -> str:
         return service.search(tag, EVENT_FIELDS, cursor)
 
-    return fetch_paged(tags.select("tag"), search, landing, pacing)
+    return fetch_paged(tags.select("tag"), search, landing, pacing, fetch_id)
 
 
 def crawl_attendee_lists(
-    events: DataFrame, service: EventService, landing: Folder, pacing: Pacing = Pacing()
+    events: DataFrame,
+    service: EventService,
+    landing: Folder,
+    pacing: Pacing = Pacing(),
+    fetch_id: int = 0,
 ) -> DataFrame:
     """Fetch each ``event_id``'s list once; the result has the form of ``attendee_pages``."""
 
     def attendees(event_id: str, cursor: str | None) -> str:
         return service.attendees(event_id, ATTENDEES_PER_PAGE, cursor)
 
-    return fetch_paged(events.select("event_id"), attendees, landing, pacing)
+    return fetch_paged(events.select("event_id"), attendees, landing, pacing, fetch_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from turnout.sources.storage import Folder, empty_table, materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
-LOOKUP_SALTS = 32
+# What one key may amount to in a micro-batch: a third of a full batch, once parsed.
+HOT_KEY_BYTES = 8 << 30
 
 
 @dataclass(frozen=True)
@@ -65,17 +67,19 @@ def lookup(
     key: str,
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-    salts: int = LOOKUP_SALTS,
 ) -> DataFrame:
     """Join a stream to a table as it stands now.
 
-    Stateful queries run without adaptive execution, so the choice is made here: the table is
-    measured and broadcast if it is small, and otherwise each key is spread over ``salts`` tasks.
+    Stateful queries run without adaptive execution, so the choice is made here. The table is
+    measured and broadcast if it is small. Otherwise each key is salted over several tasks: as many
+    as make a task's share of a hot key equal to its share of the table's copies.
     """
     table = materialize(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
         return stream.join(F.broadcast(table), key, how)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    salts = min(math.ceil(math.sqrt(HOT_KEY_BYTES * cores / size)), cores)
     salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
