@@ -61,6 +61,14 @@ def test_models_accept_a_single_bare_event(frame):
     assert rows_of(topics.assign_topics(catalog)) == [("1", ["word"], 0)]
 
 
+def test_fewer_descriptions_than_topics(frame):
+    texts = ["jazz band", "Jazz band!", "food fair", "2024"]
+    catalog = frame([(text, None, text, None, None, None) for text in texts], CATALOG)
+    topic = by_event(topics.assign_topics(catalog))
+    assert topic.keys() == set(texts[:3])
+    assert topic["jazz band"] == topic["Jazz band!"] != topic["food fair"]
+
+
 def test_most_cities_are_guessed_right(spark, data_dir, has_signal):
     rows = rows_of(learning.infer_event_city(spark, data_dir))
     events = stated_rows(data_dir, "catalog_events")

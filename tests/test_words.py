@@ -7,6 +7,7 @@ from tests.helpers import assert_same_rows, rows_of, stated_rows
 from turnout.operators import skew, words
 from turnout.operators.events import GROUP
 from turnout.plans.inputs import Inputs
+from turnout.plans.listing import jobs
 
 
 @pytest.fixture
@@ -48,7 +49,7 @@ def test_counting_equals_the_separate_steps_on_joined_text(spark, odd_dir, case_
     )
 
 
-def test_summary_is_the_same_when_large_groups_are_dealt_out(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("name", ["event_summary", "count_tokens", "distinctive_words_per_tag"])
+def test_result_is_the_same_when_large_groups_are_dealt_out(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(skew, "MIN_HOT_GROUP_ROWS", 2)
-    summary = words.event_summary(Inputs(spark, odd_dir).hits_with_texts)
-    assert_same_rows(summary, stated_rows(odd_dir, "event_summary"))
+    assert_same_rows(jobs()[name](spark, odd_dir), stated_rows(odd_dir, name))

@@ -42,8 +42,9 @@ def assign_topics(catalog: DataFrame, n_topics: int = 20, seed: int = 0) -> Data
     points, n_points = materialize_counted(spread(featured.select("features").distinct()))
     if n_points == 1:
         return one_topic
-    k_means = KMeans(k=n_topics, predictionCol="topic", initMode="random", maxIter=10, seed=seed)
-    return k_means.fit(points).transform(featured).select("event_id", "words", "topic")
+    k = min(n_topics, n_points)
+    model = KMeans(k=k, initMode="random", solver="row", maxIter=10, seed=seed).fit(points)
+    return model.transform(featured).select("event_id", "words", F.col("prediction").alias("topic"))
 
 
 def leading_words(assigned: DataFrame, k: int = 10) -> DataFrame:

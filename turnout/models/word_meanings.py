@@ -14,7 +14,7 @@ from turnout.functions.fields import computed_once
 from turnout.functions.text import STOP_WORDS, is_number, terms
 from turnout.operators.events import TEXTS
 from turnout.operators.ranking import top_per_group
-from turnout.operators.skew import broadcast_if_small, skew_join
+from turnout.operators.skew import broadcast_if_small, skew_join, spread
 from turnout.sources.storage import materialize
 
 
@@ -26,8 +26,7 @@ def word_associations(catalog: DataFrame, window: int = 4, min_count: int = 2) -
     kept = F.filter(terms("description"), lambda term: ~(is_number(term) | term.isin(*STOP_WORDS)))
     following = F.slice("words", F.col("index") + 2, window)
     counts = materialize(
-        catalog.select("description")
-        .distinct()
+        spread(catalog.select("description").distinct())
         .select(computed_once(words=kept))
         .select("words", F.posexplode("words").alias("index", "a"))
         .select("a", F.explode(following).alias("b"))

@@ -39,15 +39,15 @@ def normalize_events(
     return catalog.withColumns(filled).drop("start_time")
 
 
-def search_events(tags: DataFrame, events: DataFrame) -> DataFrame:
+def search_events(tags: DataFrame, events: DataFrame, n_tags: int | None = None) -> DataFrame:
     """One hit per tag and event whose name or description has the lower-cased tag as a term.
 
     The texts are left out of the hits, or the join would move a copy for each of their terms;
-    :func:`with_texts` puts them back.
+    :func:`with_texts` puts them back. An upper bound ``n_tags`` saves counting the tags.
     """
     kept = events.drop(*TEXTS).columns
     mentions = events.select(*kept, F.explode(F.array_distinct(terms(*TEXTS))).alias("term"))
-    spellings = broadcast_if_small(tags.select("tag", F.lower("tag").alias("term")))
+    spellings = broadcast_if_small(tags.select("tag", F.lower("tag").alias("term")), n_tags)
     return skew_join(mentions, spellings, "term").select("tag", *kept)
 
 

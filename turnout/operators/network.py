@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import cycle
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.audiences import visits
@@ -34,28 +34,35 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
+    """``(node, label)``: the lower-hashed of a node's lowest neighbour and that one's lowest."""
+
+    def hashed(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name), F.col(name).alias("node"))
+
+    both_ways = edges.select(F.explode(F.create_map("a", "b", "b", "a")).alias("node", "other"))
+    lowest = both_ways.groupBy("node").agg(F.min(hashed("other"))["node"].alias("first"))
+    two_hops = skew_join(lowest, lowest.toDF("first", "second"), "first")
+    label = F.least(hashed("first"), hashed("second"))["node"]
+    return materialize(two_hops.select("node", label.alias("label")))
+
+
 def connected_labels(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for the nodes of edges ``(a, b)``; connected nodes get the same label.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Every node merges into
-    the lowest-hashed node among itself and its neighbours. The graph shrinks by a constant factor
-    in each step, so even a long chain takes a logarithmic number of them.
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020), looking two hops ahead
+    so that a hub absorbs all its leaves at once. Nodes with one label merge, which shrinks the
+    graph by a constant factor, so even a long chain takes a logarithmic number of steps.
     """
-    merges = []
+    merges: list[DataFrame] = []
     while True:
         edges = edges.where(F.col("a") != F.col("b"))
         edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = materialize_table(edges.distinct())
         if merges and edges.isEmpty():
             return reduce(lambda later, earlier: _relabel(earlier, "label", later), merges[::-1])
-        seed = F.lit(len(merges))
-        ends = [F.struct(F.xxhash64(seed, end), F.col(end).alias("label")) for end in "ab"]
-        offers = edges.select(
-            F.least(*ends).alias("offer"), F.explode(F.array("a", "b")).alias("node")
-        )
-        merge = materialize(offers.groupBy("node").agg(F.min("offer")["label"].alias("label")))
-        merges.append(merge)
-        edges = _relabel(_relabel(edges, "a", merge), "b", merge)
+        merges.append(_merge_step(edges, seed=len(merges)))
+        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
 
 
 def attendee_components(attendance: DataFrame) -> DataFrame:

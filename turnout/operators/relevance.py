@@ -76,6 +76,7 @@ def search_events_by_phrase(tags: DataFrame, catalog: DataFrame) -> DataFrame:
         texts.join(starts, text)
         .select("event_id", "starts", computed_once(terms=terms("text")))
         .select("event_id", "terms", F.inline("starts"))
+        .where(F.col("index") + F.col("length") <= F.size("terms"))
         .select("event_id", F.slice("terms", F.col("index") + 1, F.col("length")).alias("phrase"))
     )
     matches = skew_join(cut_out, phrases, "phrase")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions import text
-from turnout.operators.events import GROUP
+from turnout.operators.events import GROUP, search_events, with_texts
 from turnout.operators.ranking import number_within, top_per_group
-from turnout.operators.skew import per_group
+from turnout.operators.skew import broadcast_if_small, per_group, skew_join
+from turnout.sources.storage import materialize, materialize_counted
 
 _NULL = "null"
 
@@ -123,6 +124,21 @@ def event_summary(hits: DataFrame, k: int = 10, rules: WordRules = WordRules())
     return per_group(hits, GROUP, summarize)
 
 
+def summarize_search(
+    tags: DataFrame, events: DataFrame, k: int = 10, rules: WordRules = WordRules()
+) -> DataFrame:
+    """The event summary of a keyword search.
+
+    Tags that differ only in case find the same events, so they are summed up once and copied.
+    """
+    spellings, n_tags = materialize_counted(tags.select("tag", F.lower("tag").alias("term")))
+    terms = spellings.select(F.col("term").alias("tag")).distinct()
+    hits = with_texts(materialize(search_events(terms, events, n_tags)), events)
+    summary = event_summary(hits, k, rules).withColumnRenamed("tag", "term")
+    copied = skew_join(summary, broadcast_if_small(spellings, n_tags), "term")
+    return copied.select(*GROUP, "attends", "top_tokens")
+
+
 def concat_descriptions(hits: DataFrame) -> DataFrame:
     """One record per group with its descriptions joined by spaces in ``event_id`` order.
 

@@ -96,7 +96,7 @@ def refresh_event_summary(
     inputs = Inputs(spark, data_dir).keeping("tags", "catalog")
     table = summary_table(output_folder(spark, output_dir))
     if table.is_new():
-        table.replace(words.event_summary(inputs.hits_with_texts))
+        table.replace(words.summarize_search(inputs.tags, inputs.events))
     changed_events = materialize(changes.catalog_changes(inputs.catalog, inputs.event_records))
     changed = materialize(
         changes.summary_changes(table.read(), inputs.tags, inputs.catalog, changed_events)

@@ -35,7 +35,8 @@ def report_event_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the report of attendance and top words per tag, city and day."""
-    summary = words.event_summary(Inputs(spark, data_dir).hits_with_texts)
+    inputs = Inputs(spark, data_dir)
+    summary = words.summarize_search(inputs.tags, inputs.events)
     return _write(reports.report_event_summary(summary), output_dir, "event_summary_report")
 
 

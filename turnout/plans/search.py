@@ -71,13 +71,15 @@ def filter_unknown_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store total attendance and the ten commonest description words per tag, city and day."""
-    summary = words.event_summary(Inputs(spark, data_dir).hits_with_texts)
+    inputs = Inputs(spark, data_dir)
+    summary = words.summarize_search(inputs.tags, inputs.events)
     return (output_folder(spark, output_dir) / "event_summary").write_table(summary)
 
 
 def event_summary_clean_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the event summary with stop words dropped in any case and no word for missing text."""
-    return words.event_summary(Inputs(spark, data_dir).hits_with_texts, rules=words.CLEAN_WORDS)
+    inputs = Inputs(spark, data_dir)
+    return words.summarize_search(inputs.tags, inputs.events, rules=words.CLEAN_WORDS)
 
 
 def event_summary_from_pages(
