@@ -7,8 +7,8 @@ import pytest
 
 from tests import odd_tables
 from tests.helpers import arrow_table, write_tables
+from turnout.common.storage import Folder
 from turnout.session import build_session
-from turnout.sources.storage import Folder
 
 # Many tiny queries gain more from quick compilation than from good compilation.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"

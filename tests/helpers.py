@@ -24,10 +24,12 @@ def arrow_table(rows, schema: str) -> pa.Table:
 
 
 def add_file(data_dir, table: str, rows) -> None:
-    """Land one more file in a table."""
+    """Land one more file in a table, all at once so that a running stream never sees half."""
     table_dir = Path(data_dir) / f"{table}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, SCHEMAS[table]), table_dir / f"{uuid.uuid4().hex}.parquet")
+    hidden = table_dir / "_landing"
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), hidden)
+    hidden.rename(table_dir / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(data_dir, **tables) -> str:

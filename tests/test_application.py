@@ -12,10 +12,10 @@ import pytest
 
 from tests.helpers import log_line, read_text, rows_of, write_tables
 from turnout import cli
+from turnout.common.storage import Folder
 from turnout.operators import reports
 from turnout.plans import __main__ as job_runner
 from turnout.plans import application
-from turnout.sources.storage import Folder
 
 TAG_LINES = ["ID KEYWORDS", "1 jazz,food ON", "2 jazz,Art,jazz", "ID KEYWORDS", "3 stale ON"]
 TAG_LINES += ["3 run,,food,, ON", "4 , ON", "5 unused ON"]

@@ -108,8 +108,9 @@ def test_recommendations_beat_popularity(spark, data_dir, has_signal):
     assert lists.keys() <= visible.keys()
     n_found = n_found_by_popularity = 0
     for person, seen in visible.items():
-        allowed = [event for event in popular if event not in seen]
-        assert set(lists[person]) <= set(allowed) and len(lists[person]) == len(allowed[:10])
+        allowed = [event for event in popular[: len(seen) + 10] if event not in seen]
+        assert all(event in popularity and event not in seen for event in lists[person])
+        assert len(lists[person]) == len(allowed[:10])
         n_found += hidden.get(person) in lists[person]
         n_found_by_popularity += hidden.get(person) in allowed[:10]
     assert n_found >= 3 * n_found_by_popularity or not has_signal

@@ -37,7 +37,7 @@ def neighbours(rows) -> dict[tuple, set[tuple]]:
 def distances(graph, start) -> dict[tuple, int]:
     found, queue = {start: 0}, [start]
     for node in queue:
-        for other in graph[node] - found.keys():
+        for other in graph[node].difference(found):
             found[other] = found[node] + 1
             queue.append(other)
     return found

@@ -11,8 +11,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.helpers import log_line, rows_of, settings
+from turnout.common.validation import Quarantine
 from turnout.operators import dictionaries, logs
-from turnout.operators.validation import Quarantine
 from turnout.sources import pages, text_files
 from turnout.sources.tables import SCHEMAS
 

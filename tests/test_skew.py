@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, executed_plan, rows_of, settings, stated_rows
-from turnout.operators import cities, nesting, pairs, ranking, skew
+from turnout.common import ranking, skew
+from turnout.operators import changes, cities, nesting, pairs
 from turnout.plans import steps
 from turnout.plans.inputs import Inputs
 
@@ -72,6 +73,12 @@ def test_positions_and_totals_continue_across_slices(spark, frame):
     assert sorted(totals) == [(*row, sum(n for _, n in rows[:i])) for i, row in enumerate(rows)]
 
 
+def test_history_joins_runs_of_sightings_across_slices(spark, odd_dir):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = changes.event_change_history(Inputs(spark, odd_dir).event_records)
+    assert_same_rows(history, stated_rows(odd_dir, "event_change_history"))
+
+
 def test_long_lists_are_stored_in_parts_and_unnest_without_loss(spark, odd_dir):
     inputs = Inputs(spark, odd_dir)
     by_event = nesting.nest_attendees_by_event(inputs.hits, inputs.attendance, part_size=20)

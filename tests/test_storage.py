@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, stated_rows
+from turnout.common import storage
+from turnout.common.commits import AppendTable, KeyedTable
 from turnout.operators import events, words
 from turnout.plans import refresh
 from turnout.plans.inputs import Inputs
-from turnout.sources import storage
-from turnout.sources.commits import AppendTable, KeyedTable
 
 SCHEMA = "key string, value int"
 

@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.helpers import add_file, assert_same_rows, rows_of, stated_rows, write_tables
+from tests.helpers import add_file, assert_same_rows, log_line, rows_of, stated_rows, write_tables
 from turnout.plans import streams
+from turnout.plans.inputs import Inputs
 from turnout.plans.listing import jobs
 from turnout.sources.tables import read_stream
-from turnout.streaming import base
+from turnout.streaming import base, logs
 
 STREAMED = ["log_lines", "search_pages", "attendee_pages"]
 JOBS = [name for name, job in jobs().items() if job.__module__ == streams.__name__]
@@ -62,6 +63,26 @@ def test_each_tag_is_queued_once_by_a_line_that_has_it(results, odd_dir):
     assert set(queue) <= {(row[-1], row[0]) for row in stated_rows(odd_dir, "explode_log_tags")}
 
 
+def test_a_running_job_lets_a_late_line_join_two_bursts(spark, tmp_path, folder):
+    def deliver(*times: str) -> list[tuple]:
+        lines = [(n, "c", 0, log_line("20241001" + time, 1, 1)) for n, time in enumerate(times)]
+        add_file(data_dir, "log_lines", lines)
+        job.query.processAllAvailable()
+        return [(f"{first:%T}", f"{last:%T}", n) for _, _, first, last, n in rows_of(job.result())]
+
+    dictionary = [(1, "header"), (2, "1 x")]
+    data_dir = write_tables(tmp_path, tag_lines=dictionary, city_lines=dictionary)
+    inputs, stream = Inputs(spark, data_dir), read_stream(spark, data_dir, "log_lines")
+    job = logs.start_burst_detection(
+        stream, inputs.tag_dictionary, inputs.city_dictionary, folder, every="0.1 seconds"
+    )
+    try:
+        assert deliver("100000", "110000", "110000", "113001") == []
+        assert deliver("103000") == [("10:00:00", "11:00:00", 4)]
+    finally:
+        job.query.stop()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_in_a_table_too_large_to_broadcast(spark, odd_dir, frame, folder, how):
     table = frame([("a", 1), ("b", 2), ("unused", 3)], "collector string, rack int")

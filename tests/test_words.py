@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of, stated_rows
-from turnout.operators import skew, words
+from turnout.common import skew
+from turnout.operators import words
 from turnout.operators.events import GROUP
 from turnout.plans.inputs import Inputs
 from turnout.plans.listing import jobs

@@ -11,10 +11,10 @@ from typing import NoReturn
 
 from pyspark.sql import SparkSession
 
-from turnout.operators.validation import BadInputError
+from turnout.common.storage import output_folder
+from turnout.common.validation import BadInputError
 from turnout.plans import application
 from turnout.session import build_session
-from turnout.sources.storage import output_folder
 from turnout.sources.tables import SCHEMAS
 
 USAGE_STATUS = 1

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnout.operators.skew import skew_join
-from turnout.sources.storage import Folder, empty_table
+from turnout.common.skew import skew_join
+from turnout.common.storage import Folder, empty_table
 
 
 class AppendTable:

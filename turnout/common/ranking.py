@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.sources.storage import materialize
+from turnout.common.storage import materialize
 
 Order = Sequence[Column | str]
 

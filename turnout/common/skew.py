@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.sources.storage import materialize_counted
+from turnout.common.storage import materialize_counted
 
 MAX_BROADCAST_ROWS = 500_000
 MIN_HOT_GROUP_ROWS = 1_000

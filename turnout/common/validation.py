@@ -13,8 +13,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.sources.commits import AppendTable
-from turnout.sources.storage import Folder, materialize
+from turnout.common.commits import AppendTable
+from turnout.common.storage import Folder, materialize
 
 _COMPLAINT = "%s row %s is bad (%s): %s"
 

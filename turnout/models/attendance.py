@@ -15,10 +15,10 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.storage import Folder, materialize
 from turnout.functions.places import city_key
 from turnout.functions.text import content_words
 from turnout.functions.times import SECONDS_PER_HOUR, period, utc_day
-from turnout.sources.storage import Folder, materialize
 
 HASH_BUCKETS = 1 << 15
 RIDGE_PENALTY = 0.7

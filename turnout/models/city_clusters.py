@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.text import interests
 from turnout.operators.cities import city_vectors
-from turnout.operators.skew import skew_join
-from turnout.sources.storage import materialize
 
 # A city moves only for a gain in squared distance above rounding noise, so the loop must end.
 _MIN_GAIN = 1e-12

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.places import city_key
 from turnout.functions.text import terms
 from turnout.operators.audiences import visits
 from turnout.operators.events import TEXTS
-from turnout.operators.skew import skew_join
-from turnout.sources.storage import materialize
 
 # Votes are whole numbers, so that their sum does not depend on the order of adding.
 _VOTE_SCALE = 1_000_000

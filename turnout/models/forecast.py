@@ -11,7 +11,7 @@ from statistics import median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.sources.storage import materialize
+from turnout.common.storage import materialize
 
 WEEK_DAYS = 7
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import number_rows, number_within, top_per_group
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.operators.audiences import visits
-from turnout.operators.ranking import number_rows, number_within, top_per_group
-from turnout.operators.skew import skew_join
-from turnout.sources.storage import materialize
 
 # How much more a rule counts for an event that is still ahead after the person's last visit.
 UPCOMING_BOOST = 20.0

@@ -10,11 +10,11 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import top_per_group
+from turnout.common.skew import skew_join, spread
+from turnout.common.storage import materialize, materialize_counted
 from turnout.functions.fields import computed_once
 from turnout.functions.text import content_words
-from turnout.operators.ranking import top_per_group
-from turnout.operators.skew import skew_join, spread
-from turnout.sources.storage import materialize, materialize_counted
 
 HASH_BUCKETS = 1 << 15
 # The weight of a word that is in one description or in all, so that no vector is zero.

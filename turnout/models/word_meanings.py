@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import top_per_group
+from turnout.common.skew import broadcast_if_small, skew_join, spread
+from turnout.common.storage import materialize
 from turnout.functions.fields import computed_once
 from turnout.functions.text import STOP_WORDS, is_number, terms
 from turnout.operators.events import TEXTS
-from turnout.operators.ranking import top_per_group
-from turnout.operators.skew import broadcast_if_small, skew_join, spread
-from turnout.sources.storage import materialize
 
 
 def word_associations(catalog: DataFrame, window: int = 4, min_count: int = 2) -> DataFrame:

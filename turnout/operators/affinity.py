@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.text import interests
 from turnout.operators.pairs import candidate_pairs, overlapping_pairs
-from turnout.operators.skew import skew_join
 from turnout.operators.tags import list_traffic
-from turnout.sources.storage import materialize
 
 _STEPS_PER_CHECKPOINT = 5
 

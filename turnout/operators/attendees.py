@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.ranking import number_rows, top_per_group
-from turnout.operators.skew import skew_join
+from turnout.common.ranking import number_rows, top_per_group
+from turnout.common.skew import skew_join
 
 LEADERBOARD_SIZE = 20
 LEADERBOARD_COLUMNS = ["rank", "count", "id", "name"]

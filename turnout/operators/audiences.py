@@ -7,11 +7,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import in_rank_order, top_per_group
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.times import utc_week
 from turnout.operators.pairs import overlapping_pairs
-from turnout.operators.ranking import in_rank_order, top_per_group
-from turnout.operators.skew import skew_join
-from turnout.sources.storage import materialize
 
 
 def visits(attendance: DataFrame) -> DataFrame:

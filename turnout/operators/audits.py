@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.places import city_key
 from turnout.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_day
 from turnout.operators.logs import parse_log_lines, read_stamps
-from turnout.operators.skew import skew_join
-from turnout.sources.storage import materialize
 
 LATE_AFTER_HOURS = 2
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import sorted_slices
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.operators import events
 from turnout.operators.events import GROUP, RECORD_ORDER, VALUES
-from turnout.operators.ranking import sorted_slices
-from turnout.operators.skew import skew_join
 from turnout.operators.tags import CITY_DAY
 from turnout.operators.words import event_summary
-from turnout.sources.storage import materialize
 
 
 def tag_set_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:

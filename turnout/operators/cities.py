@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.skew import skew_join
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.operators.tags import explode_interests
-from turnout.sources.storage import materialize
 
 CITIES_PER_BLOCK = 512
 TAGS_PER_SLAB = 2048

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import top_per_group
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.places import city_key
 from turnout.functions.times import SECONDS_PER_DAY, last_second_before, utc_day
 from turnout.operators.events import search_events
-from turnout.operators.ranking import top_per_group
-from turnout.operators.skew import skew_join
 from turnout.operators.tags import explode_interests
-from turnout.sources.storage import materialize
 
 PLACE = ["tag", "city"]
 WEEK = 7 * SECONDS_PER_DAY

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.validation import BadRows, flag_bad_rows, screen
 from turnout.functions import fields
-from turnout.operators.validation import BadRows, flag_bad_rows, screen
 
 
 def is_header(lines: DataFrame) -> Column:

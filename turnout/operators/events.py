@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import broadcast_if_small, skew_join
+from turnout.common.storage import materialize
 from turnout.functions.places import DEFAULT_DATE, UNKNOWN_CITY, city_or_default, date_or_default
 from turnout.functions.text import terms
-from turnout.operators.skew import broadcast_if_small, skew_join
-from turnout.sources.storage import materialize
 
 GROUP = ["tag", "city", "date"]
 TEXTS = ["name", "description"]

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import number_within
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.times import MICROS_PER_HOUR, micros_between
-from turnout.operators.ranking import number_within
-from turnout.operators.skew import skew_join
 from turnout.sources.pages import drop_null_records, load_attendee_pages, parse_pages
-from turnout.sources.storage import materialize
 
 FETCH = ["fetch_id", "fetch_key"]
 

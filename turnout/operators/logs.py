@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import skew_join
+from turnout.common.validation import BadRows, Quarantine, flag_bad_rows, screen
 from turnout.functions import fields
 from turnout.functions.times import parse_stamp
-from turnout.operators.skew import skew_join
-from turnout.operators.validation import BadRows, Quarantine, flag_bad_rows, screen
 
 # Layout of a log line. The second field is the stamp, which begins with the day. Free text of any
 # length follows, so the two ids are counted from the end of the line.

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.text import printed
-from turnout.operators.skew import skew_join
-from turnout.sources.storage import materialize
 
 PART_SIZE = 20_000
 

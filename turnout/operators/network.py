@@ -12,9 +12,9 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import broadcast_if_small, skew_join
+from turnout.common.storage import materialize, materialize_counted, materialize_table
 from turnout.operators.audiences import visits
-from turnout.operators.skew import broadcast_if_small, skew_join
-from turnout.sources.storage import materialize, materialize_counted, materialize_table
 
 NODE = ["kind", "node_id"]
 

@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.operators.skew import skew_join, spread
-from turnout.sources.storage import materialize
+from turnout.common.skew import skew_join, spread
+from turnout.common.storage import materialize
 
 TILE_SIDE = 256
 

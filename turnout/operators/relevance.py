@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import top_per_group
+from turnout.common.skew import broadcast_if_small, per_group, skew_join
+from turnout.common.storage import materialize, materialize_counted
 from turnout.functions.fields import computed_once
 from turnout.functions.text import content_words, terms
 from turnout.operators.events import TEXTS
-from turnout.operators.ranking import top_per_group
-from turnout.operators.skew import broadcast_if_small, per_group, skew_join
-from turnout.sources.storage import materialize, materialize_counted
 
 # The customary BM25 constants: how fast repeats saturate, and how much length is corrected for.
 BM25_K1 = 1.2

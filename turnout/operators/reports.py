@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import in_rank_order, number_rows
 from turnout.functions.text import printed
-from turnout.operators.ranking import in_rank_order, number_rows
 
 # Report layouts. Their spacing is part of the output that readers of the reports rely on.
 CITY_DAY_HEADING = "####_%s_%s"

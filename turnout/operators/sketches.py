@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import skew_join, spread
+from turnout.common.storage import materialize
+from turnout.functions.fields import computed_once
 from turnout.functions.text import content_words
 from turnout.operators.pairs import candidate_pairs
-from turnout.operators.skew import skew_join, spread
 from turnout.operators.tags import CITY_DAY
-from turnout.sources.storage import materialize
 
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 HLL_BITS = 14
-# Theta sketches of 2^11 hashes take about 16 KB and estimate a similarity to about 0.01.
-THETA_BITS = 11
+# Theta sketches of 2^10 hashes take 8 KB and give a similarity with a standard error of 0.016.
+THETA_BITS = 10
 MINHASH_BINS = 512
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -148,5 +149,5 @@ def approx_similar_tag_audiences(
     return measured.select(
         F.col("a").alias("tag_a"),
         F.col("b").alias("tag_b"),
-        F.least(both / either, F.lit(1.0)).alias("approx_jaccard"),
+        computed_once(approx_jaccard=F.least(both / either, F.lit(1.0))),
     ).where(F.col("approx_jaccard") >= min_jaccard)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import skew_join
+from turnout.common.validation import BadRows
 from turnout.functions.text import interests
 from turnout.operators.logs import enrich_logs, quarantine_unknown_tag_lists
-from turnout.operators.skew import skew_join
-from turnout.operators.validation import BadRows
 
 CITY_DAY = ["city", "date"]
 

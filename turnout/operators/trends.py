@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import top_per_group
+from turnout.common.skew import skew_join
+from turnout.common.storage import materialize
 from turnout.functions.text import interests
 from turnout.functions.times import utc_day
-from turnout.operators.ranking import top_per_group
-from turnout.operators.skew import skew_join
 from turnout.operators.tags import CITY_DAY, list_traffic
-from turnout.sources.storage import materialize
 
 
 def _interests_and_total(rows: DataFrame) -> DataFrame:

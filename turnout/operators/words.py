@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.common.ranking import number_within, top_per_group
+from turnout.common.skew import broadcast_if_small, per_group, skew_join
+from turnout.common.storage import materialize, materialize_counted
 from turnout.functions import text
 from turnout.operators.events import GROUP, search_events, with_texts
-from turnout.operators.ranking import number_within, top_per_group
-from turnout.operators.skew import broadcast_if_small, per_group, skew_join
-from turnout.sources.storage import materialize, materialize_counted
 
 _NULL = "null"
 

@@ -11,10 +11,10 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from turnout.cli import BAD_INPUT_STATUS
-from turnout.operators.validation import BadInputError
+from turnout.common.storage import Folder
+from turnout.common.validation import BadInputError
 from turnout.plans.listing import jobs
 from turnout.session import build_session
-from turnout.sources.storage import Folder
 
 
 def _utc_time(text: str) -> datetime:

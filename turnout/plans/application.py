@@ -15,12 +15,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.skew import broadcast_if_small
+from turnout.common.storage import Folder, materialize
+from turnout.common.validation import Quarantine
 from turnout.functions.text import printed
 from turnout.operators import attendees, dictionaries, events, logs, reports, tags, words
-from turnout.operators.skew import broadcast_if_small
-from turnout.operators.validation import Quarantine
 from turnout.sources import paged_service, pages, text_files
-from turnout.sources.storage import Folder, materialize
 
 REPORTS = ("city_day_tags", "unique_tags", "event_summary", "top_attendees")
 

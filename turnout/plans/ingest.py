@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.common.storage import output_folder
+from turnout.common.validation import quarantine_table
 from turnout.operators import audits, dictionaries, fetches, logs
-from turnout.operators.validation import quarantine_table
 from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
-from turnout.sources.storage import output_folder
 from turnout.sources.tables import read_table
 
 

@@ -10,10 +10,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.common.storage import Folder, materialize
+from turnout.common.validation import BadRows, Quarantine, quarantine_table
 from turnout.operators import dictionaries, events, logs, tags
-from turnout.operators.validation import BadRows, Quarantine, quarantine_table
 from turnout.sources import pages
-from turnout.sources.storage import Folder, materialize
 from turnout.sources.tables import read_table
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.common.storage import output_folder
 from turnout.functions.times import utc_day
 from turnout.operators import affinity, cities, sketches, tags, trends
 from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
-from turnout.sources.storage import output_folder
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.common.storage import output_folder
 from turnout.models import (
     attendance,
     city_clusters,
@@ -16,7 +17,6 @@ from turnout.models import (
 )
 from turnout.operators.trends import daily_tag_counts
 from turnout.plans.inputs import Inputs
-from turnout.sources.storage import output_folder
 
 
 def predict_attendance(

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.common.storage import output_folder
 from turnout.operators import attendees, audiences, audits, events, nesting, network, sketches
 from turnout.plans.inputs import Inputs, screened_inputs
-from turnout.sources.storage import output_folder
 
 
 def attendee_leaderboard(

@@ -11,13 +11,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.common.commits import KeyedTable
+from turnout.common.skew import skew_join
+from turnout.common.storage import Folder, materialize, output_folder
+from turnout.common.validation import flag_bad_rows, screen
 from turnout.operators import attendees, changes, fetches, logs, tags, words
 from turnout.operators.events import GROUP
-from turnout.operators.skew import skew_join
-from turnout.operators.validation import flag_bad_rows, screen
 from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
-from turnout.sources.commits import KeyedTable
-from turnout.sources.storage import Folder, materialize, output_folder
 
 FIRST_LOAD_END = datetime(2024, 9, 29, tzinfo=timezone.utc)
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.common.storage import materialize, output_folder
 from turnout.operators import attendees, reports, tags, words
 from turnout.plans.inputs import Inputs
-from turnout.sources.storage import materialize, output_folder
 
 
 def _write(entries: DataFrame, output_dir: str | None, name: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.common.storage import materialize, output_folder
 from turnout.operators import audits, events, nesting, relevance, sketches, words
 from turnout.plans.inputs import Inputs, screened_inputs
 from turnout.sources.pages import good_pages
-from turnout.sources.storage import materialize, output_folder
 
 HIT_COLUMNS = ["tag", "event_id", "city", "date", "attending_count"]
 

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from turnout.common.storage import output_folder
 from turnout.plans.inputs import Inputs, with_joined_tags
-from turnout.sources.storage import output_folder
 from turnout.sources.tables import read_stream
 from turnout.streaming import logs, pages
 

@@ -1 +1 @@
-"""Sources and sinks: input tables, text files, JSON pages, a paged service and stored results."""
+"""Where data comes from: input tables, text files, landed JSON pages and a paged service."""

@@ -19,8 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.sources.commits import AppendTable
-from turnout.sources.storage import Folder, materialize
+from turnout.common.commits import AppendTable
+from turnout.common.storage import Folder, materialize
 
 # What is asked of the service: the fields of an event, and the size of an attendee page.
 EVENT_FIELDS = ("id", "attending_count", "place", "name", "description", "start_time")

@@ -10,9 +10,9 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.validation import BadRows, flag_bad_rows, screen
 from turnout.functions.fields import computed_once
 from turnout.functions.times import parse_start_time
-from turnout.operators.validation import BadRows, flag_bad_rows, screen
 
 EVENT_RECORD = (
     "id: string, name: string, description: string, attending_count: int, "

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators.ranking import total_before
-from turnout.operators.skew import broadcast_if_small
-from turnout.sources.storage import materialize
+from turnout.common.ranking import total_before
+from turnout.common.skew import broadcast_if_small
+from turnout.common.storage import materialize
 
 _SPLIT = ["_file", "_split_start"]
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnout.sources.storage import Folder, empty_table, materialize
+from turnout.common.storage import Folder, empty_table, materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 # What one key may amount to in a micro-batch: a third of a full batch, once parsed.

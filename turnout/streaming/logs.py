@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.common.commits import AppendTable, KeyedTable
+from turnout.common.skew import skew_join
+from turnout.common.storage import Folder, materialize
+from turnout.common.validation import Quarantine, quarantine_table
 from turnout.functions import times
 from turnout.operators.audits import LATE_AFTER_HOURS
 from turnout.operators.logs import enrich_logs, load_logs
-from turnout.operators.skew import skew_join
 from turnout.operators.tags import CITY_DAY, explode_interests, explode_log_tags
-from turnout.operators.validation import Quarantine, quarantine_table
-from turnout.sources.commits import AppendTable, KeyedTable
-from turnout.sources.storage import Folder, materialize
 from turnout.streaming.base import StreamJob, first_sightings, lookup, start_query
 
 

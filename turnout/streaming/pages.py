@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.commits import AppendTable, KeyedTable
+from turnout.common.storage import Folder, materialize
+from turnout.common.validation import Quarantine, quarantine_table
 from turnout.functions import times
+from turnout.functions.fields import computed_once
 from turnout.operators import attendees, events
 from turnout.operators.events import GROUP, RECORD_ORDER
-from turnout.operators.validation import Quarantine, quarantine_table
-from turnout.sources.commits import AppendTable, KeyedTable
 from turnout.sources.pages import ATTENDEE_RECORD, drop_null_records, good_pages, load_event_pages
-from turnout.sources.storage import Folder, materialize
 from turnout.streaming.base import StreamJob, lookup, start_query
 
 
@@ -109,6 +110,13 @@ def start_page_matching(
     return StreamJob(start_query(matched, folder, matches.append, every, "append"), matches.read)
 
 
+def _drop_repeated_records(pages: DataFrame) -> DataFrame:
+    """Remove copies within each page by sorting; ``array_distinct`` compares all pairs of them."""
+    ordered = pages.select("*", computed_once(_sorted=F.sort_array("records")))
+    firsts = F.filter("_sorted", lambda record, at: ~record.eqNullSafe(F.get("_sorted", at - 1)))
+    return ordered.withColumn("records", firsts).drop("_sorted")
+
+
 def start_leaderboard(
     attendee_pages: DataFrame,
     hits: DataFrame,
@@ -127,10 +135,10 @@ def start_leaderboard(
         counts = contenders.groupBy("id", "name").agg(F.max("count").alias("count"))
         boards.append(attendees.top_attendees(counts, k), batch_id)
 
-    pages = drop_null_records(good_pages(attendee_pages, ATTENDEE_RECORD))
+    pages = _drop_repeated_records(drop_null_records(good_pages(attendee_pages, ATTENDEE_RECORD)))
     counts = (
         lookup(pages, attendees.hits_per_event(hits), "event_id")
-        .select("event_id", "n_hits", F.inline(F.array_distinct("records")))
+        .select("event_id", "n_hits", F.inline("records"))
         .dropDuplicates(["event_id", "id", "name"])
         .groupBy("id", "name")
         .agg(F.sum("n_hits").alias("count"))
