@@ -144,8 +144,13 @@ def test_restart_keeps_finished_reports_and_shows_no_partial_one(arguments, fold
     assert finished and finished.items() < files().items()
     assert_example_reports(folder)
     assert (4, "3|1|u1|Sammy with a very long name") in rows_of(application.read_reports(folder))
-    with pytest.raises(FileExistsError, match="other input paths"):
-        cli.main([arguments[1], *arguments[1:]])
+    other_log = [arguments[1], *arguments[1:]]
+    assert cli.main(other_log) == cli.USAGE_STATUS
+
+
+def test_a_missing_input_is_named(arguments, capsys):
+    assert cli.main([arguments[0], arguments[1] + ".missing", *arguments[2:]]) == cli.USAGE_STATUS
+    assert "tags.txt.missing" in capsys.readouterr().err
 
 
 def test_fewer_than_three_paths_give_usage_and_status_1():

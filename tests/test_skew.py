@@ -38,15 +38,13 @@ def test_hot_key_is_split_between_two_aggregations_on_it(spark, how):
     assert "skew=true" not in plain
 
 
-def test_only_few_rows_are_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 10)
+@pytest.mark.parametrize("n_rows, width, fits", [(10, 1, True), (100, 1, False), (1, 1000, False)])
+def test_only_small_tables_are_broadcast(spark, monkeypatch, n_rows, width, fits):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    table = spark.range(n_rows).withColumn("tags", F.array(F.lit("x" * width)))
     with settings(spark, AS_IF_LARGE):
-        few, many = (
-            executed_plan(spark.range(50).join(skew.broadcast_if_small(spark.range(n)), "id"))
-            for n in (10, 11)
-        )
-    assert "BroadcastHashJoin" in few
-    assert "BroadcastHashJoin" not in many
+        plan = executed_plan(spark.range(50).join(skew.broadcast_if_small(table), "id"))
+    assert ("BroadcastHashJoin" in plan) == fits
 
 
 @pytest.mark.parametrize("job", [steps.union_tag_sets, steps.top_tokens, steps.top_attendees])

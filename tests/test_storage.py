@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, rows_of, stated_rows
+from tests import odd_tables
+from tests.helpers import add_file, assert_same_rows, rows_of, stated_rows, write_tables
 from turnout.common import storage
 from turnout.common.commits import AppendTable, KeyedTable
-from turnout.operators import events, words
+from turnout.operators import changes, events, words
 from turnout.plans import refresh
 from turnout.plans.inputs import Inputs
 
@@ -84,10 +85,24 @@ def test_refresh_can_be_stopped_and_repeated(spark, odd_dir, folder, monkeypatch
     assert_same_rows(again, expected)
 
 
-def test_refreshed_summary_equals_one_built_from_scratch(spark, odd_dir, folder):
-    assert not refresh.refresh_event_summary(spark, odd_dir, folder.path).isEmpty()
-    assert refresh.refresh_event_summary(spark, odd_dir, folder.path).isEmpty()
-    upserted = events.normalize_events(refresh.upsert_event_catalog(spark, odd_dir))
-    hits = events.search_events(Inputs(spark, odd_dir).tags, upserted)
-    rebuilt = words.event_summary(events.with_texts(hits, upserted))
+def test_summary_follows_events_that_change_again_and_again(spark, tmp_path, folder, monkeypatch):
+    def stop(*frames):
+        raise InterruptedError
+
+    tables = odd_tables.generate(seed=1)
+    pages = sorted(tables.pop("search_pages"), key=lambda page: page[4])
+    data_dir, third = write_tables(tmp_path, **tables), len(pages) // 3
+
+    add_file(data_dir, "search_pages", pages[:third])
+    refresh.refresh_event_summary(spark, data_dir, folder.path)
+    add_file(data_dir, "search_pages", pages[third : 2 * third])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(changes, "summary_changes", stop)
+        refresh.refresh_event_summary(spark, data_dir, folder.path)
+    add_file(data_dir, "search_pages", pages[2 * third :])
+    assert not refresh.refresh_event_summary(spark, data_dir, folder.path).isEmpty()
+    assert refresh.refresh_event_summary(spark, data_dir, folder.path).isEmpty()
+
+    upserted = events.normalize_events(refresh.upsert_event_catalog(spark, data_dir))
+    rebuilt = words.summarize_search(Inputs(spark, data_dir).tags, upserted)
     assert_same_rows(refresh.summary_table(folder).read(), rows_of(rebuilt))

@@ -10,6 +10,7 @@ import pytest
 
 from tests import odd_tables
 from tests.helpers import add_file, assert_same_rows, log_line, rows_of, stated_rows, write_tables
+from turnout.common import skew
 from turnout.plans import streams
 from turnout.plans.inputs import Inputs
 from turnout.plans.listing import jobs
@@ -83,11 +84,18 @@ def test_a_running_job_lets_a_late_line_join_two_bursts(spark, tmp_path, folder)
         job.query.stop()
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, odd_dir, folder):
+    (folder / "stream_event_attendance" / "totals").write_table(spark.range(1))
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        streams.stream_event_attendance(spark, odd_dir, folder.path)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_in_a_table_too_large_to_broadcast(spark, odd_dir, frame, folder, how):
+def test_lookup_in_a_table_too_large_to_broadcast(spark, odd_dir, frame, folder, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     table = frame([("a", 1), ("b", 2), ("unused", 3)], "collector string, rack int")
     lines = read_stream(spark, odd_dir, "log_lines")
-    joined = base.lookup(lines, table, "collector", how, max_broadcast_bytes=0)
+    joined = base.lookup(lines, table, "collector", how)
     seen = []
     query = base.start_query(joined, folder, lambda batch, _: seen.extend(rows_of(batch)), None)
     query.awaitTermination()

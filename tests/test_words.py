@@ -52,5 +52,6 @@ def test_counting_equals_the_separate_steps_on_joined_text(spark, odd_dir, case_
 
 @pytest.mark.parametrize("name", ["event_summary", "count_tokens", "distinctive_words_per_tag"])
 def test_result_is_the_same_when_large_groups_are_dealt_out(spark, odd_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "MIN_HOT_GROUP_ROWS", 2)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(skew, "HOT_SHARE_OF_TASK", 0)
     assert_same_rows(jobs()[name](spark, odd_dir), stated_rows(odd_dir, name))

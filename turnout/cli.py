@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from typing import NoReturn
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from turnout.common.storage import output_folder
@@ -62,13 +63,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parse(argv)
     spark = SparkSession.getActiveSession() or build_session()
     output = output_folder(spark, options.output)
-    source = _event_source(spark, options)
     try:
+        source = _event_source(spark, options)
         application.run(
             options.log, options.tags, options.cities, source, output, strict=not options.lenient
         )
     except BadInputError as error:
         print(f"turnout: {error}\nUse --lenient to set bad lines aside.", file=sys.stderr)
         return BAD_INPUT_STATUS
+    except (AnalysisException, FileExistsError) as error:
+        print(f"turnout: {error}", file=sys.stderr)
+        return USAGE_STATUS
     print(f"The reports are in {(output / 'reports').path}")
     return 0

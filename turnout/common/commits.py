@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnout.common.skew import skew_join
-from turnout.common.storage import Folder, empty_table
+from turnout.common.skew import broadcast_if_small, skew_join
+from turnout.common.storage import Folder, empty_table, materialize_measured
 
 
 class AppendTable:
@@ -78,6 +78,9 @@ class KeyedTable:
         """Whether nothing has been committed yet."""
         return not self._snapshots.commits()
 
+    def next_commit(self) -> int:
+        return max(self._snapshots.next_commit(), self._changes.next_commit())
+
     def replace(
         self, rows: DataFrame, commit: int | None = None, remove: DataFrame | None = None
     ) -> None:
@@ -85,28 +88,38 @@ class KeyedTable:
         if self.is_new():
             self._snapshots.append(rows, commit)
             return
-        snapshot, pending = self._layers(None)
-        latest = max([snapshot, *pending])
-        commit = latest + 1 if commit is None else commit
-        if commit <= latest:
+        upcoming = self.next_commit()
+        commit = upcoming if commit is None else commit
+        if commit < upcoming:
             return
         changes = rows.withColumn("removed", F.lit(False))
         if remove is not None:
             gone = remove.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         self._changes.append(changes, commit)
-        if len(pending) + 1 >= self._snapshot_every:
+        _, pending = self._layers(None)
+        if len(pending) >= self._snapshot_every:
             self._snapshots.append(self.read(), commit)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given commit."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given commit.
+
+        ``matching`` holds distinct values of some key columns, and keeps only their rows. If it is
+        marked for broadcast, the rest of the table is scanned but never shuffled.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return skew_join(rows, matching, matching.columns, "left_semi")
+
         if not self._snapshots.commits(before):
             return self._snapshots.read(before)
         snapshot, pending = self._layers(before)
-        rows = self._snapshots.read_commit(snapshot)
+        rows = wanted(self._snapshots.read_commit(snapshot))
         if not pending:
             return rows
-        changes = self._changes.read_commits(pending)
+        changes = wanted(self._changes.read_commits(pending))
         newest = changes.groupBy(*self.key).agg(F.max("commit").alias("commit"))
         if len(pending) > 1:
             changes = skew_join(changes, newest, [*self.key, "commit"], "left_semi")
@@ -118,3 +131,9 @@ class KeyedTable:
         """The newest snapshot and the commits after it."""
         snapshot = self._snapshots.commits(before)[-1]
         return snapshot, [commit for commit in self._changes.commits(before) if commit > snapshot]
+
+
+def with_touched_keys(arrived: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Store newly arrived rows, and give them with their keys for :meth:`KeyedTable.read`."""
+    arrived, size = materialize_measured(arrived)
+    return arrived, broadcast_if_small(arrived.select(*key).distinct(), size)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.common.storage import materialize_counted
+from turnout.common.storage import materialize_measured
 
-MAX_BROADCAST_ROWS = 500_000
-MIN_HOT_GROUP_ROWS = 1_000
+MAX_BROADCAST_BYTES = 64 << 20
+MIN_ROWS_PER_TASK = 500
+HOT_SHARE_OF_TASK = 0.5
 
 
 def skew_join(
@@ -31,22 +32,32 @@ def skew_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few. Unless their number is known, store them."""
-    if n_rows is None:
-        rows, n_rows = materialize_counted(rows)
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+def fits_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark rows for broadcast if they fit, which spares the other side of a join its shuffle.
+
+    The rows are stored and measured, unless the caller knows that they take at most ``max_bytes``.
+    """
+    if max_bytes is None:
+        rows, max_bytes = materialize_measured(rows)
+    return F.broadcast(rows) if fits_broadcast(max_bytes) else rows
 
 
-def _n_tasks(rows: DataFrame) -> int:
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or conf.get("spark.sql.shuffle.partitions"))
+def _n_tasks(spark: SparkSession, n_rows: int | None) -> int:
+    """The configured number of shuffle partitions; for few rows, only enough to use all cores."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    if n_rows is None:
+        return configured
+    return min(configured, max(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
     """Partition rows that are about to multiply; by their size alone Spark would use few tasks."""
-    return rows.repartition(_n_tasks(rows), *keys)
+    return rows.repartition(_n_tasks(rows.sparkSession, n_rows), *keys)
 
 
 def per_group(
@@ -58,14 +69,15 @@ def per_group(
     """Apply ``compute``, which expands rows and then reduces them group by group.
 
     Ordinary groups are brought together first, so that the expanded rows need no shuffle at all.
-    The largest groups, at most one per task, are instead dealt out over all tasks and reduced in
-    stages, by ``compute_hot`` if given. No other group can exceed a task's even share of the rows.
+    A group that would take up much of a task is instead dealt out over all tasks and reduced in
+    stages, by ``compute_hot`` if given.
     """
-    sizes = rows.groupBy(*group).count().where(F.col("count") >= MIN_HOT_GROUP_ROWS)
-    hot, n_hot = materialize_counted(sizes.orderBy(F.desc("count")).limit(_n_tasks(rows)))
-    if not n_hot:
-        return compute(spread(rows, *group))
-    hot = broadcast_if_small(hot, n_hot)
-    together = spread(skew_join(rows, hot, group, "left_anti"), *group)
-    dealt_out = spread(skew_join(rows, hot, group, "left_semi"))
+    sizes = rows.groupBy(*group).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    limit = max(HOT_SHARE_OF_TASK * total / _n_tasks(rows.sparkSession, total), MIN_ROWS_PER_TASK)
+    if largest <= limit:
+        return compute(spread(rows, *group, n_rows=total))
+    hot = broadcast_if_small(sizes.where(F.col("count") > limit))
+    together = spread(skew_join(rows, hot, group, "left_anti"), *group, n_rows=total)
+    dealt_out = spread(skew_join(rows, hot, group, "left_semi"), n_rows=total)
     return compute(together).union((compute_hot or compute)(dealt_out))

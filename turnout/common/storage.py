@@ -8,16 +8,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DatetimeType, NumericType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_BYTES_PER_ROW = 32
+_BYTES_PER_FIELD = 8
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -65,6 +68,10 @@ class Folder:
     def read_table(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def table_once(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table here, which is built first unless an earlier run has published it."""
+        return self.read_table() if self.exists() else self.write_table(build())
+
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
@@ -97,11 +104,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _materialize_summing(rows: DataFrame, value: Column) -> tuple[DataFrame, int]:
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.sum(value).alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows on their way to storage."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("n_rows")))
-    return stored, observation.get["n_rows"]
+    return _materialize_summing(rows, F.lit(1))
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and measure about how many bytes the rows take in memory."""
+    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
+    for field in rows.schema:
+        if not isinstance(field.dataType, (NumericType, DatetimeType)):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return _materialize_summing(rows, size)
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:

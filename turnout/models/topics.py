@@ -39,7 +39,8 @@ def assign_topics(catalog: DataFrame, n_topics: int = 20, seed: int = 0) -> Data
         return one_topic
     featured = _with_features(texts)
     # A description that is posted many times is learned from once.
-    points, n_points = materialize_counted(spread(featured.select("features").distinct()))
+    points = spread(featured.select("features").distinct(), n_rows=n_texts)
+    points, n_points = materialize_counted(points)
     if n_points == 1:
         return one_topic
     k = min(n_topics, n_points)

@@ -15,7 +15,7 @@ from turnout.common.skew import broadcast_if_small, skew_join, spread
 from turnout.common.storage import materialize
 from turnout.functions.fields import computed_once
 from turnout.functions.text import STOP_WORDS, is_number, terms
-from turnout.operators.events import TEXTS
+from turnout.operators.events import TEXTS, with_terms
 
 
 def word_associations(catalog: DataFrame, window: int = 4, min_count: int = 2) -> DataFrame:
@@ -68,7 +68,7 @@ def suggest_search_words(tags: DataFrame, catalog: DataFrame, k: int = 5) -> Dat
     ``n_new_events`` is the number of events that a search for the word finds and the tag does not.
     A tag that descriptions hardly use has no vector and gets no suggestions.
     """
-    spellings = materialize(tags.select("tag", F.lower("tag").alias("term")))
+    spellings = materialize(with_terms(tags))
     associations = materialize(word_associations(catalog))
     vectors = materialize(word_vectors(associations))
     related = associations.select("word", "near").toDF("term", "word")

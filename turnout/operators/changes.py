@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.common.ranking import sorted_slices
-from turnout.common.skew import skew_join
+from turnout.common.skew import broadcast_if_small, skew_join
 from turnout.common.storage import materialize
 from turnout.operators import events
 from turnout.operators.events import GROUP, RECORD_ORDER, VALUES
@@ -23,9 +23,13 @@ def tag_set_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return merged.select(*CITY_DAY, "tags", change.alias("change")).dropna(subset="change")
 
 
-def catalog_changes(catalog: DataFrame, records: DataFrame) -> DataFrame:
-    """The events whose newest record is new (``inserted``) or differs (``updated``)."""
-    newest = events.newest_records(records.drop("tag"), ["event_id"])
+def newest_events(records: DataFrame) -> DataFrame:
+    """Each event as its newest record under any tag shows it, in the form of the catalog."""
+    return events.newest_records(records.drop("tag"), ["event_id"]).select("event_id", *VALUES)
+
+
+def catalog_changes(catalog: DataFrame, newest: DataFrame) -> DataFrame:
+    """The ``newest`` events that the catalog lacks (``inserted``) or differs on (``updated``)."""
     stored = catalog.select("event_id", F.struct(*VALUES).alias("old"))
     change = F.when(F.col("old").isNull(), "inserted").when(
         F.col("old") != F.struct(*VALUES), "updated"
@@ -39,15 +43,18 @@ def summary_changes(
 ) -> DataFrame:
     """The groups of a stored event summary that ``changed_events`` insert, update or delete.
 
-    ``catalog`` is the one that the summary was made from. Words are counted again only for the
-    groups that a changed event leaves, enters or stays in.
+    ``catalog`` is the one that the summary was made from. Only cities and dates with a change
+    are searched again, and words are counted only for the groups that a changed event is or was in.
     """
     changed = changed_events.select("event_id", *VALUES)
     marks = changed.select("event_id", F.lit("replaced").alias("role"))
     stored = catalog.join(marks, "event_id", "left").fillna({"role": "kept"})
     versions = events.normalize_events(stored.unionByName(changed.withColumn("role", F.lit("new"))))
+    is_change = F.col("role") != "kept"
+    places = broadcast_if_small(versions.where(is_change).select(*CITY_DAY).distinct())
+    versions = materialize(skew_join(versions, places, CITY_DAY, "left_semi"))
     hits = materialize(events.search_events(tags, versions))
-    touched = materialize(hits.where(F.col("role") != "kept").select(*GROUP).distinct())
+    touched = broadcast_if_small(hits.where(is_change).select(*GROUP).distinct())
 
     current = F.col("role") != "replaced"
     members = skew_join(hits.where(current), touched, GROUP, "left_semi")

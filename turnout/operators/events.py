@@ -39,15 +39,20 @@ def normalize_events(
     return catalog.withColumns(filled).drop("start_time")
 
 
-def search_events(tags: DataFrame, events: DataFrame, n_tags: int | None = None) -> DataFrame:
+def with_terms(tags: DataFrame) -> DataFrame:
+    """``(tag, term)``: each spelling of a tag with the term that it is searched as."""
+    return tags.select("tag", F.lower("tag").alias("term"))
+
+
+def search_events(tags: DataFrame, events: DataFrame, tag_bytes: int | None = None) -> DataFrame:
     """One hit per tag and event whose name or description has the lower-cased tag as a term.
 
     The texts are left out of the hits, or the join would move a copy for each of their terms;
-    :func:`with_texts` puts them back. An upper bound ``n_tags`` saves counting the tags.
+    :func:`with_texts` puts them back. A known size ``tag_bytes`` saves measuring the tags.
     """
     kept = events.drop(*TEXTS).columns
     mentions = events.select(*kept, F.explode(F.array_distinct(terms(*TEXTS))).alias("term"))
-    spellings = broadcast_if_small(tags.select("tag", F.lower("tag").alias("term")), n_tags)
+    spellings = broadcast_if_small(with_terms(tags), tag_bytes)
     return skew_join(mentions, spellings, "term").select("tag", *kept)
 
 
@@ -70,6 +75,11 @@ def hits_from_records(tags: DataFrame, records: DataFrame) -> DataFrame:
     return normalize_events(skew_join(newest, tags, "tag", "left_semi"))
 
 
+def hits_from_sightings(tags: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Just the ``(tag, event_id)`` of the hits that the service gave for the given tags."""
+    return skew_join(sightings.select("tag", "event_id").distinct(), tags, "tag", "left_semi")
+
+
 def sum_attendance(hits: DataFrame) -> DataFrame:
     """``n_events`` and their summed attendance, ``attends``, per tag, city and date."""
     return hits.groupBy(*GROUP).agg(

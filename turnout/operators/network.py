@@ -1,7 +1,7 @@
 """The network in which each person is linked to the events that they attend.
 
 People are never linked to each other directly, so a large event costs one link per attendee.
-Loops store their state in the shared folder and see only row counts of it.
+Loops store their state in the shared folder and see only its size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.common.skew import broadcast_if_small, skew_join
-from turnout.common.storage import materialize, materialize_counted, materialize_table
+from turnout.common.storage import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_table,
+)
 from turnout.operators.audiences import visits
 
 NODE = ["kind", "node_id"]
@@ -87,8 +92,8 @@ def attendee_influence(attendance: DataFrame, steps: int = 20, damping: float =
     """The PageRank ``score`` of every person and event after ``steps`` steps; they sum to 1."""
     links = materialize(visits(attendance))
     # Nodes are numbered once, so that every step shuffles integers instead of ids.
-    nodes = materialize(_degrees(links).withColumn("node", F.monotonically_increasing_id()))
-    n_nodes = nodes.count()
+    nodes = _degrees(links).withColumn("node", F.monotonically_increasing_id())
+    nodes, n_nodes = materialize_counted(nodes)
     even_share = 1 / max(n_nodes, 1)
 
     def numbered(kind: str, key: str) -> DataFrame:
@@ -137,14 +142,14 @@ def attendee_reach(sources: DataFrame, attendance: DataFrame) -> DataFrame:
         return skew_join(links, reached, key).groupBy(to).agg(nearest)
 
     start = sources.select("id", F.col("id").alias("source_id")).dropna().distinct()
-    frontier, n_people = materialize_counted(start)
+    frontier, size = materialize_measured(start)
     levels = [frontier]
-    while n_people:
-        events = follow(broadcast_if_small(frontier, n_people), "id", "event_id")
+    while size:
+        events = follow(broadcast_if_small(frontier, size), "id", "event_id")
         # Links run both ways, so anyone met again belongs to one of the last two levels.
         met = reduce(DataFrame.union, levels[-2:])
         newcomers = follow(events, "event_id", "id").join(met, "id", "left_anti")
-        frontier, n_people = materialize_counted(newcomers)
+        frontier, size = materialize_measured(newcomers)
         levels.append(frontier)
     found = [
         level.select("id", F.lit(hops).alias("hops"), "source_id")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.common.skew import skew_join, spread
-from turnout.common.storage import materialize
+from turnout.common.storage import materialize, materialize_counted
 
 TILE_SIDE = 256
 
@@ -22,13 +22,13 @@ def candidate_pairs(
     Should a bucket still be large, its pairs are cut into square tiles that go to different tasks.
     """
     sizes = rows.groupBy(*bucket).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    placed = materialize(skew_join(rows, sizes, bucket))
+    placed, n_placed = materialize_counted(skew_join(rows, sizes, bucket))
     n_tiles = F.ceil(F.col("_size") / tile_side)
     own, every = F.pmod(F.xxhash64(member), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
     left = placed.select(*bucket, F.col(member).alias("a"), own.alias("_x"), every.alias("_y"))
     right = placed.select(*bucket, F.col(member).alias("b"), every.alias("_x"), own.alias("_y"))
     tile = [*bucket, "_x", "_y"]
-    paired = spread(left, *tile).join(right.hint("merge"), tile)
+    paired = spread(left, *tile, n_rows=n_placed).join(right.hint("merge"), tile)
     return paired.where(F.col("a") < F.col("b")).select(*bucket, "a", "b")
 
 

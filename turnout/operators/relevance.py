@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from turnout.common.ranking import top_per_group
 from turnout.common.skew import broadcast_if_small, per_group, skew_join
-from turnout.common.storage import materialize, materialize_counted
+from turnout.common.storage import materialize, materialize_measured
 from turnout.functions.fields import computed_once
 from turnout.functions.text import content_words, terms
-from turnout.operators.events import TEXTS
+from turnout.operators.events import TEXTS, with_terms
 
 # The customary BM25 constants: how fast repeats saturate, and how much length is corrected for.
 BM25_K1 = 1.2
@@ -27,8 +27,8 @@ def rank_events_for_tag(tags: DataFrame, catalog: DataFrame, k: int = 10) -> Dat
     texts = catalog.select("event_id", computed_once(terms=terms(*TEXTS)))
     texts = texts.withColumn("length", F.size("terms"))
     corpus = texts.agg(F.struct(F.count("*").alias("n"), F.avg("length").alias("mean"))).scalar()
-    spellings, n_tags = materialize_counted(tags.select("tag", F.lower("tag").alias("term")))
-    searched = broadcast_if_small(spellings.select("term").distinct(), n_tags)
+    spellings, tag_bytes = materialize_measured(with_terms(tags))
+    searched = broadcast_if_small(spellings.select("term").distinct(), tag_bytes)
     occurrences = texts.select("event_id", "length", F.explode("terms").alias("term"))
     postings = materialize(
         skew_join(occurrences, searched, "term", "left_semi")

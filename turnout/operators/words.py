@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from turnout.common.ranking import number_within, top_per_group
 from turnout.common.skew import broadcast_if_small, per_group, skew_join
-from turnout.common.storage import materialize, materialize_counted
+from turnout.common.storage import materialize, materialize_measured
 from turnout.functions import text
-from turnout.operators.events import GROUP, search_events, with_texts
+from turnout.operators.events import GROUP, search_events, with_terms, with_texts
 
 _NULL = "null"
 
@@ -131,11 +131,11 @@ def summarize_search(
 
     Tags that differ only in case find the same events, so they are summed up once and copied.
     """
-    spellings, n_tags = materialize_counted(tags.select("tag", F.lower("tag").alias("term")))
+    spellings, tag_bytes = materialize_measured(with_terms(tags))
     terms = spellings.select(F.col("term").alias("tag")).distinct()
-    hits = with_texts(materialize(search_events(terms, events, n_tags)), events)
+    hits = with_texts(materialize(search_events(terms, events, tag_bytes)), events)
     summary = event_summary(hits, k, rules).withColumnRenamed("tag", "term")
-    copied = skew_join(summary, broadcast_if_small(spellings, n_tags), "term")
+    copied = skew_join(summary, broadcast_if_small(spellings, tag_bytes), "term")
     return copied.select(*GROUP, "attends", "top_tokens")
 
 

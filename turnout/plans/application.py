@@ -66,10 +66,6 @@ class LiveService:
         return pages.load_attendee_pages(landed, "error")
 
 
-def _table(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
-    return folder.read_table() if folder.exists() else folder.write_table(build())
-
-
 def _report(
     folder: Folder,
     build: Callable[[], DataFrame],
@@ -90,7 +86,7 @@ def _read_tag_sets(
     spark = output.spark
 
     def store(bad_rows: DataFrame) -> DataFrame:
-        return bad_rows if strict else _table(output / "quarantine", lambda: bad_rows)
+        return bad_rows if strict else (output / "quarantine").table_once(lambda: bad_rows)
 
     with Quarantine(store, strict) as quarantine:
         tag_lines = text_files.scan_text_lines(spark, tag_path)
@@ -130,14 +126,14 @@ def run(
     work = _work_folder(output, log_path, tag_path, city_path)
     city_days, unique_tags, summary, leaders = (output / "reports" / name for name in REPORTS)
 
-    members = _table(
-        work / "tag_sets", lambda: _read_tag_sets(log_path, tag_path, city_path, output, strict)
+    members = (work / "tag_sets").table_once(
+        lambda: _read_tag_sets(log_path, tag_path, city_path, output, strict)
     )
     search_tags = members.select("tag").dropna().distinct()
     _report(city_days, lambda: reports.report_city_day_tags(tags.collect_tag_sets(members)))
     _report(unique_tags, lambda: reports.report_unique_tags(search_tags))
 
-    hits = _table(work / "hits", lambda: source.hits(search_tags, work))
+    hits = (work / "hits").table_once(lambda: source.hits(search_tags, work))
     _report(summary, lambda: reports.report_event_summary(words.event_summary(hits)))
     _report(
         leaders,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.common.storage import output_folder
 from turnout.operators import attendees, audiences, audits, events, nesting, network, sketches
 from turnout.plans.inputs import Inputs, screened_inputs
+from turnout.sources.pages import load_sightings
 
 
 def attendee_leaderboard(
@@ -30,9 +31,9 @@ def attendee_leaderboard_from_pages(
     """Store the top 20 attendees as the landed search and attendee pages give them."""
     output = output_folder(spark, output_dir)
     with screened_inputs(data_dir, output, strict) as landed:
-        records = landed.event_records.drop(*events.TEXTS)
+        sightings = load_sightings(landed.table("search_pages"), landed.on_bad)
         entries = landed.attendee_records.select("event_id", "id", "name").distinct()
-    hits = events.hits_from_records(Inputs(spark, data_dir).tags, records)
+    hits = events.hits_from_sightings(Inputs(spark, data_dir).tags, sightings)
     leaders = attendees.attendee_leaderboard(hits, entries)
     return (output / "attendee_leaderboard_from_pages").write_table(leaders)
 

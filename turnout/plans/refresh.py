@@ -11,12 +11,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.common.commits import KeyedTable
-from turnout.common.skew import skew_join
-from turnout.common.storage import Folder, materialize, output_folder
+from turnout.common.commits import KeyedTable, with_touched_keys
+from turnout.common.skew import broadcast_if_small, skew_join
+from turnout.common.storage import Folder, materialize, materialize_measured, output_folder
 from turnout.common.validation import flag_bad_rows, screen
 from turnout.operators import attendees, changes, fetches, logs, tags, words
-from turnout.operators.events import GROUP
+from turnout.operators.events import GROUP, normalize_events
 from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
 
 FIRST_LOAD_END = datetime(2024, 9, 29, tzinfo=timezone.utc)
@@ -47,10 +47,10 @@ def attendance_table(output: Folder) -> KeyedTable:
 
 def _commit(table: KeyedTable, changed: DataFrame) -> DataFrame:
     """Commit changed rows, and return the table with the ``change`` that each row underwent."""
-    changed = materialize(changed)
+    changed, size = materialize_measured(changed)
     table.replace(changed)
-    marked = skew_join(table.read(), changed.select(*table.key, "change"), table.key, "left")
-    return marked.fillna({"change": "unchanged"})
+    marks = broadcast_if_small(changed.select(*table.key, "change"), size)
+    return skew_join(table.read(), marks, table.key, "left").fillna({"change": "unchanged"})
 
 
 def merge_city_day_tags(
@@ -70,7 +70,8 @@ def merge_city_day_tags(
     lines, is_recent = inputs.table("log_lines"), F.col("arrived_at") >= since
     if table.is_new():
         table.replace(tag_sets(lines.where(~is_recent)))
-    grown = changes.tag_set_changes(table.read(), tag_sets(lines.where(is_recent)))
+    arrived, groups = with_touched_keys(tag_sets(lines.where(is_recent)), table.key)
+    grown = changes.tag_set_changes(table.read(matching=groups), arrived)
     return with_joined_tags(_commit(table, grown))
 
 
@@ -86,23 +87,33 @@ def upsert_event_catalog(
     table = catalog_table(output)
     if table.is_new():
         table.replace(inputs.catalog)
-    return _commit(table, changes.catalog_changes(table.read(), records))
+    newest, sighted = with_touched_keys(changes.newest_events(records), table.key)
+    return _commit(table, changes.catalog_changes(table.read(matching=sighted), newest))
 
 
 def refresh_event_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the search pages' event changes to the stored summary and list the changed groups."""
-    inputs = Inputs(spark, data_dir).keeping("tags", "catalog")
-    table = summary_table(output_folder(spark, output_dir))
-    if table.is_new():
-        table.replace(words.summarize_search(inputs.tags, inputs.events))
-    changed_events = materialize(changes.catalog_changes(inputs.catalog, inputs.event_records))
-    changed = materialize(
-        changes.summary_changes(table.read(), inputs.tags, inputs.catalog, changed_events)
-    )
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    # The summary's tags and events are kept with it. Equal commit numbers tie the two tables, so
+    # the events that the summary reflects are known even if a run stopped between its commits.
+    summary, basis = summary_table(output), output / "event_summary_basis"
+    search_tags, catalog = (basis / "tags").table_once(lambda: inputs.tags), catalog_table(basis)
+    if catalog.is_new():
+        catalog.replace(inputs.catalog)
+    if summary.is_new():
+        summary.replace(words.summarize_search(search_tags, normalize_events(catalog.read())))
+
+    newest = changes.newest_events(inputs.event_records)
+    catalog.replace(changes.catalog_changes(catalog.read(), newest))
+    reflected = catalog.read(before=summary.next_commit())
+    pending = materialize(changes.catalog_changes(reflected, catalog.read()))
+    changed = materialize(changes.summary_changes(summary.read(), search_tags, reflected, pending))
     is_deleted = F.col("change") == "deleted"
-    table.replace(changed.where(~is_deleted), remove=changed.where(is_deleted))
+    summary.replace(
+        changed.where(~is_deleted), catalog.next_commit() - 1, remove=changed.where(is_deleted)
+    )
     return changed
 
 

@@ -81,6 +81,13 @@ def load_event_pages(search_pages: DataFrame, on_bad: BadRows = "drop") -> DataF
     )
 
 
+def load_sightings(search_pages: DataFrame, on_bad: BadRows = "drop") -> DataFrame:
+    """``(page_id, tag, fetched_at, event_id)`` once per page and event; only ids are decoded."""
+    event_ids = F.explode(F.array_distinct(F.array_compact("records.id"))).alias("event_id")
+    pages = good_pages(search_pages, ID_RECORD, on_bad, "search_pages")
+    return pages.select("page_id", "tag", "fetched_at", event_ids)
+
+
 def load_attendee_pages(attendee_pages: DataFrame, on_bad: BadRows = "drop") -> DataFrame:
     """``(page_id, pos, event_id, id, name)`` for every attendee record."""
     pages = good_pages(attendee_pages, ATTENDEE_RECORD, on_bad, "attendee_pages")

@@ -9,8 +9,6 @@ from turnout.common.ranking import total_before
 from turnout.common.skew import broadcast_if_small
 from turnout.common.storage import materialize
 
-_SPLIT = ["_file", "_split_start"]
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``line`` of a file, folder or pattern, marked for :func:`number_lines`."""
@@ -28,19 +26,21 @@ def number_lines(lines: DataFrame) -> DataFrame:
     The rows are stored once, since a second scan may split the files differently; parse them
     first to store less. They are not sorted: each split only learns how many lines precede it.
     """
-    lines = materialize(lines)
+    # A short key keeps the table of splits small enough to broadcast, even with a million of them.
+    split = {"_task": F.spark_partition_id(), "_split": F.xxhash64("_file", "_split_start")}
+    lines = materialize(lines.withColumns(split))
     splits = (
-        lines.groupBy(*_SPLIT)
+        lines.groupBy(*split, "_file", "_split_start")
         .agg(F.count("*").alias("n_lines"), F.min("_row").alias("first_row"))
         .withColumn("name", F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B"))))
     )
     shifts = total_before(splits, ["name", "_split_start"], "n_lines", "preceding").select(
-        *_SPLIT, (F.col("preceding") - F.col("first_row") + 1).alias("_shift")
+        *split, (F.col("preceding") - F.col("first_row") + 1).alias("_shift")
     )
     return (
-        lines.join(broadcast_if_small(shifts), _SPLIT)
+        lines.join(broadcast_if_small(shifts), list(split))
         .withColumn("line_no", F.col("_row") + F.col("_shift"))
-        .drop(*_SPLIT, "_row", "_shift")
+        .drop(*split, "_file", "_split_start", "_row", "_shift")
     )
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from turnout.common.storage import Folder, empty_table, materialize
+from turnout.common.skew import fits_broadcast
+from turnout.common.storage import Folder, empty_table, materialize, materialize_measured
 
-MAX_BROADCAST_BYTES = 32 << 20
 # What one key may amount to in a micro-batch: a third of a full batch, once parsed.
 HOT_KEY_BYTES = 8 << 30
 
@@ -43,6 +43,10 @@ def start_query(
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it ends when it has
     read all that has landed.
     """
+    checkpoint = folder / "checkpoint"
+    if folder.names() and not checkpoint.exists():
+        # Batches would be numbered from 0 again and be skipped as already committed.
+        raise FileExistsError(f"{folder.path} is not empty but has no checkpoint to resume from")
 
     def store_once_computed(batch: DataFrame, batch_id: int) -> None:
         # State is saved only when a batch is computed in full. That must happen exactly once,
@@ -56,27 +60,20 @@ def start_query(
         stream.writeStream.outputMode(mode)
         .foreachBatch(store_once_computed if has_state else store)
         .trigger(**trigger)
-        .option("checkpointLocation", (folder / "checkpoint").path)
+        .option("checkpointLocation", checkpoint.path)
         .start()
     )
 
 
-def lookup(
-    stream: DataFrame,
-    table: DataFrame,
-    key: str,
-    how: str = "inner",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
+def lookup(stream: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a stream to a table as it stands now.
 
     Stateful queries run without adaptive execution, so the choice is made here. The table is
     measured and broadcast if it is small. Otherwise each key is salted over several tasks: as many
     as make a task's share of a hot key equal to its share of the table's copies.
     """
-    table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    table, size = materialize_measured(table)
+    if fits_broadcast(size):
         return stream.join(F.broadcast(table), key, how)
     cores = table.sparkSession.sparkContext.defaultParallelism
     salts = min(math.ceil(math.sqrt(HOT_KEY_BYTES * cores / size)), cores)

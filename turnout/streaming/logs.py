@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.common.commits import AppendTable, KeyedTable
-from turnout.common.skew import skew_join
-from turnout.common.storage import Folder, materialize
+from turnout.common.skew import broadcast_if_small, skew_join
+from turnout.common.storage import Folder, materialize, materialize_measured
 from turnout.common.validation import Quarantine, quarantine_table
 from turnout.functions import times
 from turnout.operators.audits import LATE_AFTER_HOURS
@@ -152,12 +152,12 @@ def start_burst_detection(
         moments = explode_interests(enriched.dropna(subset=["city", "logged_at"])).withColumns(
             {"first_at": at, "last_at": at, "n_lines": F.lit(1)}
         )
-        spans = materialize(_join_spans(moments, key, times.period(at, gap)))
+        spans, size = materialize_measured(_join_spans(moments, key, times.period(at, gap)))
         reach = spans.groupBy(*key).agg(
             (F.min(first) - gap).alias("reach_from"), (F.max(last) + gap).alias("reach_to")
         )
         near = materialize(
-            skew_join(bursts.read(before=batch_id), reach, key)
+            skew_join(bursts.read(before=batch_id), broadcast_if_small(reach, size), key)
             .where((last >= F.col("reach_from")) & (first <= F.col("reach_to")))
             .select(*spans.columns)
         )

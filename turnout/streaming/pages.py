@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.common.commits import AppendTable, KeyedTable
+from turnout.common.commits import AppendTable, KeyedTable, with_touched_keys
 from turnout.common.storage import Folder, materialize
 from turnout.common.validation import Quarantine, quarantine_table
 from turnout.functions import times
 from turnout.functions.fields import computed_once
 from turnout.operators import attendees, events
 from turnout.operators.events import GROUP, RECORD_ORDER
-from turnout.sources.pages import ATTENDEE_RECORD, drop_null_records, good_pages, load_event_pages
+from turnout.sources.pages import (
+    ATTENDEE_RECORD,
+    drop_null_records,
+    good_pages,
+    load_event_pages,
+    load_sightings,
+)
 from turnout.streaming.base import StreamJob, lookup, start_query
 
 
@@ -39,7 +45,8 @@ def start_attendance_totals(
         with Quarantine(lambda bad_rows: rejects.append(bad_rows, batch_id)) as quarantine:
             records = load_event_pages(pages, quarantine).drop(*events.TEXTS)
         arrived = events.normalize_events(events.newest_records(records, hit))
-        known = newest.read(before=batch_id).select(*hit, F.struct("*").alias("old"))
+        arrived, sighted = with_touched_keys(arrived, hit)
+        known = newest.read(batch_id, sighted).select(*hit, F.struct("*").alias("old"))
         is_newer = F.struct(*RECORD_ORDER) > F.struct(*(f"old.{name}" for name in RECORD_ORDER))
         moves = materialize(arrived.join(known, hit, "left").where(F.isnull("old") | is_newer))
 
@@ -47,9 +54,9 @@ def start_attendance_totals(
         changes = events.sum_attendance(moves).union(
             left.select(*GROUP, -F.col("n_events"), -F.col("attends"))
         )
-        before = totals.read(before=batch_id).join(changes, GROUP, "left_semi")
-        after = materialize(
-            changes.unionByName(before)
+        changes, moved = with_touched_keys(changes, GROUP)
+        after = (
+            changes.unionByName(totals.read(batch_id, moved))
             .groupBy(*GROUP)
             .agg(F.sum("n_events").alias("n_events"), F.sum("attends").alias("attends"))
         )
@@ -87,11 +94,11 @@ def start_page_matching(
             F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(other),
         ]
 
-    sightings = good_pages(search_pages).select(
+    sightings = load_sightings(search_pages).select(
         F.col("page_id").alias("search_page_id"),
         "tag",
         F.col("fetched_at").alias("seen_at"),
-        F.explode(F.array_distinct(F.array_compact("records.id"))).alias("event_id"),
+        "event_id",
         slot.alias("slot"),
         *grid("x", "y"),
     )
