@@ -129,3 +129,9 @@ def test_start_times_and_positions_of_event_records(search_pages):
     body = json.dumps({"data": [None, *({"start_time": text} for text in times)]})
     records = pages.load_event_pages(search_pages(body)).select("pos", "start_time")
     assert rows_of(records) == list(enumerate(times.values(), 1))
+
+
+def test_crawl_totals_count_empty_pages_and_do_not_overflow(search_pages):
+    full = json.dumps({"data": [{"attending_count": 2_000_000_000}] * 2 + [{}, None]})
+    totals = pages.describe_searches(search_pages(full, '{"data":[]}'))
+    assert rows_of(totals) == [("jazz", 2, 3, 4_000_000_000)]

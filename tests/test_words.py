@@ -35,12 +35,12 @@ def test_the_word_null_competes_like_any_other(summary_of):
 
 
 def test_own_stop_words_are_taken_literally(summary_of):
-    rules = words.WordRules(stop_words=["band", ".*", "é"])
+    rules = words.WordRules(stop_words=["band", ".*", "é", ""])
     assert summary_of("the band Band bands 12 12a", rules=rules)[1] == "12a:1 band:1 bands:1 the:1"
 
 
 @pytest.mark.parametrize("case_sensitive", [True, False])
-def test_counting_equals_the_separate_steps_on_joined_text(spark, odd_dir, case_sensitive):
+def test_counting_per_hit_equals_counting_in_the_joined_text(spark, odd_dir, case_sensitive):
     hits = Inputs(spark, odd_dir).hits_with_texts
     kept = words.drop_numeric_tokens(words.tokenize_descriptions(words.concat_descriptions(hits)))
     kept = words.drop_stop_words(kept, case_sensitive=case_sensitive)

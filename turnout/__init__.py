@@ -1,7 +1,8 @@
 """Turnout links the interest tags in activity logs to public events and their attendees.
 
 ``functions``  column expressions
-``sources``    reading and writing: text files, tables, JSON pages, a paged service
+``common``     storage, commits, bad rows, and joins and ranks that withstand hot keys
+``sources``    text files, tables, JSON pages and a paged service
 ``operators``  DataFrame-to-DataFrame building blocks
 ``models``     learned predictions, topics and recommendations
 ``streaming``  Structured Streaming jobs

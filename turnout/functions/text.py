@@ -6,9 +6,6 @@ are matched against: lower-cased runs of letters and numbers of any script, and
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,19 +19,14 @@ def words(text: Column | str) -> Column:
 
 
 def is_number(word: Column) -> Column:
-    return word.rlike(r"\A[0-9]+\z")
-
+    """Whether a word is all digits. Words that sort after the digits skip the pattern."""
+    return (word < ":") & word.rlike(r"\A[0-9]+\z")
 
-def content_words(
-    text: Column | str, stop_words: Sequence[str] = STOP_WORDS, case_sensitive: bool = False
-) -> Column:
-    """The lower-cased words of a text without numbers and stop words; empty for a null text.
 
-    With ``case_sensitive``, stop words are compared before lower-casing, so ``The`` stays.
-    """
-    unwanted = ["[0-9]+", *(word for word in stop_words if re.fullmatch(r"\w+", word, re.ASCII))]
-    flags = "" if case_sensitive else "(?i)"
-    pattern = rf"{flags}(?<!\w)(?!(?:{'|'.join(unwanted)})(?!\w))\w+"
+def content_words(text: Column | str) -> Column:
+    """The lower-cased words of a text without numbers and stop words; empty for a null text."""
+    unwanted = "|".join(["[0-9]+", *STOP_WORDS])
+    pattern = rf"(?i)(?<!\w)(?!(?:{unwanted})(?!\w))\w+"
     kept = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(pattern), 0))
     # Lower-casing the joined words, not each element, keeps the expression in generated code.
     return F.array_remove(F.split(F.lower(kept), " "), "")

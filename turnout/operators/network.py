@@ -121,15 +121,17 @@ def attendee_influence(attendance: DataFrame, steps: int = 20, damping: float =
 def attendance_core(attendance: DataFrame, min_events: int = 3, min_people: int = 5) -> DataFrame:
     """The largest part of the network in which people and events all keep enough links.
 
-    People and events with too few links are peeled off in turn until nothing changes.
+    People and events with too few links are peeled off in turn until none are left. After the
+    first steps they are few enough to broadcast, so the links are no longer shuffled.
     """
-    links, n_links = materialize_counted(visits(attendance))
+    links = materialize(visits(attendance))
     for step, (key, minimum) in enumerate(cycle([("id", min_events), ("event_id", min_people)])):
-        enough = links.groupBy(key).count().where(F.col("count") >= minimum)
-        links, n_left = materialize_counted(skew_join(links, enough, key, "left_semi"))
-        if step > 0 and n_left == n_links:
+        counts = links.groupBy(key).count()
+        weak, size = materialize_measured(counts.where(F.col("count") < minimum).select(key))
+        if size:
+            links = materialize(skew_join(links, broadcast_if_small(weak, size), key, "left_anti"))
+        elif step > 0:
             break
-        n_links = n_left
     return _degrees(links)
 
 
@@ -145,7 +147,7 @@ def attendee_reach(sources: DataFrame, attendance: DataFrame) -> DataFrame:
     frontier, size = materialize_measured(start)
     levels = [frontier]
     while size:
-        events = follow(broadcast_if_small(frontier, size), "id", "event_id")
+        events = broadcast_if_small(follow(broadcast_if_small(frontier, size), "id", "event_id"))
         # Links run both ways, so anyone met again belongs to one of the last two levels.
         met = reduce(DataFrame.union, levels[-2:])
         newcomers = follow(events, "event_id", "id").join(met, "id", "left_anti")

@@ -47,25 +47,25 @@ def drop_numeric_tokens(words: DataFrame) -> DataFrame:
 def drop_stop_words(
     words: DataFrame, stop_words: Sequence[str] = text.STOP_WORDS, case_sensitive: bool = True
 ) -> DataFrame:
-    if case_sensitive:
-        return words.where(~F.col("word").isin(list(stop_words)))
-    return words.where(~F.lower("word").isin([word.lower() for word in stop_words]))
+    """Drop the listed words; an empty entry in the list is ignored."""
+    listed = [word if case_sensitive else word.lower() for word in stop_words if word]
+    word = F.col("word") if case_sensitive else F.lower("word")
+    return words.where(~word.isin(listed))
 
 
 def _tally(hits: DataFrame, rules: WordRules) -> DataFrame:
-    """``n`` per group and ``token``, with the three steps above fused into one pattern.
+    """``n`` per group and lower-cased ``token``.
 
-    Each hit adds one more row, under the token ``null``. That token's row so learns the group's
-    number of hits, which decides whether missing descriptions count, and its ``attends``.
+    Each hit adds one empty word, which is filed under the token ``null``. That token's row so
+    learns the group's ``attends``, and its number of hits, which decides whether missing
+    descriptions count. No join with the group's totals is needed.
     """
-    kept = text.content_words("description", rules.stop_words, rules.case_sensitive)
-    tokens = hits.select(
-        *GROUP,
-        "attending_count",
-        F.isnull("description").alias("is_missing"),
-        F.posexplode(F.concat(F.array(F.lit(_NULL)), kept)).alias("index", "token"),
-    )
-    is_hit = F.col("index") == 0
+    words = F.array_append(text.words(F.coalesce("description", F.lit(""))), "")
+    is_missing = F.isnull("description").alias("is_missing")
+    rows = hits.select(*GROUP, "attending_count", is_missing, F.explode(words).alias("word"))
+    kept = drop_stop_words(drop_numeric_tokens(rows), rules.stop_words, rules.case_sensitive)
+    is_hit = F.col("word") == ""
+    tokens = kept.withColumn("token", F.when(is_hit, _NULL).otherwise(F.lower("word")))
     spells_null = (F.count_if(is_hit) > 1) & F.lit(rules.null_as_token)
     n_spelled = F.when(spells_null, F.count_if("is_missing")).otherwise(0)
     return tokens.groupBy(*GROUP, "token").agg(

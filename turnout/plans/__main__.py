@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from turnout.cli import BAD_INPUT_STATUS
+from turnout.cli import BAD_INPUT_STATUS, USAGE_STATUS
 from turnout.common.storage import Folder
 from turnout.common.validation import BadInputError
 from turnout.plans.listing import jobs
@@ -49,6 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except BadInputError as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return BAD_INPUT_STATUS
+    except FileExistsError as error:
+        print(f"{parser.prog}: {error}", file=sys.stderr)
+        return USAGE_STATUS
     if target:
         Folder(spark, target).write_table(rows)
     else:

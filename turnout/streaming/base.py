@@ -15,6 +15,7 @@ from turnout.common.storage import Folder, empty_table, materialize, materialize
 
 # What one key may amount to in a micro-batch: a third of a full batch, once parsed.
 HOT_KEY_BYTES = 8 << 30
+_MAX_SALTS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ def lookup(stream: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     if fits_broadcast(size):
         return stream.join(F.broadcast(table), key, how)
     cores = table.sparkSession.sparkContext.defaultParallelism
-    salts = min(math.ceil(math.sqrt(HOT_KEY_BYTES * cores / size)), cores)
+    salts = min(math.ceil(math.sqrt(HOT_KEY_BYTES * cores / size)), _MAX_SALTS_PER_CORE * cores)
     salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
