@@ -46,7 +46,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int | None = None) -> DataFra
     return F.broadcast(rows) if fits_broadcast(max_bytes) else rows
 
 
-def _n_tasks(spark: SparkSession, n_rows: int | None) -> int:
+def n_tasks(spark: SparkSession, n_rows: int | None = None) -> int:
     """The configured number of shuffle partitions; for few rows, only enough to use all cores."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,7 +57,7 @@ def _n_tasks(spark: SparkSession, n_rows: int | None) -> int:
 
 def spread(rows: DataFrame, *keys: str, n_rows: int | None = None) -> DataFrame:
     """Partition rows that are about to multiply; by their size alone Spark would use few tasks."""
-    return rows.repartition(_n_tasks(rows.sparkSession, n_rows), *keys)
+    return rows.repartition(n_tasks(rows.sparkSession, n_rows), *keys)
 
 
 def per_group(
@@ -74,7 +74,7 @@ def per_group(
     """
     sizes = rows.groupBy(*group).count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    limit = max(HOT_SHARE_OF_TASK * total / _n_tasks(rows.sparkSession, total), MIN_ROWS_PER_TASK)
+    limit = max(HOT_SHARE_OF_TASK * total / n_tasks(rows.sparkSession, total), MIN_ROWS_PER_TASK)
     if largest <= limit:
         return compute(spread(rows, *group, n_rows=total))
     hot = broadcast_if_small(sizes.where(F.col("count") > limit))

@@ -35,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
+    def uri(self) -> str:
+        """The full address, for readers that do not know Spark's default file system."""
+        return self._file_system().makeQualified(self._hadoop_path()).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
