@@ -66,7 +66,8 @@ def documents(texts: list[str | None]) -> list[tuple]:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in CLASHING})
+    """Add the clashing columns. In several partitions, the rows are not folded into a constant."""
+    return rows.repartition(3).withColumns({name: F.lit(name) for name in CLASHING})
 
 
 def assert_clashing_columns_survive(result: DataFrame, given: DataFrame) -> list[tuple]:

@@ -89,7 +89,7 @@ def test_masking_replaces_each_stretch_of_secrets_and_nothing_else(frame):
 def test_incremental_entropy_equals_recounting_every_window(frame):
     rng = random.Random(1)
     texts = ["".join(rng.choices("abcdef"[: 1 + n % 6], k=8 + n)) for n in range(60)]
-    rows = frame([(text,) for text in texts], "text string")
+    rows = frame([(text,) for text in texts], "text string").repartition(2)
     for text, bits in rows.select("text", peak_entropy(F.col("text"), "abcdef", 8)).collect():
         assert math.isclose(bits, highest_entropy(text, 8), abs_tol=1e-8)
 

@@ -121,7 +121,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
         def slide(before: Column, position: Column) -> Column:
             entering, leaving = symbols[position], F.get(symbols, position - window)
             counts = before["counts"]
-            lost = F.coalesce(gains[counts[leaving] - 1], F.lit(0))
+            lost = F.when(position >= window, gains[counts[leaving] - 1]).otherwise(0)
             change = F.when(entering == leaving, 0).otherwise(gains[counts[entering]] - lost)
 
             def recount(count: Column, symbol: Column) -> Column:
