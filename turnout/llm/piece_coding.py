@@ -30,6 +30,8 @@ from turnout.llm.vocabularies import IDS, PIECE_BPE, PieceModel
 BROADCAST_BYTES = 32 << 20
 
 _OFFSET_BYTES = 8
+# Holds the place of a control id while decoding. No text has these bytes.
+_CONTROL = b"\xff\xc0\xfe\xc1\xfd\xc0\xfc\xc1"
 # Python's stand-ins for bytes that are no UTF-8.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -145,7 +147,7 @@ def _single_unknowns(ids: Column, model: PieceModel) -> Column:
 def _surfaces(model: PieceModel) -> list[bytes]:
     """What each id stands for in a text."""
     processor = SentencePieceProcessor(model_proto=model.definition)
-    surfaces = [b""] * processor.vocab_size()
+    surfaces = [_CONTROL] * processor.vocab_size()
     surfaces[model.unknown_id] = processor.decode([model.unknown_id]).encode()
     for piece, (number, _) in model.pieces.items():
         surfaces[number] = piece.encode()
@@ -154,6 +156,13 @@ def _surfaces(model: PieceModel) -> list[bytes]:
     return surfaces
 
 
+def _readable(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
+
+
 def decode(ids: Column | str, model: str = PIECE_BPE) -> Column:
     """The text that an array of ids stands for, which undoes :func:`encode`.
 
@@ -163,19 +172,17 @@ def decode(ids: Column | str, model: str = PIECE_BPE) -> Column:
     """
     pieces = PieceModel.load(model)
     surfaces = pa.array(_surfaces(pieces), pa.binary())
-    silent = {number for number, surface in enumerate(surfaces.to_pylist()) if not surface}
+    controls = set(pc.indices_nonzero(pc.equal(surfaces, _CONTROL)).to_pylist())
     not_pieces, prefix = {pieces.unknown_id, *pieces.byte_ids}, pieces.prefix.encode()
 
     def as_text(joined: bytes | None, numbers: pa.ListScalar) -> str | None:
-        if not joined:
-            return None if joined is None else ""
-        first = next(number for number in numbers.values if number.as_py() not in silent)
-        if first.as_py() not in not_pieces:
-            joined = joined.removeprefix(prefix)
-        try:
-            return joined.decode()
-        except UnicodeDecodeError:
-            return _STRAY_BYTE.sub("\ufffd", joined.decode(errors="surrogateescape"))
+        if joined is None:
+            return None
+        stretches = list(filter(None, joined.split(_CONTROL)))
+        visible = (number.as_py() for number in numbers.values if number.as_py() not in controls)
+        if stretches and next(visible) not in not_pieces:
+            stretches[0] = stretches[0].removeprefix(prefix)
+        return "".join(map(_readable, stretches))
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
