@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, source, ids, n_tokens)`` for every row of the mix."""
+    """``(doc_id, source, ids, round_trips, n_tokens)`` for every row of the mix."""
     encoded = piece_coding.encode(docs, keep=["doc_id", "source"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 

@@ -37,7 +37,10 @@ def test_bpe_ids_equal_the_library_s_however_much_is_broadcast(frame, broadcast_
     docs = corpus.with_clashing_columns(frame(rows, corpus.DOCUMENTS))
     encoded = encode(docs, broadcast_bytes=broadcast_bytes).withColumn("text", decode("ids"))
     texts = [(doc_id, text or "") for doc_id, text, *_ in rows]
-    expected = [(doc_id, processor.encode(text), text.replace("▁", " ")) for doc_id, text in texts]
+    expected = [
+        (doc_id, processor.encode(text), "▁" not in text, text.replace("▁", " "))
+        for doc_id, text in texts
+    ]
     assert_same_rows(encoded, expected)
 
 
@@ -54,7 +57,7 @@ def test_unigram_ids_equal_the_library_s(frame, tmp_path):
     path.write_bytes(model.SerializeToString())
 
     rows = [(n, "".join(rng.choices("aabbcd  xé", k=n % 40))) for n in range(300)]
-    encoded = encode(frame(rows, "doc_id bigint, text string"), str(path))
+    encoded = encode(frame(rows, "doc_id bigint, text string"), str(path)).drop("round_trips")
     assert_same_rows(encoded, [(n, library(str(path)).encode(text)) for n, text in rows])
 
 
@@ -71,7 +74,7 @@ def test_any_ids_decode_as_in_the_library(frame):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_text(frame, rows):
     encoded = encode(frame(rows, "doc_id bigint, text string"))
-    assert_same_rows(encoded, [(doc_id, []) for doc_id, _ in rows])
+    assert_same_rows(encoded, [(doc_id, [], True) for doc_id, _ in rows])
 
 
 def test_the_job_encodes_the_sample_documents_and_gets_them_back(spark, sample_dir):

@@ -38,7 +38,7 @@ def test_every_stage_s_decisions_take_effect(spark, frame):
     processor = SentencePieceProcessor(model_proto=read_tokenizer_file(PIECE_BPE))
     encoded = [(row[0], row[3], processor.encode(row[1])) for row in mixed]
     result = corpus_pipeline.STAGES[-1][1](spark, docs, "")
-    assert_same_rows(result, [(*row, len(row[2])) for row in encoded])
+    assert_same_rows(result, [(*row, True, len(row[2])) for row in encoded])
 
 
 def test_an_empty_table_passes_all_stages(spark, tmp_path):

@@ -18,24 +18,68 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from turnout.common.skew import skew_join, spread
-from turnout.llm.batches import TEXT_BYTES_PER_BATCH, sliced, text_batches, utf8
+from turnout.llm.batches import sliced, text_batches, utf8
 from turnout.llm.columns import whole_text
 from turnout.llm.piece_lattice import MAX_WORD_LENGTH, segment
 from turnout.llm.tables import split_by_frequency, store
-from turnout.llm.vocabularies import IDS, PIECE_BPE, PieceModel
+from turnout.llm.vocabularies import IDS, PIECE_BPE, PieceModel, Words
 
 BROADCAST_BYTES = 32 << 20
 
 _OFFSET_BYTES = 8
+_IDS_PER_BATCH = 2_000_000
+_TEXT_BYTES_PER_BATCH = 6 << 20
 # Holds the place of a control id while decoding. No text has these bytes.
 _CONTROL = b"\xff\xc0\xfe\xc1\xfd\xc0\xfc\xc1"
 # Python's stand-ins for bytes that are no UTF-8.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
+class _Decoder:
+    """Turns ids back into text by looking up their bytes."""
+
+    def __init__(self, model: PieceModel):
+        processor = SentencePieceProcessor(model_proto=model.definition)
+        surfaces = {number: piece.encode() for piece, (number, _) in model.pieces.items()}
+        surfaces |= {number: bytes([byte]) for byte, number in enumerate(model.byte_ids)}
+        surfaces[model.unknown_id] = processor.decode([model.unknown_id]).encode()
+        every_id = range(processor.vocab_size())
+        self._surfaces = pa.array([surfaces.get(number, _CONTROL) for number in every_id])
+        self._controls = set(every_id) - surfaces.keys()
+        self._not_pieces, self._prefix = {model.unknown_id, *model.byte_ids}, model.prefix.encode()
+
+    def texts(self, lists: pa.ListArray) -> pa.StringArray:
+        ids = lists.flatten()
+        exists = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._surfaces)))
+        spelled = pa.ListArray.from_arrays(
+            pc.subtract(lists.offsets, lists.offsets[0]),
+            self._surfaces.take(pc.if_else(exists, ids, None)),
+            mask=lists.is_null(),
+        )
+        joined = pc.binary_join(spelled, b"").to_pylist()
+        return pa.array(map(self._text, joined, lists), pa.string())
+
+    def _text(self, joined: bytes | None, ids: pa.ListScalar) -> str | None:
+        if joined is None:
+            return None
+        stretches = list(filter(None, joined.split(_CONTROL)))
+        visible = (one.as_py() for one in ids.values if one.as_py() not in self._controls)
+        if stretches and next(visible) not in self._not_pieces:
+            stretches[0] = stretches[0].removeprefix(self._prefix)
+        return "".join(map(_readable, stretches))
+
+
+def _readable(data: bytes) -> str:
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
+
+
 def _encoded_words(texts: DataFrame, model: PieceModel) -> DataFrame:
     """``(word, n, ids)`` for each distinct word, which occurs ``n`` times.
 
@@ -80,15 +124,16 @@ def _compressed(texts: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor().compress, utf8(texts)), pa.binary())
 
 
-def _assemble(batch: pa.RecordBatch, model: PieceModel, common: pa.Table) -> pa.RecordBatch:
-    """The ids of compressed texts, from the common words and the rare ones that came with them."""
-    texts = map(zstandard.ZstdDecompressor().decompress, batch["compressed"].to_pylist())
-    words = model.words(pa.array(texts, pa.binary()).view(pa.string()))
-    rare = batch["rare"].flatten()
+def _decompressed(compressed: pa.Array) -> pa.StringArray:
+    texts = map(zstandard.ZstdDecompressor().decompress, compressed.to_pylist())
+    return pa.array(texts, pa.binary()).view(pa.string())
+
+
+def _looked_up(words: Words, common: pa.Table, rare: pa.StructArray) -> pa.ListArray:
+    """The ids of texts, from the common words and the rare ones that came with them."""
     known = pa.chunked_array([*common["word"].chunks, rare.field("word")])
     ids = pa.concat_arrays([one.cast(IDS) for one in (*common["ids"].chunks, rare.field("ids"))])
-    ids = words.spell_out(ids.take(pc.index_in(words.distinct, known)))
-    return pa.record_batch({"kept": batch["kept"], "ids": ids})
+    return words.spell_out(ids.take(pc.index_in(words.distinct, known)))
 
 
 def encode(
@@ -99,11 +144,14 @@ def encode(
 ) -> DataFrame:
     """For each row, the columns in ``keep`` and the ``ids`` of its ``text``.
 
-    The ids are those of the SentencePiece library, without begin and end marks. Texts of any
-    length are encoded whole; null and empty ones have no ids. Repeated rows and null ids each keep
-    their own row, other columns are ignored, and an empty table gives an empty result.
+    The ids are those of the SentencePiece library, without begin and end marks. They are decoded
+    again at once, and ``round_trips`` says whether that gave the very same text.
+
+    Texts of any length are encoded whole; null and empty ones have no ids. Repeated rows and null
+    ids each keep their own row, other columns are ignored, and an empty table stays empty.
     """
     pieces = PieceModel.load(model)
+    decoder = _Decoder(pieces)
     # The key only tells a text which rare words to expect, so it does no harm if two share one.
     texts = docs.select(
         F.struct(*keep).alias("kept"),
@@ -122,8 +170,11 @@ def encode(
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in sliced(batch, batch["n_bytes"], TEXT_BYTES_PER_BATCH):
-                yield _assemble(part, pieces, common.value)
+            for part in sliced(batch, batch["n_bytes"], _TEXT_BYTES_PER_BATCH):
+                originals = _decompressed(part["compressed"])
+                ids = _looked_up(pieces.words(originals), common.value, part["rare"].flatten())
+                is_same = pc.equal(decoder.texts(ids), originals)
+                yield pa.record_batch({"kept": part["kept"], "ids": ids, "round_trips": is_same})
 
     parcels = texts.select(
         "kept",
@@ -131,9 +182,11 @@ def encode(
         F.octet_length("text").alias("n_bytes"),
         F.arrow_udf(_compressed, "binary")("text").alias("compressed"),
     )
-    schema = texts.select("kept", F.lit(None).cast("array<int>").alias("ids")).schema
+    added = StructType.fromDDL("ids array<int>, round_trips boolean")
+    schema = StructType([texts.schema["kept"], *added])
     encoded = skew_join(parcels, needed, "key", "left").mapInArrow(assemble, schema)
-    return encoded.select("kept.*", _single_unknowns(F.col("ids"), pieces).alias("ids"))
+    ids = _single_unknowns(F.col("ids"), pieces)
+    return encoded.select("kept.*", ids.alias("ids"), "round_trips")
 
 
 def _single_unknowns(ids: Column, model: PieceModel) -> Column:
@@ -144,25 +197,6 @@ def _single_unknowns(ids: Column, model: PieceModel) -> Column:
     return F.filter(ids, lambda one, at: (one != unknown) | ~F.get(ids, at - 1).eqNullSafe(unknown))
 
 
-def _surfaces(model: PieceModel) -> list[bytes]:
-    """What each id stands for in a text."""
-    processor = SentencePieceProcessor(model_proto=model.definition)
-    surfaces = [_CONTROL] * processor.vocab_size()
-    surfaces[model.unknown_id] = processor.decode([model.unknown_id]).encode()
-    for piece, (number, _) in model.pieces.items():
-        surfaces[number] = piece.encode()
-    for byte, number in enumerate(model.byte_ids):
-        surfaces[number] = bytes([byte])
-    return surfaces
-
-
-def _readable(data: bytes) -> str:
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
-
-
 def decode(ids: Column | str, model: str = PIECE_BPE) -> Column:
     """The text that an array of ids stands for, which undoes :func:`encode`.
 
@@ -170,29 +204,12 @@ def decode(ids: Column | str, model: str = PIECE_BPE) -> Column:
     back as a space. Control ids give nothing, and each byte that forms no character gives U+FFFD.
     The text is null if the array is null or holds a null or an id that the model does not have.
     """
-    pieces = PieceModel.load(model)
-    surfaces = pa.array(_surfaces(pieces), pa.binary())
-    controls = set(pc.indices_nonzero(pc.equal(surfaces, _CONTROL)).to_pylist())
-    not_pieces, prefix = {pieces.unknown_id, *pieces.byte_ids}, pieces.prefix.encode()
-
-    def as_text(joined: bytes | None, numbers: pa.ListScalar) -> str | None:
-        if joined is None:
-            return None
-        stretches = list(filter(None, joined.split(_CONTROL)))
-        visible = (number.as_py() for number in numbers.values if number.as_py() not in controls)
-        if stretches and next(visible) not in not_pieces:
-            stretches[0] = stretches[0].removeprefix(prefix)
-        return "".join(map(_readable, stretches))
+    decoder = _Decoder(PieceModel.load(model))
 
     @F.arrow_udf("string")
-    def decoded(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten()
-        exists = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, len(surfaces)))
-        spelled = pa.ListArray.from_arrays(
-            pc.subtract(lists.offsets, lists.offsets[0]),
-            surfaces.take(pc.if_else(exists, numbers, None)),
-            mask=lists.is_null(),
-        )
-        return pa.array(map(as_text, pc.binary_join(spelled, b"").to_pylist(), lists), pa.string())
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            parts = sliced(pa.record_batch({"ids": lists}), lists.value_lengths(), _IDS_PER_BATCH)
+            yield from (decoder.texts(part["ids"]) for part in parts)
 
     return decoded(ids)

@@ -18,7 +18,6 @@ from turnout.llm import (
     token_counts,
     warc,
 )
-from turnout.llm.columns import whole_text
 
 CONTEXT_TOKENS = 1024
 QUERY_EVERY = 50
@@ -107,10 +106,6 @@ def source_mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text again."""
-    docs = read_table(spark, data_dir, "documents").withColumn("digest", F.xxhash64(whole_text()))
-    return piece_coding.encode(docs, keep=["doc_id", "digest"]).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.xxhash64(piece_coding.decode("ids")) == F.col("digest")).alias("round_trips"),
-    )
+    encoded = piece_coding.encode(read_table(spark, data_dir, "documents"))
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", "round_trips")
