@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from turnout.common.skew import skew_join, spread
+from turnout.common.skew import skew_join
 from turnout.llm.batches import sliced, text_batches, utf8
 from turnout.llm.columns import whole_text
 from turnout.llm.piece_lattice import MAX_WORD_LENGTH, segment
@@ -99,8 +99,8 @@ def _encoded_words(texts: DataFrame, model: PieceModel) -> DataFrame:
     counted = texts.select("text").mapInArrow(count, "word string, n bigint")
     words = store(counted.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
     fits = F.length("word") <= MAX_WORD_LENGTH
-    ordinary = segment(spread(words.where(fits), "word").sortWithinPartitions("word"), model)
-    return store(ordinary.union(words.where(~fits).withColumn("ids", encode_whole("word"))))
+    overlong = store(words.where(~fits).withColumn("ids", encode_whole("word")))
+    return segment(words.where(fits), model).union(overlong)
 
 
 def _rare_words(texts: DataFrame, model: PieceModel, common: Broadcast[pa.Table]) -> DataFrame:

@@ -19,7 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.common.skew import n_tasks
+from turnout.functions.fields import computed_once
 from turnout.llm.columns import let
+from turnout.llm.tables import setting, store
 from turnout.llm.vocabularies import PieceModel
 
 _PLACE_BITS = 8
@@ -29,6 +32,10 @@ _TRIGGER_SHIFT = _STEP_BITS + _RANK_BITS + _PLACE_BITS
 
 MAX_WORD_LENGTH = 1 << _PLACE_BITS
 
+_WORDS_PER_TASK = 16_000
+# Beyond this many groups, 128 by default, a task sorts all its rows before it collects any.
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 
 def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
     """The urgencies of the merges by which BPE builds a piece, or None if it never does.
@@ -59,9 +66,11 @@ class _UnigramGains:
         self.of_unknown = F.lit(min(self.of_piece.values()) - 10).cast(self.type)
         self.of_nothing = F.lit(0).cast(self.type)
 
-    @staticmethod
-    def extend(gain: Column, edge: Column) -> Column:
-        return gain + edge["gain"]
+    def placed(self, gain: Column, start: Column) -> Column:
+        return gain
+
+    def combined(self, of_path: Column, of_edge: Column) -> Column:
+        return of_path + of_edge
 
 
 class _MergeGains:
@@ -79,13 +88,19 @@ class _MergeGains:
         self.of_piece = {piece: merges for piece, merges in built.items() if merges is not None}
         self.of_unknown = self.of_nothing = F.array().cast(self.type)
 
-    @staticmethod
-    def extend(gain: Column, edge: Column) -> Column:
-        # The piece's start is added to both places within an urgency.
-        shift = edge["start"] * ((1 << _TRIGGER_SHIFT) + 1)
-        placed = F.transform(edge["gain"], lambda urgency: urgency - shift)
-        merged = F.sort_array(F.concat(gain, placed), asc=False)
-        return F.when(F.size(edge["gain"]) > 0, merged).otherwise(gain)
+    def placed(self, gain: Column, start: Column) -> Column:
+        """Add a piece's start to both places within each urgency.
+
+        The elements are spelled out, because a function over the array would not be compiled.
+        """
+        shift = start * ((1 << _TRIGGER_SHIFT) + 1)
+        placed = [F.get(gain, n) - shift for n in range(max(map(len, self.of_piece)))]
+        padded = F.when(F.size(gain) <= 2, F.array(*placed[:2])).otherwise(F.array(*placed))
+        return F.slice(padded, 1, F.size(gain))
+
+    def combined(self, of_path: Column, of_edge: Column) -> Column:
+        merged = F.sort_array(F.concat(of_path, of_edge), asc=False)
+        return F.when(F.size(of_edge) > 0, merged).otherwise(of_path)
 
 
 Gains = _UnigramGains | _MergeGains
@@ -106,24 +121,32 @@ def _piece_table(spark: SparkSession, model: PieceModel, gains: Gains) -> DataFr
 def _best_path(edges: Column, gains: Gains) -> Column:
     """The ids along the best path, by Viterbi over edges that are sorted by end and start.
 
-    The state is the best path up to each position so far.
+    The state has the best path to each finished position, and the leading edge into the next one.
+    A position's last edge is always that of its single character.
     """
 
+    def state(paths: Column, leader: Column) -> Column:
+        return F.struct(paths.alias("paths"), leader.alias("leader"))
+
     def path(gain: Column, ids: Column) -> Column:
-        return F.array(F.struct(gain.alias("gain"), ids.alias("ids")))
+        return F.struct(gain.alias("gain"), ids.alias("ids"))
 
-    def relax(best: Column, edge: Column) -> Column:
-        before, rival = best[edge["start"]], F.get(best, edge["end"])
+    def relax(before: Column, edge: Column) -> Column:
+        paths, length = before["paths"], edge["end"] - edge["start"]
 
-        def choose(gain: Column) -> Column:
-            ids = F.concat(before["ids"], F.array(edge["id"]))
-            improved = F.concat(F.slice(best, 1, edge["end"]), path(gain, ids))
-            return F.when(rival["gain"] >= gain, best).otherwise(improved)
+        def finish(winner: Column) -> Column:
+            ids = paths[edge["end"] - winner["length"]]["ids"]
+            return path(winner["gain"], F.array_append(ids, winner["id"]))
 
-        return let(gains.extend(before["gain"], edge), choose)
+        gain = gains.combined(paths[edge["start"]]["gain"], edge["gain"])
+        rival = F.struct(gain.alias("gain"), length.alias("length"), edge["id"].alias("id"))
+        leader = F.greatest(before["leader"], rival)
+        finished = state(F.array_append(paths, let(leader, finish)), no_leader)
+        return F.when(length > 1, state(paths, leader)).otherwise(finished)
 
-    start = path(gains.of_nothing, F.array().cast("array<int>"))
-    return F.aggregate(edges, start, relax, lambda best: F.element_at(best, -1)["ids"])
+    no_leader = F.lit(None).cast(f"struct<gain: {gains.type}, length: int, id: int>")
+    start = state(F.array(path(gains.of_nothing, F.array().cast("array<int>"))), no_leader)
+    return F.aggregate(edges, start, relax, lambda last: F.element_at(last["paths"], -1)["ids"])
 
 
 def _spell_unknown(word: Column, ids: Column, model: PieceModel) -> Column:
@@ -145,8 +168,11 @@ def _spell_unknown(word: Column, ids: Column, model: PieceModel) -> Column:
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids`` to distinct rows with a normalised ``word`` of 1 to 256 characters.
 
-    If the rows are partitioned by ``word``, neither substrings nor edges are shuffled.
+    The words are first dealt out in portions whose lattices fit into memory, so substrings and
+    edges are neither shuffled nor spilled.
     """
+    spark, n_words = words.sparkSession, words.count()
+    words = words.repartition(max(n_tasks(spark, n_words), n_words // _WORDS_PER_TASK + 1), "word")
     gains = _MergeGains(model) if model.is_bpe else _UnigramGains(model)
     word, start, end = F.col("word"), F.col("start"), F.col("end")
     earliest = F.greatest(end - max(map(len, gains.of_piece)), F.lit(0))
@@ -155,17 +181,20 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .withColumn("piece", word.substr(start + 1, end - start))
     )
-    pieces = F.broadcast(_piece_table(words.sparkSession, model, gains))
+    pieces = F.broadcast(_piece_table(spark, model, gains))
     edge = F.struct(
         end,
         start,
         F.coalesce("id", -end).alias("id"),
-        F.coalesce("gain", gains.of_unknown).alias("gain"),
+        gains.placed(F.coalesce("gain", gains.of_unknown), start).alias("gain"),
     )
-    best = _best_path(F.sort_array(F.collect_list(edge)), gains)
-    return (
+    best = _best_path(F.sort_array(F.collect_list("edge")), gains)
+    segmented = (
         substrings.join(pieces, "piece", "left")
         .where(F.col("id").isNotNull() | (end - start == 1))
+        .select(*words.columns, computed_once(edge=edge))
         .groupBy(*words.columns)
         .agg(let(best, lambda ids: _spell_unknown(word, ids, model)).alias("ids"))
     )
+    with setting(spark, _GROUPS_IN_MEMORY, str(2 * _WORDS_PER_TASK)):
+        return store(segmented)
