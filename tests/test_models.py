@@ -200,3 +200,35 @@ def test_suggestions_stay_within_a_tags_subject(frame):
     for tag, _, word, _, n_new_events in suggested:
         assert word != tag.lower() and word[:4] == tag.lower()[:4]
         assert n_new_events == sum(word in text and tag.lower() not in text for text in texts)
+
+
+def test_a_synonym_that_never_stands_beside_the_tag_is_suggested(frame):
+    rng = np.random.default_rng(1)
+    texts = [
+        " ".join([name, *(f"w{subject}x{n}" for n in rng.choice(12, 4, replace=False))])
+        for subject in range(30)
+        for name in [f"name{subject}", f"alias{subject}"] * 25
+    ]
+    rows = [(str(n), None, text, None, None, None) for n, text in enumerate(texts)]
+    tags = frame([(f"name{subject}",) for subject in range(30)], "tag string")
+    suggested = word_meanings.suggest_search_words(tags, frame(rows, CATALOG))
+    found = set(rows_of(suggested.select("tag", "word", "n_new_events")))
+    assert {(f"name{n}", f"alias{n}", 25) for n in range(30)} <= found
+
+
+def test_very_large_events_are_predicted_at_their_size(frame):
+    ordinary = [("stadium final", 60_000), ("book club", 12)] * 100
+    events = enumerate([*ordinary, *[("book club", 2_000_000_000)] * 2])
+    rows = [(str(n), name, f"w{n}", size, None, None) for n, (name, size) in events]
+    predicted = by_event(attendance.predict_attendance(frame(rows, CATALOG)))
+    for n, (_, size) in enumerate(ordinary):
+        assert predicted[str(n)] == pytest.approx(size, rel=0.2)
+
+
+def test_forecast_learns_from_all_of_a_long_log(frame):
+    days = [date(2024, 7, 1) + timedelta(n) for n in range(12 * 7)]
+    rows = [(None, day, 1000) for day in days]
+    # A burst fills three of the four weeks before the test week.
+    rows += [("jazz", day, 300 if 49 <= n < 70 else 10) for n, day in enumerate(days)]
+    result = forecast.forecast_tag_demand(frame(rows, "tag string, day date, n_lines bigint"))
+    assert [row[3] for row in rows_of(result)] == pytest.approx([10] * 7)

@@ -1,20 +1,21 @@
 """Predict an event's attendance from its wording, city and start time.
 
 The model is a ridge regression of ``ln(1 + attending_count)`` on hashed features, so its size does
-not depend on the vocabulary.
+not depend on the vocabulary. Services report placeholders such as two billion. No count is cut for
+that; instead the fit is repeated with Huber weights, which discount counts that like events do not
+bear out.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.concurrency import side_by_side
 from turnout.common.storage import Folder, materialize
 from turnout.functions.places import city_key
 from turnout.functions.text import content_words
@@ -24,8 +25,8 @@ HASH_BUCKETS = 1 << 15
 RIDGE_PENALTY = 0.7
 # A word of the name, the city, the weekday and the hour each weigh as this many description words.
 FACT_WEIGHT = 6
-# Services report placeholders such as two billion; in training they count as this many people.
-LARGEST_PLAUSIBLE_COUNT = 10_000
+# Errors in the logarithm beyond this count by their size, not by its square.
+HUBER_THRESHOLD = 1.0
 _MAX_INT = 2**31 - 1
 
 
@@ -48,7 +49,7 @@ def _with_features(catalog: DataFrame) -> DataFrame:
 
 
 def _fit(featured: DataFrame) -> LinearRegressionModel | None:
-    label = F.log1p(F.least("attending_count", F.lit(LARGEST_PLAUSIBLE_COUNT))).alias("label")
+    label = F.log1p("attending_count").alias("label")
     labelled = featured.where(F.col("attending_count") >= 0).select("features", label)
     n_labelled = labelled.count()
     if not n_labelled:
@@ -56,7 +57,10 @@ def _fit(featured: DataFrame) -> LinearRegressionModel | None:
     regression = LinearRegression(
         regParam=RIDGE_PENALTY / n_labelled, standardization=False, solver="l-bfgs", maxIter=15
     )
-    return regression.fit(labelled)
+    error = F.abs(F.col("label") - F.col("prediction"))
+    weight = (HUBER_THRESHOLD / F.greatest(error, F.lit(HUBER_THRESHOLD))).alias("weight")
+    weighted = regression.fit(labelled).transform(labelled).select("features", "label", weight)
+    return regression.setWeightCol("weight").fit(weighted)
 
 
 def _predict(model: LinearRegressionModel | None, featured: DataFrame) -> DataFrame:
@@ -81,10 +85,7 @@ def predict_attendance(
     training_sets = [featured.where(~test) for test in held_out]
     if model_folder:
         training_sets.append(featured)
-    as_thread_target = inheritable_thread_target(catalog.sparkSession)
-    with ThreadPoolExecutor() as pool:
-        fits = [pool.submit(as_thread_target(_fit), rows) for rows in training_sets]
-    models = [fit.result() for fit in fits]
+    models = side_by_side(catalog.sparkSession, *(partial(_fit, rows) for rows in training_sets))
     if model_folder and models[-1]:
         with model_folder.published() as draft:
             models[-1].save(draft.path)

@@ -1,48 +1,68 @@
 """Forecast each tag's daily log lines: its usual level times a factor for the weekday.
 
 Weekday factors are shared by all tags, as most tags are too rare to show their own. Both they and
-the levels are medians, so a burst in the history does not raise the forecast.
+the levels are medians, so a burst in the history does not raise the forecast. All days count, with
+weights that fall with their age.
 """
 
 from __future__ import annotations
 
-from statistics import median
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.common.storage import materialize
 
 WEEK_DAYS = 7
+HALF_LIFE_DAYS = 56
 
 
-def _weekday_traffic(totals: dict[int, int]) -> list[float]:
+def _weekday_traffic(totals: dict[int, int], decay: float) -> list[float]:
     """The usual number of lines for each weekday, given the totals of days by their age."""
-    overall = median(totals.values()) if totals else 1
-    by_weekday = [
-        [total for age, total in totals.items() if age % WEEK_DAYS == weekday]
-        for weekday in range(WEEK_DAYS)
-    ]
-    return [float(median(days) if days else overall) for days in by_weekday]
 
+    def median(ages: list[int]) -> float:
+        ages = sorted(ages, key=totals.get)
+        weights = list(accumulate(decay**age for age in ages))
+        middle = (age for age, weight in zip(ages, weights) if weight >= weights[-1] / 2)
+        return float(totals.get(next(middle, None), 1))
 
-def forecast_tag_demand(daily_counts: DataFrame, history_weeks: int = 4) -> DataFrame:
+    by_weekday = ([age for age in totals if age % WEEK_DAYS == day] for day in range(WEEK_DAYS))
+    return [median(ages or list(totals)) for ages in by_weekday]
+
+
+def _weighted_median(days: Column, total_weight: float) -> Column:
+    """The median of ``(share, weight)`` entries, where the missing weight belongs to zeros."""
+
+    def descend(state: Column, day: Column) -> Column:
+        passed = F.struct(day["share"], (state["weight"] + day["weight"]).alias("weight"))
+        return F.when(state["weight"] > total_weight / 2, state).otherwise(passed)
+
+    return F.aggregate(
+        F.sort_array(days, asc=False),
+        F.struct(F.lit(0.0).alias("share"), F.lit(0.0).alias("weight")),
+        descend,
+        lambda last: F.when(last["weight"] > total_weight / 2, last["share"]).otherwise(0.0),
+    )
+
+
+def forecast_tag_demand(daily_counts: DataFrame, half_life_days: int = HALF_LIFE_DAYS) -> DataFrame:
     """``actual`` and ``forecast`` lines in the log's last week for each tag seen before it.
 
-    ``daily_counts`` are those of :func:`turnout.operators.trends.daily_tag_counts`. Only the
-    ``history_weeks`` before the last week are learned from.
+    ``daily_counts`` are those of :func:`turnout.operators.trends.daily_tag_counts`. Every day
+    before the last week is learned from; its weight halves every ``half_life_days``.
     """
     counts = materialize(daily_counts)
     last_day = F.lit(counts.agg(F.max(F.unix_date("day"))).first()[0]).cast("int")
     counts = counts.withColumn("age", last_day - F.unix_date("day"))
-    age = F.col("age")
-    in_history = age.between(WEEK_DAYS, WEEK_DAYS * (history_weeks + 1) - 1)
+    age, decay = F.col("age"), 0.5 ** (1 / half_life_days)
+    in_history = age >= WEEK_DAYS
     totals = dict(counts.where(F.isnull("tag") & in_history).select("age", "n_lines").collect())
-    traffic = F.get(F.lit(_weekday_traffic(totals)), age % WEEK_DAYS)
+    traffic = F.get(F.lit(_weekday_traffic(totals, decay)), age % WEEK_DAYS)
 
-    # Days on which a tag is missing count as zeros, which follow its shares in descending order.
-    shares = F.sort_array(F.collect_list(F.when(in_history, F.col("n_lines") / traffic)), False)
-    level = F.coalesce(F.get(shares, len(totals) // 2), F.lit(0.0))
+    day = F.struct((F.col("n_lines") / traffic).alias("share"), F.pow(decay, age).alias("weight"))
+    total_weight = sum(decay**days_ago for days_ago in totals)
+    level = _weighted_median(F.collect_list(F.when(in_history, day)), total_weight)
     actuals = [F.sum(F.when(age == n, F.col("n_lines")).otherwise(0)) for n in range(WEEK_DAYS)]
     return (
         counts.dropna(subset="tag")

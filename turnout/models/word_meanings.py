@@ -7,16 +7,22 @@ counting and joining, so no machine holds the vocabulary.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.common.ranking import top_per_group
 from turnout.common.skew import broadcast_if_small, skew_join, spread
-from turnout.common.storage import materialize
+from turnout.common.storage import materialize, materialize_counted
 from turnout.functions.fields import computed_once
 from turnout.functions.text import STOP_WORDS, is_number, terms
 from turnout.operators.events import TEXTS, with_terms
 
+DIMENSIONS = 128
+N_HASH_TABLES = 32
+WORDS_PER_BUCKET = 8
+
 
 def word_associations(catalog: DataFrame, window: int = 4, min_count: int = 2) -> DataFrame:
     """``(word, near, strength)`` for words found within ``window`` words more than by chance.
@@ -43,7 +49,7 @@ def word_associations(catalog: DataFrame, window: int = 4, min_count: int = 2) -
     return strengths.where(F.col("strength") > 0)
 
 
-def word_vectors(associations: DataFrame, dimensions: int = 128) -> DataFrame:
+def word_vectors(associations: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """``(word, vector)``, with vectors of length 1."""
     sign = F.pmod(F.hash("near"), F.lit(2)) * 2 - 1
     entries = F.map_from_entries(F.collect_list(F.struct("dimension", "value")))
@@ -62,17 +68,43 @@ def word_vectors(associations: DataFrame, dimensions: int = 128) -> DataFrame:
     )
 
 
+def hash_buckets(vectors: DataFrame, n_vectors: int) -> DataFrame:
+    """``(word, table, bucket)``; the closer two vectors, the likelier they share a bucket.
+
+    A bucket says on which side of some random planes a vector lies (Charikar, STOC 2002). There
+    are more planes for more vectors, so buckets keep their size as the vocabulary grows.
+    """
+    n_planes = (n_vectors // WORDS_PER_BUCKET).bit_length()
+    planes = np.random.default_rng(0).standard_normal((DIMENSIONS, N_HASH_TABLES * n_planes))
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(batch: pa.Array) -> pa.Array:
+        sides = batch.flatten().to_numpy().reshape(len(batch), DIMENSIONS) @ planes > 0
+        numbers = sides.reshape(len(batch), N_HASH_TABLES, n_planes) @ (1 << np.arange(n_planes))
+        return pa.array(list(numbers), pa.list_(pa.int64()))
+
+    return vectors.select("word", F.posexplode(buckets("vector")).alias("table", "bucket"))
+
+
 def suggest_search_words(tags: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
-    """For each tag, the ``k`` words associated with it whose vectors are closest to its own.
+    """For each tag, the ``k`` words whose vectors are closest to its own.
+
+    Candidates are the words used beside the tag and those in its hash buckets, which also brings
+    up synonyms that are only ever used in its place.
 
     ``n_new_events`` is the number of events that a search for the word finds and the tag does not.
     A tag that descriptions hardly use has no vector and gets no suggestions.
     """
     spellings = materialize(with_terms(tags))
     associations = materialize(word_associations(catalog))
-    vectors = materialize(word_vectors(associations))
-    related = associations.select("word", "near").toDF("term", "word")
-    related = skew_join(related, spellings.select("term").distinct(), "term", "left_semi")
+    vectors, n_vectors = materialize_counted(word_vectors(associations))
+    buckets = materialize(hash_buckets(vectors, n_vectors))
+    searched = spellings.select("term").distinct()
+    beside = associations.select("word", "near").toDF("term", "word")
+    own = skew_join(buckets.withColumnRenamed("word", "term"), searched, "term", "left_semi")
+    alike = skew_join(own, buckets, ["table", "bucket"]).select("term", "word")
+    related = skew_join(beside, searched, "term", "left_semi").union(alike)
+    related = spread(related.where(F.col("term") != F.col("word")), "term", "word").distinct()
     related = skew_join(skew_join(related, vectors, "word"), vectors.toDF("term", "own"), "term")
     products = F.zip_with("own", "vector", lambda a, b: a * b)
     cosine = F.round(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), 5)
