@@ -82,3 +82,16 @@ def test_lasting_failure_fails_the_job_and_a_restart_resumes(keys, folder, call_
     second_log = call_log.with_name("calls after the restart")
     assert_each_page_landed_once(fetch_paged(keys, service(second_log), folder, PACING))
     assert set(calls(second_log)) == set(ALL_PAGES) - landed_before
+
+
+@pytest.mark.parametrize("pages_per_commit", [2, 1000])
+def test_a_cycle_of_cursors_fails_the_job(frame, folder, call_log, pages_per_commit):
+    def circling(key, page_no, attempt):
+        return '{"data": [], "paging": {"next": "1"}}' if page_no == 3 else None
+
+    keys = frame([("long",)], "event_id string")
+    pacing = Pacing(callers=1, first_pause=0, pages_per_commit=pages_per_commit)
+    for _ in range(2):
+        with pytest.raises(Exception, match="back to cursor '[123]'"):
+            fetch_paged(keys, service(call_log, circling), folder, pacing)
+    assert folder.read_table().count() <= 6

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.common.commits import AppendTable
+from turnout.common.skew import broadcast_if_small
 from turnout.common.storage import Folder, materialize
 
 # What is asked of the service: the fields of an event, and the size of an attendee page.
@@ -62,7 +63,7 @@ def _not_json(constant: str) -> NoReturn:
 
 
 def _fetch(
-    fetch_page: FetchPage, key: str, cursor: str | None, pacing: Pacing
+    fetch_page: FetchPage, key: str, cursor: str | None, visited: set[str | None], pacing: Pacing
 ) -> tuple[str, str | None]:
     """One page's body and next cursor. An answer that is no proper page is a failed call."""
     attempt = 1
@@ -73,8 +74,8 @@ def _fetch(
             following = (page.get("paging") or {}).get("next")
             if not isinstance(page.get("data"), list):
                 raise ValueError(f"the answer has no data list: {body[:200]}")
-            if following is not None and following == cursor:
-                raise ValueError("the answer points back to itself")
+            if following is not None and following in visited:
+                raise ValueError(f"the answer leads back to cursor {following!r}")
             return body, following
         except Exception as error:
             if attempt >= pacing.attempts:
@@ -91,10 +92,11 @@ def _walk(walks: Iterable[dict], fetch_page: FetchPage, pacing: Pacing) -> Itera
     """
     has_pages = False
     for walk in walks:
-        page_no, cursor = walk["page_no"], walk["cursor"]
+        page_no, cursor, visited = walk["page_no"], walk["cursor"], set()
         while page_no == 0 or cursor is not None:
+            visited.add(cursor)
             try:
-                body, cursor = _fetch(fetch_page, walk["key"], cursor, pacing)
+                body, cursor = _fetch(fetch_page, walk["key"], cursor, visited, pacing)
             except ConnectionError:
                 if has_pages:
                     return
@@ -141,6 +143,15 @@ def _unfinished(walks: DataFrame, landed: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _refuse_cycles(walks: DataFrame, landed: DataFrame, key: str) -> None:
+    """Fail if a walk is about to follow a cursor that it has followed in an earlier commit."""
+    given = landed.select(key, "next_cursor", "page_no").toDF("key", "cursor", "given_on")
+    pending = broadcast_if_small(walks.dropna(subset="cursor"))
+    repeats = given.join(pending, ["key", "cursor"]).where(F.col("given_on") < F.col("page_no") - 1)
+    if walk := repeats.first():
+        raise ConnectionError(f"the pages of {walk.key!r} lead back to cursor {walk.cursor!r}")
+
+
 def fetch_paged(
     keys: DataFrame,
     fetch_page: FetchPage,
@@ -152,7 +163,7 @@ def fetch_paged(
 
     ``fetch_page(key, cursor)`` returns a page's body. Run again with the same ``fetch_id``, the
     job skips finished keys and resumes the others at their last cursor; a new ``fetch_id``
-    fetches everything afresh into the same table.
+    fetches everything afresh into the same table. A cursor that recurs within a key fails the job.
     """
     (key,) = keys.columns
     table = AppendTable(
@@ -165,6 +176,7 @@ def fetch_paged(
     walks = keys.dropna().distinct().toDF("key").withColumns(starts)
     walks = _unfinished(walks, table.read().where(this_fetch), key)
     while not walks.isEmpty():
+        _refuse_cycles(walks, table.read().where(this_fetch), key)
         last_id = table.read_latest().agg(F.max("page_id")).first()[0] or 0
         pages = _fetch_some(walks, fetch_page, pacing).select(
             (F.monotonically_increasing_id() + last_id + 1).alias("page_id"),
