@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests import odd_tables
 from tests.helpers import arrow_table, write_tables
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables that are large enough to test estimates and models on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -56,6 +59,20 @@ def frame(spark):
     return lambda rows, schema: spark.createDataFrame(arrow_table(rows, schema))
 
 
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list[DataFrame]:
+    """Collects every frame that is checkpointed, since the plan of a result begins after them."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def record(rows: DataFrame) -> DataFrame:
+        frames.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    return frames
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))

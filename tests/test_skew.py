@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, executed_plan, rows_of, settings, stated_rows
 from turnout.common import ranking, skew
-from turnout.operators import changes, cities, nesting, pairs
+from turnout.operators import audiences, changes, cities, nesting, pairs, words
 from turnout.plans import steps
 from turnout.plans.inputs import Inputs
 
@@ -48,8 +49,9 @@ def test_only_small_tables_are_broadcast(spark, monkeypatch, n_rows, width, fits
 
 
 @pytest.mark.parametrize("job", [steps.union_tag_sets, steps.top_tokens, steps.top_attendees])
-def test_main_jobs_use_no_python_and_no_nested_loops(spark, odd_dir, job):
-    plan = executed_plan(job(spark, odd_dir))
+def test_main_jobs_use_no_python_and_no_nested_loops(spark, odd_dir, job, checkpointed):
+    plan = "".join(map(executed_plan, [job(spark, odd_dir), *checkpointed]))
+    assert re.search(r"FileScan parquet \[(line_no#\w+,)?line#\w+\]", plan)
     assert not any(word in plan for word in ("Python", "Arrow", "NestedLoop", "Cartesian"))
     assert "collector" not in plan
 
@@ -77,16 +79,34 @@ def test_history_joins_runs_of_sightings_across_slices(spark, odd_dir):
     assert_same_rows(history, stated_rows(odd_dir, "event_change_history"))
 
 
-def test_long_lists_are_stored_in_parts_and_unnest_without_loss(spark, odd_dir):
-    inputs = Inputs(spark, odd_dir)
-    by_event = nesting.nest_attendees_by_event(inputs.hits, inputs.attendance, part_size=20)
-    assert by_event.agg(F.max(F.size("attendees")) < 50, F.max("part") > 5).first() == (True, True)
-    by_tag = nesting.nest_events_by_tag(inputs.tags, inputs.hits, part_size=5)
+def test_a_long_list_is_one_record_that_no_task_sorts_whole(spark, checkpointed):
+    owner = F.when(F.col("id") < 20_001, "hot").otherwise(F.hex(F.col("id") % 500))
+    rows = spark.range(60_000).select(owner.alias("owner"), F.md5(F.hex("id")).alias("item"))
+    owners = rows.select("owner", "owner").toDF("tag", "event_id").distinct()
+    same_entries = rows.select("owner", F.lit("p"), F.lit("Sam")).toDF("event_id", "id", "name")
+    with settings(spark, AS_IF_LARGE):
+        by_tag = nesting.nest_events_by_tag(owners.select("tag"), rows.toDF("tag", "event_id"))
+        by_event = nesting.nest_attendees_by_event(owners, same_entries)
+    ((event_ids,),) = rows_of(by_tag.where("tag = 'hot'").select("events.event_id"))
+    assert len(event_ids) == 20_001 and event_ids == sorted(event_ids)
+    assert rows_of(by_event.where("tag = 'hot'").select(F.size("attendees"))) == [(20_001,)]
+    sorted_rows = [one for one in checkpointed if "_slice" in one.columns]
+    slices = [Counter(row["_slice"] for row in one.collect()) for one in sorted_rows]
+    assert len(slices) == 2 and all(max(sizes.values()) < 5000 for sizes in slices)
+
+
+def test_lists_that_span_slices_unnest_without_loss(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir).keeping("hits")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        by_event = nesting.nest_attendees_by_event(inputs.hits, inputs.attendance)
+        by_tag = nesting.nest_events_by_tag(inputs.tags, inputs.hits)
+        joined = words.concat_descriptions(inputs.hits_with_texts)
     assert_same_rows(nesting.flatten_events(by_tag), rows_of(inputs.hits))
     for name, result in {
         "join_event_attendees": nesting.flatten_attendees(by_event),
         "nest_attendees_by_event": nesting.describe_attendee_lists(by_event),
         "nest_events_by_tag": nesting.describe_event_lists(by_tag),
+        "concat_descriptions": joined,
     }.items():
         assert_same_rows(result, stated_rows(odd_dir, name))
 
@@ -128,13 +148,26 @@ def test_overlapping_pairs_equal_brute_force(frame, min_shared, min_jaccard, hea
 def test_a_feature_that_everyone_has_proposes_no_candidates(frame, monkeypatch):
     rows = [(item, f"small {item // 2} {n}", 1) for item in range(2000) for n in range(3)]
     rows += [(item, "huge", 1) for item in range(2000)]
-    buckets, pair_up = Counter(), pairs.candidate_pairs
+    buckets, pair_up = Counter(), pairs.bucket_pairs
 
-    def record_buckets(proposers, *arguments):
-        buckets.update(rows_of(proposers.select("feature")))
-        return pair_up(proposers, *arguments)
+    def record_buckets(smaller, larger, *arguments):
+        buckets.update(rows_of(larger.select("feature")))
+        return pair_up(smaller, larger, *arguments)
 
-    monkeypatch.setattr(pairs, "candidate_pairs", record_buckets)
+    monkeypatch.setattr(pairs, "bucket_pairs", record_buckets)
     found = pairs.overlapping_pairs(frame(rows, "item int, feature string, weight int"), 4)
     assert found.count() == 1000
     assert max(buckets.values()) == 2
+
+
+def test_a_few_regulars_at_every_event_propose_no_candidates(frame, monkeypatch):
+    rows = [(str(e), f"{e} {n}" if n > 2 else str(n)) for e in range(300) for n in range(10)]
+    proposed, pair_up = [], pairs.bucket_pairs
+
+    def record_pairs(*arguments):
+        proposed.append(pair_up(*arguments))
+        return proposed[-1]
+
+    monkeypatch.setattr(pairs, "bucket_pairs", record_pairs)
+    assert audiences.event_audience_overlap(frame(rows, "event_id string, id string")).isEmpty()
+    assert [candidates.count() for candidates in proposed] == [0]

@@ -76,3 +76,26 @@ def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str
     shifts = pieces.select(*piece, (through_piece - F.col("last")).alias("_shift"))
     position = F.col("_index") + F.col("_shift")
     return slices.join(shifts, piece).select(*rows.columns, position.alias(name))
+
+
+def collect_in_order(
+    rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """One row per group with the list of its non-null ``value``s in ``order``.
+
+    A large group is sorted and listed slice by slice. The task that makes its row only puts the
+    finished slices one after another.
+    """
+
+    def in_sequence(position: str, item: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(position, item.alias("item"))))["item"]
+
+    # Stored row ids let the cuts fall between identical rows too.
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    return (
+        sorted_slices(rows, [*group, *order, "_row"])
+        .groupBy(*group, "_slice")
+        .agg(in_sequence("_index", value).alias("_listed"))
+        .groupBy(*group)
+        .agg(F.flatten(in_sequence("_slice", F.col("_listed"))).alias(name))
+    )

@@ -35,6 +35,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system().exists(self._hadoop_path())
 
+    def create(self) -> None:
+        self._file_system().mkdirs(self._hadoop_path())
+
     def uri(self) -> str:
         """The full address, for readers that do not know Spark's default file system."""
         return self._file_system().makeQualified(self._hadoop_path()).toUri().toASCIIString()
@@ -58,10 +61,10 @@ class Folder:
         if self.exists() or not file_system.rename(draft._hadoop_path(), self._hadoop_path()):
             raise OSError(f"could not publish {draft.path} as {self.path}")
 
-    def write_table(self, rows: DataFrame) -> DataFrame:
+    def write_table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Publish rows as a Parquet table and return the stored table."""
         with self.published() as draft:
-            rows.write.parquet(draft.path)
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
     def write_text(self, entries: DataFrame) -> None:
@@ -119,13 +122,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return _materialize_summing(rows, F.lit(1))
 
 
-def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and measure about how many bytes the rows take in memory."""
+def materialize_measured(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and measure about how many bytes the rows take in memory.
+
+    With ``where``, all rows are stored but only those that satisfy it are measured.
+    """
     size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if not isinstance(field.dataType, (NumericType, DatetimeType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return _materialize_summing(rows, size)
+    return _materialize_summing(rows, size if where is None else F.when(where, size))
 
 
 def materialize_table(rows: DataFrame) -> DataFrame:

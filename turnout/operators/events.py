@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnout.common.concurrency import side_by_side
 from turnout.common.skew import broadcast_if_small, skew_join
-from turnout.common.storage import materialize
+from turnout.common.storage import materialize, materialize_measured
 from turnout.functions.places import DEFAULT_DATE, UNKNOWN_CITY, city_or_default, date_or_default
 from turnout.functions.text import terms
 
@@ -61,6 +62,29 @@ def with_texts(hits: DataFrame, events: DataFrame) -> DataFrame:
     return hits.join(events.select("event_id", *TEXTS), "event_id", "left")
 
 
+def once_per_term(
+    tags: DataFrame, events: DataFrame, compute: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Search, and let ``compute`` turn the hits with their texts into rows by ``tag``.
+
+    Tags that differ only in case find the same events, so they are computed once and copied.
+    """
+    (spellings, tag_bytes), events = side_by_side(
+        tags.sparkSession,
+        lambda: materialize_measured(with_terms(tags)),
+        lambda: materialize(events),
+    )
+    searched = spellings.select(F.col("term").alias("tag")).distinct()
+    hits = with_texts(materialize(search_events(searched, events, tag_bytes)), events)
+    return for_each_spelling(compute(hits), broadcast_if_small(spellings, tag_bytes))
+
+
+def for_each_spelling(by_term: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Copy rows whose ``tag`` is a search term to each ``(tag, term)`` spelling of it."""
+    copies = skew_join(by_term.withColumnRenamed("tag", "term"), spellings, "term")
+    return copies.select(*by_term.columns)
+
+
 def newest_records(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """The last record per key in landing order; records without an ``event_id`` are left out."""
     others = [name for name in records.columns if name not in key]

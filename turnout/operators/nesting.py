@@ -1,51 +1,34 @@
 """Nested records: tags with their events, and hits with their attendees.
 
-A list of up to ``part_size`` entries is one record. A longer one is spread by hash over several
-records of about that size, numbered by ``part``, so that no task or row has to hold it whole.
+Every owner is one record with its whole list in order, which Spark limits to 2 GB. The lists are
+sorted once, in range slices, so describing a stored one needs neither a sort nor a shuffle of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.common.skew import skew_join
+from turnout.common.ranking import collect_in_order
+from turnout.common.skew import broadcast_if_small, skew_join
 from turnout.common.storage import materialize
 from turnout.functions.text import printed
 
-PART_SIZE = 20_000
-
-
-def _nest(rows: DataFrame, key: str, name: str, part_size: int) -> DataFrame:
-    """``(key, part, name)``, where ``name`` lists the other columns of the key's rows."""
-    entry = F.struct(*rows.drop(key).columns)
-    # Stored row ids spread even identical rows, and stay the same when a task is run again.
-    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / part_size).alias("_parts"))
-    part = F.coalesce(F.pmod(F.xxhash64("_row"), F.col("_parts")), F.lit(0)).cast("int")
-    return (
-        skew_join(rows, sizes.where(F.col("_parts") > 1), key, "left")
-        .groupBy(key, part.alias("part"))
-        .agg(F.sort_array(F.collect_list(entry)).alias(name))
-    )
-
 
 def _attach(owners: DataFrame, lists: DataFrame, key: str, name: str) -> DataFrame:
-    """Give each owner the parts of its list, or one empty list."""
-    listed = lists.select(key).distinct()
-    empty = skew_join(owners, listed, key, "left_anti").withColumns(
-        {"part": F.lit(0), name: F.array().cast(lists.schema[name].dataType)}
-    )
-    return skew_join(owners, lists, key).unionByName(empty)
+    """Give each owner its list, or an empty one."""
+    return skew_join(owners, lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
 
 
 def _flatten(nested: DataFrame, name: str) -> DataFrame:
-    return nested.select(*nested.drop("part", name).columns, F.inline(name))
+    return nested.select(*nested.drop(name).columns, F.inline(name))
 
 
-def nest_events_by_tag(tags: DataFrame, hits: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
-    """``(tag, part, events)``; a tag that finds nothing has an empty list."""
-    return _attach(tags, _nest(hits, "tag", "events", part_size), "tag", "events")
+def nest_events_by_tag(tags: DataFrame, hits: DataFrame) -> DataFrame:
+    """``(tag, events)`` in ``event_id`` order; a tag that finds nothing has an empty list."""
+    event = F.struct(*hits.drop("tag").columns)
+    lists = collect_in_order(hits, ["tag"], ["event_id"], event, "events")
+    return _attach(tags, lists, "tag", "events")
 
 
 def flatten_events(nested: DataFrame) -> DataFrame:
@@ -58,22 +41,27 @@ def describe_event_lists(nested: DataFrame) -> DataFrame:
     totals = (
         flatten_events(nested)
         .groupBy("tag")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.array_join(F.sort_array(F.collect_list("event_id")), ",").alias("event_ids"),
-            F.sum("attending_count").alias("attends"),
-        )
+        .agg(F.count("*").alias("n_events"), F.sum("attending_count").alias("attends"))
     )
-    described = nested.select("tag").distinct().join(totals, "tag", "left")
-    return described.fillna({"n_events": 0, "event_ids": "", "attends": 0})
+    return (
+        nested.select("tag", F.array_join("events.event_id", ",").alias("event_ids"))
+        .join(broadcast_if_small(totals), "tag", "left")
+        .select("tag", "n_events", "event_ids", "attends")
+        .fillna(0)
+    )
+
 
+def nest_attendees_by_event(hits: DataFrame, attendance: DataFrame) -> DataFrame:
+    """``(tag, event_id, attendees)``, by id and name with nulls last.
 
-def nest_attendees_by_event(
-    hits: DataFrame, attendance: DataFrame, part_size: int = PART_SIZE
-) -> DataFrame:
-    """``(tag, event_id, part, attendees)``. A list is built once, however many tags find it."""
-    lists = _nest(attendance.select("event_id", "id", "name"), "event_id", "attendees", part_size)
-    return _attach(materialize(hits.select("tag", "event_id")), lists, "event_id", "attendees")
+    Only the lists of found events are built, and each once, however many tags find it.
+    """
+    hits = materialize(hits.select("tag", "event_id"))
+    entries = attendance.select("event_id", "id", "name")
+    entries = skew_join(entries, hits.select("event_id").distinct(), "event_id", "left_semi")
+    order = [F.asc_nulls_last("id"), F.asc_nulls_last("name")]
+    lists = collect_in_order(entries, ["event_id"], order, F.struct("id", "name"), "attendees")
+    return _attach(hits, lists, "event_id", "attendees")
 
 
 def flatten_attendees(nested: DataFrame) -> DataFrame:
@@ -83,16 +71,15 @@ def flatten_attendees(nested: DataFrame) -> DataFrame:
 
 def describe_attendee_lists(nested: DataFrame) -> DataFrame:
     """Each hit's number of attendees, and their ``id:name`` entries joined by semicolons."""
+
+    def shown(entry: Column) -> Column:
+        return F.concat_ws(":", printed(entry["id"]), printed(entry["name"]))
+
     hit = ["tag", "event_id"]
-    shown = F.concat_ws(":", printed("id"), printed("name")).alias("shown")
-    entries = F.sort_array(F.collect_list(F.struct(F.isnull("id"), "id", F.isnull("name"), shown)))
-    totals = (
-        flatten_attendees(nested)
-        .groupBy(*hit)
-        .agg(
-            F.count("*").alias("n_attendees"),
-            F.array_join(entries["shown"], ";").alias("attendees"),
-        )
+    counts = flatten_attendees(nested).groupBy(*hit).agg(F.count("*").alias("n_attendees"))
+    return (
+        nested.withColumn("attendees", F.array_join(F.transform("attendees", shown), ";"))
+        .join(broadcast_if_small(counts), hit, "left")
+        .select(*hit, "n_attendees", "attendees")
+        .fillna(0)
     )
-    described = nested.select(*hit).distinct().join(totals, hit, "left")
-    return described.fillna({"n_attendees": 0, "attendees": ""})

@@ -7,7 +7,6 @@ Loops store their state in the shared folder and see only its size.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,18 +120,27 @@ def attendee_influence(attendance: DataFrame, steps: int = 20, damping: float =
 def attendance_core(attendance: DataFrame, min_events: int = 3, min_people: int = 5) -> DataFrame:
     """The largest part of the network in which people and events all keep enough links.
 
-    People and events with too few links are peeled off in turn until none are left. After the
-    first steps they are few enough to broadcast, so the links are no longer shuffled.
+    People and events with too few links are peeled off until none are left. The links are stored
+    once. Each step only subtracts those of the peeled nodes from a table of degrees, and after the
+    first steps these nodes are few enough to broadcast, so the links are not shuffled either.
     """
-    links = materialize(visits(attendance))
-    for step, (key, minimum) in enumerate(cycle([("id", min_events), ("event_id", min_people)])):
-        counts = links.groupBy(key).count()
-        weak, size = materialize_measured(counts.where(F.col("count") < minimum).select(key))
-        if size:
-            links = materialize(skew_join(links, broadcast_if_small(weak, size), key, "left_anti"))
-        elif step > 0:
-            break
-    return _degrees(links)
+    links = materialize_table(visits(attendance))
+    ends = [F.struct(F.lit("person"), "id"), F.struct(F.lit("event"), "event_id")]
+    ends = [end.cast("struct<kind: string, node_id: string>") for end in ends]
+    both_ways = links.select(F.explode(F.create_map(*ends, *ends[::-1])).alias("node", "other"))
+    minimum = F.when(F.col("kind") == "person", min_events).otherwise(min_people)
+    is_weak = F.col("n_links") < minimum
+
+    degrees, size = materialize_measured(_degrees(links), is_weak)
+    while size:
+        peeled = broadcast_if_small(degrees.where(is_weak).select(*NODE), size)
+        cut = skew_join(both_ways.select("node.*", "other"), peeled, NODE, "left_semi")
+        losses = cut.select("other.*", F.lit(-1).alias("n_links"))
+        summed = degrees.where(~is_weak).union(losses).groupBy(*NODE)
+        # Nodes that are gone have losses only, and one without links has none left to take away.
+        remaining = summed.agg(F.sum("n_links").alias("n_links")).where(F.col("n_links") > 0)
+        degrees, size = materialize_measured(remaining, is_weak)
+    return degrees
 
 
 def attendee_reach(sources: DataFrame, attendance: DataFrame) -> DataFrame:

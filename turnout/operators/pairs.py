@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -14,22 +15,39 @@ from turnout.common.storage import materialize, materialize_counted
 TILE_SIDE = 256
 
 
-def candidate_pairs(
-    rows: DataFrame, bucket: Sequence[str], member: str, tile_side: int = TILE_SIDE
+def bucket_pairs(
+    left: DataFrame, right: DataFrame, bucket: Sequence[str], tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """The pairs ``a < b`` of members that a pruning step has left in the same bucket.
+    """Each ``a`` on the left with each ``b`` on the right that pruning has left in its bucket.
 
+    Every left member must be on the right too, so a bucket with a single member there is skipped.
     Should a bucket still be large, its pairs are cut into square tiles that go to different tasks.
     """
-    sizes = rows.groupBy(*bucket).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    placed, n_placed = materialize_counted(skew_join(rows, sizes, bucket))
+    sizes = right.groupBy(*bucket).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+    both = left.unionByName(right, allowMissingColumns=True)
+    placed, n_placed = materialize_counted(skew_join(both, sizes, bucket))
     n_tiles = F.ceil(F.col("_size") / tile_side)
-    own, every = F.pmod(F.xxhash64(member), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    left = placed.select(*bucket, F.col(member).alias("a"), own.alias("_x"), every.alias("_y"))
-    right = placed.select(*bucket, F.col(member).alias("b"), every.alias("_x"), own.alias("_y"))
+
+    def in_tiles(member: str, own: str, other: str) -> DataFrame:
+        return placed.where(F.col(member).isNotNull()).select(
+            *bucket,
+            member,
+            F.pmod(F.xxhash64(member), n_tiles).alias(own),
+            F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(other),
+        )
+
     tile = [*bucket, "_x", "_y"]
-    paired = spread(left, *tile, n_rows=n_placed).join(right.hint("merge"), tile)
-    return paired.where(F.col("a") < F.col("b")).select(*bucket, "a", "b")
+    left = spread(in_tiles("a", "_x", "_y"), *tile, n_rows=n_placed)
+    return left.join(in_tiles("b", "_y", "_x").hint("merge"), tile).select(*bucket, "a", "b")
+
+
+def candidate_pairs(
+    rows: DataFrame, bucket: Sequence[str], member: str, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """The pairs ``a < b`` of members that a pruning step has left in the same bucket."""
+    rows = materialize(rows.select(*bucket, member))
+    left, right = (rows.withColumnRenamed(member, side) for side in "ab")
+    return bucket_pairs(left, right, bucket, tile_side).where(F.col("a") < F.col("b"))
 
 
 def _is_enough(shared: Column, either: Column, min_shared: int, min_jaccard: Fraction) -> Column:
@@ -38,11 +56,12 @@ def _is_enough(shared: Column, either: Column, min_shared: int, min_jaccard: Fra
     )
 
 
-def _cutoffs(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """Per item: its ``total`` weight, its ``cutoff`` and the weight ``set_aside`` above that.
+def _prefixes(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
+    """Each item's prefix ``as_smaller`` and ``as_larger`` of a pair.
 
-    The cutoff is the lowest popularity such that the item's more popular features, taken
-    together, are too light to make a match. The window has one row per distinct popularity.
+    A prefix has the item's ``total`` weight, its ``cutoff`` and the weight ``set_aside`` above
+    that. The cutoff is the lowest popularity such that the more popular features, taken together,
+    are too light to make a match. The window has one row per distinct popularity.
     """
     levels = members.groupBy("item", "popularity").agg(F.sum("weight").alias("weight"))
     item = Window.partitionBy("item")
@@ -52,16 +71,41 @@ def _cutoffs(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> Data
             "from_top": F.sum("weight").over(item.orderBy(F.desc("popularity"))),
         }
     )
+    total, shared = F.col("total"), F.col("from_top")
+    cutoff, aside = F.col("popularity").alias("cutoff"), shared - F.col("weight")
+
+    def prefix(least_union: Column) -> Column:
+        is_enough = _is_enough(shared, least_union, min_shared, min_jaccard)
+        return F.max(F.when(is_enough, F.struct(cutoff, "item", total, aside.alias("set_aside"))))
+
     return (
-        levels.where(_is_enough(F.col("from_top"), F.col("total"), min_shared, min_jaccard))
-        .groupBy("item", "total")
-        .agg(
-            F.max("popularity").alias("cutoff"),
-            F.min(F.col("from_top") - F.col("weight")).alias("set_aside"),
-        )
+        levels.groupBy("item")
+        .agg(prefix(2 * total - shared).alias("as_smaller"), prefix(total).alias("as_larger"))
+        .dropna()
     )
 
 
+def _proposals(members: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """``(a, b, weight)`` for each feature in the prefixes of a smaller ``a`` and a larger ``b``."""
+
+    def side(role: str, name: str) -> DataFrame:
+        in_prefix = members.where(F.col("popularity") <= F.col(f"{role}.cutoff"))
+        return in_prefix.select("feature", "weight", F.col(role).alias(name))
+
+    def size(name: str) -> Column:
+        return F.struct(f"{name}.total", f"{name}.item")
+
+    smaller, larger, bucket = side("as_smaller", "a"), side("as_larger", "b"), ["feature", "weight"]
+    if min_jaccard:
+        # Size classes are so wide that the larger of a match is in the smaller's class or the next.
+        bits = math.ceil(1 / min_jaccard).bit_length()
+        own_a, own_b = (F.floor(F.length(F.bin(f"{name}.total")) / bits) for name in "ab")
+        smaller = smaller.withColumn("size_class", own_a)
+        larger = larger.withColumn("size_class", F.explode(F.array(own_b, own_b - 1)))
+        bucket.append("size_class")
+    return bucket_pairs(smaller, larger, bucket).where(size("a") < size("b"))
+
+
 def overlapping_pairs(
     members: DataFrame, min_shared: int, min_jaccard: Fraction = Fraction(0)
 ) -> DataFrame:
@@ -73,30 +117,30 @@ def overlapping_pairs(
     This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each item sets aside its
     most popular features, as many as cannot make a match by themselves. Two items that match must
     then share one of the remaining features, so only those propose candidates, and a huge feature
-    pairs up nobody. What was set aside is looked up afterwards for each candidate.
+    pairs up nobody. The smaller of a pair must share 2t / (1 + t) of itself to reach a Jaccard
+    threshold t, so it sets aside more. What was set aside is looked up for each candidate.
     """
     members = materialize(members)
     popularity = members.groupBy("feature").agg(F.count("*").alias("popularity"))
     members = skew_join(members, popularity, "feature")
-    members = materialize(skew_join(members, _cutoffs(members, min_shared, min_jaccard), "item"))
-    is_set_aside = F.col("popularity") > F.col("cutoff")
+    members = materialize(skew_join(members, _prefixes(members, min_shared, min_jaccard), "item"))
 
     def is_match(shared: Column) -> Column:
         either = F.col("a.total") + F.col("b.total") - shared
         return _is_enough(shared, either, min_shared, min_jaccard)
 
     # The item with the lower cutoff becomes ``a``; all that the two share up to it is found here.
-    profile = F.struct("cutoff", "item", "total", "set_aside").alias("profile")
-    proposers = members.where(~is_set_aside).select("feature", "weight", profile)
     candidates = materialize(
-        candidate_pairs(proposers, ["feature", "weight"], "profile")
-        .groupBy("a", "b")
+        _proposals(members, min_jaccard)
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.sum("weight").alias("weight"))
         .where(is_match(F.least(F.col("weight") + F.col("a.set_aside"), F.col("b.total"))))
     )
 
-    aside = members.where(is_set_aside).select("item", "feature", "weight")
+    aside = members.where(F.col("popularity") > F.col("as_smaller.cutoff"))
+    aside = aside.select("item", "feature", "weight", "popularity")
     to_check = skew_join(candidates.select("a", "b", "a.item"), aside, "item")
+    to_check = to_check.where(F.col("popularity") > F.col("a.cutoff"))
     confirmed = to_check.withColumn("item", F.col("b.item"))
     confirmed = skew_join(confirmed, members, ["item", "feature"], "left_semi")
     matches = (

@@ -83,14 +83,19 @@ def search_events_by_phrase(tags: DataFrame, catalog: DataFrame) -> DataFrame:
     return matches.groupBy("tag", "event_id").agg(F.count("*").alias("n_matches"))
 
 
-def distinctive_words_per_tag(hits: DataFrame, k: int = 10) -> DataFrame:
-    """Each tag's ``k`` best description words by TF-IDF, with all its events as one document."""
+def words_per_tag(hits: DataFrame) -> DataFrame:
+    """``(tag, word, n)``: the content words in the descriptions of each tag's events."""
 
     def count_words(some: DataFrame) -> DataFrame:
         words = some.select("tag", F.explode(content_words("description")).alias("word"))
         return words.groupBy("tag", "word").agg(F.count("*").alias("n"))
 
-    counts = materialize(per_group(hits, ["tag"], count_words))
+    return per_group(hits, ["tag"], count_words)
+
+
+def distinctive_words_per_tag(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Each tag's ``k`` best of :func:`words_per_tag` by TF-IDF, with a tag as one document."""
+    counts = materialize(counts)
     all_tags = counts.agg(F.count_distinct("tag")).scalar()
     spread = counts.groupBy("word").agg(F.count("*").alias("n_tags"))
     rarity = spread.select("word", F.log(all_tags / F.col("n_tags")).alias("rarity"))

@@ -8,11 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.common.ranking import number_within, top_per_group
-from turnout.common.skew import broadcast_if_small, per_group, skew_join
-from turnout.common.storage import materialize, materialize_measured
+from turnout.common.ranking import collect_in_order, number_within, top_per_group
+from turnout.common.skew import per_group
 from turnout.functions import text
-from turnout.operators.events import GROUP, search_events, with_terms, with_texts
+from turnout.operators.events import GROUP, once_per_term
 
 _NULL = "null"
 
@@ -127,16 +126,8 @@ def event_summary(hits: DataFrame, k: int = 10, rules: WordRules = WordRules())
 def summarize_search(
     tags: DataFrame, events: DataFrame, k: int = 10, rules: WordRules = WordRules()
 ) -> DataFrame:
-    """The event summary of a keyword search.
-
-    Tags that differ only in case find the same events, so they are summed up once and copied.
-    """
-    spellings, tag_bytes = materialize_measured(with_terms(tags))
-    terms = spellings.select(F.col("term").alias("tag")).distinct()
-    hits = with_texts(materialize(search_events(terms, events, tag_bytes)), events)
-    summary = event_summary(hits, k, rules).withColumnRenamed("tag", "term")
-    copied = skew_join(summary, broadcast_if_small(spellings, tag_bytes), "term")
-    return copied.select(*GROUP, "attends", "top_tokens")
+    """The event summary of a keyword search."""
+    return once_per_term(tags, events, lambda hits: event_summary(hits, k, rules))
 
 
 def concat_descriptions(hits: DataFrame) -> DataFrame:
@@ -144,13 +135,14 @@ def concat_descriptions(hits: DataFrame) -> DataFrame:
 
     The joined text is a single value, which Spark limits to 2 GB. Word counts do not need it.
     """
-    parts = F.sort_array(F.collect_list(F.struct("event_id", "description")))["description"]
-    merged = hits.groupBy(*GROUP).agg(
-        F.count("*").alias("n_events"),
-        F.sum("attending_count").alias("attends"),
-        parts.alias("description"),
-    )
-    joined = F.when(F.col("n_events") == 1, F.get("description", 0)).otherwise(
-        F.array_join("description", " ", "null")
+    parts = ["attending_count", "description"]
+    hits = hits.select(*GROUP, "event_id", *parts)
+    counts, texts = (F.col(f"events.{name}") for name in parts)
+    attends = F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+    joined = F.when(F.size(texts) == 1, F.get(texts, 0)).otherwise(F.array_join(texts, " ", _NULL))
+    return collect_in_order(hits, GROUP, ["event_id"], F.struct(*parts), "events").select(
+        *GROUP,
+        F.size("events").cast("bigint").alias("n_events"),
+        attends.alias("attends"),
+        joined.alias("description"),
     )
-    return merged.withColumn("description", joined)

@@ -99,12 +99,15 @@ def concat_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every description word per tag, city and day."""
-    return words.ranked_tokens(Inputs(spark, data_dir).hits_with_texts)
+    inputs = Inputs(spark, data_dir)
+    return events.once_per_term(inputs.tags, inputs.events, words.ranked_tokens)
 
 
 def distinctive_words_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ten description words that best set each tag apart from the others."""
-    return relevance.distinctive_words_per_tag(Inputs(spark, data_dir).hits_with_texts)
+    inputs = Inputs(spark, data_dir)
+    counts = events.once_per_term(inputs.tags, inputs.events, relevance.words_per_tag)
+    return relevance.distinctive_words_per_tag(counts)
 
 
 def attendance_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,10 @@ def drop_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ten commonest description words per tag, city and day, one to a row."""
-    return words.top_tokens(words.count_tokens(Inputs(spark, data_dir).hits_with_texts))
+    inputs = Inputs(spark, data_dir)
+    return events.once_per_term(
+        inputs.tags, inputs.events, lambda hits: words.top_tokens(words.count_tokens(hits))
+    )
 
 
 def count_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
