@@ -122,8 +122,23 @@ def test_strict_run_names_a_bad_line_and_lenient_run_sets_it_aside(arguments, fo
 
     assert cli.main([*arguments, "--lenient"]) == 0
     assert_example_reports(folder)
-    quarantined = (folder / "quarantine").read_table().select("row_id", "reason")
-    assert sorted(rows_of(quarantined)) == [(6, "too_few_tokens"), (7, "unknown_tag_list")]
+    quarantined = (folder / "quarantine").read_table().drop("source")
+    assert sorted(rows_of(quarantined)) == [
+        (6, "too_few_tokens", "cut off"),
+        (7, "unknown_tag_list", log_line("20160101093000", 10, 77)),
+    ]
+
+
+def test_a_run_is_continued_only_in_its_own_mode_on_its_own_input(arguments, tmp_path):
+    lenient = [*arguments, "--lenient"]
+    assert cli.main(lenient) == cli.main(lenient) == 0
+    other_catalog = write_tables(tmp_path / "other tables") + "/event_catalog.parquet"
+    service = f"{__name__}:example_service"
+    assert cli.main(arguments) == cli.USAGE_STATUS
+    for other_source in (["--catalog", other_catalog], ["--service", service]):
+        assert cli.main(lenient + other_source) == cli.USAGE_STATUS
+    Path(arguments[2]).write_text("\n".join(CITY_LINES[:-1]))
+    assert cli.main(lenient) == cli.USAGE_STATUS
 
 
 def test_restart_keeps_finished_reports_and_shows_no_partial_one(arguments, folder, monkeypatch):

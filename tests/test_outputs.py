@@ -9,33 +9,54 @@ import pytest
 
 from tests.helpers import assert_same_rows, read_text, rows_of, run_sql, settings, stated_rows
 from turnout.common.validation import BadInputError, quarantine_table
-from turnout.plans import ingest, interests, people, refresh, reporting
+from turnout.plans import ingest, interests, people, refresh, reporting, streams
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def bad_lines(data_dir: str) -> list[tuple]:
+    """What a quarantine should hold: every bad line with its raw text."""
+    bad = sorted(stated_rows(data_dir, "validate_inputs"))
+    texts = {
+        source: dict(run_sql(data_dir, f"SELECT line_no, line FROM {source}")[1])
+        for source in {row[0] for row in bad}
+    }
+    return [(source, n, reason, texts[source][n]) for source, n, reason in bad]
+
+
 def test_tag_sets_are_stored_as_lists_beside_the_lines_left_out(spark, odd_dir, folder):
     interests.city_day_tags(spark, odd_dir, folder.path)
     tag_sets = [row[:3] for row in stated_rows(odd_dir, "tag_sets")]
     assert_same_rows((folder / "city_day_tags").read_table(), tag_sets)
-    left_out = quarantine_table(folder).read().drop("text")
-    assert_same_rows(left_out, stated_rows(odd_dir, "validate_inputs"))
+    assert_same_rows(quarantine_table(folder).read(), bad_lines(odd_dir))
 
 
 def test_strict_validation_stores_all_bad_lines_and_names_the_first(spark, odd_dir, folder):
-    bad = sorted(stated_rows(odd_dir, "validate_inputs"))
+    bad = bad_lines(odd_dir)
     with pytest.raises(BadInputError, match=r"{} row {} is bad \({}\)".format(*bad[0])):
         ingest.validate_inputs(spark, odd_dir, folder.path, strict=True)
-    texts = {
-        source: dict(run_sql(odd_dir, f"SELECT line_no, line FROM {source}")[1])
-        for source in {row[0] for row in bad}
-    }
-    expected = [(source, n, reason, texts[source][n]) for source, n, reason in bad]
-    assert_same_rows(quarantine_table(folder).read(), expected)
+    assert_same_rows(quarantine_table(folder).read(), bad)
+    assert_same_rows(ingest.validate_inputs(spark, odd_dir, folder.path), [row[:3] for row in bad])
+    assert_same_rows(quarantine_table(folder).read(), bad)
+
+
+def test_validation_stores_no_good_line_s_text(spark, odd_dir, checkpointed):
+    ingest.validate_inputs(spark, odd_dir)
+    stored = {value for rows in checkpointed for row in rows_of(rows) for value in map(str, row)}
+    good = {row[0] for row in stated_rows(odd_dir, "stream_enrich_logs")}
+    assert stored and good and not stored & good
+
+
+def test_the_stream_quarantines_each_copy_of_a_bad_line(spark, sample_dir, folder):
+    streams.stream_enrich_logs(spark, sample_dir, folder.path)
+    expected = [row for row in bad_lines(sample_dir) if row[0] == "log_lines"]
+    assert len({row[-1] for row in expected}) < len(expected)
+    assert_same_rows(quarantine_table(folder / "stream_enrich_logs").read(), expected)
 
 
-def test_upsert_quarantines_bad_pages_and_records_without_an_id(spark, odd_dir, folder):
-    refresh.upsert_event_catalog(spark, odd_dir, folder.path)
+def test_upsert_quarantines_bad_pages_and_records_without_an_id_once(spark, odd_dir, folder):
+    for _ in range(2):
+        refresh.upsert_event_catalog(spark, odd_dir, folder.path)
     rows = rows_of(quarantine_table(folder).read())
     pages = [page for page in stated_rows(odd_dir, "landed_pages") if page[0] == "search_pages"]
     records = stated_rows(odd_dir, "load_event_pages")

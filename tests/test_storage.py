@@ -1,13 +1,24 @@
 from __future__ import annotations
 
 import random
+from contextlib import contextmanager
+from datetime import datetime, timezone
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.helpers import add_file, assert_same_rows, rows_of, stated_rows, write_tables
+from tests.helpers import (
+    add_file,
+    assert_same_rows,
+    log_line,
+    rows_of,
+    settings,
+    stated_rows,
+    write_tables,
+)
 from turnout.common import storage
 from turnout.common.commits import AppendTable, KeyedTable
 from turnout.operators import changes, events, words
@@ -60,21 +71,66 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(frame, folder):
         assert_same_rows(table.read(before=commit), state)
 
 
-@pytest.mark.parametrize(
-    "job", [refresh.merge_city_day_tags, refresh.upsert_event_catalog, refresh.refresh_attendance]
-)
-def test_refresh_can_be_stopped_and_repeated(spark, odd_dir, folder, monkeypatch, job):
+def test_a_one_row_batch_reads_and_folds_only_its_own_part(frame, folder):
+    def parts_in(files) -> list[str]:
+        return sorted({Path(file).parent.name for file in files})
+
+    table = KeyedTable(folder, SCHEMA, ["key"], part=F.length("key"), snapshot_every=2)
+    table.replace(frame([("x" * n, n) for n in range(5)], SCHEMA))
+    batch = frame([("xx", 7)], SCHEMA)
+    table.replace(batch)
+    assert parts_in(table.read(matching=batch.select("key")).inputFiles()) == ["part=2"]
+    table.replace(batch.limit(0), remove=batch)
+    assert parts_in(Path(folder.path).glob("snapshots/commit=2/*/part-*")) == ["part=2"]
+    assert_same_rows(table.read(), [("x" * n, n) for n in (0, 1, 3, 4)])
+
+
+def test_hash_buckets_outlast_a_change_of_settings(spark, frame, folder):
+    KeyedTable(folder, SCHEMA, ["key"]).replace(frame([(str(n), n) for n in range(50)], SCHEMA))
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        found = KeyedTable(folder, SCHEMA, ["key"]).read(matching=frame([("9",)], "key string"))
+    assert rows_of(found) == [("9", 9)] and len(found.inputFiles()) == 1
+
+
+@contextmanager
+def stopped_while_writing_changes(monkeypatch):
     write = storage.Folder.write_table
 
-    def stop_while_writing_changes(target, rows):
+    def stop_while_writing_changes(target, rows, *partition_by):
         if "/changes/" not in target.path:
-            return write(target, rows)
+            return write(target, rows, *partition_by)
         with target.published() as draft:
             rows.limit(1).write.parquet(draft.path)
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(storage.Folder, "write_table", stop_while_writing_changes)
+        yield
+
+
+def test_a_merge_starts_where_the_last_finished_one_ended(spark, tmp_path, folder, monkeypatch):
+    def deliver(*lines: tuple[int, int]) -> None:
+        rows = [(at, "c", at, log_line("20240101000000", 1, tags_id)) for at, tags_id in lines]
+        add_file(data_dir, "log_lines", rows)
+
+    def merge(**options) -> list[tuple]:
+        merged = refresh.merge_city_day_tags(spark, data_dir, folder.path, **options)
+        return rows_of(merged.select("tags", "change"))
+
+    data_dir = write_tables(tmp_path, tag_lines=list(enumerate(["header", "1 a", "2 b", "3 c"])))
+    deliver((10, 1))
+    assert merge() == [("a", "inserted")]
+    deliver((20, 2), (30, 1), (5, 3))
+    with stopped_while_writing_changes(monkeypatch):
+        merge()
+    assert merge() == [("a,b", "updated")]
+    assert merge() == [("a,b", "unchanged")]
+    assert merge(since=datetime.fromtimestamp(0, timezone.utc)) == [("a,b,c", "updated")]
+
+
+@pytest.mark.parametrize("job", [refresh.upsert_event_catalog, refresh.refresh_attendance])
+def test_refresh_can_be_stopped_and_repeated(spark, odd_dir, folder, monkeypatch, job):
+    with stopped_while_writing_changes(monkeypatch):
         job(spark, odd_dir, folder.path)
     expected = stated_rows(odd_dir, job.__name__)
     assert_same_rows(job(spark, odd_dir, folder.path), expected)

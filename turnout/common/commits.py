@@ -7,14 +7,21 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnout.common.skew import broadcast_if_small, skew_join
-from turnout.common.storage import Folder, empty_table, materialize_measured
+from turnout.common.skew import broadcast_if_small, n_tasks, skew_join
+from turnout.common.storage import Folder, empty_table, materialize, materialize_measured
+
+
+def _numbers(folder: Folder, label: str, before: int | None = None) -> list[int]:
+    """The numbers of the entries named ``label=number``, in ascending order."""
+    entries = (name.partition("=") for name in folder.names())
+    numbers = (int(number) for prefix, _, number in entries if prefix == label)
+    return sorted(number for number in numbers if before is None or number < before)
 
 
 class AppendTable:
@@ -26,9 +33,7 @@ class AppendTable:
 
     def commits(self, before: int | None = None) -> list[int]:
         """The commit numbers in ascending order."""
-        parts = (name.partition("=") for name in self.folder.names())
-        numbers = (int(number) for prefix, _, number in parts if prefix == "commit")
-        return sorted(number for number in numbers if before is None or number < before)
+        return _numbers(self.folder, "commit", before)
 
     def next_commit(self) -> int:
         return max(self.commits(), default=-1) + 1
@@ -41,6 +46,14 @@ class AppendTable:
             target.write_table(rows.to(self._empty.schema))
         return self.read_commit(commit)
 
+    def append_missing(self, rows: DataFrame) -> DataFrame:
+        """Add those rows that the table does not have yet, and return all that were given."""
+        if not self.commits():
+            return self.append(rows)
+        rows = materialize(rows.to(self._empty.schema))
+        self.append(rows.exceptAll(self.read()))
+        return rows
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those committed before the given commit."""
         return self.read_commits(self.commits(before)).drop("commit")
@@ -62,75 +75,132 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table in which a commit replaces all rows of the keys that it names.
+    """A partitioned table in which a commit replaces all rows of the keys that it names.
 
-    A commit writes only what changed. Every ``snapshot_every`` commits are folded into a snapshot,
-    which keeps reads short; older folders are then unused and may be expired.
+    ``part`` is an integer expression of the key, such as its day. By default it is a hash bucket;
+    there are as many as the session had shuffle partitions when the table was first written.
+
+    A commit writes only what changed, and a read opens only the parts that it needs. Every
+    ``snapshot_every`` commits, the parts that they touched are folded into snapshots.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], snapshot_every: int = 20):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: Sequence[str],
+        part: Column | None = None,
+        snapshot_every: int = 20,
+    ):
         self.key = list(key)
-        self._changes = AppendTable(folder / "changes", f"{schema}, removed boolean")
-        self._snapshots = AppendTable(folder / "snapshots", schema)
-        self._snapshot_every = snapshot_every
+        self._folder, self._snapshot_every = folder, snapshot_every
+        if part is None:
+            (n_buckets,) = _numbers(folder, "buckets") or [n_tasks(folder.spark)]
+            self._folder = folder / f"buckets={n_buckets}"
+            part = F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+        self._part = part.cast("bigint")
+        self._columns = StructType.fromDDL(schema).fieldNames()
+        self._schema = StructType.fromDDL(f"{schema}, removed boolean, commit bigint")
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._snapshots.commits()
+        return not self._commits("snapshots")
 
     def next_commit(self) -> int:
-        return max(self._snapshots.next_commit(), self._changes.next_commit())
+        return max(self._commits("snapshots") + self._commits("changes"), default=-1) + 1
 
     def replace(
         self, rows: DataFrame, commit: int | None = None, remove: DataFrame | None = None
     ) -> None:
         """Give each key in ``rows`` exactly those rows, and the other keys in ``remove`` none."""
-        if self.is_new():
-            self._snapshots.append(rows, commit)
-            return
         upcoming = self.next_commit()
         commit = upcoming if commit is None else commit
         if commit < upcoming:
             return
-        changes = rows.withColumn("removed", F.lit(False))
+        changes = rows.select(*self._columns, F.lit(False).alias("removed"))
+        if self.is_new():
+            self._write("snapshots", commit, changes)
+            return
         if remove is not None:
             gone = remove.select(*self.key, F.lit(True).alias("removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._changes.append(changes, commit)
-        _, pending = self._layers(None)
+        self._write("changes", commit, changes)
+        pending = self._pending(None)
         if len(pending) >= self._snapshot_every:
-            self._snapshots.append(self.read(), commit)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given commit.
-
-        ``matching`` holds distinct values of some key columns, and keeps only their rows. If it is
-        marked for broadcast, the rest of the table is scanned but never shuffled.
+            self._fold(pending)
+
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        parts: Callable[[int], bool] = lambda part: True,
+    ) -> DataFrame:
+        """The current rows, or those before the given commit, of the parts that ``parts`` accepts.
+
+        ``matching`` holds distinct keys, and keeps only their parts and their rows. If it is
+        marked for broadcast, the other rows of those parts are scanned but never shuffled.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return skew_join(rows, matching, matching.columns, "left_semi")
-
-        if not self._snapshots.commits(before):
-            return self._snapshots.read(before)
-        snapshot, pending = self._layers(before)
-        rows = wanted(self._snapshots.read_commit(snapshot))
-        if not pending:
-            return rows
-        changes = wanted(self._changes.read_commits(pending))
-        newest = changes.groupBy(*self.key).agg(F.max("commit").alias("commit"))
-        if len(pending) > 1:
-            changes = skew_join(changes, newest, [*self.key, "commit"], "left_semi")
-        return skew_join(rows, newest, self.key, "left_anti").unionByName(
-            changes.where(~F.col("removed")).select(*rows.columns)
-        )
-
-    def _layers(self, before: int | None) -> tuple[int, list[int]]:
-        """The newest snapshot and the commits after it."""
-        snapshot = self._snapshots.commits(before)[-1]
-        return snapshot, [commit for commit in self._changes.commits(before) if commit > snapshot]
+        if not self._commits("snapshots", before):
+            return self._rows([]).select(*self._columns)
+        needed = None if matching is None else self.parts_of(matching)
+
+        def wanted(folders: list[tuple[int, Folder]]) -> DataFrame:
+            folders = [one for one in folders if needed is None or one[0] in needed]
+            rows = self._rows([folder for part, folder in folders if parts(part)])
+            return rows if matching is None else skew_join(rows, matching, self.key, "left_semi")
+
+        newest_snapshots = dict(self._folders("snapshots", self._commits("snapshots", before)))
+        rows = wanted(list(newest_snapshots.items()))
+        if pending := self._pending(before):
+            changes = wanted(self._folders("changes", pending))
+            newest = changes.groupBy(*self.key).agg(F.max("commit").alias("commit"))
+            if len(pending) > 1:
+                changes = skew_join(changes, newest, [*self.key, "commit"], "left_semi")
+            rows = skew_join(rows, newest.drop("commit"), self.key, "left_anti").union(changes)
+        return rows.where(~F.col("removed")).select(*self._columns)
+
+    def parts_of(self, keys: DataFrame) -> set[int]:
+        """The parts in which the given keys lie."""
+        typed = keys.to(StructType([self._schema[name] for name in self.key]))
+        return {part for (part,) in typed.select(self._part).distinct().collect()}
+
+    def keys_changed(self, since: int) -> DataFrame:
+        """The distinct keys that commits from ``since`` on name, apart from the first load."""
+        commits = [commit for commit in self._commits("changes") if commit >= since]
+        changes = self._rows([folder for _, folder in self._folders("changes", commits)])
+        return changes.select(*self.key).distinct()
+
+    def _fold(self, pending: list[int]) -> None:
+        folders = self._folders("changes", pending)
+        touched = {part for part, _ in folders}
+        current = self.read(parts=touched.__contains__).withColumn("removed", F.lit(False))
+        # With its removal marks, a part that has become empty still hides its older snapshot.
+        marks = self._rows([folder for _, folder in folders]).where("removed").drop("commit")
+        self._write("snapshots", pending[-1], current.union(marks))
+
+    def _write(self, layer: str, commit: int, rows: DataFrame) -> None:
+        rows = rows.withColumn("commit", F.lit(commit)).to(self._schema)
+        parted = rows.withColumn("part", self._part).hint("rebalance", "part")
+        (self._folder / layer / f"commit={commit}").write_table(parted, "part")
+
+    def _commits(self, layer: str, before: int | None = None) -> list[int]:
+        return _numbers(self._folder / layer, "commit", before)
+
+    def _pending(self, before: int | None) -> list[int]:
+        """The commits since the last fold."""
+        folded = self._commits("snapshots", before)[-1]
+        return [commit for commit in self._commits("changes", before) if commit > folded]
+
+    def _folders(self, layer: str, commits: list[int]) -> list[tuple[int, Folder]]:
+        """Each part that the given commits wrote, with its folder, oldest first."""
+        written = (self._folder / layer / f"commit={commit}" for commit in commits)
+        return [(part, one / f"part={part}") for one in written for part in _numbers(one, "part")]
+
+    def _rows(self, folders: list[Folder]) -> DataFrame:
+        spark = self._folder.spark
+        if not folders:
+            return empty_table(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
 
 
 def with_touched_keys(arrived: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:

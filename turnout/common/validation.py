@@ -26,14 +26,19 @@ class BadInputError(ValueError):
 class Quarantine:
     """Gathers the bad rows of all inputs read inside a ``with`` block.
 
-    At the end of the block they are handed as one table to ``store``, which returns them. A strict
-    quarantine then raises :class:`BadInputError` for the first of them, if there is one.
+    At the end of the block they are handed as one table to ``store``, which returns them as
+    ``bad_rows``. A strict quarantine then raises :class:`BadInputError` for the first, if any.
+
+    A parser may leave its input in ``raw_inputs``. A later step that finds more bad rows can then
+    read their text again, so that no good row has to carry its own.
     """
 
     def __init__(self, store: Callable[[DataFrame], DataFrame], strict: bool = False):
         self._store = store
         self._strict = strict
         self._parts: list[DataFrame] = []
+        self.raw_inputs: dict[str, DataFrame] = {}
+        self.bad_rows: DataFrame | None = None
 
     def __enter__(self) -> Quarantine:
         return self
@@ -41,8 +46,8 @@ class Quarantine:
     def __exit__(self, error_type, error, traceback) -> None:
         if error_type is not None or not self._parts:
             return
-        bad_rows = self._store(reduce(DataFrame.unionByName, self._parts))
-        if self._strict and (first := bad_rows.orderBy("source", "row_id").first()):
+        self.bad_rows = self._store(reduce(DataFrame.unionByName, self._parts))
+        if self._strict and (first := self.bad_rows.orderBy("source", "row_id").first()):
             raise BadInputError(_COMPLAINT % tuple(first))
 
     def take(self, flagged: DataFrame, source: str, row_id: str = "line_no") -> DataFrame:

@@ -38,30 +38,25 @@ def catalog_changes(catalog: DataFrame, newest: DataFrame) -> DataFrame:
     return compared.select("event_id", *VALUES, change.alias("change")).dropna(subset="change")
 
 
-def summary_changes(
-    summary: DataFrame, tags: DataFrame, catalog: DataFrame, changed_events: DataFrame
-) -> DataFrame:
-    """The groups of a stored event summary that ``changed_events`` insert, update or delete.
+def touched_groups(tags: DataFrame, versions: DataFrame) -> DataFrame:
+    """The groups of the event summary that old and new versions of changed events belong to."""
+    hits = events.search_events(tags, events.normalize_events(versions))
+    return broadcast_if_small(hits.select(*GROUP).distinct())
 
-    ``catalog`` is the one that the summary was made from. Only cities and dates with a change
-    are searched again, and words are counted only for the groups that a changed event is or was in.
+
+def summary_changes(stored: DataFrame, groups: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Which of ``groups`` the current ``catalog`` inserts, updates or deletes in the summary.
+
+    ``stored`` are the summary's rows for these groups. Only events of their cities and dates are
+    searched again, and words are counted only for the groups themselves.
     """
-    changed = changed_events.select("event_id", *VALUES)
-    marks = changed.select("event_id", F.lit("replaced").alias("role"))
-    stored = catalog.join(marks, "event_id", "left").fillna({"role": "kept"})
-    versions = events.normalize_events(stored.unionByName(changed.withColumn("role", F.lit("new"))))
-    is_change = F.col("role") != "kept"
-    places = broadcast_if_small(versions.where(is_change).select(*CITY_DAY).distinct())
-    versions = materialize(skew_join(versions, places, CITY_DAY, "left_semi"))
-    hits = materialize(events.search_events(tags, versions))
-    touched = broadcast_if_small(hits.where(is_change).select(*GROUP).distinct())
-
-    current = F.col("role") != "replaced"
-    members = skew_join(hits.where(current), touched, GROUP, "left_semi")
-    new = event_summary(materialize(events.with_texts(members, versions.where(current))))
-    old = summary.join(touched, GROUP, "left_semi").withColumnsRenamed(
-        {"attends": "old_attends", "top_tokens": "old_tokens"}
-    )
+    places = broadcast_if_small(groups.select(*CITY_DAY).distinct())
+    nearby = skew_join(events.normalize_events(catalog), places, CITY_DAY, "left_semi")
+    nearby = materialize(nearby)
+    hits = events.search_events(groups.select("tag").distinct(), nearby)
+    members = materialize(skew_join(hits, groups, GROUP, "left_semi"))
+    new = event_summary(events.with_texts(members, nearby))
+    old = stored.withColumnsRenamed({"attends": "old_attends", "top_tokens": "old_tokens"})
     change = (
         F.when(F.col("old_attends").isNull(), "inserted")
         .when(F.col("attends").isNull(), "deleted")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.common.skew import skew_join
+from turnout.common.skew import broadcast_if_small, skew_join
+from turnout.common.storage import materialize_measured
 from turnout.common.validation import BadRows, Quarantine, flag_bad_rows, screen
 from turnout.functions import fields
 from turnout.functions.times import parse_stamp
@@ -17,6 +18,7 @@ CITY_ID_FROM_END = 15
 TAGS_ID_FROM_END = 2
 
 SOURCE = "log_lines"
+UNKNOWN_TAG_LIST = "unknown_tag_list"
 
 
 def parse_log_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
@@ -57,27 +59,45 @@ def load_logs(
 
     Other input columns are kept, and so is ``line`` itself with ``keep_text``.
     """
+    if isinstance(on_malformed, Quarantine):
+        on_malformed.raw_inputs[SOURCE] = lines
     return read_stamps(screen(parse_log_lines(lines, keep_text), SOURCE, on_malformed))
 
 
+def lines_with_unknown_tag_lists(
+    lines: DataFrame, logs: DataFrame, tag_dictionary: DataFrame
+) -> DataFrame:
+    """Those raw ``lines``, parsed and flagged, whose tag list the dictionary lacks.
+
+    The unknown ids come from the ``logs`` that were parsed from these lines. Only if there are any
+    are the lines read a second time.
+    """
+    unknown = logs.select("tags_id").distinct().join(tag_dictionary, "tags_id", "left_anti")
+    unknown, size = materialize_measured(unknown)
+    parsed = load_logs(lines if size else lines.limit(0), "drop", keep_text=True)
+    found = skew_join(parsed, broadcast_if_small(unknown, size), "tags_id", "left_semi")
+    return flag_bad_rows(found, F.lit(UNKNOWN_TAG_LIST), "line")
+
+
 def quarantine_unknown_tag_lists(
     logs: DataFrame, tag_dictionary: DataFrame, on_missing: BadRows
 ) -> BadRows:
     """If ``on_missing`` is a quarantine, give it the lines whose tag list is unknown.
 
-    Returns what is then left to do about such lines, for callers that look the lists up later.
+    The logs must come from :func:`load_logs` with the same quarantine. Returns what is then left
+    to do about such lines, for callers that look the lists up later.
     """
     if not isinstance(on_missing, Quarantine):
         return on_missing
-    unknown = skew_join(logs, tag_dictionary.select("tags_id"), "tags_id", "left_anti")
-    on_missing.take(_flag_unknown(unknown.withColumn("tags", F.lit(None))), SOURCE)
+    lines = on_missing.raw_inputs[SOURCE]
+    on_missing.take(lines_with_unknown_tag_lists(lines, logs, tag_dictionary), SOURCE)
     return "drop"
 
 
 def _flag_unknown(joined: DataFrame) -> DataFrame:
     """Flag rows without tags, shown by their raw line if it was kept, else by their fields."""
     text = "line" if "line" in joined.columns else F.to_json(F.struct(*joined.drop("tags").columns))
-    return flag_bad_rows(joined, F.when(F.col("tags").isNull(), "unknown_tag_list"), text)
+    return flag_bad_rows(joined, F.when(F.col("tags").isNull(), UNKNOWN_TAG_LIST), text)
 
 
 def join_log_tags(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -22,12 +22,16 @@ def _utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def _purpose(job: Callable) -> str:
+    return job.__doc__.splitlines()[0]
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     known = jobs()
     parser = argparse.ArgumentParser(
         prog="turnout.plans",
         description="Run one job over a folder of input tables.",
-        epilog="jobs:\n" + "\n".join(f"  {name}: {job.__doc__}" for name, job in known.items()),
+        epilog="jobs:\n" + "\n".join(f"  {name}: {_purpose(job)}" for name, job in known.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
         argument_default=argparse.SUPPRESS,
     )
@@ -37,6 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     add("--output-dir", help="where the job keeps its tables, reports and stream checkpoint")
     add("--strict", action="store_true", help="fail on a bad input row")
     add("--since", type=_utc_time, help="first arrival time of the lines to merge (ISO 8601)")
+    add("--until", type=_utc_time, help="arrival time from which lines are left for a later merge")
     add("--save", help="write the returned rows to this new Parquet folder instead of showing some")
     options = vars(parser.parse_args(argv))
     job, target = known[options.pop("job")], options.pop("save", None)

@@ -11,11 +11,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.common.skew import broadcast_if_small
+from turnout.common.concurrency import side_by_side
+from turnout.common.skew import broadcast_if_small, skew_join
 from turnout.common.storage import Folder, materialize
 from turnout.common.validation import Quarantine
 from turnout.functions.text import printed
@@ -28,21 +30,40 @@ REPORTS = ("city_day_tags", "unique_tags", "event_summary", "top_attendees")
 class EventSource(Protocol):
     """Where events and attendees come from. ``work`` is a folder that outlasts a restart."""
 
+    def name(self) -> str: ...
+
+    def files(self) -> list[str]: ...
+
     def hits(self, search_tags: DataFrame, work: Folder) -> DataFrame: ...
 
+    def summary_of(self, hits: DataFrame) -> DataFrame: ...
+
     def attendance_of(self, hits: DataFrame, work: Folder) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A stored catalog and attendee lists, searched by keyword."""
+    """A stored catalog and attendee lists, searched by keyword. Its hits carry no texts."""
 
     event_catalog: DataFrame
     attendance: DataFrame
 
+    def name(self) -> str:
+        return "snapshot"
+
+    def files(self) -> list[str]:
+        found = [*self.event_catalog.inputFiles(), *self.attendance.inputFiles()]
+        return [unquote(uri) for uri in found]
+
     def hits(self, search_tags: DataFrame, work: Folder) -> DataFrame:
         known = events.normalize_events(events.flatten_catalog(self.event_catalog))
-        return events.with_texts(events.search_events(search_tags, known), known)
+        return events.search_events(search_tags, known)
+
+    def summary_of(self, hits: DataFrame) -> DataFrame:
+        by_term = hits.withColumn("tag", F.lower("tag")).distinct()
+        texts = self.event_catalog.select("event_id", "description").distinct()
+        summary = words.event_summary(by_term.join(texts, "event_id", "left"))
+        return events.for_each_spelling(summary, events.with_terms(hits).distinct())
 
     def attendance_of(self, hits: DataFrame, work: Folder) -> DataFrame:
         return self.attendance
@@ -55,11 +76,20 @@ class LiveService:
     service: paged_service.EventService
     pacing: paged_service.Pacing = paged_service.Pacing()
 
+    def name(self) -> str:
+        return f"{type(self.service).__module__}.{type(self.service).__qualname__}"
+
+    def files(self) -> list[str]:
+        return []
+
     def hits(self, search_tags: DataFrame, work: Folder) -> DataFrame:
         landing = work / "search_pages"
         landed = paged_service.crawl_tag_searches(search_tags, self.service, landing, self.pacing)
         return events.hits_from_records(search_tags, pages.load_event_pages(landed, "error"))
 
+    def summary_of(self, hits: DataFrame) -> DataFrame:
+        return words.event_summary(hits)
+
     def attendance_of(self, hits: DataFrame, work: Folder) -> DataFrame:
         landing = work / "attendee_pages"
         landed = paged_service.crawl_attendee_lists(hits, self.service, landing, self.pacing)
@@ -82,31 +112,46 @@ def _report(
 def _read_tag_sets(
     log_path: str, tag_path: str, city_path: str, output: Folder, strict: bool
 ) -> DataFrame:
-    """The members of every city's and day's tag set. This is the only pass over the raw text."""
+    """The members of every city's and day's tag set. No later step reads the raw text."""
     spark = output.spark
+    lines = text_files.read_lines(spark, log_path).withColumn("line_hash", F.xxhash64("line"))
 
     def store(bad_rows: DataFrame) -> DataFrame:
         return bad_rows if strict else (output / "quarantine").table_once(lambda: bad_rows)
 
+    def dictionary(load: Callable[[DataFrame, Quarantine], DataFrame], path: str) -> DataFrame:
+        return load(text_files.scan_text_lines(spark, path), quarantine)
+
     with Quarantine(store, strict) as quarantine:
-        tag_lines = text_files.scan_text_lines(spark, tag_path)
-        city_lines = text_files.scan_text_lines(spark, city_path)
-        parsed = logs.parse_log_lines(text_files.read_lines(spark, log_path))
-        traffic = tags.city_traffic(
-            logs.read_stamps(quarantine.take(text_files.number_lines(parsed), logs.SOURCE)),
-            dictionaries.load_tag_dictionary(tag_lines, quarantine),
-            broadcast_if_small(dictionaries.load_city_dictionary(city_lines, quarantine)),
-            by=["date"],
-            on_missing=quarantine,
+        numbered, tag_dictionary, city_dictionary = side_by_side(
+            spark,
+            lambda: text_files.number_lines(logs.parse_log_lines(lines)),
+            lambda: dictionary(dictionaries.load_tag_dictionary, tag_path),
+            lambda: broadcast_if_small(dictionary(dictionaries.load_city_dictionary, city_path)),
         )
+        parsed = logs.read_stamps(quarantine.take(numbered, logs.SOURCE))
+        # Lines that are read a second time have no numbers, and get them back through their hash.
+        unknown = logs.lines_with_unknown_tag_lists(lines, parsed, tag_dictionary)
+        line = ["tags_id", "line_hash"]
+        texts = broadcast_if_small(unknown.select(*line, "reason", "text").distinct())
+        quarantine.take(skew_join(parsed, texts, line), logs.SOURCE)
+    traffic = tags.city_traffic(parsed, tag_dictionary, city_dictionary, ["date"])
     return tags.tag_set_members(traffic)
 
 
-def _work_folder(output: Folder, *paths: str) -> Folder:
-    """A folder named after the input paths, so that a run never continues one over other inputs."""
-    name = "work-" + hashlib.sha256(repr(paths).encode()).hexdigest()[:12]
+def _work_folder(output: Folder, paths: list[str], source: EventSource, strict: bool) -> Folder:
+    """A folder named after all that decides the reports, so that a run continues only itself.
+
+    That is the mode, the source of events, and the path, size and time of every input file.
+    """
+    files = output.spark.read.load(paths + source.files(), "binaryFile", recursiveFileLookup=True)
+    (state,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    identity = strict, source.name(), paths, state
+    name = "work-" + hashlib.sha256(repr(identity).encode()).hexdigest()[:12]
     if any(other.startswith("work-") and other != name for other in output.names()):
-        raise FileExistsError(f"{output.path} holds a run over other input paths")
+        raise FileExistsError(
+            f"{output.path} holds a run in another mode, from another source or over other files"
+        )
     return output / name
 
 
@@ -123,23 +168,34 @@ def run(
     A strict run fails on a bad line before it writes anything. Otherwise bad lines go to
     ``output/quarantine``. The summary and the leaderboard are made from the same stored hits.
     """
-    work = _work_folder(output, log_path, tag_path, city_path)
+    work = _work_folder(output, [log_path, tag_path, city_path], source, strict)
+    if not strict:
+        # The quarantine is written first, and must not be taken over by a run on other input.
+        work.create()
     city_days, unique_tags, summary, leaders = (output / "reports" / name for name in REPORTS)
 
     members = (work / "tag_sets").table_once(
         lambda: _read_tag_sets(log_path, tag_path, city_path, output, strict)
     )
     search_tags = members.select("tag").dropna().distinct()
-    _report(city_days, lambda: reports.report_city_day_tags(tags.collect_tag_sets(members)))
-    _report(unique_tags, lambda: reports.report_unique_tags(search_tags))
-
-    hits = (work / "hits").table_once(lambda: source.hits(search_tags, work))
-    _report(summary, lambda: reports.report_event_summary(words.event_summary(hits)))
-    _report(
-        leaders,
-        lambda: attendees.attendee_leaderboard(hits, source.attendance_of(hits, work)),
-        reports.attendee_table,
-    )
+
+    def report_tags() -> None:
+        _report(city_days, lambda: reports.report_city_day_tags(tags.collect_tag_sets(members)))
+        _report(unique_tags, lambda: reports.report_unique_tags(search_tags))
+
+    def report_events() -> None:
+        hits = (work / "hits").table_once(lambda: source.hits(search_tags, work))
+        side_by_side(
+            output.spark,
+            lambda: _report(summary, lambda: reports.report_event_summary(source.summary_of(hits))),
+            lambda: _report(
+                leaders,
+                lambda: attendees.attendee_leaderboard(hits, source.attendance_of(hits, work)),
+                reports.attendee_table,
+            ),
+        )
+
+    side_by_side(output.spark, report_tags, report_events)
 
 
 def read_reports(output: Folder) -> DataFrame:

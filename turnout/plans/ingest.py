@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.common.storage import output_folder
-from turnout.common.validation import quarantine_table
 from turnout.operators import audits, dictionaries, fetches, logs
 from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
 from turnout.sources.tables import read_table
@@ -79,10 +78,8 @@ def validate_inputs(
     output = output_folder(spark, output_dir)
     with screened_inputs(data_dir, output, strict) as inputs:
         dictionaries.city_definitions(inputs.table("city_lines"), inputs.on_bad)
-        parsed = logs.load_logs(inputs.table("log_lines"), inputs.on_bad, keep_text=True)
-        logs.quarantine_unknown_tag_lists(parsed, inputs.tag_dictionary, inputs.on_bad)
-    bad_lines = quarantine_table(output).read_latest()
-    return bad_lines.select("source", F.col("row_id").alias("line_no"), "reason")
+        logs.quarantine_unknown_tag_lists(inputs.logs, inputs.tag_dictionary, inputs.on_bad)
+    return inputs.on_bad.bad_rows.select("source", F.col("row_id").alias("line_no"), "reason")
 
 
 def fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,8 +89,8 @@ class Inputs:
 
 @contextmanager
 def screened_inputs(data_dir: str, output: Folder, strict: bool) -> Iterator[Inputs]:
-    """Inputs whose bad rows are added to the quarantine table in ``output`` when the block ends."""
-    with Quarantine(quarantine_table(output).append, strict) as quarantine:
+    """Inputs whose bad rows are each in the quarantine of ``output`` once, after the block."""
+    with Quarantine(quarantine_table(output).append_missing, strict) as quarantine:
         yield Inputs(output.spark, data_dir, quarantine)
 
 

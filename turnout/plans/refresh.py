@@ -6,12 +6,12 @@ changes. Run again on the same folder, whether it finished or not, it leaves the
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.common.commits import KeyedTable, with_touched_keys
+from turnout.common.commits import AppendTable, KeyedTable, with_touched_keys
 from turnout.common.skew import broadcast_if_small, skew_join
 from turnout.common.storage import Folder, materialize, materialize_measured, output_folder
 from turnout.common.validation import flag_bad_rows, screen
@@ -19,8 +19,6 @@ from turnout.operators import attendees, changes, fetches, logs, tags, words
 from turnout.operators.events import GROUP, normalize_events
 from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
 
-FIRST_LOAD_END = datetime(2024, 9, 29, tzinfo=timezone.utc)
-
 
 def tag_set_table(output: Folder) -> KeyedTable:
     schema = "city string, date string, tags array<string>"
@@ -57,22 +55,29 @@ def merge_city_day_tags(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    since: datetime = FIRST_LOAD_END,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Merge the lines that arrived from ``since`` on into the stored tags per city and day."""
-    inputs = Inputs(spark, data_dir)
-    table = tag_set_table(output_folder(spark, output_dir))
-
-    def tag_sets(lines: DataFrame) -> DataFrame:
-        parsed = logs.load_logs(lines, "drop")
-        return tags.city_day_tags(parsed, inputs.tag_dictionary, inputs.city_dictionary, "drop")
+    """Merge the lines that have arrived since the last merge into the tags per city and day.
 
-    lines, is_recent = inputs.table("log_lines"), F.col("arrived_at") >= since
-    if table.is_new():
-        table.replace(tag_sets(lines.where(~is_recent)))
-    arrived, groups = with_touched_keys(tag_sets(lines.where(is_recent)), table.key)
-    grown = changes.tag_set_changes(table.read(matching=groups), arrived)
-    return with_joined_tags(_commit(table, grown))
+    The last arrival time that a merge has seen is stored after its commit, and the next one starts
+    there unless ``since`` says otherwise. Lines that arrive from ``until`` on are left for later.
+    """
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    table, marks = tag_set_table(output), AppendTable(output / "merged_up_to", "micros bigint")
+    mark = marks.read().agg(F.max("micros")).first()[0]
+    lines, arrival = inputs.table("log_lines"), F.col("arrived_at")
+    if since or mark is not None:
+        lines = lines.where(arrival >= (since or F.timestamp_micros(F.lit(mark))))
+    if until:
+        lines = lines.where(arrival < until)
+
+    parsed = logs.load_logs(lines, "drop")
+    tag_sets = tags.city_day_tags(parsed, inputs.tag_dictionary, inputs.city_dictionary, "drop")
+    arrived, groups = with_touched_keys(tag_sets, table.key)
+    merged = _commit(table, changes.tag_set_changes(table.read(matching=groups), arrived))
+    marks.append(lines.agg(F.max(F.unix_micros(arrival)).alias("micros")), table.next_commit() - 1)
+    return with_joined_tags(merged)
 
 
 def upsert_event_catalog(
@@ -105,11 +110,13 @@ def refresh_event_summary(
     if summary.is_new():
         summary.replace(words.summarize_search(search_tags, normalize_events(catalog.read())))
 
-    newest = changes.newest_events(inputs.event_records)
-    catalog.replace(changes.catalog_changes(catalog.read(), newest))
-    reflected = catalog.read(before=summary.next_commit())
-    pending = materialize(changes.catalog_changes(reflected, catalog.read()))
-    changed = materialize(changes.summary_changes(summary.read(), search_tags, reflected, pending))
+    newest, sighted = with_touched_keys(changes.newest_events(inputs.event_records), catalog.key)
+    catalog.replace(changes.catalog_changes(catalog.read(matching=sighted), newest))
+    pending = broadcast_if_small(catalog.keys_changed(since=summary.next_commit()))
+    versions = catalog.read(summary.next_commit(), pending).union(catalog.read(matching=pending))
+    groups = changes.touched_groups(search_tags, versions)
+    stored = summary.read(matching=groups)
+    changed = materialize(changes.summary_changes(stored, groups, catalog.read()))
     is_deleted = F.col("change") == "deleted"
     summary.replace(
         changed.where(~is_deleted), catalog.next_commit() - 1, remove=changed.where(is_deleted)

@@ -13,10 +13,12 @@ from turnout.common.storage import Folder, materialize, materialize_measured
 from turnout.common.validation import Quarantine, quarantine_table
 from turnout.functions import times
 from turnout.operators.audits import LATE_AFTER_HOURS
-from turnout.operators.logs import enrich_logs, load_logs
+from turnout.operators.logs import enrich_logs, load_logs, parse_log_lines
 from turnout.operators.tags import CITY_DAY, explode_interests, explode_log_tags
 from turnout.streaming.base import StreamJob, first_sightings, lookup, start_query
 
+_LANES = 256
+
 
 def _tagged(lines: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
     return lookup(load_logs(lines, "drop"), tag_dictionary, "tags_id")
@@ -34,7 +36,11 @@ def start_enriching(
     folder: Folder,
     every: str | None = None,
 ) -> StreamJob:
-    """Append each distinct line, enriched, to ``enriched_logs``, or else to ``quarantine``."""
+    """Append each distinct good line to ``enriched_logs``, and every bad one to ``quarantine``.
+
+    The state holds only digests. Copies are first dropped within several lanes, so that a line
+    that is sent very often does not fall to one task.
+    """
     table = AppendTable(
         folder / "enriched_logs",
         "line string, date string, logged_at timestamp, city string, tags array<string>",
@@ -47,8 +53,24 @@ def start_enriching(
             logs = load_logs(new_lines, quarantine, keep_text=True)
             table.append(enrich_logs(logs, tag_dictionary, city_dictionary, quarantine), batch_id)
 
-    new_lines = first_sightings(lines, ["line"], F.min("line_no").alias("line_no"))
-    return StreamJob(start_query(new_lines, folder, store, every), table.read)
+    known = tag_dictionary.select("tags_id", F.lit(True).alias("is_known"))
+    parsed = parse_log_lines(lines.select("line_no", "line"), keep_text=True)
+    # A bad line's digest includes its number, so that it is nobody's copy.
+    is_bad = F.col("reason").isNotNull() | F.col("is_known").isNull()
+    identity = F.concat_ws("\n", F.when(is_bad, F.col("line_no")), "line")
+    new_lines = (
+        lookup(parsed, known, "tags_id", "left")
+        .select(
+            "line_no",
+            "line",
+            F.unhex(F.sha2(identity, 256)).alias("digest"),
+            F.pmod(F.hash("line_no"), F.lit(_LANES)).alias("lane"),
+        )
+        .dropDuplicates(["digest", "lane"])
+        .dropDuplicates(["digest"])
+        .select("line_no", "line")
+    )
+    return StreamJob(start_query(new_lines, folder, store, every, "append"), table.read)
 
 
 def start_tag_sets(
@@ -135,13 +157,15 @@ def start_burst_detection(
 
     A batch is first reduced to one span per time slot of that length, since a slot's lines always
     share a burst. The spans are then merged with the stored bursts near them, so a late line can
-    join two. The table also holds bursts of under ``min_lines`` lines, which may yet grow.
+    join two. The table also holds bursts of under ``min_lines`` lines, which may yet grow. It
+    is partitioned by the day on which a burst ends, so a batch reads no day before its own first.
     """
     key, gap = ["city", "tag"], gap_minutes * 60
     bursts = KeyedTable(
         folder / "bursts",
         "city string, tag string, first_at timestamp, last_at timestamp, n_lines bigint",
-        [*key, "first_at"],
+        [*key, "last_at"],
+        part=times.period("last_at", times.SECONDS_PER_DAY),
     )
     tag_dictionary, city_dictionary = materialize(tag_dictionary), materialize(city_dictionary)
     first, last = F.unix_seconds("first_at"), F.unix_seconds("last_at")
@@ -156,8 +180,10 @@ def start_burst_detection(
         reach = spans.groupBy(*key).agg(
             (F.min(first) - gap).alias("reach_from"), (F.max(last) + gap).alias("reach_to")
         )
+        first_day = ((spans.agg(F.min(first)).first()[0] or 0) - gap) // times.SECONDS_PER_DAY
+        recent = bursts.read(batch_id, parts=lambda day: size > 0 and day >= first_day)
         near = materialize(
-            skew_join(bursts.read(before=batch_id), broadcast_if_small(reach, size), key)
+            skew_join(recent, broadcast_if_small(reach, size), key)
             .where((last >= F.col("reach_from")) & (first <= F.col("reach_to")))
             .select(*spans.columns)
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.common.commits import AppendTable, KeyedTable, with_touched_keys
+from turnout.common.skew import skew_join
 from turnout.common.storage import Folder, materialize
 from turnout.common.validation import Quarantine, quarantine_table
 from turnout.functions import times
@@ -73,48 +74,66 @@ def start_page_matching(
     folder: Folder,
     every: str | None = None,
     within_hours: int = 6,
-    spread: int = 4,
 ) -> StreamJob:
     """Append a match for each attendee page that follows a sighting of its event in time.
 
-    The join key holds a time slot, so a page meets only the sightings near it and a busy event is
-    split over time. Each slot is further cut into a ``spread`` by ``spread`` grid, at the price of
-    that many copies in state. Neither ``within_hours`` nor ``spread`` may change on a restart.
+    Sightings and page summaries are each stored once, partitioned by day. A batch is joined to the
+    days that it can reach, however late it comes, and the query itself keeps no state.
     """
     matches = AppendTable(
         folder / "matches",
         "search_page_id bigint, attendee_page_id bigint, tag string, event_id string, "
         "n_attendees int",
     )
-    slot = times.period("fetched_at", within_hours * times.SECONDS_PER_HOUR)
+    history = KeyedTable(
+        folder / "history",
+        "page_id bigint, event_id string, fetched_at timestamp, is_sighting boolean, tag string, "
+        "n_attendees int",
+        ["page_id", "event_id", "fetched_at", "is_sighting"],
+        part=times.period("fetched_at", times.SECONDS_PER_DAY),
+    )
+    wait = within_hours * times.SECONDS_PER_HOUR
+    start = F.unix_seconds("fetched_at") - F.when(F.col("is_sighting"), 0).otherwise(wait)
+    reach = F.sequence(*(F.floor(time / times.SECONDS_PER_DAY) for time in (start, start + wait)))
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        days = {day for (day,) in arrived.select(F.explode(reach)).distinct().collect()}
+        stored = history.read(batch_id, parts=days.__contains__)
+        found = _matches(arrived, arrived.unionByName(stored), within_hours)
+        matches.append(found.union(_matches(stored, arrived, within_hours)), batch_id)
+        history.replace(arrived, batch_id)
+
+    lists = drop_null_records(good_pages(attendee_pages)).select(
+        "page_id", "event_id", "fetched_at", F.size("records").alias("n_attendees")
+    )
+    both = load_sightings(search_pages).unionByName(lists, allowMissingColumns=True)
+    both = both.withColumn("is_sighting", F.isnull("n_attendees"))
+    return StreamJob(start_query(both, folder, store, every, "append"), matches.read)
+
 
-    def grid(own: str, other: str) -> list[Column]:
-        return [
-            F.pmod(F.hash("page_id"), F.lit(spread)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias(other),
-        ]
+def _matches(earlier: DataFrame, later: DataFrame, within_hours: int) -> DataFrame:
+    """Join the sightings among ``earlier`` to the attendee pages among ``later``.
 
-    sightings = load_sightings(search_pages).select(
+    The key holds a time slot, so a page meets only the sightings near it.
+    """
+    slot = times.period("fetched_at", within_hours * times.SECONDS_PER_HOUR)
+    sightings = earlier.where("is_sighting").select(
         F.col("page_id").alias("search_page_id"),
         "tag",
         F.col("fetched_at").alias("seen_at"),
         "event_id",
         slot.alias("slot"),
-        *grid("x", "y"),
     )
-    lists = drop_null_records(good_pages(attendee_pages)).select(
+    lists = later.where(~F.col("is_sighting")).select(
         F.col("page_id").alias("attendee_page_id"),
         "event_id",
         "fetched_at",
-        F.size("records").alias("n_attendees"),
+        "n_attendees",
         F.explode(F.array(slot - 1, slot)).alias("slot"),
-        *grid("y", "x"),
     )
     wait = times.micros_between("seen_at", "fetched_at")
-    matched = sightings.join(lists, ["event_id", "slot", "x", "y"]).where(
-        wait.between(0, within_hours * times.MICROS_PER_HOUR)
-    )
-    return StreamJob(start_query(matched, folder, matches.append, every, "append"), matches.read)
+    paired = skew_join(sightings, lists, ["event_id", "slot"])
+    return paired.where(wait.between(0, within_hours * times.MICROS_PER_HOUR))
 
 
 def _drop_repeated_records(pages: DataFrame) -> DataFrame:
