@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.common.storage import output_folder
-from turnout.operators import attendees, audiences, audits, events, nesting, network, sketches
+from turnout.operators import (
+    attendees,
+    audiences,
+    audits,
+    events,
+    nesting,
+    network,
+    sketches,
+    travel,
+)
 from turnout.plans.inputs import Inputs, screened_inputs
 from turnout.sources.pages import load_sightings
 
@@ -91,6 +100,25 @@ def attendee_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.attendee_retention(inputs.catalog, inputs.attendance)
 
 
+def attendee_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each attendee a home city and show where each city's audiences come from."""
+    inputs = Inputs(spark, data_dir)
+    return travel.attendee_travel_flows(inputs.catalog, inputs.attendance)
+
+
+def double_booked_attendees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find doubtful accounts: people listed in different cities within two hours."""
+    inputs = Inputs(spark, data_dir)
+    return travel.double_booked_attendees(inputs.catalog, inputs.attendance)
+
+
+def pick_events_for_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a campaign: each city's ten found events that in turn add the most new people."""
+    inputs = Inputs(spark, data_dir)
+    found = events.search_events(inputs.tags, inputs.catalog).drop("tag").distinct()
+    return travel.pick_events_for_reach(found, inputs.attendance)
+
+
 def event_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of events that draw much the same people."""
     return audiences.event_audience_overlap(Inputs(spark, data_dir).attendance)
