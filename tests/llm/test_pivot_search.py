@@ -35,7 +35,7 @@ def clustered(scale: int) -> list[tuple]:
     return list(enumerate((vectors * scale + (scale > 1)).tolist()))
 
 
-@pytest.mark.parametrize("scale, n_pivots, per_block", [(1, 12, 20), (1, 2, 2048), (1 << 22, 8, 50)])
+@pytest.mark.parametrize("scale, n_pivots, per_block", [(1, 12, 20), (1, 2, 2048), (2**22, 8, 50)])
 def test_the_search_equals_scoring_every_vector(frame, scale, n_pivots, per_block):
     rows = clustered(scale)
     vectors = corpus.with_clashing_columns(frame(rows, VECTORS))

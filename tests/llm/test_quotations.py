@@ -29,7 +29,8 @@ def random_thread(conv_id: int, size: int, reach: int) -> tuple[list[tuple], lis
     for turn, (text, parent) in enumerate(zip(bodies, parents)):
         if parent is not None:
             inner = "" if parents[parent] is None else quoted(bodies[parents[parent]]) + "\n"
-            quote = "On Monday, Sam wrote:\n" + quoted(inner + textwrap.fill(bodies[parent].upper()))
+            rewrapped = textwrap.fill(bodies[parent].upper())
+            quote = f"On Monday, Sam wrote:\n{quoted(inner + rewrapped)}"
             text = rng.choice([f"{quote}\n\n{text}", f"{text}\n\n{quote}"])
         rows.append((conv_id, turn, "user", text))
 

@@ -77,7 +77,7 @@ def test_masking_replaces_each_stretch_of_secrets_and_nothing_else(frame):
     def masked(text: str | None) -> str | None:
         hidden = {at for span in brute_force(text) for at in range(span["start"], span["end"])}
         return text and "".join(
-            one if at not in hidden else MASK * (at - 1 not in hidden) for at, one in enumerate(text)
+            MASK * (at - 1 not in hidden) if at in hidden else one for at, one in enumerate(text)
         )
 
     rows = scattered_secrets()

@@ -38,7 +38,7 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Add a ``target`` to ``(source, weight, source_size)`` rows, sharing ``budget`` times all sizes.
+    """Give ``(source, weight, source_size)`` rows their ``target`` of ``budget`` times all sizes.
 
     Each step sees three sums only. If even the caps cannot hold the budget, all get their cap.
     """
@@ -72,7 +72,7 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Per source: its target, its whole ``epochs``, and the ``last_draw`` that is taken once more."""
+    """Per source: its target, its whole ``epochs``, and the ``last_draw`` taken once more."""
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     sources = skew_join(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")),

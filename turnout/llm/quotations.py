@@ -137,9 +137,9 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     parsed = _parsed(messages)
     sources = store(_sources(parsed))
     tree = parsed.select("conv_id", "message").join(sources, "message", "left")
-    places = depth_first(tree.select("conv_id", "message", "parent").toDF("group", "node", "parent"))
+    nodes = tree.select("conv_id", "message", "parent").toDF("group", "node", "parent")
     return (
-        parsed.join(places.withColumnRenamed("node", "message"), "message")
+        parsed.join(depth_first(nodes).withColumnRenamed("node", "message"), "message")
         .join(sources, "message", "left")
         .select(
             "conv_id",

@@ -79,7 +79,8 @@ class _Incidence:
         _, own, others = np.intersect1d(
             self._values, other._values, assume_unique=True, return_indices=True
         )
-        return (self._matrix[:, own] * self._weights[own]) @ other._matrix[:, others].astype(float).T
+        weighted = self._matrix[:, own] * self._weights[own]
+        return weighted @ other._matrix[:, others].astype(float).T
 
 
 @dataclass(eq=False)
