@@ -25,8 +25,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask, and set ``n_chars`` to the length of the text."""
-    return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace every secret by a mask. ``n_chars`` changes by as much as the text's length does."""
+    n_chars, length = F.col("n_chars"), F.length(F.coalesce("text", F.lit("")))
+    masked = secret_scan.mask_secrets(docs.withColumn("n_chars", n_chars - length))
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
