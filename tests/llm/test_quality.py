@@ -47,6 +47,7 @@ def test_word_counts_equal_those_of_plain_loops(frame):
         *(f"{five} {corpus.prose(1, n)} {five}" for n in (39, 40)),
         *(corpus.prose(2, n) for n in (9, 10)),
         "a a a a a a",
+        " " * 1_200_000 + "a" * 100_000,
         "a#\n\n \n \na#\r\na#\n<b>|\na#",
     ]
     rows = corpus.documents(texts)

@@ -179,8 +179,10 @@ class ByteRanks:
         return cut_words(texts, self.may_cut)
 
     def encoder(self) -> WordEncoder:
+        # tiktoken overflows its stack on a million spaces, so such a run is taken in parts.
+        pattern = PRE_TOKEN.replace(r"\s+(?!", r"\s{1,65536}(?!")
         encoding = tiktoken.Encoding(
-            "ranks", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={}
+            "ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
         return lambda words: pa.array(map(encoding.encode_ordinary, words.to_pylist()), IDS)
 
