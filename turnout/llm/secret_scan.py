@@ -208,9 +208,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
     def rewrite(characters: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            # Slicing would copy the whole array for every span.
-            positions = F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
-            return F.array_join(F.transform(positions, lambda at: characters[at]), "")
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
 
         def up_to(span: Column, index: Column) -> Column:
             begins = (index == 0) | (span["start"] > covered[index])
