@@ -84,13 +84,16 @@ def quarantine_unknown_tag_lists(
 ) -> BadRows:
     """If ``on_missing`` is a quarantine, give it the lines whose tag list is unknown.
 
-    The logs must come from :func:`load_logs` with the same quarantine. Returns what is then left
-    to do about such lines, for callers that look the lists up later.
+    Their raw text is read again if :func:`load_logs` was given the same quarantine. Returns what
+    is then left to do about such lines, for callers that look the lists up later.
     """
     if not isinstance(on_missing, Quarantine):
         return on_missing
-    lines = on_missing.raw_inputs[SOURCE]
-    on_missing.take(lines_with_unknown_tag_lists(lines, logs, tag_dictionary), SOURCE)
+    if SOURCE in on_missing.raw_inputs:
+        unknown = lines_with_unknown_tag_lists(on_missing.raw_inputs[SOURCE], logs, tag_dictionary)
+    else:
+        unknown = _flag_unknown(skew_join(logs, tag_dictionary, "tags_id", "left"))
+    on_missing.take(unknown, SOURCE)
     return "drop"
 
 
