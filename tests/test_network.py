@@ -124,3 +124,21 @@ def test_tag_communities(spark, data_dir):
     sizes = Counter(labels.values())
     expected = [(tag, label, sizes[label]) for tag, label in labels.items()]
     assert_same_rows(interests.tag_communities(spark, data_dir), expected)
+
+
+def test_campaign_picks_equal_a_plain_greedy_loop(spark, data_dir):
+    found = {row[1] for row in stated_rows(data_dir, "search_events")}
+    cities = defaultdict(lambda: defaultdict(set))
+    for person, event_id, city, _ in stated_rows(data_dir, "placed_visits"):
+        if event_id in found:
+            cities[city][event_id].add(person)
+    expected = []
+    for city, audiences in cities.items():
+        reached = set()
+        for rank in range(1, 11):
+            best = min(audiences, key=lambda event: (-len(audiences[event] - reached), event))
+            if n_added := len(audiences[best] - reached):
+                reached |= audiences[best]
+                expected.append((city, rank, best, len(audiences[best]), n_added, len(reached)))
+    assert expected
+    assert_same_rows(people.pick_events_for_reach(spark, data_dir), expected)
