@@ -14,19 +14,23 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from turnout.common.skew import skew_join, spread
-from turnout.llm.columns import let, whole_text
+from turnout.llm.batches import run_starts, sliced
+from turnout.llm.columns import whole_text
 from turnout.llm.tables import split_by_frequency, store
 from turnout.llm.vocabularies import BYTE_BPE, PRE_TOKEN, read_tokenizer_file
 
 BROADCAST_BYTES = 32 << 20
 
 _BYTES_PER_ENTRY = 48
+_PRE_TOKENS_PER_BATCH = 250_000
 
 # Java may know fewer letters than the tokenizer does. A text with a character that is new to it
 # is cut at white space only, which gives runs of whole pre-tokens.
@@ -63,27 +67,34 @@ def _pre_tokens(text: Column, specials: list[str]) -> Column:
     return F.concat(between, F.regexp_extract_all(text, F.lit(special), 0))
 
 
-def _frequencies(pre_tokens: Column) -> Column:
-    """``(pre_token, frequency)`` for one document, from the runs of its sorted pre-tokens.
+def _frequencies(documents: DataFrame) -> DataFrame:
+    """Replace each row's list of ``pre_tokens`` by rows of ``pre_token`` and ``frequency``.
 
-    The empty pre-token, which has no pieces, stands once in every document.
+    They are counted within the task, since a ``groupBy`` would shuffle every one of those rows.
     """
 
-    def runs(ordered: Column) -> Column:
-        def is_bound(place: Column) -> Column:
-            return ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1))
-
-        def between(bounds: Column) -> Column:
-            return F.transform(
-                F.slice(bounds, 1, F.size(bounds) - 1),
-                lambda start, run: F.struct(
-                    ordered[start].alias("pre_token"), (bounds[run + 1] - start).alias("frequency")
-                ),
-            )
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        coded = batch["pre_tokens"].flatten().dictionary_encode()
+        owners = np.arange(len(batch)).repeat(batch["pre_tokens"].value_lengths())
+        pairs = np.sort(owners * len(coded.dictionary) + coded.indices.to_numpy())
+        starts = run_starts(pairs)
+        owners, codes = np.divmod(pairs[starts], len(coded.dictionary))
+        return (
+            batch.drop_columns("pre_tokens")
+            .take(owners)
+            .append_column("pre_token", coded.dictionary.take(codes))
+            .append_column("frequency", pa.array(np.diff(starts, append=len(pairs))))
+        )
 
-        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_bound), between)
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["pre_tokens"].value_lengths()
+            yield from map(count, sliced(batch, lengths, _PRE_TOKENS_PER_BATCH))
 
-    return let(F.sort_array(F.array_append(pre_tokens, "")), runs)
+    counted = StructType.fromDDL("pre_token string, frequency bigint")
+    return documents.mapInArrow(
+        count_all, StructType([*documents.drop("pre_tokens").schema, *counted])
+    )
 
 
 def _piece_counts(pre_tokens: DataFrame, definition: str) -> DataFrame:
@@ -120,11 +131,14 @@ def count_tokens(
     common, rare = split_by_frequency(counts, entry_bytes, broadcast_bytes)
 
     document = ["doc_id", "text_hash", "n_bytes"]
-    frequencies = texts.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.octet_length("text").cast("bigint").alias("n_bytes"),
-        F.inline(_frequencies(pre_tokens)),
+    # The empty pre-token, which has no pieces, stands once in every row and so counts its copies.
+    frequencies = _frequencies(
+        texts.select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            F.octet_length("text").cast("bigint").alias("n_bytes"),
+            F.array_append(pre_tokens, "").alias("pre_tokens"),
+        )
     )
     pieces = F.coalesce(F.sum(F.col("frequency") * F.col("n_pieces")), F.lit(0))
     is_rare = F.col("n_pieces").isNull() & (F.col("pre_token") != "")
