@@ -13,7 +13,7 @@ at the first merge in which they differ, and the same fold finds exactly BPE's p
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +25,16 @@ from turnout.llm.columns import let
 from turnout.llm.tables import setting, store
 from turnout.llm.vocabularies import PieceModel
 
+# The fields of a merge's urgency.
 _PLACE_BITS = 8
 _RANK_BITS = 19
 _STEP_BITS = 8
 _TRIGGER_SHIFT = _STEP_BITS + _RANK_BITS + _PLACE_BITS
 
+# Bits for an edge's number in a small lattice, and the fixed-point form of a score of 1.
+_EDGE_BITS = 7
+_UNIT = 1 << 24
+
 MAX_WORD_LENGTH = 1 << _PLACE_BITS
 
 _WORDS_PER_TASK = 16_000
@@ -51,32 +56,78 @@ def _merges(piece: str, ranks: Mapping[str, int]) -> list[int] | None:
             return None
         key = min(keys)
         trigger, step = (key, 0) if key > trigger else (trigger, step + 1)
-        merges.append(-(trigger << _TRIGGER_SHIFT | step << _RANK_BITS + _PLACE_BITS | key))
+        merges.append(-(trigger << _TRIGGER_SHIFT | step << (_RANK_BITS + _PLACE_BITS) | key))
         del starts[starts.index(key % MAX_WORD_LENGTH) + 1]
     return merges
 
 
-class _UnigramGains:
-    """Log-probabilities. An unknown character costs more than any piece, as in the library."""
+def _viterbi(
+    edges: Column,
+    empty_path: Column,
+    extended: Callable[[Column, Column], Column],
+    last_edge: Callable[[Column], Column],
+) -> Column:
+    """The ids along the best path through edges that are sorted by end and start.
+
+    A path is one value, and a greater one is better. ``extended(path, n)`` appends edge ``n`` to
+    it, and ``last_edge`` reads that number again. The state is the best path to each position.
+    """
+
+    def relax(best: Column, number: Column) -> Column:
+        end, path = edges[number]["end"], extended(best[edges[number]["start"]], number)
+        return (
+            F.when(F.size(best) == end, F.array_append(best, path))
+            .when(path > best[end], F.array_append(F.slice(best, 1, end), path))
+            .otherwise(best)
+        )
+
+    def trace_back(best: Column) -> Column:
+        def step(taken: Column, _: Column) -> Column:
+            start = edges[taken[0]]["start"]
+            longer = F.array_prepend(taken, last_edge(best[start]))
+            return F.when(start > 0, longer).otherwise(taken)
+
+        last = F.array(last_edge(F.element_at(best, -1)))
+        return F.transform(F.aggregate(best, last, step), lambda number: edges[number]["id"])
+
+    numbers = F.sequence(F.lit(0), F.size(edges) - 1)
+    return F.aggregate(numbers, F.array(empty_path), relax, trace_back)
+
+
+def _highest_sum(edges: Column, gains: Column, number_bits: int) -> Column:
+    """Viterbi for integer gains. A path is its sum, with its last edge in the lowest bits.
+
+    That number is inverted, so that a tie goes to the longer last piece.
+    """
+    low_bits = (1 << number_bits) - 1
+
+    def best_ids(gains: Column) -> Column:
+        return _viterbi(
+            edges,
+            F.lit(0).cast("bigint"),
+            lambda path, n: path.bitwiseOR(low_bits) + F.shiftleft(gains[n], number_bits) - n,
+            lambda path: (low_bits - path.bitwiseAND(low_bits)).cast("int"),
+        )
 
-    type = "float"
+    return let(gains, best_ids)
+
+
+class _UnigramGains:
+    """Log-probabilities in fixed point. An unknown character costs more than any piece."""
 
     def __init__(self, model: PieceModel):
-        self.of_piece = {piece: score for piece, (_, score) in model.pieces.items()}
-        self.of_unknown = F.lit(min(self.of_piece.values()) - 10).cast(self.type)
-        self.of_nothing = F.lit(0).cast(self.type)
+        self.of_piece = {piece: round(score * _UNIT) for piece, (_, score) in model.pieces.items()}
+        self.of_unknown = F.lit(min(self.of_piece.values()) - 10 * _UNIT)
 
     def placed(self, gain: Column, start: Column) -> Column:
         return gain
 
-    def combined(self, of_path: Column, of_edge: Column) -> Column:
-        return of_path + of_edge
+    def best_ids(self, edges: Column) -> Column:
+        return _highest_sum(edges, edges["gain"], number_bits=2 * _PLACE_BITS)
 
 
 class _MergeGains:
-    """Lists of merge urgencies in descending order."""
-
-    type = "array<bigint>"
+    """Lists of merge urgencies."""
 
     def __init__(self, model: PieceModel):
         scores = sorted({score for _, score in model.pieces.values()}, reverse=True)
@@ -86,7 +137,7 @@ class _MergeGains:
         ranks = {piece: rank_of[score] for piece, (_, score) in model.pieces.items()}
         built = {piece: _merges(piece, ranks) for piece in ranks if len(piece) <= MAX_WORD_LENGTH}
         self.of_piece = {piece: merges for piece, merges in built.items() if merges is not None}
-        self.of_unknown = self.of_nothing = F.array().cast(self.type)
+        self.of_unknown = F.array().cast("array<bigint>")
 
     def placed(self, gain: Column, start: Column) -> Column:
         """Add a piece's start to both places within each urgency.
@@ -98,55 +149,43 @@ class _MergeGains:
         padded = F.when(F.size(gain) <= 2, F.array(*placed[:2])).otherwise(F.array(*placed))
         return F.slice(padded, 1, F.size(gain))
 
-    def combined(self, of_path: Column, of_edge: Column) -> Column:
-        merged = F.sort_array(F.concat(of_path, of_edge), asc=False)
-        return F.when(F.size(of_edge) > 0, merged).otherwise(of_path)
-
-
-Gains = _UnigramGains | _MergeGains
+    def best_ids(self, edges: Column) -> Column:
+        """In a small lattice each urgency gets a bit, and sums then compare just as lists do."""
 
+        powers = [1 << n for n in range(63 - _EDGE_BITS)]
 
-def _piece_table(spark: SparkSession, model: PieceModel, gains: Gains) -> DataFrame:
-    """``(piece, id, gain)``. It is as large as the model, whatever the corpus."""
-    table = pa.table(
-        {
-            "piece": list(gains.of_piece),
-            "id": pa.array((model.pieces[piece][0] for piece in gains.of_piece), pa.int32()),
-            "gain": list(gains.of_piece.values()),
-        }
-    )
-    return spark.createDataFrame(table).withColumn("gain", F.col("gain").cast(gains.type))
-
+        def as_bits(bit_of: Column) -> Column:
+            def summed(edge: Column) -> Column:
+                zero = F.lit(0).cast("bigint")
+                return F.aggregate(edge["gain"], zero, lambda total, merge: total + bit_of[merge])
 
-def _best_path(edges: Column, gains: Gains) -> Column:
-    """The ids along the best path, by Viterbi over edges that are sorted by end and start.
+            return F.transform(edges, summed)
 
-    The state has the best path to each finished position, and the leading edge into the next one.
-    A position's last edge is always that of its single character.
-    """
-
-    def state(paths: Column, leader: Column) -> Column:
-        return F.struct(paths.alias("paths"), leader.alias("leader"))
+        def choose(urgencies: Column) -> Column:
+            bit_of = F.map_from_arrays(urgencies, F.slice(F.lit(powers), 1, F.size(urgencies)))
+            is_small = (F.size(edges) <= 1 << _EDGE_BITS) & (F.size(urgencies) <= len(powers))
+            by_sums = _highest_sum(edges, let(bit_of, as_bits), _EDGE_BITS)
+            return F.when(is_small, by_sums).otherwise(self._most_urgent_list(edges))
 
-    def path(gain: Column, ids: Column) -> Column:
-        return F.struct(gain.alias("gain"), ids.alias("ids"))
+        return let(F.sort_array(F.array_distinct(F.flatten(edges["gain"]))), choose)
 
-    def relax(before: Column, edge: Column) -> Column:
-        paths, length = before["paths"], edge["end"] - edge["start"]
+    def _most_urgent_list(self, edges: Column) -> Column:
+        def path(merges: Column, last: Column) -> Column:
+            return F.struct(F.sort_array(merges, asc=False).alias("merges"), last.alias("last"))
 
-        def finish(winner: Column) -> Column:
-            ids = paths[edge["end"] - winner["length"]]["ids"]
-            return path(winner["gain"], F.array_append(ids, winner["id"]))
+        return _viterbi(
+            edges,
+            path(self.of_unknown, F.lit(0)),
+            lambda before, n: path(F.concat(before["merges"], edges[n]["gain"]), n),
+            lambda best: best["last"],
+        )
 
-        gain = gains.combined(paths[edge["start"]]["gain"], edge["gain"])
-        rival = F.struct(gain.alias("gain"), length.alias("length"), edge["id"].alias("id"))
-        leader = F.greatest(before["leader"], rival)
-        finished = state(F.array_append(paths, let(leader, finish)), no_leader)
-        return F.when(length > 1, state(paths, leader)).otherwise(finished)
 
-    no_leader = F.lit(None).cast(f"struct<gain: {gains.type}, length: int, id: int>")
-    start = state(F.array(path(gains.of_nothing, F.array().cast("array<int>"))), no_leader)
-    return F.aggregate(edges, start, relax, lambda last: F.element_at(last["paths"], -1)["ids"])
+def _piece_table(spark: SparkSession, model: PieceModel, gains: Mapping) -> DataFrame:
+    """``(piece, id, gain)``. It is as large as the model, whatever the corpus."""
+    ids = pa.array((model.pieces[piece][0] for piece in gains), pa.int32())
+    table = pa.table({"piece": list(gains), "id": ids, "gain": list(gains.values())})
+    return spark.createDataFrame(table)
 
 
 def _spell_unknown(word: Column, ids: Column, model: PieceModel) -> Column:
@@ -181,14 +220,14 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(earliest, end - 1)))
         .withColumn("piece", word.substr(start + 1, end - start))
     )
-    pieces = F.broadcast(_piece_table(spark, model, gains))
+    pieces = F.broadcast(_piece_table(spark, model, gains.of_piece))
     edge = F.struct(
         end,
         start,
         F.coalesce("id", -end).alias("id"),
         gains.placed(F.coalesce("gain", gains.of_unknown), start).alias("gain"),
     )
-    best = _best_path(F.sort_array(F.collect_list("edge")), gains)
+    best = let(F.sort_array(F.collect_list("edge")), gains.best_ids)
     segmented = (
         substrings.join(pieces, "piece", "left")
         .where(F.col("id").isNotNull() | (end - start == 1))
