@@ -17,16 +17,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from turnout.common.skew import n_tasks, spread
+from turnout.common.skew import n_tasks
 from turnout.llm.batches import run_slices, run_starts, text_batches, utf8
 from turnout.llm.columns import whole_text
-from turnout.llm.tables import store
+from turnout.llm.tables import split_by_frequency, store
 
-MAX_HOT_SHINGLES = 1_000_000
+HOT_LIST_BYTES = 32 << 20
 SHINGLES_PER_BUCKET = 2_500_000
 
 SET_ID = np.dtype([("hash", "<i8"), ("more_hash", "<u4"), ("size", "<i4")])
@@ -36,7 +36,7 @@ TOKEN = np.dtype([("token", "<i8"), ("anchor", "<i8"), ("n_holders", "<i8"), ("w
 
 _HOT_SETS_PER_BATCH = 16
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PARCEL_SCHEMA = "bucket bigint, sets binary, lengths binary, items binary"
+_PARCEL_SCHEMA = "bucket int, sets binary, lengths binary, items binary"
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -60,6 +60,18 @@ def _set_id(shingles: np.ndarray) -> bytes:
     return xxh3_128_digest(shingles.tobytes())[:12] + len(shingles).to_bytes(4, "little")
 
 
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values from each start to the next."""
+    offsets = pa.array(np.append(starts, len(values)) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values.view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def _unpacked(packed: pa.ChunkedArray, value_type: np.dtype) -> np.ndarray:
+    as_one_list = pa.ListArray.from_arrays([0, len(packed)], packed.combine_chunks())
+    return np.frombuffer(pc.binary_join(as_one_list, b"")[0].as_buffer(), value_type)
+
+
 class Holdings(NamedTuple):
     """Shingles or tokens; ``items[n]`` belongs to ``sets[owners[n]]``."""
 
@@ -75,34 +87,28 @@ class Holdings(NamedTuple):
 
     @classmethod
     def of_parcels(cls, parcels: pa.Table, item_type: np.dtype) -> Holdings:
-        sets, lengths, items = (
-            b"".join(parcels[name].to_pylist()) for name in ("sets", "lengths", "items")
-        )
-        lengths = np.frombuffer(lengths, np.int32)
-        buffers = [None, pa.py_buffer(sets)]
+        lengths = _unpacked(parcels["lengths"], np.dtype(np.int32))
+        buffers = [None, pa.py_buffer(_unpacked(parcels["sets"], np.dtype(np.uint8)))]
         runs = pa.Array.from_buffers(pa.binary(SET_ID.itemsize), len(lengths), buffers)
         runs = runs.dictionary_encode()
         ids = np.frombuffer(runs.dictionary.buffers()[1], SET_ID, len(runs.dictionary))
-        return cls(ids, runs.indices.to_numpy().repeat(lengths), np.frombuffer(items, item_type))
+        owners = runs.indices.to_numpy().repeat(lengths)
+        return cls(ids, owners, _unpacked(parcels["items"], item_type))
 
     def parcels(self, buckets: np.ndarray) -> pa.Table:
         """One row for each bucket, where ``buckets[n]`` is that of ``items[n]``."""
-        buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-        order = buckets.argsort(kind="stable")
-        buckets, owners, items = buckets[order], self.owners[order], self.items[order]
-
-        def parcel(rows: slice) -> dict:
-            starts = run_starts(owners[rows])
-            lengths = np.diff(starts, append=rows.stop - rows.start).astype(np.int32)
-            return {
-                "bucket": int(buckets[rows.start]),
-                "sets": self.sets[owners[rows][starts]].tobytes(),
-                "lengths": lengths.tobytes(),
-                "items": items[rows].tobytes(),
+        order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
+        buckets, owners = buckets[order], self.owners[order]
+        starts, runs = run_starts(buckets), run_starts(buckets, owners)
+        first_runs = np.searchsorted(runs, starts)
+        return pa.table(
+            {
+                "bucket": buckets[starts].astype(np.int32),
+                "sets": _packed(self.sets[owners[runs]], first_runs),
+                "lengths": _packed(np.diff(runs, append=len(owners)).astype(np.int32), first_runs),
+                "items": _packed(self.items[order], starts),
             }
-
-        schema = dict(bucket=pa.int64(), sets=pa.binary(), lengths=pa.binary(), items=pa.binary())
-        return pa.Table.from_pylist(list(map(parcel, run_slices(buckets))), pa.schema(schema))
+        )
 
     def owner_hashes(self) -> np.ndarray:
         return self.sets["hash"][self.owners]
@@ -195,7 +201,8 @@ class ShingleSets:
         """
         spark, width = self._texts.sparkSession, self._width
         total = self._read.agg(F.sum("n_shingles")).first()[0] or 0
-        n_buckets = max(n_tasks(spark), total // SHINGLES_PER_BUCKET + 1)
+        tasks = n_tasks(spark)
+        n_buckets = tasks * (total // (tasks * SHINGLES_PER_BUCKET) + 1)
         hot_tokens = spark.sparkContext.broadcast(self._hot_tokens())
 
         def places_among_hot(shingles: Holdings) -> np.ndarray:
@@ -225,20 +232,23 @@ class ShingleSets:
             sets, owners, tokens = _merged(Holdings.of_parcels(parcels, TOKEN))
             return describe((sets[owners[rows.start]], tokens[rows]) for rows in run_slices(owners))
 
+        def by_bucket(parcels: DataFrame) -> GroupedData:
+            # Hashing would give some tasks several times as many buckets as others.
+            return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
         dealt = self._texts.select("text").mapInArrow(deal_shingles, _PARCEL_SCHEMA)
-        shared = spread(dealt, "bucket").groupBy("bucket").applyInArrow(find_shared, _PARCEL_SCHEMA)
-        return spread(shared, "bucket").groupBy("bucket").applyInArrow(gather, schema)
+        shared = by_bucket(dealt).applyInArrow(find_shared, _PARCEL_SCHEMA)
+        return by_bucket(shared).applyInArrow(gather, schema)
 
     def _hot_tokens(self) -> np.ndarray:
         """The commonest shingles as tokens. Which ones are listed affects balance, not results."""
-        listed = (
+        counted = store(
             self._read.select(F.inline("hot"))
             .groupBy("token")
-            .agg(F.min("anchor").alias("anchor"), F.sum("n_holders").alias("n_holders"))
-            .orderBy(F.desc("n_holders"), "token")
-            .limit(MAX_HOT_SHINGLES)
-            .toArrow()
+            .agg(F.min("anchor").alias("anchor"), F.sum("n_holders").alias("n"))
         )
+        hottest, _ = split_by_frequency(counted, F.lit(TOKEN.itemsize), HOT_LIST_BYTES)
+        listed = hottest.withColumnRenamed("n", "n_holders").toArrow()
         tokens = np.ones(len(listed), TOKEN)
         for name in listed.column_names:
             tokens[name] = listed[name].to_numpy()
