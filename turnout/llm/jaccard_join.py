@@ -12,8 +12,9 @@ spread over many tasks, and its pairs are counted in matrices and never become r
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,10 @@ _FANOUT = 16
 
 
 def _members(sets: ShingleSets, copies: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row for each set and each tree that it belongs to."""
+    """One row for each set and each tree that it belongs to.
+
+    Members with the same ``settled`` mark need not be compared; here, as they met in another tree.
+    """
     schema = to_arrow_schema(StructType.fromDDL(MEMBER_SCHEMA))
 
     def describe(shared: Iterable[tuple[np.void, np.ndarray]]) -> pa.Table:
@@ -57,6 +61,7 @@ def _members(sets: ShingleSets, copies: DataFrame, threshold: Fraction) -> DataF
     return (
         described.withColumn("tree", F.explode("trees"))
         .withColumn("earlier_trees", F.filter("trees", lambda other: other < F.col("tree")))
+        .withColumn("settled", F.hex(F.array_min("earlier_trees")))
         .drop("trees")
     )
 
@@ -68,7 +73,9 @@ def _signature(min_size: str, max_shared: str) -> list[Column]:
         F.array_repeat(F.lit(0).cast("bigint"), BITMAP_WORDS),
         lambda combined, one: F.zip_with(combined, one, lambda a, b: a.bitwiseOR(b)),
     )
+    one_mark = (F.count("settled") == F.count("*")) & (F.min("settled") == F.max("settled"))
     return [
+        F.when(one_mark, F.min("settled")).alias("settled"),
         bitmap.alias("bitmap"),
         F.max("n_hidden").alias("n_hidden"),
         F.min(min_size).alias("min_size"),
@@ -79,9 +86,9 @@ def _signature(min_size: str, max_shared: str) -> list[Column]:
 def _pages(members: DataFrame, members_per_page: int) -> DataFrame:
     """``(tree, node, members)`` with a signature. A tree's pages have consecutive numbers."""
     loaded = members.withColumn("load", F.size("tokens") + _MEMBER_LOAD)
-    placed = total_before(loaded, ["tree", "size", "set_id"], "load", "before")
+    placed = total_before(loaded, ["tree", "settled", "size", "set_id"], "load", "before")
     page = F.floor(F.col("before") / (members_per_page * _MEMBER_LOAD))
-    member = F.struct("size", *members.drop("size", "tree").columns)
+    member = F.struct("size", *members.drop("size", "tree", "settled").columns)
     return store(
         placed.groupBy("tree", page.alias("node")).agg(
             F.sort_array(F.collect_list(member)).alias("members"), *_signature("size", "n_shared")
@@ -101,11 +108,14 @@ def _may_link(left: Column, right: Column, threshold: Fraction) -> Column:
     return let(F.least(by_bits, left["max_shared"], right["max_shared"]), reaches_threshold)
 
 
+def _widths(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("tree").agg((F.max("node") - F.min("node") + 1).alias("width"))
+
+
 def _page_pairs(pages: DataFrame, threshold: Fraction) -> DataFrame:
     """``(tree, left, right)``: the pairs of pages that the traversal of the upper levels leaves."""
     levels = [pages.drop("members")]
-    spans = levels[0].groupBy("tree").agg((F.max("node") - F.min("node") + 1).alias("n"))
-    widest = spans.agg(F.max("n")).first()[0] or 0
+    widest = _widths(pages).agg(F.max("width")).first()[0] or 0
     parent = F.floor(F.col("node") / _FANOUT)
     while widest > _FANOUT:
         parents = levels[-1].groupBy("tree", parent.alias("node"))
@@ -117,7 +127,9 @@ def _page_pairs(pages: DataFrame, threshold: Fraction) -> DataFrame:
 
     def survivors(pairs: DataFrame) -> DataFrame:
         left, right = F.col("left_node"), F.col("right_node")
-        kept = pairs.where((left["node"] <= right["node"]) & _may_link(left, right, threshold))
+        is_open = F.coalesce(left["settled"] != right["settled"], F.lit(True))
+        kept = pairs.where(is_open & (left["node"] <= right["node"]))
+        kept = kept.where(_may_link(left, right, threshold))
         return kept.select("tree", left["node"].alias("left"), right["node"].alias("right"))
 
     top = levels.pop()
@@ -128,7 +140,7 @@ def _page_pairs(pages: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs
 
 
-def _links(pages: DataFrame, threshold: Fraction) -> DataFrame:
+def _links(pages: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
@@ -137,7 +149,6 @@ def _links(pages: DataFrame, threshold: Fraction) -> DataFrame:
             ]
             yield pa.concat_batches(found)
 
-    pairs = _page_pairs(pages, threshold)
     for side in ("left", "right"):
         members = pages.select("tree", "node", "members").toDF("tree", side, f"{side}_members")
         pairs = skew_join(pairs, members, ["tree", side])
@@ -146,7 +157,41 @@ def _links(pages: DataFrame, threshold: Fraction) -> DataFrame:
     return store(pairs.mapInArrow(traverse, LINKS_SCHEMA))
 
 
-def _joined(docs: DataFrame, threshold: float, words: int, members_per_page: int) -> DataFrame:
+def _all_links(members: DataFrame, threshold: Fraction, members_per_page: int) -> DataFrame:
+    pages = _pages(members, members_per_page)
+    return _links(pages, _page_pairs(pages, threshold), threshold)
+
+
+def _spanning_links(members: DataFrame, threshold: Fraction, members_per_page: int) -> DataFrame:
+    """Enough of the links to give the same components, without counting through a huge group.
+
+    In wide trees, neighbouring pages are joined first. Whatever that connects is settled, so the
+    traversal that follows has only the stragglers left to compare with the group.
+    """
+    pages = _pages(members, members_per_page)
+    wide = _widths(pages).where(F.col("width") > _FANOUT)
+    if wide.isEmpty():
+        return _links(pages, _page_pairs(pages, threshold), threshold)
+    neighbours = pages.join(wide, "tree", "left_semi").select(
+        "tree", "node", F.explode(F.array("node", F.col("node") + 1))
+    )
+    first_links = _links(pages, neighbours.toDF("tree", "left", "right"), threshold)
+    labelled = members.join(_labels(first_links), "set_id", "left")
+    labelled = labelled.withColumn("settled", F.coalesce(F.hex("label"), "settled")).drop("label")
+    return first_links.union(_all_links(labelled, threshold, members_per_page))
+
+
+def _labels(links: DataFrame) -> DataFrame:
+    edges = links.select("set_id", "linked_to").toDF("a", "b")
+    return connected_labels(edges).toDF("set_id", "label")
+
+
+def _joined(
+    docs: DataFrame,
+    threshold: float,
+    words: int,
+    find_links: Callable[[DataFrame, Fraction], DataFrame],
+) -> DataFrame:
     if not 0 < threshold <= 1 or words < 1:
         raise ValueError("give a threshold above 0 and at most 1, and at least one word")
     share = Fraction(threshold).limit_denominator(1_000_000)
@@ -157,14 +202,11 @@ def _joined(docs: DataFrame, threshold: float, words: int, members_per_page: int
         .groupBy("set_id")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
     )
-    members = _members(sets, distinct.drop("first_id"), share)
-    links = _links(_pages(members, members_per_page), share)
-
-    labels = connected_labels(links.select("set_id", "linked_to").toDF("a", "b"))
+    links = find_links(_members(sets, distinct.drop("first_id"), share), share)
     partners = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     classes = materialize(
         distinct.join(partners, "set_id", "left")
-        .join(labels.toDF("set_id", "label"), "set_id", "left")
+        .join(_labels(links), "set_id", "left")
         .select(
             "set_id",
             "first_id",
@@ -199,19 +241,23 @@ def jaccard_join(
     are copies that link with each other. A null id keeps its row and names a component only if all
     its ids are null. Other columns are ignored, and an empty table gives an empty result.
     """
-    joined = _joined(docs, threshold, words, members_per_page)
+    joined = _joined(docs, threshold, words, partial(_all_links, members_per_page=members_per_page))
     return joined.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, threshold: float = THRESHOLD, words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    threshold: float = THRESHOLD,
+    words: int = SHINGLE_WORDS,
+    members_per_page: int = MEMBERS_PER_PAGE,
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each component of :func:`jaccard_join`.
 
     The row with the smallest id stays, null last; rows that tie are told apart by their content.
     Documents without words belong to no component and all stay.
     """
-    joined = _joined(docs, threshold, words, MEMBERS_PER_PAGE).where(F.col("n_links") > 0)
+    find_links = partial(_spanning_links, members_per_page=members_per_page)
+    joined = _joined(docs, threshold, words, find_links).where(F.col("n_links") > 0)
     linked = materialize(
         joined.groupBy("label", F.struct("doc_id", "text_hash").alias("key")).count()
     )
