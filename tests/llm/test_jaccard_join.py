@@ -10,18 +10,18 @@ import pytest
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import corpus
-from turnout.llm import queries, signature_trees, sql
+from turnout.llm import queries, shingles, signature_trees, sql
 from turnout.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from turnout.llm.shingles import SET_ID, TOKEN
 
 
 def brute_force(rows: list[tuple], threshold: float = 0.75, width: int = 5) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
+    def shingles_of(text: str | None) -> set[tuple]:
         words = corpus.words_of(corpus.ascii_lower(text))
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         return {tuple(words[start : start + width]) for start in starts}
 
-    sets = [shingles(row[1]) for row in rows]
+    sets = [shingles_of(row[1]) for row in rows]
     groups, n_links = [{n} for n in range(len(rows))], [0] * len(rows)
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -74,6 +74,13 @@ def test_the_join_equals_comparing_every_pair(frame, threshold, width, members_p
     assert_same_rows(joined, brute_force(rows, threshold, width))
 
 
+def test_shuffling_in_passes_changes_nothing(frame, monkeypatch):
+    monkeypatch.setattr(shingles, "SHINGLES_PER_PASS", 1000)
+    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 200)
+    rows = corpus.documents(near_copies())
+    assert_same_rows(jaccard_join(frame(rows, corpus.DOCUMENTS)), brute_force(rows))
+
+
 def test_exactly_one_row_of_each_group_stays(frame):
     text = corpus.prose(1, 100)
     rows = corpus.documents([text, f"{text} more", text.upper(), corpus.prose(2, 100)])
@@ -84,6 +91,12 @@ def test_exactly_one_row_of_each_group_stays(frame):
     assert_same_rows([row[:2] for row in kept], [row[:2] for row in expected])
 
 
+def test_a_group_over_many_pages_is_settled_without_losing_a_link(frame):
+    rows = list(enumerate(near_copies()))
+    kept = drop_near_duplicates(frame(rows, "doc_id bigint, text string"), members_per_page=4)
+    assert {row[0] for row in rows_of(kept)} == {row[2] for row in brute_force(rows)}
+
+
 def test_the_traversal_prunes_leaves_by_bitmap_and_by_size():
     def members(token: int, size: int) -> list[tuple]:
         tokens = np.array([(token, 0, 64, size)], TOKEN)

@@ -12,11 +12,13 @@ several times its eight bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -28,6 +30,10 @@ from turnout.llm.tables import split_by_frequency, store
 
 HOT_LIST_BYTES = 32 << 20
 SHINGLES_PER_BUCKET = 2_500_000
+# With very many buckets, nearly every shingle travels with its set's id and so takes three times
+# the space. A large corpus is therefore shuffled in passes, each of which frees its disk space.
+SHINGLES_PER_PASS = 500_000_000
+_MAX_PASSES = 3
 
 SET_ID = np.dtype([("hash", "<i8"), ("more_hash", "<u4"), ("size", "<i4")])
 
@@ -166,8 +172,53 @@ def _first_reading(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     )
 
 
+class _Buckets(NamedTuple):
+    """Brings the holders of each shingle together in one of ``n_buckets``.
+
+    A hot shingle would overfill its bucket. It is instead a token of its own, looked up in
+    ``hot_tokens``, and its holdings are dealt out by set.
+    """
+
+    n_buckets: int
+    width: int
+    hot_tokens: Broadcast[np.ndarray]
+
+    def deal_shingles(
+        self, turn: int, n_passes: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Parcels of those shingles of some texts whose turn it is."""
+        for batch in text_batches(batches):
+            sets = (shingle_hashes(text, self.width) for text in utf8(batch["text"]))
+            held = Holdings.of_sets({_set_id(shingles): shingles for shingles in sets})
+            held = held.take((held.items >> 32) % n_passes == turn)
+            keys = np.where(self._places_among_hot(held) >= 0, held.owner_hashes(), held.items)
+            yield from held.parcels(keys % self.n_buckets).to_batches()
+
+    def shared(self, parcels: pa.Table) -> pa.Table:
+        """From one bucket's parcels of shingles to parcels of tokens, addressed by set."""
+        held = Holdings.of_parcels(parcels, np.dtype(np.int64))
+        places = self._places_among_hot(held)
+        shared, _ = _as_tokens(held.take(places < 0), min_holders=2)
+        hot = held._replace(items=places).take(places >= 0)
+        hot = hot.take(np.lexsort((hot.items, hot.owners)))
+        hot = hot.take(run_starts(hot.owners, hot.items))
+        owners = np.concatenate([shared.owners, hot.owners])
+        items = np.concatenate([shared.items, self.hot_tokens.value[hot.items]])
+        tokens = _merged(Holdings(held.sets, owners, items))
+        return tokens.parcels(tokens.owner_hashes() % self.n_buckets)
+
+    def _places_among_hot(self, shingles: Holdings) -> np.ndarray:
+        places = pc.index_in(shingles.items, pa.array(self.hot_tokens.value["token"]))
+        return places.fill_null(-1).to_numpy()
+
+
+def _by_bucket(parcels: DataFrame) -> GroupedData:
+    """Hashing the buckets would give some tasks several times as many of them as others."""
+    return parcels.repartitionById(n_tasks(parcels.sparkSession), "bucket").groupBy("bucket")
+
+
 class ShingleSets:
-    """The shingle sets of ``(doc_id, text)`` rows. The texts are read twice and never shuffled."""
+    """The shingle sets of ``(doc_id, text)`` rows. The texts themselves are never shuffled."""
 
     def __init__(self, docs: DataFrame, width: int):
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,51 +245,25 @@ class ShingleSets:
     def map_shared(
         self, describe: Callable[[Iterable[tuple[np.void, np.ndarray]]], pa.Table], schema: str
     ) -> DataFrame:
-        """Apply ``describe`` to groups of sets, each given as its id and its tokens, rarest first.
-
-        A hot shingle would bring all its holders into one bucket. It is instead a token of its
-        own, looked up in a broadcast list, and its holdings are dealt out by set.
-        """
-        spark, width = self._texts.sparkSession, self._width
-        total = self._read.agg(F.sum("n_shingles")).first()[0] or 0
-        tasks = n_tasks(spark)
-        n_buckets = tasks * (total // (tasks * SHINGLES_PER_BUCKET) + 1)
-        hot_tokens = spark.sparkContext.broadcast(self._hot_tokens())
-
-        def places_among_hot(shingles: Holdings) -> np.ndarray:
-            places = pc.index_in(shingles.items, pa.array(hot_tokens.value["token"]))
-            return places.fill_null(-1).to_numpy()
-
-        def deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches):
-                sets = (shingle_hashes(text, width) for text in utf8(batch["text"]))
-                held = Holdings.of_sets({_set_id(shingles): shingles for shingles in sets})
-                keys = np.where(places_among_hot(held) >= 0, held.owner_hashes(), held.items)
-                yield from held.parcels(keys % n_buckets).to_batches()
-
-        def find_shared(parcels: pa.Table) -> pa.Table:
-            held = Holdings.of_parcels(parcels, np.dtype(np.int64))
-            places = places_among_hot(held)
-            shared, _ = _as_tokens(held.take(places < 0), min_holders=2)
-            hot = held._replace(items=places).take(places >= 0)
-            hot = hot.take(np.lexsort((hot.items, hot.owners)))
-            hot = hot.take(run_starts(hot.owners, hot.items))
-            owners = np.concatenate([shared.owners, hot.owners])
-            items = np.concatenate([shared.items, hot_tokens.value[hot.items]])
-            tokens = _merged(Holdings(held.sets, owners, items))
-            return tokens.parcels(tokens.owner_hashes() % n_buckets)
+        """Apply ``describe`` to groups of sets, each as its id and its tokens, rarest first."""
 
         def gather(parcels: pa.Table) -> pa.Table:
             sets, owners, tokens = _merged(Holdings.of_parcels(parcels, TOKEN))
             return describe((sets[owners[rows.start]], tokens[rows]) for rows in run_slices(owners))
 
-        def by_bucket(parcels: DataFrame) -> GroupedData:
-            # Hashing would give some tasks several times as many buckets as others.
-            return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+        spark = self._texts.sparkSession
+        total = self._read.agg(F.sum("n_shingles")).first()[0] or 0
+        n_buckets = n_tasks(spark) * (total // (n_tasks(spark) * SHINGLES_PER_BUCKET) + 1)
+        buckets = _Buckets(n_buckets, self._width, spark.sparkContext.broadcast(self._hot_tokens()))
+        n_passes = min(total // SHINGLES_PER_PASS + 1, _MAX_PASSES)
+
+        def shared(turn: int) -> DataFrame:
+            deal = partial(buckets.deal_shingles, turn, n_passes)
+            dealt = self._texts.select("text").mapInArrow(deal, _PARCEL_SCHEMA)
+            return _by_bucket(dealt).applyInArrow(lambda one: buckets.shared(one), _PARCEL_SCHEMA)
 
-        dealt = self._texts.select("text").mapInArrow(deal_shingles, _PARCEL_SCHEMA)
-        shared = by_bucket(dealt).applyInArrow(find_shared, _PARCEL_SCHEMA)
-        return by_bucket(shared).applyInArrow(gather, schema)
+        earlier = (store(shared(turn)) for turn in range(1, n_passes))
+        return _by_bucket(reduce(DataFrame.union, earlier, shared(0))).applyInArrow(gather, schema)
 
     def _hot_tokens(self) -> np.ndarray:
         """The commonest shingles as tokens. Which ones are listed affects balance, not results."""
