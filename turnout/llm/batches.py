@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES_PER_BATCH = 12 << 20
+# A task needs some twenty times this while it works on a batch.
+TEXT_BYTES_PER_BATCH = 5 << 20
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -32,7 +33,10 @@ def sliced(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.Re
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
     total = int(ends.max(initial=0))
     even_size = total // (total // limit + 1) + 1
-    return (batch[rows] for rows in run_slices(ends // even_size))
+    for rows in run_slices(ends // even_size):
+        yield batch[rows]
+        # Workers outlive their tasks, and would otherwise keep the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,5 +45,16 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sliced(batch, pc.binary_length(batch["text"]), TEXT_BYTES_PER_BATCH)
 
 
+def places_in(known: pa.Array | pa.ChunkedArray, wanted: pa.Array) -> np.ndarray:
+    """A position in ``known`` for each of the distinct ``wanted`` values, or -1.
+
+    Only the wanted values are put into a hash table, so ``known`` may be much longer.
+    """
+    matches = pc.index_in(known, wanted).fill_null(-1).to_numpy()
+    found, places = np.flatnonzero(matches >= 0), np.full(len(wanted), -1)
+    places[matches[found]] = found
+    return places
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()

@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from turnout.llm.batches import run_starts
+from turnout.llm.batches import places_in, run_starts
 from turnout.llm.vocabularies import IDS, Vocabulary
 
 # Entropy is measured against that of so many different tokens, or of all if there are fewer.
 _FULL_VARIETY = 256
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
 _NOT_ASCII_LETTERS = bytes(set(range(256)) - set(ascii_letters.encode()))
 _ASCII = bytes(range(128))
 
@@ -42,7 +42,7 @@ class Meter:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         words = self._vocabulary.words(texts)
-        places = pc.index_in(words.distinct, self._words).fill_null(-1).to_numpy().copy()
+        places = places_in(self._words, words.distinct)
         new = words.distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, self._encode(new)])

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from turnout.common.skew import skew_join
-from turnout.llm.batches import sliced, text_batches, utf8
+from turnout.llm.batches import TEXT_BYTES_PER_BATCH, places_in, sliced, text_batches, utf8
 from turnout.llm.columns import whole_text
 from turnout.llm.piece_lattice import MAX_WORD_LENGTH, segment
 from turnout.llm.tables import split_by_frequency, store
@@ -32,7 +32,6 @@ BROADCAST_BYTES = 32 << 20
 
 _OFFSET_BYTES = 8
 _IDS_PER_BATCH = 2_000_000
-_TEXT_BYTES_PER_BATCH = 6 << 20
 # Holds the place of a control id while decoding. No text has these bytes.
 _CONTROL = b"\xff\xc0\xfe\xc1\xfd\xc0\xfc\xc1"
 # Python's stand-ins for bytes that are no UTF-8.
@@ -109,8 +108,8 @@ def _rare_words(texts: DataFrame, model: PieceModel, common: Broadcast[pa.Table]
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words = model.words(batch["text"])
-            is_rare = pc.invert(pc.is_in(words.distinct, common.value["word"]))
-            places = pc.indices_nonzero(is_rare.take(words.codes)).to_numpy().astype(np.int64)
+            is_rare = places_in(common.value["word"], words.distinct) < 0
+            places = np.flatnonzero(is_rare[words.codes.to_numpy()])
             owners = np.searchsorted(words.offsets, places, side="right") - 1
             needs = pa.table({"key": batch["key"].take(owners), "code": words.codes.take(places)})
             needs = needs.group_by(["key", "code"], use_threads=False).aggregate([])
@@ -133,7 +132,7 @@ def _looked_up(words: Words, common: pa.Table, rare: pa.StructArray) -> pa.ListA
     """The ids of texts, from the common words and the rare ones that came with them."""
     known = pa.chunked_array([*common["word"].chunks, rare.field("word")])
     ids = pa.concat_arrays([one.cast(IDS) for one in (*common["ids"].chunks, rare.field("ids"))])
-    return words.spell_out(ids.take(pc.index_in(words.distinct, known)))
+    return words.spell_out(ids.take(places_in(known, words.distinct)))
 
 
 def encode(
@@ -170,7 +169,7 @@ def encode(
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in sliced(batch, batch["n_bytes"], _TEXT_BYTES_PER_BATCH):
+            for part in sliced(batch, batch["n_bytes"], TEXT_BYTES_PER_BATCH):
                 originals = _decompressed(part["compressed"])
                 ids = _looked_up(pieces.words(originals), common.value, part["rare"].flatten())
                 is_same = pc.equal(decoder.texts(ids), originals)
@@ -184,7 +183,8 @@ def encode(
     )
     added = StructType.fromDDL("ids array<int>, round_trips boolean")
     schema = StructType([texts.schema["kept"], *added])
-    encoded = skew_join(parcels, needed, "key", "left").mapInArrow(assemble, schema)
+    # Without a shuffle between them, compressing and assembling would take two workers per task.
+    encoded = skew_join(parcels, needed.hint("merge"), "key", "left").mapInArrow(assemble, schema)
     ids = _single_unknowns(F.col("ids"), pieces)
     return encoded.select("kept.*", ids.alias("ids"), "round_trips")
 

@@ -40,7 +40,7 @@ SET_ID = np.dtype([("hash", "<i8"), ("more_hash", "<u4"), ("size", "<i4")])
 # ``anchor`` is the lowest hash among the sets that hold the token.
 TOKEN = np.dtype([("token", "<i8"), ("anchor", "<i8"), ("n_holders", "<i8"), ("weight", "<i4")])
 
-_HOT_SETS_PER_BATCH = 16
+_HOT_SETS_PER_BATCH = 8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PARCEL_SCHEMA = "bucket int, sets binary, lengths binary, items binary"
 

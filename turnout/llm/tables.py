@@ -12,6 +12,7 @@ from turnout.common.skew import broadcast_if_small
 from turnout.common.storage import materialize_measured, output_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREQUENCY_STEP = 1.2
 
 
@@ -27,10 +28,13 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a table in the shared folder, and free the shuffles that made them."""
+    """Compute rows once into a table in the shared folder, and free the shuffles that made them.
+
+    Python gets its input in small batches, as their buffers lie outside the executor's heap.
+    """
     spark = rows.sparkSession
     path = output_folder(spark).path
-    with setting(spark, _FREE_SHUFFLES, "true"):
+    with setting(spark, _FREE_SHUFFLES, "true"), setting(spark, _ARROW_BATCH_BYTES, "9m"):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
