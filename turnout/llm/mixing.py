@@ -89,7 +89,7 @@ def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: flo
     firsts = draws.groupBy("source").agg(F.min("before").alias("first"))
     missing = F.col("target") - F.col("epochs") * F.col("source_size")
     last_draws = (
-        skew_join(draws, skew_join(targets, firsts, "source"), "source")
+        skew_join(draws, broadcast_if_small(skew_join(targets, firsts, "source")), "source")
         .where(F.col("before") - F.col("first") + F.col("size") / 2 < missing)
         .groupBy("source")
         .agg(F.max("draw").alias("last_draw"))
