@@ -142,28 +142,40 @@ def _measured(docs: DataFrame, files: Sequence[str]) -> DataFrame:
 
 
 def _key() -> Column:
-    """A row's id, and all that its verdict depends on."""
+    """A row's id, and all that its rating depends on."""
     return F.struct("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
 
 
 def _language_medians(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``medians`` of each ``cohort``. Rounding bounds what an exact median has to hold."""
+    """The ``medians`` of each ``cohort``, in the form of ``fertility``.
 
-    def medians(measures: Column) -> Column:
-        return F.struct(
-            *(F.median(F.round(measures[name], 3)).alias(name) for name in Fertility._fields)
-        )
-
-    each = (medians(F.col("fertility")[number]) for number in range(len(rules.vocabularies)))
-    return (
-        measured.where(~F.col("base_failed"))
-        .select("cohort", "key.text_hash", "fertility")
-        .distinct()
-        .groupBy("cohort")
-        .agg(F.array(*each).alias("medians"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= rules.min_texts)
+    They come from histograms to two decimals, whose size does not grow with a cohort's.
+    """
+    texts = measured.where(~F.col("base_failed")).select("cohort", "key.text_hash", "fertility")
+    histograms = (
+        texts.distinct()
+        .select("cohort", F.posexplode("fertility").alias("vocabulary", "measures"))
+        .select("cohort", "vocabulary", "measures.*")
+        .unpivot(["cohort", "vocabulary"], Fertility._fields, "measure", "value")
+        .groupBy("cohort", "vocabulary", "measure", F.round("value", 2).alias("value"))
+        .count()
+    )
+    medians = (
+        histograms.groupBy("cohort", "vocabulary", "measure")
+        .agg(F.percentile("value", 0.5, F.col("count")).alias("median"), F.sum("count").alias("n"))
+        .where(F.col("n") >= rules.min_texts)
     )
 
+    def of_vocabulary(number: int) -> Column:
+        def median(name: str) -> Column:
+            is_it = (F.col("vocabulary") == number) & (F.col("measure") == name)
+            return F.max(F.when(is_it, F.col("median"))).alias(name)
+
+        return F.struct(*map(median, Fertility._fields))
+
+    each = map(of_vocabulary, range(len(rules.vocabularies)))
+    return medians.groupBy("cohort").agg(F.array(*each).alias("medians"))
+
 
 def _outside_script_band(rules: QualityRules) -> Column:
     def outside(band: Band) -> Column:
@@ -174,10 +186,10 @@ def _outside_script_band(rules: QualityRules) -> Column:
             | (best["token_entropy"] < band.min_token_entropy)
         )
 
-    verdict = F.when(F.col("script").isNull(), True)
+    is_outside = F.when(F.col("script").isNull(), True)
     for script, band in rules.script_bands.items():
-        verdict = verdict.when(F.col("script") == script, outside(band))
-    return verdict.otherwise(outside(rules.other_scripts_band))
+        is_outside = is_outside.when(F.col("script") == script, outside(band))
+    return is_outside.otherwise(outside(rules.other_scripts_band))
 
 
 def _outside_language_band(rules: QualityRules) -> Column:
