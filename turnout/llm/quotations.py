@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -82,22 +81,22 @@ def parse_message(text: str) -> dict:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """The distinct messages, parsed and numbered as ``message`` in the order of their turns."""
+    """``(key, text, passages)``. Keys sort by conversation and turn, and differ if rows do."""
     parsed_type = to_arrow_type(StructType.fromDDL(_PARSED_SCHEMA))
 
     @F.arrow_udf(_PARSED_SCHEMA)
     def parse(texts: pa.Array) -> pa.Array:
         return pa.array(map(parse_message, texts.to_pylist()), parsed_type)
 
-    distinct = messages.select("conv_id", "turn", "role", whole_text().alias("raw")).distinct()
-    order = ["conv_id", F.asc_nulls_last("turn"), "role", "raw"]
-    numbered = number_rows(distinct, order, "message").withColumn("parsed", parse("raw"))
-    return store(numbered.select("conv_id", "turn", "role", "message", "parsed.*"))
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    key = F.struct("conv_id", F.isnull("turn").alias("has_no_turn"), "turn", "role", text_hash)
+    parsed = messages.select(key.alias("key"), parse(whole_text()).alias("parsed"))
+    return store(parsed.select("key", "parsed.*"))
 
 
-def _sources(parsed: DataFrame) -> DataFrame:
+def _sources(numbered: DataFrame) -> DataFrame:
     """For each message with quotes: its ``parent``, and how much of what it quotes was found."""
-    passages = parsed.select("conv_id", "turn", "message", F.inline("passages"))
+    passages = numbered.select("key.conv_id", "key.turn", "message", F.inline("passages"))
     originals = (
         passages.where(F.col("level") == 0)
         .groupBy("conv_id", "hash")
@@ -131,27 +130,25 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     found are dropped too; ``linked_share`` tells. A ``>`` inside a code fence is no quote.
 
     Texts of any length are read whole, and a null text is empty. Null is a conversation like any
-    other. Null turns come last, equal turns are ordered by role and text, and repeated rows count
-    once. Other columns are ignored, and an empty table gives an empty result.
+    other. Null turns come last, equal turns go by role and a hash of the text, and repeated
+    rows count once. Other columns are ignored, and an empty table gives an empty result.
     """
     parsed = _parsed(messages)
-    sources = store(_sources(parsed))
-    tree = parsed.select("conv_id", "message").join(sources, "message", "left")
-    nodes = tree.select("conv_id", "message", "parent").toDF("group", "node", "parent")
-    return (
-        parsed.join(depth_first(nodes).withColumnRenamed("node", "message"), "message")
-        .join(sources, "message", "left")
-        .select(
-            "conv_id",
-            "position",
-            "turn",
-            "reply_to",
-            "depth",
-            "role",
-            "text",
-            F.coalesce("quote_levels", F.lit(0)).alias("quote_levels"),
-            "linked_share",
-        )
+    numbered = number_rows(parsed.select("key").distinct(), ["key"], "message")
+    sources = _sources(parsed.join(numbered, "key"))
+    linked = store(numbered.join(sources, "message", "left"))
+    nodes = linked.select("key.conv_id", "message", "parent").toDF("group", "node", "parent")
+    placed = linked.join(depth_first(nodes).withColumnRenamed("node", "message"), "message")
+    return placed.join(parsed.select("key", "text").dropDuplicates(["key"]), "key").select(
+        "key.conv_id",
+        "position",
+        "key.turn",
+        "reply_to",
+        "depth",
+        "key.role",
+        "text",
+        F.coalesce("quote_levels", F.lit(0)).alias("quote_levels"),
+        "linked_share",
     )
 
 
