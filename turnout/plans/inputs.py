@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.common.concurrency import side_by_side
 from turnout.common.storage import Folder, materialize
 from turnout.common.validation import BadRows, Quarantine, quarantine_table
 from turnout.operators import dictionaries, events, logs, tags
@@ -46,13 +47,18 @@ class Inputs:
     def city_dictionary(self) -> DataFrame:
         return dictionaries.load_city_dictionary(self.table("city_lines"), self.on_bad)
 
+    def log_and_dictionaries(self) -> list[DataFrame]:
+        """The three line tables. A quarantine has each parsed at once, so that is done together."""
+        return side_by_side(
+            self.spark, lambda: self.logs, lambda: self.tag_dictionary, lambda: self.city_dictionary
+        )
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return logs.enrich_logs(self.logs, self.tag_dictionary, self.city_dictionary, self.on_bad)
+        return logs.enrich_logs(*self.log_and_dictionaries(), self.on_bad)
 
     def traffic(self, *by: Column | str) -> DataFrame:
-        lookups = self.tag_dictionary, self.city_dictionary
-        return tags.city_traffic(self.logs, *lookups, by, self.on_bad)
+        return tags.city_traffic(*self.log_and_dictionaries(), by, self.on_bad)
 
     @cached_property
     def tags(self) -> DataFrame:

@@ -21,9 +21,7 @@ def city_day_tags(
     """Store the distinct tags seen in each city on each day."""
     output = output_folder(spark, output_dir)
     with screened_inputs(data_dir, output, strict) as inputs:
-        tag_sets = tags.city_day_tags(
-            inputs.logs, inputs.tag_dictionary, inputs.city_dictionary, inputs.on_bad
-        )
+        tag_sets = tags.city_day_tags(*inputs.log_and_dictionaries(), inputs.on_bad)
     return with_joined_tags((output / "city_day_tags").write_table(tag_sets))
 
 
