@@ -70,13 +70,16 @@ def lines_with_unknown_tag_lists(
     """Those raw ``lines``, parsed and flagged, whose tag list the dictionary lacks.
 
     The unknown ids come from the ``logs`` that were parsed from these lines. Only if there are any
-    are the lines read a second time.
+    are the lines read a second time, and only those with such an id are parsed in full.
     """
     unknown = logs.select("tags_id").distinct().join(tag_dictionary, "tags_id", "left_anti")
     unknown, size = materialize_measured(unknown)
-    parsed = load_logs(lines if size else lines.limit(0), "drop", keep_text=True)
-    found = skew_join(parsed, broadcast_if_small(unknown, size), "tags_id", "left_semi")
-    return flag_bad_rows(found, F.lit(UNKNOWN_TAG_LIST), "line")
+    tail = fields.last_fields(F.col("line"), TAGS_ID_FROM_END)
+    tags_id = fields.parse_integer(F.substring_index(tail, fields.TAB, 1), "bigint")
+    keyed = (lines if size else lines.limit(0)).select("*", fields.computed_once(tags_id=tags_id))
+    found = skew_join(keyed, broadcast_if_small(unknown, size), "tags_id", "left_semi")
+    parsed = load_logs(found.drop("tags_id"), "drop", keep_text=True)
+    return flag_bad_rows(parsed, F.lit(UNKNOWN_TAG_LIST), "line")
 
 
 def quarantine_unknown_tag_lists(
