@@ -36,9 +36,9 @@ def highest_entropy(candidate: str, window: int) -> float:
     return max(-sum(n / window * math.log2(n / window) for n in one.values()) for one in windows)
 
 
-def brute_force(text: str | None) -> list[dict]:
+def brute_force(text: str | None, values_only: bool = False) -> list[dict]:
     found = {
-        (match.start(group), order, match.end(group), kind)
+        (match.start(group if values_only else 0), order, match.end(), kind)
         for order, (kind, (pattern, group, shortest)) in enumerate(KINDS.items())
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -75,7 +75,8 @@ def test_spans_equal_those_of_plain_loops(frame):
 
 def test_masking_replaces_each_stretch_of_secrets_and_nothing_else(frame):
     def masked(text: str | None) -> str | None:
-        hidden = {at for span in brute_force(text) for at in range(span["start"], span["end"])}
+        values = brute_force(text, values_only=True)
+        hidden = {at for span in values for at in range(span["start"], span["end"])}
         return text and "".join(
             MASK * (at - 1 not in hidden) if at in hidden else one for at, one in enumerate(text)
         )
@@ -86,6 +87,12 @@ def test_masking_replaces_each_stretch_of_secrets_and_nothing_else(frame):
     assert_same_rows(result, [(doc_id, masked(text), *rest) for doc_id, text, *rest in rows])
 
 
+def test_an_assignment_is_reported_whole_and_keeps_its_name_when_masked(frame):
+    docs = frame([(1, "👍 Token = 'hunter22', secret=short")], "doc_id bigint, text string")
+    assert rows_of(find_secrets(docs)) == [(1, [dict(kind="assign", start=2, end=19)])]
+    assert rows_of(mask_secrets(docs)) == [(1, f"👍 Token = '{MASK}', secret=short")]
+
+
 def test_incremental_entropy_equals_recounting_every_window(frame):
     rng = random.Random(1)
     texts = ["".join(rng.choices("abcdef"[: 1 + n % 6], k=8 + n)) for n in range(60)]

@@ -28,11 +28,12 @@ MASK = "[SECRET]"
 
 # Entropy sums are kept in fixed point, so that they do not drift along a long candidate.
 _SCALE = 1 << 32
+_MATCHES = "array<struct<whole: string, value: string, end: int>>"
 
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose ``group``, which ends the match, is a secret from ``min_length`` on."""
+    """A pattern that ends in its value, ``group``, which is a secret from ``min_length`` on."""
 
     kind: str
     pattern: str
@@ -94,17 +95,14 @@ class SecretRules:
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """``(value, end)`` of the leftmost non-overlapping matches; null if there are none."""
+    """``(whole, value, end)`` of the leftmost non-overlapping matches; null if there are none."""
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(running(steps, lambda total, step: total + step), 2, F.size(matches))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        found = F.zip_with(
-            values, ends, lambda value, end: F.struct(value.alias("value"), end.alias("end"))
-        )
-        return F.when(F.size(matches) > 0, found)
+        return F.when(F.size(matches) > 0, F.arrays_zip(matches, values, ends).cast(_MATCHES))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
@@ -146,13 +144,18 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - let(symbols, lowest_total) / (window * _SCALE)
 
 
-def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
-    """``(kind, start, end)`` of a text's secrets, by start, then shapes as listed, then entropy."""
+def secret_spans(
+    text: Column, rules: SecretRules = SecretRules(), values_only: bool = False
+) -> Column:
+    """``(kind, start, end)`` of a text's secrets, by start, then shapes as listed, then entropy.
+
+    A span is a whole match, so an assignment's begins at its name, unless ``values_only`` is set.
+    """
     kinds = [*(shape.kind for shape in rules.shapes), ENTROPY]
 
     def spans(found: Column, order: int) -> Column:
         def span(match: Column) -> Column:
-            start = match["end"] - F.length(match["value"])
+            start = match["end"] - F.length(match["value" if values_only else "whole"])
             return F.struct(
                 start.alias("start"), F.lit(order).alias("order"), match["end"].alias("end")
             )
@@ -226,11 +229,13 @@ def mask_secrets(
 ) -> DataFrame:
     """The same rows and columns, with each secret in ``text`` replaced by ``mask``.
 
-    A text without secrets, also a null one, is left exactly as it is.
+    An assignment loses its value and keeps its name. A text without secrets, also a null or empty
+    one, is left exactly as it is. Long texts are masked whole, repeated rows and null ids stay, and
+    an empty table stays empty.
     """
 
     def cleaned(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _masked(whole_text(), spans, mask))
 
-    masked = let(secret_spans(whole_text(), rules), cleaned)
+    masked = let(secret_spans(whole_text(), rules, values_only=True), cleaned)
     return docs.withColumn("text", F.coalesce(masked, "text"))
