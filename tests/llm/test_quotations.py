@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import textwrap
 
+import pytest
+
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import corpus
 from turnout.llm import queries
 from turnout.llm.quotations import format_chats, parse_message, thread_messages
+from turnout.llm.reply_order import depth_first
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 
@@ -54,6 +57,19 @@ def test_deep_and_wide_threads_are_rebuilt_from_rewrapped_nested_quotes(frame):
     )
 
 
+@pytest.mark.parametrize("max_gathered", [0, 33])
+def test_forests_that_are_too_large_to_gather_get_the_same_order(frame, max_gathered):
+    shapes = [(1, 1), (2, 1), (4, 1), (70, 1), (60, 60), (33, 3)]
+    nodes, expected = [], []
+    for number, shape in enumerate(shapes):
+        group, first = None if number == 4 else number, 100 * number
+        for _, position, turn, parent, depth, _ in random_thread(number, *shape)[1]:
+            nodes.append((group, first + turn, None if parent is None else first + parent))
+            expected.append((first + turn, position, depth))
+    forests = frame(nodes, "group bigint, node bigint, parent bigint")
+    assert_same_rows(depth_first(forests, max_gathered), expected)
+
+
 def test_odd_rows_and_their_chats(frame):
     long_text = corpus.prose(1, 50_000)
     rows = [

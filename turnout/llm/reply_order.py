@@ -1,21 +1,55 @@
 """Depth-first order of reply trees of any size and depth.
 
-A walk around the trees enters and leaves every node once (an Euler tour). Each step knows the one
-before it, and pointer doubling counts the entries before each step in a logarithmic number of
-joins. No tree is ever gathered in one place, and no key has more than one row.
+A forest that is counted to be small is gathered into one row and walked there. Larger ones get the
+same order without being gathered: a walk around the trees enters and leaves every node once (an
+Euler tour), each step knows the one before it, and pointer doubling counts the entries before each
+step in a logarithmic number of joins, in which no key has more than one row.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from turnout.common.ranking import number_rows
-from turnout.common.skew import skew_join
+from turnout.common.skew import broadcast_if_small, skew_join
+from turnout.common.storage import materialize_measured
 from turnout.llm.tables import store
 
+MAX_GATHERED_NODES = 256
+
+_VISITS_TYPE = "array<struct<node: bigint, position: bigint, depth: bigint>>"
+
+
+def _walk(nodes: list[dict]) -> list[tuple[int, int, int]]:
+    """``(node, position, depth)`` of one forest, whose nodes come in descending order."""
+    children = defaultdict(list)
+    for one in nodes:
+        children[one["parent"]].append(one["node"])
+    waiting, visits = [(root, 0) for root in children[None]], []
+    while waiting:
+        node, depth = waiting.pop()
+        visits.append((node, len(visits), depth))
+        waiting.extend((child, depth + 1) for child in children[node])
+    return visits
+
+
+def _by_walking(nodes: DataFrame) -> DataFrame:
+    visits_type = to_arrow_type(DataType.fromDDL(_VISITS_TYPE))
+
+    @F.arrow_udf(_VISITS_TYPE)
+    def walk(forests: pa.Array) -> pa.Array:
+        return pa.array((_walk(forest.as_py()) for forest in forests), visits_type)
+
+    forest = F.sort_array(F.collect_list(F.struct("node", "parent")), asc=False)
+    return nodes.groupBy("group").agg(forest.alias("forest")).select(F.inline(walk("forest")))
+
 
 def _entering(node: str) -> Column:
     return F.col(node) * 2
@@ -63,15 +97,10 @@ def _doubled(steps: DataFrame) -> DataFrame:
     )
 
 
-def depth_first(nodes: DataFrame) -> DataFrame:
-    """``(node, position, depth)``, both from 0, for the forests of ``(group, node, parent)`` rows.
-
-    Nodes are distinct integers, and a root's parent is null. Positions count within a group; its
-    roots, and the children of a node, are visited in ascending order.
-    """
-    lengths = nodes.groupBy("group").agg((F.count("*") * 2).alias("length"))
-    nodes = store(skew_join(nodes, lengths, "group"))
-    longest = nodes.agg(F.max("length")).first()[0] or 0
+def _by_doubling(nodes: DataFrame) -> DataFrame:
+    """The order of nodes that carry the ``length`` of their group's tour."""
+    nodes = store(nodes)
+    (longest,) = nodes.agg(F.max("length")).first()
     steps, finished, reach = store(_tour(nodes)), [], 1
     while reach < longest:
         finished.append(steps.where(F.col("length") <= reach))
@@ -83,3 +112,19 @@ def depth_first(nodes: DataFrame) -> DataFrame:
         (F.col("n_entries") - 1).alias("position"),
         (F.col("n_entries") * 2 - F.col("n_steps") - 1).alias("depth"),
     )
+
+
+def depth_first(nodes: DataFrame, max_gathered: int = MAX_GATHERED_NODES) -> DataFrame:
+    """``(node, position, depth)``, both from 0, for the forests of ``(group, node, parent)`` rows.
+
+    Nodes are distinct integers, and a root's parent is null. Positions count within a group; its
+    roots, and the children of a node, are visited in ascending order. ``max_gathered`` bounds the
+    nodes that one row may hold, and changes the plan but never the result.
+    """
+    sizes = nodes.groupBy("group").count().where(F.col("count") > max_gathered)
+    large, n_bytes = materialize_measured(sizes.select("group", F.expr("count * 2 AS length")))
+    if not n_bytes:
+        return _by_walking(nodes)
+    large = broadcast_if_small(large, n_bytes)
+    walked = _by_walking(skew_join(nodes, large, "group", "left_anti"))
+    return walked.union(_by_doubling(skew_join(nodes, large, "group")))
