@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, read_text, rows_of, run_sql, settings, stated_rows
+from turnout.common.commits import AppendTable
 from turnout.common.validation import BadInputError, quarantine_table
 from turnout.plans import ingest, interests, people, refresh, reporting, streams
 
@@ -76,3 +77,24 @@ def test_ranking_and_tag_report_are_in_order_across_files(spark, odd_dir, folder
     assert len(files) > 1 and ranks == list(range(1, n_ranked + 1))
     lines = [value + "\n" for _, value in sorted(stated_rows(odd_dir, "report_unique_tags"))]
     assert read_text((folder / "unique_tags_report").path) == "".join(lines)
+
+
+def test_a_table_appears_only_together_with_its_quarantine(spark, odd_dir, folder, monkeypatch):
+    def out_of_space(table, rows):
+        raise OSError("no space left")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="no space left"):
+        patched.setattr(AppendTable, "append_missing", out_of_space)
+        ingest.enrich_logs(spark, odd_dir, folder.path)
+    assert not (folder / "enriched_logs").exists()
+
+    enriched = ingest.enrich_logs(spark, odd_dir, folder.path)
+    assert_same_rows(enriched, stated_rows(odd_dir, "enrich_logs"))
+    quarantined = quarantine_table(folder).read().drop("text")
+    assert_same_rows(quarantined, stated_rows(odd_dir, "validate_inputs"))
+
+
+def test_a_strict_run_over_bad_lines_writes_nothing_but_the_quarantine(spark, odd_dir, folder):
+    with pytest.raises(BadInputError):
+        ingest.enrich_logs(spark, odd_dir, folder.path, strict=True)
+    assert folder.names() == ["quarantine"]

@@ -36,7 +36,7 @@ class Quarantine:
     def __init__(self, store: Callable[[DataFrame], DataFrame], strict: bool = False):
         self._store = store
         self._strict = strict
-        self._parts: list[DataFrame] = []
+        self._parts: list[Callable[[], DataFrame]] = []
         self.raw_inputs: dict[str, DataFrame] = {}
         self.bad_rows: DataFrame | None = None
 
@@ -44,21 +44,30 @@ class Quarantine:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if error_type is not None or not self._parts:
+        if error_type is None:
+            self.close()
+
+    def close(self) -> None:
+        """Do now what the end of the block would do."""
+        parts, self._parts = self._parts, []
+        if not parts:
             return
-        self.bad_rows = self._store(reduce(DataFrame.unionByName, self._parts))
+        self.bad_rows = self._store(reduce(DataFrame.unionByName, (part() for part in parts)))
         if self._strict and (first := self.bad_rows.orderBy("source", "row_id").first()):
             raise BadInputError(_COMPLAINT % tuple(first))
 
     def take(self, flagged: DataFrame, source: str, row_id: str = "line_no") -> DataFrame:
         """Keep the bad rows of a flagged frame and return the others."""
-        self._parts.append(
-            flagged.where(F.col("reason").isNotNull()).select(
-                F.lit(source).alias("source"), F.col(row_id).alias("row_id"), "reason", "text"
-            )
-        )
+        self.take_later(lambda: flagged, source, row_id)
         return _good_rows(flagged)
 
+    def take_later(
+        self, find: Callable[[], DataFrame], source: str, row_id: str = "line_no"
+    ) -> None:
+        """Keep the bad rows that ``find`` flags. It runs on closing, and holds up no good row."""
+        columns = F.lit(source).alias("source"), F.col(row_id).alias("row_id"), "reason", "text"
+        self._parts.append(lambda: find().where(F.col("reason").isNotNull()).select(*columns))
+
 
 BadRows = Literal["error", "drop"] | Quarantine
 

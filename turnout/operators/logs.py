@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,11 +94,11 @@ def quarantine_unknown_tag_lists(
     """
     if not isinstance(on_missing, Quarantine):
         return on_missing
-    if SOURCE in on_missing.raw_inputs:
-        unknown = lines_with_unknown_tag_lists(on_missing.raw_inputs[SOURCE], logs, tag_dictionary)
+    if (lines := on_missing.raw_inputs.get(SOURCE)) is not None:
+        find = partial(lines_with_unknown_tag_lists, lines, logs, tag_dictionary)
+        on_missing.take_later(find, SOURCE)
     else:
-        unknown = _flag_unknown(skew_join(logs, tag_dictionary, "tags_id", "left"))
-    on_missing.take(unknown, SOURCE)
+        on_missing.take(_flag_unknown(skew_join(logs, tag_dictionary, "tags_id", "left")), SOURCE)
     return "drop"
 
 

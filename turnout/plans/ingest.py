@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnout.common.storage import output_folder
 from turnout.operators import audits, dictionaries, fetches, logs
-from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
+from turnout.plans.inputs import Inputs, screened_inputs, store_screened, with_joined_tags
 from turnout.sources.tables import read_table
 
 
@@ -45,10 +45,13 @@ def enrich_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the log with each line's city name and tag list."""
+
+    def enriched(inputs: Inputs) -> DataFrame:
+        return inputs.enriched.select("line_no", "date", "logged_at", "city", "tags")
+
     output = output_folder(spark, output_dir)
-    with screened_inputs(data_dir, output, strict) as inputs:
-        enriched = inputs.enriched.select("line_no", "date", "logged_at", "city", "tags")
-    return with_joined_tags((output / "enriched_logs").write_table(enriched)).drop("n_tags")
+    stored = store_screened(enriched, "enriched_logs", data_dir, output, strict)
+    return with_joined_tags(stored).drop("n_tags")
 
 
 def load_event_pages(

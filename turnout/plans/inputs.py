@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -100,6 +100,23 @@ def screened_inputs(data_dir: str, output: Folder, strict: bool) -> Iterator[Inp
         yield Inputs(output.spark, data_dir, quarantine)
 
 
+def store_screened(
+    derive: Callable[[Inputs], DataFrame], name: str, data_dir: str, output: Folder, strict: bool
+) -> DataFrame:
+    """Store what ``derive`` makes of screened inputs as the table ``name``, and return that.
+
+    The table and the quarantine are written at the same time, but the table appears only once the
+    quarantine is whole. A strict run begins its table only if there is no bad row.
+    """
+    table = output / name
+    with table.published() as draft, screened_inputs(data_dir, output, strict) as inputs:
+        rows = derive(inputs)
+        if strict:
+            inputs.on_bad.close()
+        side_by_side(output.spark, inputs.on_bad.close, lambda: rows.write.parquet(draft.path))
+    return output.spark.read.schema(rows.schema).parquet(table.path)
+
+
 def with_joined_tags(rows: DataFrame, count_type: str = "bigint") -> DataFrame:
     """Replace the ``tags`` list by its comma-joined text, followed by its length ``n_tags``."""
     at = rows.columns.index("tags")

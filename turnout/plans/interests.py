@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.common.storage import output_folder
 from turnout.functions.times import utc_day
 from turnout.operators import affinity, cities, sketches, tags, trends
-from turnout.plans.inputs import Inputs, screened_inputs, with_joined_tags
+from turnout.plans.inputs import Inputs, store_screened, with_joined_tags
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,10 +19,12 @@ def city_day_tags(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the distinct tags seen in each city on each day."""
+
+    def tag_sets(inputs: Inputs) -> DataFrame:
+        return tags.city_day_tags(*inputs.log_and_dictionaries(), inputs.on_bad)
+
     output = output_folder(spark, output_dir)
-    with screened_inputs(data_dir, output, strict) as inputs:
-        tag_sets = tags.city_day_tags(*inputs.log_and_dictionaries(), inputs.on_bad)
-    return with_joined_tags((output / "city_day_tags").write_table(tag_sets))
+    return with_joined_tags(store_screened(tag_sets, "city_day_tags", data_dir, output, strict))
 
 
 def distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:

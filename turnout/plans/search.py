@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnout.common.storage import materialize, output_folder
 from turnout.operators import audits, events, nesting, relevance, sketches, words
-from turnout.plans.inputs import Inputs, screened_inputs
+from turnout.plans.inputs import Inputs, store_screened
 from turnout.sources.pages import good_pages
 
 HIT_COLUMNS = ["tag", "event_id", "city", "date", "attending_count"]
@@ -86,10 +86,13 @@ def event_summary_from_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the event summary as the service's own search answers give it."""
-    output = output_folder(spark, output_dir)
-    with screened_inputs(data_dir, output, strict) as landed:
+
+    def summary(landed: Inputs) -> DataFrame:
         hits = events.hits_from_records(Inputs(spark, data_dir).tags, landed.event_records)
-    return (output / "event_summary_from_pages").write_table(words.event_summary(materialize(hits)))
+        return words.event_summary(materialize(hits))
+
+    output = output_folder(spark, output_dir)
+    return store_screened(summary, "event_summary_from_pages", data_dir, output, strict)
 
 
 def concat_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
