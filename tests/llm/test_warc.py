@@ -71,6 +71,64 @@ def test_a_selected_revisit_gets_the_payload_of_an_unselected_response(frame, fo
     assert_same_rows(selected, [row for row in expected_records(ROWS) if row[0] in (-5, 20)])
 
 
+def crawled(kind: str, block: bytes, *fields: str) -> bytes:
+    """A record as another program might write it, made up for the test."""
+    lines = ["WARC/1.0", f"warc-type:{kind}", "WARC-Record-ID: <urn:uuid:7>", *fields]
+    header = "\r\n".join([*lines, f"Content-Length: {len(block)}"])
+    return b"%s\r\n\r\n%s\r\n\r\n" % (header.encode(), block)
+
+
+def land(folder, name: str, content: bytes) -> None:
+    Path(folder.path, "archives").mkdir(parents=True, exist_ok=True)
+    Path(folder.path, "archives", name).write_bytes(content)
+
+
+def test_scanning_archives_gives_the_index_that_was_written_with_them(frame, folder):
+    written = warc.write_archives(frame(ROWS, PAGES), folder / "first", file_bytes=1000)
+    for path in Path(folder.path, "first", "archives").iterdir():
+        land(folder / "copy", path.name, path.read_bytes())
+    assert_same_rows(warc.index_archives(folder / "copy").drop("url"), rows_of(written.drop("url")))
+
+
+def test_a_crawler_s_archives_are_indexed_and_read(folder):
+    def digest(payload: bytes) -> str:
+        return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+    http, head = "Content-Type: application/http", b"HTTP/1.1 200 OK\r\n\r\n"
+    records = [
+        crawled("warcinfo", b"software: none"),
+        crawled("request", b"GET / HTTP/1.1\r\n\r\n", http, "WARC-Target-URI: a"),
+        crawled("response", head + b"\xffpage", http, "WARC-Target-URI:\r\n a"),
+        crawled("response", b"127.0.0.1", "Content-Type: text/dns", "WARC-Target-URI: dns:a"),
+        *(
+            crawled("revisit", head, http, f"WARC-Payload-Digest: sha1:{digest(payload)}")
+            for payload in (b"\xffpage", b"in another crawl")
+        ),
+    ]
+    land(folder, "a crawl 100%.warc.gz", b"".join(map(gzip.compress, records)))
+    land(folder, "empty.warc.gz", b"")
+    land(folder, "notes.txt", b"no archive")
+    warc.index_archives(folder)
+    assert_same_rows(
+        warc.read_records(folder),
+        [
+            (None, "a", "response", None, digest(b"\xffpage"), b"\xffpage"),
+            (None, "dns:a", "response", None, digest(b"127.0.0.1"), b"127.0.0.1"),
+            (None, None, "revisit", None, digest(b"\xffpage"), b"\xffpage"),
+            (None, None, "revisit", None, digest(b"in another crawl"), None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("n_records, end, fault", [(1, -9, "cut off"), (2, None, "more than one")])
+def test_an_archive_that_cannot_be_indexed_is_named(folder, n_records, end, fault):
+    # The archive is damaged on purpose.
+    land(folder, "bad.warc.gz", gzip.compress(crawled("response", b"page") * n_records)[:end])
+    with pytest.raises(PythonException, match=f"bad.warc.gz.*{fault}"):
+        warc.index_archives(folder)
+    assert not (folder / "index").exists()
+
+
 def test_near_ranges_are_read_as_one():
     ranges = [(0, 10), (10, 5), (10, 5), (18, 2), (24, 6), (30, 500), (30, 500), (530, 1)]
     entries = [{"offset": offset, "length": length} for offset, length in ranges]

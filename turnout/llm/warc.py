@@ -3,6 +3,7 @@
 Every record is a gzip member of its own, and the index gives its file, offset, length, URL and
 payload digest. To read, select rows of the index: they are sorted by position, and neighbouring
 byte ranges are fetched as one read. A payload is stored once; its copies are revisit records.
+Archives that a crawler wrote are scanned once for their index, and then read in the same way.
 
 Executors open the archives with PyArrow, so these must lie on a file system that it supports.
 """
@@ -11,11 +12,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from turnout.common.skew import broadcast_if_small, n_tasks, skew_join
+from turnout.common.skew import broadcast_if_small, n_tasks, skew_join, spread
 from turnout.common.storage import Folder, materialize
 from turnout.llm.columns import whole_text
 
@@ -50,6 +52,10 @@ _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _COMPRESSION_LEVEL = 4
+_SCAN_BYTES = 16 << 10
+_ENTRIES_PER_BATCH = 10_000
+_PAGE_RECORD_ID = re.compile(r"<urn:page:\w+:(-?\d+)>")
+_FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 
 
 def _digest(data: bytes) -> str:
@@ -61,8 +67,8 @@ def _record_id(digest: str, page_id: int | None) -> str:
 
 
 def _page_id(record_id: str) -> int | None:
-    number = record_id.rstrip(">").rpartition(":")[2]
-    return int(number) if number else None
+    match = _PAGE_RECORD_ID.fullmatch(record_id)
+    return int(match[1]) if match else None
 
 
 def _format_record(page: dict, digest: str, date: str) -> bytes:
@@ -89,19 +95,25 @@ def _format_record(page: dict, digest: str, date: str) -> bytes:
     return member.compress(header.encode() + _BLANK_LINE + block + _BLANK_LINE) + member.flush()
 
 
-def _parse_record(member: bytes, expected_digest: str) -> dict:
-    header, _, rest = zlib.decompress(member, _GZIP).partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-    payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
-    stated_digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    digest = stated_digest if fields["WARC-Type"] == "revisit" else _digest(payload)
-    if digest != expected_digest:
-        raise ValueError(f"record {fields['WARC-Record-ID']} does not have the indexed digest")
+def _parse_record(content: bytes) -> dict:
+    """A response's digest is computed from its payload; a revisit's is the one that it states."""
+    header, _, rest = content.partition(_BLANK_LINE)
+    lines = _FOLDED_LINE.sub(" ", header.decode(errors="replace")).split("\r\n")[1:]
+    named = (line.partition(":") for line in lines)
+    fields = {name.lower(): value.strip() for name, _, value in named}
+    length = int(fields["content-length"])
+    if rest[length:].strip():
+        raise ValueError("a gzip member holds more than one record, so they cannot be read apart")
+    payload = rest[:length]
+    if fields.get("content-type", "").startswith("application/http"):
+        payload = payload.partition(_BLANK_LINE)[2]
+    stated_digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
     return {
-        "page_id": _page_id(fields["WARC-Record-ID"]),
-        "record_type": fields["WARC-Type"],
-        "refers_to": _page_id(fields.get("WARC-Refers-To", "")),
-        "payload_digest": digest,
+        "page_id": _page_id(fields["warc-record-id"]),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "refers_to": _page_id(fields.get("warc-refers-to", "")),
+        "payload_digest": stated_digest if fields["warc-type"] == "revisit" else _digest(payload),
         "payload": payload,
     }
 
@@ -179,6 +191,54 @@ def write_archives(
     return (folder / "index").write_table(records.drop("content").mapInArrow(write, _INDEX_SCHEMA))
 
 
+def _members(archive: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """``(offset, length, content)`` of a file's gzip members, of which one is held at a time."""
+    offset, unread = 0, b""
+    while unread := unread or archive.read(_SCAN_BYTES):
+        member, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not member.eof:
+            if not (unread := unread or archive.read(_SCAN_BYTES)):
+                raise ValueError(f"the record at byte {offset} is cut off")
+            parts.append(member.decompress(unread))
+            length += len(unread) - len(member.unused_data)
+            unread = member.unused_data
+        yield offset, length, b"".join(parts)
+        offset += length
+
+
+def _index_file(uri: str, name: str) -> Iterator[dict]:
+    files, folder = FileSystem.from_uri(uri)
+    with files.open_input_stream(f"{folder}/{name}", None, MAX_READ_BYTES) as archive:
+        try:
+            for offset, length, content in _members(archive):
+                record = _parse_record(content)
+                if record["record_type"] in ("response", "revisit"):
+                    yield record | dict(payload=None, file=name, offset=offset, length=length)
+        except (KeyError, ValueError, zlib.error) as error:
+            raise ValueError(f"{name} is no readable archive: {error!r}") from error
+
+
+def index_archives(folder: Folder) -> DataFrame:
+    """Index the ``*.warc.gz`` files that lie in ``archives`` under a folder; return the index.
+
+    Each file is streamed by one task. Responses and revisits are indexed, with the URL as their
+    header has it, and ``page_id`` is null unless :func:`write_archives` wrote them. Requests and
+    metadata are passed over, an empty file has no entries, and a damaged one fails the job.
+    """
+    archives = folder / "archives"
+    uri, schema = archives.uri(), to_arrow_schema(StructType.fromDDL(_INDEX_SCHEMA))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = (name for batch in batches for name in batch["file"].to_pylist())
+        entries = (entry for name in names for entry in _index_file(uri, name))
+        while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    listed = folder.spark.read.load(archives.path, "binaryFile", pathGlobFilter="*.warc.gz")
+    files = spread(listed.select(F.substring_index("path", "/", -1).alias("file")))
+    return (folder / "index").write_table(files.mapInArrow(scan, _INDEX_SCHEMA))
+
+
 def coalesce_ranges(
     entries: Iterable[dict], max_gap: int = MAX_GAP_BYTES, max_read: int = MAX_READ_BYTES
 ) -> Iterator[tuple[int, int, list[dict]]]:
@@ -199,13 +259,19 @@ def _fetch(entries: list[dict], uri: str, max_gap: int) -> Iterator[dict]:
     """The record of each sorted entry. Fields of the entry take the place of the record's."""
     files, folder = FileSystem.from_uri(uri)
     for name, in_file in groupby(entries, itemgetter("file")):
+        if name is None:
+            yield from (entry | {"payload": None} for entry in in_file)
+            continue
         with files.open_input_file(f"{folder}/{name}") as archive:
             for start, end, covered in coalesce_ranges(in_file, max_gap):
                 data = archive.read_at(end - start, start)
                 for entry in covered:
                     first = entry["offset"] - start
                     member = data[first : first + entry["length"]]
-                    yield _parse_record(member, entry["payload_digest"]) | entry
+                    record = _parse_record(zlib.decompress(member, _GZIP))
+                    if record["payload_digest"] != entry["payload_digest"]:
+                        raise ValueError(f"{name} lacks the indexed digest at {entry['offset']}")
+                    yield record | entry
 
 
 def _read_entries(entries: DataFrame, uri: str, max_gap: int) -> DataFrame:
@@ -216,7 +282,7 @@ def _read_entries(entries: DataFrame, uri: str, max_gap: int) -> DataFrame:
             records, size = [], 0
             for record in _fetch(batch.to_pylist(), uri, max_gap):
                 records.append(record)
-                size += len(record["payload"])
+                size += len(record["payload"] or b"")
                 if size >= MAX_READ_BYTES:
                     yield pa.RecordBatch.from_pylist(records, schema)
                     records, size = [], 0
@@ -238,8 +304,8 @@ def read_records(
     """The records whose index rows satisfy ``where``; by default, all.
 
     Each has its whole ``payload``, which for a revisit is read from the response that it
-    ``refers_to``, selected or not. Ranges at most ``max_gap`` bytes apart are read as one. A record
-    that does not have the indexed digest fails the job.
+    ``refers_to``, selected or not, and is null if the folder has no such response. Ranges at most
+    ``max_gap`` bytes apart are read as one. A record without the indexed digest fails the job.
     """
     uri = (folder / "archives").uri()
     index = read_index(folder)
@@ -253,5 +319,6 @@ def read_records(
     revisits = materialize(own_records(~is_response).drop("payload"))
     responses = index.where(is_response).groupBy("payload_digest")
     places = responses.agg(F.min(F.struct(*place)).alias("place"))
-    located = skew_join(revisits, places, "payload_digest").select(*revisits.columns, "place.*")
+    located = skew_join(revisits, places, "payload_digest", "left")
+    located = located.select(*revisits.columns, "place.*")
     return own_records(is_response).union(_read_entries(located, uri, max_gap))
