@@ -64,6 +64,18 @@ def test_the_mix_follows_its_plan_and_meets_the_targets(frame):
     assert set(plan_mix(docs, weights, budget=1.2, seed=1).collect()) != set(plan)
 
 
+def test_a_target_is_met_even_if_it_falls_among_many_equal_rows(frame):
+    rows = [(7, "one two", "en", "a")] * 400 + [(None, "three", "de", None)] * 800
+    rows += [(n, f"word{n}", "en", "b") for n in range(800)]
+    docs = frame(rows, corpus.DOCUMENTS)
+    weights = cycled_weights(docs, (1,))
+
+    taken = plan_mix(docs, weights, budget=1.25).groupBy("source").sum("taken")
+    assert_same_rows(taken, [("a", 1000), ("b", 1000), (None, 1000)])
+    mixed = mix_sources(docs, weights, budget=1.25).groupBy("source").count()
+    assert_same_rows(mixed, [("a", 500), ("b", 1000), (None, 1000)])
+
+
 def test_an_empty_table_has_no_rows(frame):
     docs = frame([], corpus.DOCUMENTS)
     weights = cycled_weights(docs, (1,))

@@ -16,11 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.common.ranking import number_rows, total_before
+from turnout.common.ranking import number_rows, number_within, total_before
 from turnout.common.skew import broadcast_if_small, skew_join
-from turnout.common.storage import materialize
+from turnout.common.storage import materialize, materialize_measured
 from turnout.llm.columns import whole_text
-from turnout.llm.tables import unused_name
 
 BUDGET = 1.5
 MAX_EPOCHS = 2.0
@@ -72,7 +71,10 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
-    """Per source: its target, its whole ``epochs``, and the ``last_draw`` taken once more."""
+    """Per source: its target, its whole ``epochs``, and the ``last_draw`` taken once more.
+
+    Equal rows share a draw. ``surplus`` is how many of the last draw's would overshoot the target.
+    """
     usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     sources = skew_join(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")),
@@ -84,21 +86,45 @@ def _quotas(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: flo
     targets = fill_targets(sources.fillna(0.0, "weight"), budget, max_epochs)
     targets = targets.select("source", "source_size", "target", epochs.alias("epochs"))
 
-    draws = sized.groupBy("source", "draw").agg(F.sum("size").alias("size"))
+    draws = sized.groupBy("source", "draw").agg(
+        F.sum("size").alias("size"), F.max("size").alias("each")
+    )
     draws = materialize(total_before(draws, ["source", "draw"], "size", "before"))
     firsts = draws.groupBy("source").agg(F.min("before").alias("first"))
-    missing = F.col("target") - F.col("epochs") * F.col("source_size")
+    earlier = F.col("before") - F.col("first")
+    missing = F.col("target") - F.col("epochs") * F.col("source_size") - earlier
+    surplus = F.greatest(F.floor(F.try_divide(F.col("size") - missing, "each") + 0.5), F.lit(0))
     last_draws = (
         skew_join(draws, broadcast_if_small(skew_join(targets, firsts, "source")), "source")
-        .where(F.col("before") - F.col("first") + F.col("size") / 2 < missing)
+        .where(F.col("each") / 2 < missing)
         .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(F.max("draw").alias("last_draw"), F.max_by(surplus, "draw").alias("surplus"))
     )
     return skew_join(targets, last_draws, "source", "left")
 
 
-def _repeats(draw: Column, epochs: Column, last_draw: Column) -> Column:
-    return (epochs + F.when(draw <= last_draw, 1).otherwise(0)).cast("int")
+def _with_repeats(drawn: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Give ``(source, draw, row)`` rows their source's quota, and their number of ``repeats``."""
+    quotas, n_bytes = materialize_measured(quotas)
+    repeats = F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    planned = skew_join(drawn, broadcast_if_small(quotas, n_bytes), "source")
+    planned = planned.withColumn("repeats", repeats.cast("int"))
+    if quotas.where(F.col("surplus") > 0).isEmpty():
+        return planned
+
+    # The target falls among equal rows. There may be any number of them, so they are counted off
+    # in range slices, which stored row ids allow to be cut between identical rows.
+    is_split = F.col("draw").eqNullSafe(F.when(F.col("surplus") > 0, F.col("last_draw")))
+    keys = {
+        "group": F.struct("source"),
+        "content": F.xxhash64(F.to_json("row")),
+        "copy": F.monotonically_increasing_id(),
+    }
+    equals = materialize(planned.where(is_split).withColumns(keys))
+    counted = number_within(equals, ["group"], ["content", "copy"], "number")
+    fewer = F.col("repeats") - (F.col("number") <= F.col("surplus")).cast("int")
+    counted = counted.withColumn("repeats", fewer).select(planned.columns)
+    return planned.where(~is_split).union(counted)
 
 
 def plan_mix(
@@ -115,20 +141,14 @@ def plan_mix(
 
     Null is a source like any other. One without a positive, finite row in ``(source, weight)``
     gets nothing; of several rows the largest counts. A null text has size 0, and long texts count
-    whole. Repeated rows and null ids each keep their own row, and equal rows are drawn together,
-    as if they were one document. Other columns are ignored, and an empty table stays empty.
+    whole. Repeated rows and null ids each keep their own row, and equal rows are drawn one after
+    another until the target is met. Other columns are ignored, and an empty table stays empty.
     """
     sized = _sized(docs, seed)
-    quotas = broadcast_if_small(_quotas(sized, weights, budget, max_epochs))
-    repeats = _repeats(F.col("draw"), F.col("epochs"), F.col("last_draw"))
-    return skew_join(sized, quotas, "source").select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * repeats).alias("taken"),
-        "source",
-        repeats.alias("repeats"),
+    drawn = sized.select("source", "draw", F.struct("doc_id", "size").alias("row"))
+    taken = (F.col("row.size") * F.col("repeats")).alias("taken")
+    return _with_repeats(drawn, _quotas(sized, weights, budget, max_epochs)).select(
+        "row.*", "source_size", "target", taken, "source", "repeats"
     )
 
 
@@ -141,11 +161,6 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as :func:`plan_mix` says."""
     quotas = _quotas(_sized(docs, seed), weights, budget, max_epochs)
-    quota, copy = unused_name(docs, "quota"), unused_name(docs, "copy")
-    quotas = quotas.select(F.struct("source", "epochs", "last_draw").alias(quota))
-    repeats = _repeats(_draw(seed), F.col(quota)["epochs"], F.col(quota)["last_draw"])
-    return (
-        docs.join(broadcast_if_small(quotas), F.col("source").eqNullSafe(F.col(quota)["source"]))
-        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), repeats)))
-        .drop(quota, copy)
-    )
+    drawn = docs.select("source", _draw(seed).alias("draw"), F.struct("*").alias("row"))
+    each_repeat = F.explode(F.array_repeat(F.lit(0), F.col("repeats")))
+    return _with_repeats(drawn, quotas).select("row", each_repeat).select("row.*")
