@@ -7,6 +7,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import functions as F
 
@@ -108,6 +109,33 @@ def test_the_allow_list_excuses_random_strings_but_no_known_shape(frame):
     assert_same_rows(found.select("doc_id", "spans.kind"), expected)
 
 
+def test_random_keys_of_every_alphabet_and_length_are_masked_whole(frame):
+    rng, n_keys, lengths = random.Random(2), 100, (16, 20, 22, 24, 32, 40)
+    one_case = [ascii_lowercase, ascii_uppercase]
+    with_digits = ["abcdef", "ABCDEF", *one_case, ascii_letters + "+/", ascii_letters + "_-"]
+    alphabets = [*(letters + digits for letters in with_digits), ascii_letters, *one_case]
+    rows = [
+        (alphabet, length, f"Bearer {''.join(rng.choices(alphabet, k=length))}.")
+        for alphabet in alphabets
+        for length in lengths * n_keys
+    ]
+    docs = frame(rows, "alphabet string, length int, text string").repartition(8)
+    found = Counter(row[:2] for row in rows_of(mask_secrets(docs)) if row[2] == f"Bearer {MASK}.")
+    for alphabet in alphabets:
+        for length in lengths:
+            # Some short runs of random letters read like a word.
+            share = (0.8 if length == 16 else 0.9) if alphabet in one_case else 0.97
+            assert found[alphabet, length] >= share * n_keys, (alphabet, length)
+
+
+def test_long_words_names_paths_and_numbers_are_no_secrets(frame):
+    text = (
+        "incomprehensibility Geschwindigkeitsbegrenzung ArrayIndexOutOfBoundsException "
+        "getElementsByTagName MAX_PARTITION_BYTES org/apache/spark/v2/functions 3141592653589793"
+    )
+    assert rows_of(find_secrets(frame([(1, text)], "doc_id bigint, text string"))) == [(1, [])]
+
+
 def test_an_empty_table_has_no_rows(frame):
     docs = frame([], corpus.DOCUMENTS)
     assert rows_of(find_secrets(docs)) == rows_of(mask_secrets(docs)) == []

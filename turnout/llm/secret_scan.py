@@ -64,24 +64,41 @@ SHAPES = (
     Shape("hex", "[0-9a-f]{24,}", min_length=24),
 )
 
-# Generated keys have digits between their letters, which words and plain numbers do not.
-_MINGLED = "[0-9][A-Za-z]+[0-9]"
+_BASE64 = ascii_letters + digits + "+/_-"
 
-# Hexadecimal, letters of one case with digits, and base64. The thresholds lie two to three
-# standard deviations below the entropy of a random window.
+# Hexadecimal, letters of one case with digits, and base64, each in a short and a long window. The
+# thresholds lie about two to three standard deviations below the entropy of a random window. Paths
+# and names are mostly of one case, so such a run needs more bits in base64's short window.
 CLASSES = (
-    CharacterClass(hexdigits, 32, 3.2, (_MINGLED,)),
-    CharacterClass(ascii_lowercase + digits, 24, 3.7, (_MINGLED,)),
-    CharacterClass(ascii_uppercase + digits, 24, 3.7, (_MINGLED,)),
-    CharacterClass(ascii_letters + digits + "+/_-", 24, 4.0, ("[a-z]", "[A-Z]", _MINGLED)),
+    CharacterClass(hexdigits, 16, 2.7),
+    CharacterClass(hexdigits, 32, 3.2),
+    CharacterClass(ascii_lowercase + digits, 16, 3.1),
+    CharacterClass(ascii_lowercase + digits, 24, 3.7),
+    CharacterClass(ascii_uppercase + digits, 16, 3.1),
+    CharacterClass(ascii_uppercase + digits, 24, 3.7),
+    CharacterClass(_BASE64, 16, 3.3, ("[a-z]", "[A-Z]")),
+    CharacterClass(_BASE64, 16, 3.7),
+    CharacterClass(_BASE64, 24, 4.0),
 )
 
-# Random-looking strings that are no secrets: placeholders, alphabets, UUIDs and integrity hashes.
+# A long word has as much entropy as a short key, but it can be spoken: apart from h, l, n, r, s, t
+# and a few pairs, which cluster freely, it has at most two consonants between vowels. And j, q and
+# x stand beside only some letters.
+_UNSPEAKABLE = (
+    "(?:(?!ch|ck|pf)[bcdfgjkmpqvwxz][hlnrst]*+){3}|j[cfghjmpqrvwxz]|q[b-hjkm-tv-z]|[bcfghjkqvwz]x"
+)
+_WORD = "[A-Z]?[a-z]{2,}+|[A-Z]{3,}(?![a-z])|A[st]|By|I[dfns]|No|O[fnr]|To|Up"
+# Between separators there may also be an abbreviation, and before one a number.
+_SHORT_PART = "(?:(?<![A-Za-z0-9])[A-Za-z]{1,2}[0-9]*+|[0-9]++)(?![A-Za-z0-9])"
+
+# Random-looking strings that are no secrets: placeholders, alphabets, UUIDs, integrity hashes, and
+# words and numbers with the names and paths that are made of them.
 ALLOWED = (
     "(?i)example|placeholder|changeme|dummy",
     "(?i)abcdefgh|01234567",
     "(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     "^sha(1|256|384|512)-",
+    f"^(?!.*(?:{_UNSPEAKABLE}|{_UNSPEAKABLE.upper()}))(?:{_SHORT_PART}|{_WORD}|[+/_-])++$",
 )
 
 
@@ -153,12 +170,11 @@ def secret_spans(
     """
     kinds = [*(shape.kind for shape in rules.shapes), ENTROPY]
 
-    def spans(found: Column, order: int) -> Column:
+    def spans(found: Column, order: int, offset: Column | int = 0) -> Column:
         def span(match: Column) -> Column:
-            start = match["end"] - F.length(match["value" if values_only else "whole"])
-            return F.struct(
-                start.alias("start"), F.lit(order).alias("order"), match["end"].alias("end")
-            )
+            end = match["end"] + offset
+            start = end - F.length(match["value" if values_only else "whole"])
+            return F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"))
 
         return F.coalesce(F.transform(found, span), F.array())
 
@@ -178,11 +194,19 @@ def secret_spans(
 
         return F.filter(_matches(text, f"[{re.escape(of.alphabet)}]{{{of.window},}}"), is_secret)
 
+    def random_spans(run: Column) -> Column:
+        value, order = run["value"], len(rules.shapes)
+        offset = run["end"] - F.length(value)
+        return F.concat(*(spans(random_looking(value, of), order, offset) for of in rules.classes))
+
     def all_spans(text: Column) -> Column:
-        return F.concat(
-            *(spans(shaped(text, shape), order) for order, shape in enumerate(rules.shapes)),
-            *(spans(random_looking(text, of), len(rules.shapes)) for of in rules.classes),
-        )
+        found = [spans(shaped(text, shape), order) for order, shape in enumerate(rules.shapes)]
+        if rules.classes:
+            # Every candidate lies in a run of all classes' characters, and one pass finds those.
+            alphabet = re.escape("".join(sorted({c for of in rules.classes for c in of.alphabet})))
+            runs = _matches(text, f"[{alphabet}]{{{min(of.window for of in rules.classes)},}}")
+            found.append(F.coalesce(F.flatten(F.transform(runs, random_spans)), F.array()))
+        return F.concat(*found)
 
     def named(span: Column) -> Column:
         kind = F.lit(kinds)[span["order"]]
