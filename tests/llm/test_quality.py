@@ -102,6 +102,21 @@ def test_bands_reject_junk_and_keep_prose_of_any_script(frame):
     assert_same_rows(kept, [row for row in rows if row[1] in clean])
 
 
+@pytest.mark.parametrize("n_clean", [8, 30])
+def test_junk_of_a_rare_size_or_language_is_held_to_a_narrow_band(frame, n_clean):
+    def junk(n_words: int) -> str:
+        # Made up for the test, and corrupted on purpose.
+        return " ".join(word + "#$%&" for word in corpus.prose(n_words, n_words).split())
+
+    rare = [(40, "en"), (4000, "en"), (170, "eo"), (180, None)]
+    sizes = [*[(250, "en")] * n_clean, *rare]
+    clean = [(corpus.prose(seed, n_words), lang) for seed, (n_words, lang) in enumerate(sizes)]
+    texts = [*clean, *((junk(n_words), lang) for n_words, lang in rare)]
+    docs = frame([(n, text, lang, "s") for n, (text, lang) in enumerate(texts)], corpus.DOCUMENTS)
+    reasons = [None] * len(clean) + ["outside its language's band"] * len(rare)
+    assert_same_rows(judge_quality(docs).select("doc_id", "reason"), list(enumerate(reasons)))
+
+
 def test_an_empty_table_has_no_rows(frame):
     docs = frame([], corpus.DOCUMENTS)
     assert rows_of(judge_quality(docs)) == rows_of(keep_good_documents(docs)) == []

@@ -6,7 +6,8 @@ document must lie within two kinds of band:
 
 * its script's, which is fixed and wide, under the vocabulary that fits the document best;
 * its language's, which is narrow and lies around the medians of all distinct texts of that
-  language, script and size in the corpus, under every vocabulary.
+  language, script and size in the corpus, under every vocabulary. Where those are few, the texts of
+  the nearest sizes count too, and for a rare language those of all languages in its script.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.common.skew import broadcast_if_small, skew_join
+from turnout.common.storage import materialize
 from turnout.llm.batches import text_batches, utf8
 from turnout.llm.columns import whole_text
 from turnout.llm.fertility import Fertility, Meter, main_script
@@ -58,8 +60,8 @@ OTHER_SCRIPTS_BAND = Band(0.25, 9.0, 1.0, 0.3)
 class QualityRules:
     """The tolerances say how far a long text may be worse than its language's median.
 
-    Those for characters per token and entropy are shares of the median. A language has a band of
-    its own for each size at which the corpus has ``min_texts`` distinct texts.
+    Those for characters per token and entropy are shares of the median. A median is taken over at
+    least ``min_texts`` distinct texts, or over all of a script's if the corpus has fewer.
     """
 
     vocabularies: Sequence[str] = (PIECE_BPE, MULTILINGUAL_BYTE_BPE)
@@ -146,13 +148,51 @@ def _key() -> Column:
     return F.struct("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
 
 
+def _peers(counts: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``cohort`` of ``count`` texts, with every ``pool`` and ``size`` that it is compared to.
+
+    The pool is its language, or its script if the language has under ``min_texts`` texts. Sizes are
+    added from its own outwards, on both sides alike, until they hold that many.
+    """
+    language, script = _pools()
+    of_language = F.sum("count").over(Window.partitionBy(language))
+    own = counts.select(
+        "cohort", F.when(of_language >= min_texts, language).otherwise(script).alias("pool")
+    )
+    distance = F.abs(F.col("size") - F.col("cohort.size"))
+    nearer = Window.partitionBy("cohort").orderBy(distance)
+    n_nearer = F.sum("count").over(nearer) - F.sum("count").over(nearer.rangeBetween(0, 0))
+    return (
+        skew_join(own, _pooled(counts), "pool")
+        .withColumn("n_nearer", n_nearer)
+        .where((F.col("n_nearer") == 0) | (F.col("n_nearer") < min_texts))
+        .select("cohort", "pool", "size")
+    )
+
+
+def _pools() -> tuple[Column, Column]:
+    """The two pools that a ``cohort`` belongs to: its language's and its script's."""
+
+    def pool(lang: Column, is_script: bool) -> Column:
+        return F.struct("cohort.script", lang.alias("lang"), F.lit(is_script).alias("is_script"))
+
+    return pool(F.col("cohort.lang"), False), pool(F.lit(None), True)
+
+
+def _pooled(counts: DataFrame, *keys: str) -> DataFrame:
+    """The cohorts' ``count``, summed by ``pool``, ``size`` and the given keys."""
+    pools = counts.withColumn("pool", F.explode(F.array(*_pools())))
+    size = F.col("cohort.size").alias("size")
+    return pools.groupBy("pool", size, *keys).agg(F.sum("count").alias("count"))
+
+
 def _language_medians(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The ``medians`` of each ``cohort``, in the form of ``fertility``.
+    """The ``medians`` of each ``cohort``'s peers, in the form of ``fertility``.
 
     They come from histograms to two decimals, whose size does not grow with a cohort's.
     """
     texts = measured.where(~F.col("base_failed")).select("cohort", "key.text_hash", "fertility")
-    histograms = (
+    histograms = materialize(
         texts.distinct()
         .select("cohort", F.posexplode("fertility").alias("vocabulary", "measures"))
         .select("cohort", "vocabulary", "measures.*")
@@ -160,10 +200,13 @@ def _language_medians(measured: DataFrame, rules: QualityRules) -> DataFrame:
         .groupBy("cohort", "vocabulary", "measure", F.round("value", 2).alias("value"))
         .count()
     )
+    is_first = (F.col("vocabulary") == 0) & (F.col("measure") == Fertility._fields[0])
+    counts = histograms.where(is_first).groupBy("cohort").agg(F.sum("count").alias("count"))
+    peers = broadcast_if_small(_peers(counts, rules.min_texts))
     medians = (
-        histograms.groupBy("cohort", "vocabulary", "measure")
-        .agg(F.percentile("value", 0.5, F.col("count")).alias("median"), F.sum("count").alias("n"))
-        .where(F.col("n") >= rules.min_texts)
+        skew_join(_pooled(histograms, "vocabulary", "measure", "value"), peers, ["pool", "size"])
+        .groupBy("cohort", "vocabulary", "measure")
+        .agg(F.percentile("value", 0.5, F.col("count")).alias("median"))
     )
 
     def of_vocabulary(number: int) -> Column:
