@@ -216,6 +216,40 @@ def test_a_synonym_that_never_stands_beside_the_tag_is_suggested(frame):
     assert {(f"name{n}", f"alias{n}", 25) for n in range(30)} <= found
 
 
+def closest_by_brute_force(vectors: list[tuple], searched: set[str], k: int) -> set[tuple]:
+    words, matrix = [word for word, _ in vectors], np.array([vector for _, vector in vectors])
+    found = set()
+    for term in searched.intersection(words):
+        scores = np.round(matrix @ matrix[words.index(term)], 5).tolist()
+        best = sorted((-score, word) for score, word in zip(scores, words) if word != term)[:k]
+        found |= {(term, word, -score, rank) for rank, (score, word) in enumerate(best, 1)}
+    return found
+
+
+def test_suggestions_are_the_closest_of_all_words(spark, frame, sample_dir):
+    catalog = Inputs(spark, sample_dir).catalog
+    vectors = rows_of(word_meanings.word_vectors(word_meanings.word_associations(catalog)))
+    tags = sorted(word for word, _ in vectors if word.isascii())[::10]
+    suggested = word_meanings.suggest_search_words(frame(list(zip(tags)), "tag string"), catalog)
+    found = rows_of(suggested.select("tag", "word", "similarity", "rank"))
+    assert len(tags) > 100
+    assert sorted(found) == sorted(closest_by_brute_force(vectors, set(tags), 5))
+
+
+@pytest.mark.parametrize("block_size", [1, 16])
+def test_closest_words_and_their_ties_do_not_depend_on_the_blocks(frame, block_size):
+    rng = np.random.default_rng(2)
+    vectors = [(f"w{n}", rng.choice([-0.5, 0.5], 4).tolist()) for n in range(60)]
+    searched = {"unheard-of", *(word for word, _ in vectors[:20])}
+    found = word_meanings.closest_words(
+        frame(list(zip(searched)), "term string"),
+        frame(vectors, "word string, vector array<float>"),
+        k=5,
+        block_size=block_size,
+    )
+    assert sorted(rows_of(found)) == sorted(closest_by_brute_force(vectors, searched, 5))
+
+
 def test_very_large_events_are_predicted_at_their_size(frame):
     ordinary = [("stadium final", 60_000), ("book club", 12)] * 100
     events = enumerate([*ordinary, *[("book club", 2_000_000_000)] * 2])

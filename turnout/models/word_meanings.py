@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,11 @@ from turnout.functions.text import STOP_WORDS, is_number, terms
 from turnout.operators.events import TEXTS, with_terms
 
 DIMENSIONS = 128
-N_HASH_TABLES = 32
-WORDS_PER_BUCKET = 8
+# About so many vectors of each side meet in a task, which scores a slice of its terms at a time.
+VECTORS_PER_BLOCK = 8192
+_TERMS_PER_SLICE = 128
+# Similarities are rounded to five decimals.
+_STEPS = 100_000
 
 
 def word_associations(catalog: DataFrame, window: int = 4, min_count: int = 2) -> DataFrame:
@@ -68,48 +72,74 @@ def word_vectors(associations: DataFrame, dimensions: int = DIMENSIONS) -> DataF
     )
 
 
-def hash_buckets(vectors: DataFrame, n_vectors: int) -> DataFrame:
-    """``(word, table, bucket)``; the closer two vectors, the likelier they share a bucket.
+def closest_words(
+    searched: DataFrame, vectors: DataFrame, k: int, block_size: int = VECTORS_PER_BLOCK
+) -> DataFrame:
+    """``(term, word, similarity, rank)``: exactly the ``k`` other words closest to each ``term``.
 
-    A bucket says on which side of some random planes a vector lies (Charikar, STOC 2002). There
-    are more planes for more vectors, so buckets keep their size as the vocabulary grows.
+    Every block of terms is multiplied with every block of words, and only a term's best ``k`` leave
+    such a pair. Ties go to the first word by code point.
     """
-    n_planes = (n_vectors // WORDS_PER_BUCKET).bit_length()
-    planes = np.random.default_rng(0).standard_normal((DIMENSIONS, N_HASH_TABLES * n_planes))
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(batch: pa.Array) -> pa.Array:
-        sides = batch.flatten().to_numpy().reshape(len(batch), DIMENSIONS) @ planes > 0
-        numbers = sides.reshape(len(batch), N_HASH_TABLES, n_planes) @ (1 << np.arange(n_planes))
-        return pa.array(list(numbers), pa.list_(pa.int64()))
-
-    return vectors.select("word", F.posexplode(buckets("vector")).alias("table", "bucket"))
+    vectors, n_words = materialize_counted(vectors)
+    wanted = searched.select(F.col("term").alias("word")).distinct()
+    own, n_terms = materialize_counted(skew_join(vectors, wanted, "word", "left_semi"))
+    n_blocks = {"term_block": n_terms // block_size + 1, "word_block": n_words // block_size + 1}
+
+    def in_blocks(rows: DataFrame, block: str, other: str) -> DataFrame:
+        return rows.select(
+            "*",
+            F.lit(block == "term_block").alias("is_term"),
+            F.pmod(F.xxhash64("word"), F.lit(n_blocks[block])).cast("int").alias(block),
+            F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))).alias(other),
+        )
+
+    def best_of_pair(pair: pa.Table) -> pa.Table:
+        def side(is_term: bool) -> tuple[pa.Array, np.ndarray]:
+            rows = pair.filter(pc.equal(pair["is_term"], is_term)).sort_by("word")
+            values = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64)
+            return rows["word"].combine_chunks(), values.reshape(-1, len(pair["vector"][0]))
+
+        (asked, left), (words, right) = side(True), side(False)
+        # One more than k, as one of them may be the term itself.
+        n_best = min(k + 1, len(words))
+        places, steps = np.zeros((2, len(asked), n_best), np.int64)
+        for start in range(0, len(asked) if n_best else 0, _TERMS_PER_SLICE):
+            rows = slice(start, start + _TERMS_PER_SLICE)
+            scores = np.rint(left[rows] @ right.T * _STEPS).astype(np.int64)
+            order = np.arange(len(words)) - scores * len(words)
+            places[rows] = np.argpartition(order, n_best - 1)[:, :n_best]
+            steps[rows] = np.take_along_axis(scores, places[rows], axis=1)
+        return pa.table(
+            {
+                "term": asked.take(np.arange(len(asked)).repeat(n_best)),
+                "word": words.take(places.ravel()),
+                "similarity": steps.ravel() / _STEPS,
+            }
+        )
+
+    pairs = in_blocks(own, "term_block", "word_block").unionByName(
+        in_blocks(vectors, "word_block", "term_block")
+    )
+    n_rows = n_terms * n_blocks["word_block"] + n_words * n_blocks["term_block"]
+    scored = (
+        spread(pairs, *n_blocks, n_rows=n_rows)
+        .groupBy(*n_blocks)
+        .applyInArrow(best_of_pair, "term string, word string, similarity double")
+        .where(F.col("term") != F.col("word"))
+    )
+    return top_per_group(scored, ["term"], [F.desc("similarity"), "word"], k)
 
 
 def suggest_search_words(tags: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
     """For each tag, the ``k`` words whose vectors are closest to its own.
 
-    Candidates are the words used beside the tag and those in its hash buckets, which also brings
-    up synonyms that are only ever used in its place.
+    Every word is compared, so synonyms that are only ever used in the tag's place come up too.
 
     ``n_new_events`` is the number of events that a search for the word finds and the tag does not.
     A tag that descriptions hardly use has no vector and gets no suggestions.
     """
     spellings = materialize(with_terms(tags))
-    associations = materialize(word_associations(catalog))
-    vectors, n_vectors = materialize_counted(word_vectors(associations))
-    buckets = materialize(hash_buckets(vectors, n_vectors))
-    searched = spellings.select("term").distinct()
-    beside = associations.select("word", "near").toDF("term", "word")
-    own = skew_join(buckets.withColumnRenamed("word", "term"), searched, "term", "left_semi")
-    alike = skew_join(own, buckets, ["table", "bucket"]).select("term", "word")
-    related = skew_join(beside, searched, "term", "left_semi").union(alike)
-    related = spread(related.where(F.col("term") != F.col("word")), "term", "word").distinct()
-    related = skew_join(skew_join(related, vectors, "word"), vectors.toDF("term", "own"), "term")
-    products = F.zip_with("own", "vector", lambda a, b: a * b)
-    cosine = F.round(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), 5)
-    scored = related.select("term", "word", cosine.alias("similarity"))
-    best = materialize(top_per_group(scored, ["term"], [F.desc("similarity"), "word"], k))
+    best = materialize(closest_words(spellings, word_vectors(word_associations(catalog)), k))
 
     mentions = catalog.select("event_id", F.explode(F.array_distinct(terms(*TEXTS))).alias("word"))
     wanted = best.select(F.explode(F.array("term", "word")).alias("word")).distinct()
