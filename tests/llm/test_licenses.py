@@ -79,6 +79,23 @@ def test_every_wrapped_notice_gets_its_own_label_and_clean_text_none(frame):
     )
 
 
+def test_two_licences_of_one_family_in_a_block_both_count(frame):
+    gnu = "the GNU {} Public License".format
+    cases = [
+        ("CC BY-SA", "CC BY-ND", ["cc-by-nd", "cc-by-sa"]),
+        ("CC BY-SA", "CC BY", ["cc-by", "cc-by-sa"]),
+        (gnu("General"), gnu("Lesser General"), ["gpl", "lgpl"]),
+        ("either CC BY-SA", "just CC BY-ND", ["cc-by-nd", "cc-by-sa"]),
+    ]
+    rows = [
+        (number, f"Text is licensed under {first}. Images are licensed under {second}.")
+        for number, (first, second, _) in enumerate(cases)
+    ]
+    scanned = licenses.scan_licenses(frame(rows, "doc_id bigint, text string"), phrases={})
+    expected = [(number, labels) for number, (*_, labels) in enumerate(cases)]
+    assert_same_rows(scanned.select("doc_id", "labels"), expected)
+
+
 def test_an_empty_table_has_no_rows(frame):
     assert rows_of(licenses.scan_licenses(frame([], corpus.DOCUMENTS))) == []
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice. Templates of one ``family`` differ by few words, and only the closest counts."""
+    """A notice. Templates of one ``family`` differ by few words, so one notice may match several."""
 
     label: str
     family: str

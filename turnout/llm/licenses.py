@@ -69,7 +69,7 @@ class _TemplateJoin:
         self._stride = max(map(len, self._words))
 
     def read(self, docs: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
-        """Per document: its ``places`` of phrases, and the template words of each half block."""
+        """Per document: ``places`` of phrases, ``quoted`` labels and each half block's words."""
 
         def half_block(words: Column, start: Column) -> Column:
             stretch = F.slice(words, start, self._stride)
@@ -80,6 +80,7 @@ class _TemplateJoin:
             return F.struct(
                 F.size(words).cast("bigint").alias("n_words"),
                 _phrase_places(words, phrases).alias("places"),
+                self._quoted_labels(words).alias("quoted"),
                 F.transform(starts, lambda start: half_block(words, start)).alias("halves"),
             )
 
@@ -112,6 +113,18 @@ class _TemplateJoin:
             .withColumn("containment", F.col("n_shared") / F.size("template_ranks"))
         )
 
+    def _quoted_labels(self, words: Column) -> Column:
+        """The labels of the templates whose words stand in a row, the longest at each place."""
+        notices = [f" {' '.join(notice)}" for notice in self._words]
+        longest_first = sorted(notices, key=len, reverse=True)
+        pattern = f" (?:{'|'.join(notice[1:] for notice in longest_first)})(?= )"
+        text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+        labels = F.lit([template.label for template in self._templates])
+        return F.transform(
+            F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0)),
+            lambda notice: labels[F.array_position(F.lit(notices), notice) - 1],
+        )
+
     def _blocks(self, read: DataFrame) -> DataFrame:
         halves = F.col("halves")
         n_blocks = F.greatest(F.size(halves) - 1, F.lit(1))
@@ -177,24 +190,36 @@ def scan_licenses(
     """One row for each ``(doc_id, text)`` row, with the licences that it names or quotes.
 
     ``n_base`` counts the places of ``phrases``, ``first_word`` and ``last_word`` are their first
-    and last start (null if there is none) and ``base_labels`` their labels. ``labels`` adds, for
-    each block and family, the template with the highest containment; ties go to the one with more
-    shared words, then to the one listed first. ``score`` is the highest containment, or 0.
+    and last start (null if there is none) and ``base_labels`` their labels. ``labels`` adds those of
+    all templates that a block matches, except where another of the family explains the match: it
+    shares the same words with the block and more, or the same at a higher containment. A template
+    that stands word for word outside any longer one always counts. ``score`` is the highest
+    containment, or 0.
 
     Texts of any length are read whole; a null text is empty. Repeated rows and null ids each keep
     their own row, other columns are ignored, and an empty table gives an empty result.
     """
     join = _TemplateJoin(templates, threshold)
     read = join.read(docs, phrases)
-    closeness = F.struct("containment", "n_shared", -F.col("template"), "label")
+
+    def is_unexplained(match: Column) -> Column:
+        def explains(other: Column) -> Column:
+            covers = F.size(F.array_except(match["shared"], other["shared"])) == 0
+            has_more = other["n_shared"] > match["n_shared"]
+            return covers & (has_more | (other["containment"] > match["containment"]))
+
+        return ~F.exists("matches", explains)
+
     found = (
         join.matches(read)
         .groupBy("row", "start", "family")
-        .agg(F.max(closeness).alias("best"))
+        .agg(F.array_agg(F.struct("label", "containment", "shared", "n_shared")).alias("matches"))
+        .select("row", F.inline(F.filter("matches", is_unexplained)))
         .groupBy("row")
-        .agg(F.collect_set("best.label").alias("found"), F.max("best.containment").alias("score"))
+        .agg(F.collect_set("label").alias("found"), F.max("containment").alias("score"))
     )
     named = F.array_distinct("places.label")
+    matched = F.concat("quoted", F.coalesce("found", F.array()))
     return read.join(found, "row", "left").select(
         "doc_id",
         "n_words",
@@ -202,6 +227,6 @@ def scan_licenses(
         F.array_min("places.start").alias("first_word"),
         F.array_max("places.start").alias("last_word"),
         F.sort_array(named).alias("base_labels"),
-        F.sort_array(F.array_union(named, F.coalesce("found", F.array()))).alias("labels"),
+        F.sort_array(F.array_union(named, matched)).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
     )
