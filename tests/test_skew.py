@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, executed_plan, rows_of, settings, stated_rows
 from turnout.common import ranking, skew
+from turnout.models import recommendations
 from turnout.operators import audiences, changes, cities, nesting, pairs, words
 from turnout.plans import steps
 from turnout.plans.inputs import Inputs
@@ -111,6 +112,25 @@ def test_lists_that_span_slices_unnest_without_loss(spark, odd_dir):
         assert_same_rows(result, stated_rows(odd_dir, name))
 
 
+def tasks_by_person(*frames) -> int:
+    plan = "".join(map(executed_plan, frames))
+    return max(map(int, re.findall(r"hashpartitioning\(id#\d+, (\d+)\)", plan)))
+
+
+def test_many_candidates_are_scored_in_more_tasks_than_configured(frame, monkeypatch):
+    rng = random.Random(0)
+    rows = [(str(person), str(e), e) for person in range(600) for e in rng.sample(range(80), 2)]
+    rows += [("regular", str(e), e) for e in range(75)]
+    timed = frame(rows, "id string, event_id string, start_time timestamp")
+    expected = rows_of(recommendations.recommend_events(timed))
+    assert len(expected) == 600 * 10 + 5
+
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 1000)
+    recommended = recommendations.recommend_events(timed)
+    assert tasks_by_person(recommended) > len(expected) / 1000
+    assert_same_rows(recommended, expected)
+
+
 def test_city_similarity_is_the_same_in_small_blocks(spark, sample_dir):
     vectors = cities.city_vectors(Inputs(spark, sample_dir).traffic())
     blocked = cities.city_interest_similarity(vectors, cities_per_block=100, tags_per_slab=200)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.common.storage import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 MIN_ROWS_PER_TASK = 500
+MAX_ROWS_PER_TASK = 500_000
 HOT_SHARE_OF_TASK = 0.5
 
 
@@ -65,19 +66,25 @@ def per_group(
     group: Sequence[str],
     compute: Callable[[DataFrame], DataFrame],
     compute_hot: Callable[[DataFrame], DataFrame] | None = None,
+    fan_out: Column | None = None,
 ) -> DataFrame:
     """Apply ``compute``, which expands rows and then reduces them group by group.
 
     Ordinary groups are brought together first, so that the expanded rows need no shuffle at all.
     A group that would take up much of a task is instead dealt out over all tasks and reduced in
     stages, by ``compute_hot`` if given.
+
+    A row counts as the ``fan_out`` rows that it expands into. Where the configured partitions
+    would get over ``MAX_ROWS_PER_TASK`` each, more are used, which bounds the memory of a task.
     """
-    sizes = rows.groupBy(*group).count()
+    size = F.count("*") if fan_out is None else F.sum(fan_out)
+    sizes = rows.groupBy(*group).agg(size.alias("count"))
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    limit = max(HOT_SHARE_OF_TASK * total / n_tasks(rows.sparkSession, total), MIN_ROWS_PER_TASK)
+    tasks = max(n_tasks(rows.sparkSession, total), total // MAX_ROWS_PER_TASK + 1)
+    limit = max(HOT_SHARE_OF_TASK * total / tasks, MIN_ROWS_PER_TASK)
     if largest <= limit:
-        return compute(spread(rows, *group, n_rows=total))
+        return compute(rows.repartition(tasks, *group))
     hot = broadcast_if_small(sizes.where(F.col("count") > limit))
-    together = spread(skew_join(rows, hot, group, "left_anti"), *group, n_rows=total)
-    dealt_out = spread(skew_join(rows, hot, group, "left_semi"), n_rows=total)
+    together = skew_join(rows, hot, group, "left_anti").repartition(tasks, *group)
+    dealt_out = skew_join(rows, hot, group, "left_semi").repartition(tasks)
     return compute(together).union((compute_hot or compute)(dealt_out))

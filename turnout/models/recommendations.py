@@ -7,11 +7,11 @@ everywhere. Where rules give too few events, the most visited ones fill the list
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.common.ranking import number_rows, number_within, top_per_group
-from turnout.common.skew import skew_join
+from turnout.common.skew import per_group, skew_join
 from turnout.common.storage import materialize
 from turnout.operators.audiences import visits
 
@@ -53,15 +53,42 @@ def _rules(history: DataFrame, span: int, min_confidence: float) -> DataFrame:
     return rules.where(F.col("confidence") >= min_confidence)
 
 
-def _popular_candidates(history: DataFrame, people: DataFrame, k: int) -> DataFrame:
-    """``(id, event)`` rows that include each person's ``k`` most popular unvisited events.
+def _popular_candidates(k: int) -> Column:
+    """A list per visit; together they include the person's ``k`` most popular unvisited events.
 
-    Events are numbered by popularity, so each of those is among the first ``k`` numbers or at
-    most ``k`` after one that the person has visited.
+    Events are numbered by popularity, so each of those is among the first ``k`` numbers, which the
+    last visit lists, or at most ``k`` after one that the person has visited.
     """
-    blocked = history.where(F.col("event") < F.col("n_visits") + k).select("id", "event")
-    following = F.explode(F.sequence(F.col("event") + 1, F.col("event") + k))
-    return blocked.union(people.select("id", F.lit(0))).select("id", following.alias("event"))
+    event = F.col("event")
+    first = F.when(F.col("start_time").eqNullSafe(F.col("last_start")), F.lit(0))
+    blocked = F.when(event < F.col("n_visits") + k, event)
+    origins = F.array_compact(F.array(first, blocked))
+    return F.flatten(F.transform(origins, lambda origin: F.sequence(origin + 1, origin + k)))
+
+
+def _best_candidates(history: DataFrame, k: int) -> DataFrame:
+    """``(id, rank, event)``: each person's ``k`` best events, from visits with their ``rules``."""
+
+    def candidate(event: Column, score: Column) -> Column:
+        return F.struct(event.alias("event"), score.alias("score"))
+
+    def by_rule(rule: Column) -> Column:
+        boost = F.when(rule["also_start"] >= F.col("last_start"), UPCOMING_BOOST).otherwise(1.0)
+        return candidate(rule["also"], rule["confidence"] * boost)
+
+    candidates = F.concat(
+        # A visited event gets a score that nothing makes up for.
+        F.array(candidate(F.col("event"), F.lit(float("-inf")))),
+        F.transform(F.coalesce("rules", F.array()), by_rule),
+        F.transform(_popular_candidates(k), lambda event: candidate(event, F.lit(0.0))),
+    )
+    scores = (
+        history.select("id", F.inline(candidates))
+        .groupBy("id", "event")
+        .agg(F.round(F.sum("score"), 9).alias("score"))
+        .where(F.col("score") >= 0)
+    )
+    return top_per_group(scores, ["id"], [F.desc("score"), "event"], k).drop("score")
 
 
 def recommend_events(
@@ -78,17 +105,17 @@ def recommend_events(
     history = materialize(skew_join(history, people, "id"))
 
     starts = history.select("event", "start_time").distinct().toDF("also", "also_start")
-    rules = skew_join(_rules(history, span, min_confidence), starts, "also")
-    boost = F.when(F.col("also_start") >= F.col("last_start"), UPCOMING_BOOST).otherwise(1.0)
-    by_rule = skew_join(history, rules, "event").select("id", "also", F.col("confidence") * boost)
-    # A visited event gets a score that nothing makes up for.
-    visited = history.select("id", "event", F.lit(float("-inf")).alias("score"))
-    scores = (
-        visited.union(by_rule)
-        .union(_popular_candidates(history, people, k).withColumn("score", F.lit(0.0)))
-        .groupBy("id", "event")
-        .agg(F.round(F.sum("score"), 9).alias("score"))
-        .where(F.col("score") >= 0)
+    # An event's confidences add up to 1, so its list has at most 1 / min_confidence rules.
+    rule = F.struct("also", "also_start", "confidence")
+    rules = materialize(
+        skew_join(_rules(history, span, min_confidence), starts, "also")
+        .groupBy("event")
+        .agg(F.collect_list(rule).alias("rules"), F.count("*").alias("n_rules"))
+    )
+    # Hash joins hold a task's share of the events; merge joins would sort the visits and results.
+    with_rules = skew_join(history, rules.hint("shuffle_hash"), "event", "left")
+    n_candidates = 1 + F.coalesce("n_rules", F.lit(0)) + F.size(_popular_candidates(k))
+    best = per_group(
+        with_rules, ["id"], lambda some: _best_candidates(some, k), fan_out=n_candidates
     )
-    best = top_per_group(scores, ["id"], [F.desc("score"), "event"], k)
-    return skew_join(best, numbers, "event").select("id", "rank", "event_id")
+    return skew_join(best, numbers.hint("shuffle_hash"), "event").select("id", "rank", "event_id")
