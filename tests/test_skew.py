@@ -131,6 +131,23 @@ def test_many_candidates_are_scored_in_more_tasks_than_configured(frame, monkeyp
     assert_same_rows(recommended, expected)
 
 
+def test_many_tags_are_counted_in_more_tasks_than_configured(frame, monkeypatch, checkpointed):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 1000)
+    hits = [(f"{tag:02d}", str(e)) for e in range(40) for tag in range(e, e + 20)]
+    entries = [(str(person % 39 + n), str(person), None) for person in range(300) for n in (0, 1)]
+    entries += [(str(e), "regular", "Sam") for e in range(40)] * 2 + [("other", "guest", None)]
+    profiles = audiences.attendee_interest_profiles(
+        frame(hits, "tag string, event_id string"),
+        frame(entries, "event_id string, id string, name string"),
+    )
+    assert tasks_by_person(profiles, *checkpointed) > 300 * 2 * 20 / 1000
+    expected = [("regular", "Sam", 1, 40, 59, "19,20,21"), ("guest", None, 0, 1, 0, "")]
+    for person in range(300):
+        shared = ",".join(f"{person % 39 + n:02d}" for n in (1, 2, 3))
+        expected.append((str(person), None, 0, 2, 21, shared))
+    assert_same_rows(profiles, expected)
+
+
 def test_city_similarity_is_the_same_in_small_blocks(spark, sample_dir):
     vectors = cities.city_vectors(Inputs(spark, sample_dir).traffic())
     blocked = cities.city_interest_similarity(vectors, cities_per_block=100, tags_per_slab=200)

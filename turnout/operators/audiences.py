@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.common.ranking import in_rank_order, top_per_group
-from turnout.common.skew import skew_join
+from turnout.common.skew import per_group, skew_join
 from turnout.common.storage import materialize
 from turnout.functions.times import utc_week
 from turnout.operators.pairs import overlapping_pairs
@@ -19,6 +19,32 @@ def visits(attendance: DataFrame) -> DataFrame:
     return attendance.where(F.col("id").isNotNull()).select("id", "event_id").distinct()
 
 
+def _favourite_tags(hits: DataFrame, attended: DataFrame, k: int) -> DataFrame:
+    """``(id, n_tags, top_tags)`` for everyone who attends an event that some tag finds."""
+    n_tags = F.count("*").alias("n_tags")
+
+    def count_tags(some: DataFrame) -> DataFrame:
+        return some.select("id", F.explode("tags").alias("tag")).groupBy("id", "tag").count()
+
+    def rank_in_place(some: DataFrame) -> DataFrame:
+        ranked = F.sort_array(F.collect_list(F.struct(-F.col("count"), "tag")))["tag"]
+        top_tags = F.array_join(F.slice(ranked, 1, k), ",").alias("top_tags")
+        return count_tags(some).groupBy("id").agg(n_tags, top_tags)
+
+    def rank_in_stages(some: DataFrame) -> DataFrame:
+        per_tag = materialize(count_tags(some))
+        favourites = (
+            top_per_group(per_tag, ["id"], [F.desc("count"), "tag"], k)
+            .groupBy("id")
+            .agg(F.array_join(in_rank_order("tag"), ",").alias("top_tags"))
+        )
+        return per_tag.groupBy("id").agg(n_tags).join(favourites, "id", "left")
+
+    lists = materialize(hits.groupBy("event_id").agg(F.collect_list("tag").alias("tags"), n_tags))
+    tagged = skew_join(attended, lists, "event_id")
+    return per_group(tagged, ["id"], rank_in_place, rank_in_stages, fan_out=F.col("n_tags"))
+
+
 def attendee_interest_profiles(hits: DataFrame, attendance: DataFrame, k: int = 3) -> DataFrame:
     """Per person: the name used at most events, counts of names, events and tags, and top tags."""
     names = (
@@ -31,20 +57,12 @@ def attendee_interest_profiles(hits: DataFrame, attendance: DataFrame, k: int =
             F.count("*").alias("n_names"),
         )
     )
-    attended = visits(attendance)
-    tagged = skew_join(attended, hits.select("tag", "event_id"), "event_id")
-    per_tag = materialize(tagged.groupBy("id", "tag").agg(F.count("*").alias("n")))
-    favourites = (
-        top_per_group(per_tag, ["id"], [F.desc("n"), "tag"], k)
-        .groupBy("id")
-        .agg(F.array_join(in_rank_order("tag"), ",").alias("top_tags"))
-    )
+    attended = materialize(visits(attendance))
     return (
         attended.groupBy("id")
         .agg(F.count("*").alias("n_events"))
         .join(names, "id", "left")
-        .join(per_tag.groupBy("id").agg(F.count("*").alias("n_tags")), "id", "left")
-        .join(favourites, "id", "left")
+        .join(materialize(_favourite_tags(hits, attended, k)), "id", "left")
         .fillna({"n_names": 0, "n_tags": 0, "top_tags": ""})
         .select("id", "name", "n_names", "n_events", "n_tags", "top_tags")
     )
