@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.helpers import rows_of
@@ -95,3 +97,25 @@ def test_a_cycle_of_cursors_fails_the_job(frame, folder, call_log, pages_per_com
         with pytest.raises(Exception, match="back to cursor '[123]'"):
             fetch_paged(keys, service(call_log, circling), folder, pacing)
     assert folder.read_table().count() <= 6
+
+
+def test_a_caller_holds_only_a_few_long_pages_at_a_time(frame, folder):
+    n_pages = 123
+
+    def fetch_page(key, cursor):
+        """A long page whose record's id is the most bytes that the caller has held so far."""
+        page_no = int(cursor or 0)
+        if page_no == 0:
+            # Arrow imports pandas when it builds its first array, which is not memory for pages.
+            pa.array([key])
+            tracemalloc.start()
+        record = {"id": str(tracemalloc.get_traced_memory()[1]), "name": "🎷" + "x" * 200_000}
+        paging = {"next": str(page_no + 1)} if page_no + 1 < n_pages else {}
+        if not paging:
+            tracemalloc.stop()
+        return json.dumps({"data": [record], "paging": paging}, ensure_ascii=False)
+
+    landed = fetch_paged(frame([("long",)], "event_id string"), fetch_page, folder)
+    described = pages.describe_attendee_pages(landed).collect()
+    assert sorted(page.page_no for page in described) == list(range(n_pages))
+    assert 0 < max(int(page.first_id) for page in described) < 20 << 20

@@ -30,6 +30,7 @@ ATTENDEES_PER_PAGE = 1000
 FetchPage = Callable[[str, str | None], str]
 
 _PAGES_PER_BATCH = 100
+_CHARACTERS_PER_BATCH = 1 << 20
 
 # The walking code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -106,6 +107,19 @@ def _walk(walks: Iterable[dict], fetch_page: FetchPage, pacing: Pacing) -> Itera
             has_pages, page_no = True, page_no + 1
 
 
+def _in_batches(pages: Iterable[dict]) -> Iterator[list[dict]]:
+    """Pages in the batches that a caller hands to Spark. Long pages end a batch early."""
+    batch, n_characters = [], 0
+    for page in pages:
+        batch.append(page)
+        n_characters += len(page["body"])
+        if len(batch) == _PAGES_PER_BATCH or n_characters >= _CHARACTERS_PER_BATCH:
+            yield batch
+            batch, n_characters = [], 0
+    if batch:
+        yield batch
+
+
 def _fetch_some(walks: DataFrame, fetch_page: FetchPage, pacing: Pacing) -> DataFrame:
     """The next pages of the unfinished walks, up to ``pages_per_commit`` from each caller."""
 
@@ -116,7 +130,7 @@ def _fetch_some(walks: DataFrame, fetch_page: FetchPage, pacing: Pacing) -> Data
         )
         own_walks = (walk for batch in batches for walk in batch.to_pylist())
         pages = islice(_walk(own_walks, fetch_page, pacing), pacing.pages_per_commit)
-        while chunk := list(islice(pages, _PAGES_PER_BATCH)):
+        for chunk in _in_batches(pages):
             yield pa.RecordBatch.from_pylist(chunk, schema)
 
     callers = pacing.callers or walks.sparkSession.sparkContext.defaultParallelism
