@@ -9,6 +9,8 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.helpers import log_line, read_text, rows_of, write_tables
 from turnout import cli
@@ -16,6 +18,7 @@ from turnout.common.storage import Folder
 from turnout.operators import reports
 from turnout.plans import __main__ as job_runner
 from turnout.plans import application
+from turnout.sources.tables import SCHEMAS, read_table
 
 TAG_LINES = ["ID KEYWORDS", "1 jazz,food ON", "2 jazz,Art,jazz", "ID KEYWORDS", "3 stale ON"]
 TAG_LINES += ["3 run,,food,, ON", "4 , ON", "5 unused ON"]
@@ -113,6 +116,44 @@ def test_reports_from_a_paged_service(arguments, folder):
     assert_example_reports(folder)
 
 
+def test_a_table_is_read_once_for_each_thing_made_from_it(arguments, folder, tmp_path, monkeypatch):
+    spark, reads, table_once = folder.spark, {}, Folder.table_once
+
+    def watched(name: str, rows: DataFrame) -> DataFrame:
+        n_read = spark.sparkContext.accumulator(0)
+        reads[name] = n_read, rows.count()
+        return rows.where(F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()())
+
+    def watched_table(table: Folder, build) -> DataFrame:
+        return watched(Path(table.path).name, table_once(table, build))
+
+    monkeypatch.setattr(Folder, "table_once", watched_table)
+    names = "event_catalog", "attendance"
+    source = application.Snapshot(*(watched(n, read_table(spark, str(tmp_path), n)) for n in names))
+    application.run(*arguments[:3], source, folder)
+    assert_example_reports(folder)
+    passes = {name: n_read.value / n_rows for name, (n_read, n_rows) in reads.items()}
+    assert passes == {"event_catalog": 2, "attendance": 1, "city_day_tags": 2, "hits": 2}
+
+
+def test_summary_covers_all_spellings_repeated_events_and_missing_texts(arguments, folder, frame):
+    Path(arguments[1]).write_text("ID KEYWORDS\n1 jazz,JAZZ,none,None\n2 ,\n3 ,Jazz\n4 ,\n")
+    rows = [("copied", "jazz", "horn", 1, None, None)] * 2
+    rows += [("edited", "jazz", text, 10, None, None) for text in ("horn", "drum")]
+    rows += [("bare", "jazz", None, None, None, None), ("blank", None, None, None, None, None)]
+    source = application.Snapshot(
+        frame(rows, SCHEMAS["event_catalog"]), frame([], SCHEMAS["attendance"])
+    )
+    application.run(*arguments[:3], source, folder)
+    entries = sorted(rows_of(application.read_reports(folder)))
+    listed = ["", "JAZZ", "Jazz", "None", reports.UNIQUE_TAGS_TITLE, "jazz", "none"]
+    assert [value for section, value in entries if section == 2] == listed
+    assert [value for section, value in entries if section == 3] == [
+        reports.SUMMARY_LINE % (tag, "Unknown", "2000-01-01", 21, "horn:2 drum:1 null:1 ")
+        for tag in ("JAZZ", "Jazz", "jazz")
+    ]
+
+
 def test_strict_run_names_a_bad_line_and_lenient_run_sets_it_aside(arguments, folder, capsys):
     with open(arguments[0], "a") as log:
         log.write("cut off\n" + log_line("20160101093000", 10, 77) + "\n")

@@ -67,6 +67,7 @@ def per_group(
     compute: Callable[[DataFrame], DataFrame],
     compute_hot: Callable[[DataFrame], DataFrame] | None = None,
     fan_out: Column | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``compute``, which expands rows and then reduces them group by group.
 
@@ -76,9 +77,12 @@ def per_group(
 
     A row counts as the ``fan_out`` rows that it expands into. Where the configured partitions
     would get over ``MAX_ROWS_PER_TASK`` each, more are used, which bounds the memory of a task.
+
+    Groups are measured in a pass of their own. To spare that pass a costly lookup, give the rows
+    as they were before it in ``sized_by``. Sizes decide how work is dealt out, never its result.
     """
     size = F.count("*") if fan_out is None else F.sum(fan_out)
-    sizes = rows.groupBy(*group).agg(size.alias("count"))
+    sizes = (rows if sized_by is None else sized_by).groupBy(*group).agg(size.alias("count"))
     total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     tasks = max(n_tasks(rows.sparkSession, total), total // MAX_ROWS_PER_TASK + 1)
     limit = max(HOT_SHARE_OF_TASK * total / tasks, MIN_ROWS_PER_TASK)

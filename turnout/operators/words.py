@@ -106,8 +106,13 @@ def top_tokens(counts: DataFrame, k: int = 10) -> DataFrame:
     return top_per_group(counts, GROUP, _most_frequent_first(), k)
 
 
-def event_summary(hits: DataFrame, k: int = 10, rules: WordRules = WordRules()) -> DataFrame:
-    """``attends`` and ``top_tokens`` (``word:n`` entries, most frequent first) for each group."""
+def event_summary(
+    hits: DataFrame, k: int = 10, rules: WordRules = WordRules(), sized_by: DataFrame | None = None
+) -> DataFrame:
+    """``attends`` and ``top_tokens`` (``word:n`` entries, most frequent first) for each group.
+
+    Given the same hits without texts as ``sized_by``, groups are measured without joining those.
+    """
     entry = F.struct(-F.col("n"), "token", F.concat_ws(":", "token", "n").alias("shown"))
     entries = F.sort_array(F.collect_list(F.when(F.col("n") > 0, entry)))["shown"]
     # The row that carries the group's attendance is kept besides the k best.
@@ -120,7 +125,7 @@ def event_summary(hits: DataFrame, k: int = 10, rules: WordRules = WordRules())
             F.array_join(F.slice(entries, 1, k), " ").alias("top_tokens"),
         )
 
-    return per_group(hits, GROUP, summarize)
+    return per_group(hits, GROUP, summarize, sized_by=sized_by)
 
 
 def summarize_search(

@@ -36,7 +36,7 @@ class EventSource(Protocol):
 
     def hits(self, search_tags: DataFrame, work: Folder) -> DataFrame: ...
 
-    def summary_of(self, hits: DataFrame) -> DataFrame: ...
+    def summary_of(self, search_tags: DataFrame, hits: DataFrame) -> DataFrame: ...
 
     def attendance_of(self, hits: DataFrame, work: Folder) -> DataFrame: ...
 
@@ -59,11 +59,11 @@ class Snapshot:
         known = events.normalize_events(events.flatten_catalog(self.event_catalog))
         return events.search_events(search_tags, known)
 
-    def summary_of(self, hits: DataFrame) -> DataFrame:
-        by_term = hits.withColumn("tag", F.lower("tag")).distinct()
+    def summary_of(self, search_tags: DataFrame, hits: DataFrame) -> DataFrame:
+        by_term = materialize(hits.withColumn("tag", F.lower("tag")).distinct())
         texts = self.event_catalog.select("event_id", "description").distinct()
-        summary = words.event_summary(by_term.join(texts, "event_id", "left"))
-        return events.for_each_spelling(summary, events.with_terms(hits).distinct())
+        summary = words.event_summary(by_term.join(texts, "event_id", "left"), sized_by=by_term)
+        return events.for_each_spelling(summary, events.with_terms(search_tags))
 
     def attendance_of(self, hits: DataFrame, work: Folder) -> DataFrame:
         return self.attendance
@@ -87,7 +87,7 @@ class LiveService:
         landed = paged_service.crawl_tag_searches(search_tags, self.service, landing, self.pacing)
         return events.hits_from_records(search_tags, pages.load_event_pages(landed, "error"))
 
-    def summary_of(self, hits: DataFrame) -> DataFrame:
+    def summary_of(self, search_tags: DataFrame, hits: DataFrame) -> DataFrame:
         return words.event_summary(hits)
 
     def attendance_of(self, hits: DataFrame, work: Folder) -> DataFrame:
@@ -112,7 +112,7 @@ def _report(
 def _read_tag_sets(
     log_path: str, tag_path: str, city_path: str, output: Folder, strict: bool
 ) -> DataFrame:
-    """The members of every city's and day's tag set. No later step reads the raw text."""
+    """The ``tags`` of every city and day. No later step reads the raw text."""
     spark = output.spark
     lines = text_files.read_lines(spark, log_path).withColumn("line_hash", F.xxhash64("line"))
 
@@ -136,7 +136,7 @@ def _read_tag_sets(
         texts = broadcast_if_small(unknown.select(*line, "reason", "text").distinct())
         quarantine.take(skew_join(parsed, texts, line), logs.SOURCE)
     traffic = tags.city_traffic(parsed, tag_dictionary, city_dictionary, ["date"])
-    return tags.tag_set_members(traffic)
+    return tags.collect_tag_sets(tags.tag_set_members(traffic))
 
 
 def _work_folder(output: Folder, paths: list[str], source: EventSource, strict: bool) -> Folder:
@@ -174,20 +174,22 @@ def run(
         work.create()
     city_days, unique_tags, summary, leaders = (output / "reports" / name for name in REPORTS)
 
-    members = (work / "tag_sets").table_once(
+    tag_sets = (work / "city_day_tags").table_once(
         lambda: _read_tag_sets(log_path, tag_path, city_path, output, strict)
     )
-    search_tags = members.select("tag").dropna().distinct()
+    search_tags = materialize(tags.explode_log_tags(tag_sets).select("tag").distinct())
 
     def report_tags() -> None:
-        _report(city_days, lambda: reports.report_city_day_tags(tags.collect_tag_sets(members)))
+        _report(city_days, lambda: reports.report_city_day_tags(tag_sets))
         _report(unique_tags, lambda: reports.report_unique_tags(search_tags))
 
     def report_events() -> None:
         hits = (work / "hits").table_once(lambda: source.hits(search_tags, work))
         side_by_side(
             output.spark,
-            lambda: _report(summary, lambda: reports.report_event_summary(source.summary_of(hits))),
+            lambda: _report(
+                summary, lambda: reports.report_event_summary(source.summary_of(search_tags, hits))
+            ),
             lambda: _report(
                 leaders,
                 lambda: attendees.attendee_leaderboard(hits, source.attendance_of(hits, work)),
