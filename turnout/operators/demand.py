next_event_for_log_line: shuffle a line's tags once

Symptom: Finding each line's next event shuffled 347 MB for 0.06 GB of input.
Evidence: The rows per line and tag went through five shuffles, 212 MB in all: a semi join, a count per second that removed under 2% of them, the window, and both sides of the join back. The lines were also enriched twice.
Fix: Enrich once and put the lines on the timeline themselves, so the window answers each directly. A tag, city and week with over 100,000 lines is dealt into lanes that each see all its events, which keeps the window bounded on hot keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 987 -> 863 s, shuffle 4.66 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4299 -> 3189 s, shuffle 28.22 -> 15.47 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.53 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 805 -> 646 MB; with hot keys, at 1 GB of input CPU 1287 -> 752 s, shuffle 4.66 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.59 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -4,6 +4,10 @@ Joining lines to events on tag and city would pair all of one with all of the ot
 are reduced to whole seconds, put on one timeline per tag, city and week, and read off by a window.
 The length of a week bounds that window, however busy the tag and city are. Log stamps are whole
 seconds, so comparing them with the last whole second before an event's start is exact.
+
+Where each line needs its own answer, the lines stand on the timeline themselves, which saves
+joining the answers back. To keep the window bounded, the lines of a crowded timeline are then
+dealt into *lanes* that each see all of its events.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.common.ranking import top_per_group
-from turnout.common.skew import skew_join
+from turnout.common.skew import broadcast_if_small, skew_join
 from turnout.common.storage import materialize
 from turnout.functions.places import city_key
 from turnout.functions.times import SECONDS_PER_DAY, last_second_before, utc_day
@@ -21,6 +25,7 @@ from turnout.operators.tags import explode_interests
 
 PLACE = ["tag", "city"]
 WEEK = 7 * SECONDS_PER_DAY
+LINES_PER_LANE = 100_000
 
 
 def scheduled_hits(tags: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -29,59 +34,94 @@ def scheduled_hits(tags: DataFrame, catalog: DataFrame) -> DataFrame:
     return hits.withColumn("city", city_key("city")).fillna({"attending_count": 0})
 
 
+def _placed(enriched: DataFrame) -> DataFrame:
+    placed = enriched.dropna(subset=["city", "logged_at"])
+    return placed.withColumns({"city": city_key("city"), "second": F.unix_seconds("logged_at")})
+
+
 def _interest(enriched: DataFrame) -> DataFrame:
     """One row per line with a city and a time, and per distinct non-empty tag on it."""
-    placed = enriched.dropna(subset=["city", "logged_at"])
-    return explode_interests(
-        placed.withColumns({"city": city_key("city"), "second": F.unix_seconds("logged_at")})
-    )
+    return explode_interests(_placed(enriched))
 
 
 def _end_of_week_before(second: Column) -> Column:
     return second - F.pmod(second, F.lit(WEEK)) - 1
 
 
-def _timeline() -> WindowSpec:
-    return Window.partitionBy(*PLACE, _end_of_week_before(F.col("second")))
+def _week() -> Column:
+    return _end_of_week_before(F.col("second"))
+
+
+def _timeline(*lane: str) -> WindowSpec:
+    return Window.partitionBy(*PLACE, _week(), *lane)
 
 
 def _lines_per_second(interest: DataFrame) -> DataFrame:
     return interest.groupBy(*PLACE, "second").agg(F.count("*").alias("n_lines"))
 
 
-def _upcoming_events(interest: DataFrame, hits: DataFrame) -> DataFrame:
-    """``n_lines`` per tag, city and second, with the first ``event`` within a week from then.
+def _announcements(hits: DataFrame) -> DataFrame:
+    """The first ``event`` that is announced per tag, city and second.
 
     An event is announced just before its start, and at the end of the timeline before its own.
     """
     due = last_second_before("start_time")
-    announcements = (
+    return (
         hits.withColumn("second", F.explode(F.array(due, _end_of_week_before(due))))
         .groupBy(*PLACE, "second")
         .agg(F.min(F.struct("start_time", "event_id")).alias("event"))
     )
+
+
+def _upcoming_events(demand: DataFrame, announcements: DataFrame, *lane: str) -> DataFrame:
+    """The rows of both, each with the first ``event`` within a week from its second."""
     in_reach = last_second_before("event.start_time") < F.col("second") + WEEK
     return (
-        _lines_per_second(interest)
-        .unionByName(announcements, allowMissingColumns=True)
-        .withColumn("event", F.min("event").over(_timeline().orderBy(F.desc("second"))))
-        .dropna(subset="n_lines")
+        demand.unionByName(announcements, allowMissingColumns=True)
+        .withColumn("event", F.min("event").over(_timeline(*lane).orderBy(F.desc("second"))))
         .withColumn("event", F.when(in_reach, F.col("event")))
     )
 
 
+def _crowded_timelines(lines: DataFrame) -> DataFrame:
+    """``n_lanes`` for each tag, city and ``week`` that has too many lines for one lane.
+
+    No tag has more lines than its city, so tags are counted only in a city's busy weeks.
+    """
+    weekly = _placed(lines).withColumn("second", _week())
+    busy = weekly.groupBy("city", "second").count().where(F.col("count") > LINES_PER_LANE)
+    in_busy_weeks = skew_join(weekly, broadcast_if_small(busy), ["city", "second"], "left_semi")
+    n_lanes = F.ceil(F.col("n_lines") / LINES_PER_LANE)
+    return (
+        _lines_per_second(explode_interests(in_busy_weeks))
+        .where(n_lanes > 1)
+        .select(*PLACE, F.col("second").alias("week"), n_lanes.alias("n_lanes"))
+    )
+
+
+def _in_lanes(rows: DataFrame, crowded: DataFrame, lane: Column) -> DataFrame:
+    """Add ``lane``, an expression of the ``n_lanes`` of each row's timeline."""
+    found = skew_join(rows.withColumn("week", _week()), crowded, [*PLACE, "week"], "left")
+    return found.fillna({"n_lanes": 1}).select(*rows.columns, lane.alias("lane"))
+
+
 def next_event_for_log_line(enriched: DataFrame, hits: DataFrame) -> DataFrame:
     """For each line, the next event in its city within a week that one of its tags finds."""
-    hits = materialize(hits)
-    interest = skew_join(_interest(enriched), hits.select(*PLACE).distinct(), PLACE, "left_semi")
-    interest = materialize(interest.select("line_no", *PLACE, "second"))
-    upcoming = _upcoming_events(interest, hits).dropna(subset="event")
+    lines = materialize(enriched.select("line_no", "city", "logged_at", "tags"))
+    crowded = broadcast_if_small(_crowded_timelines(lines))
+    one_lane = F.pmod(F.xxhash64("line_no"), F.col("n_lanes"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    interest = _in_lanes(_interest(lines).select("line_no", *PLACE, "second"), crowded, one_lane)
+    announcements = _in_lanes(_announcements(hits), crowded, every_lane)
     chosen = (
-        skew_join(interest, upcoming, [*PLACE, "second"])
+        _upcoming_events(interest, announcements, "lane")
+        .dropna(subset=["line_no", "event"])
+        # A line's tags are in different tasks, so choosing before the shuffle would sort in vain.
+        .repartition("line_no")
         .groupBy("line_no")
         .agg(F.min(F.struct("event.start_time", "event.event_id", "tag")).alias("next"))
     )
-    return enriched.join(chosen, "line_no", "left").select(
+    return lines.join(chosen, "line_no", "left").select(
         "line_no", "next.event_id", "next.tag", "next.start_time"
     )
 
@@ -90,7 +130,8 @@ def unmet_tag_demand(enriched: DataFrame, hits: DataFrame, k: int = 10) -> DataF
     """Each city's ``k`` tags with most lines that no event there follows within a week."""
     unserved = F.sum(F.when(F.col("event").isNull(), F.col("n_lines")))
     totals = (
-        _upcoming_events(_interest(enriched), hits)
+        _upcoming_events(_lines_per_second(_interest(enriched)), _announcements(hits))
+        .dropna(subset="n_lines")
         .groupBy(*PLACE)
         .agg(F.sum("n_lines").alias("n_lines"), unserved.alias("n_unserved"))
         .dropna(subset="n_unserved")
